@@ -17,6 +17,7 @@ MODULES = (
     "plans.refresh",
     "plans.backfill",
     "plans.maintain",
+    "plans.imports",
     "plans.database",
     "pages.queries",
     "screens.queries",
@@ -28,6 +29,9 @@ MODULES = (
     "streaming.screen",
     "streaming.crawl",
     "streaming.consensus",
+    "steps.pages",
+    "steps.tables",
+    "steps.scoring",
 )
 USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 

@@ -23,6 +23,11 @@ def stored_score(weights: Sequence[int] = DEFAULT_SCREEN.analyst_weights) -> Col
     return analyst_score([to_count(F.col(name)) for name in RATING_COUNTS], weights)
 
 
+def with_counts(ratings: DataFrame) -> DataFrame:
+    """Read the five counts as numbers; text that is no count becomes null."""
+    return ratings.withColumns({name: to_count(F.col(name)) for name in RATING_COUNTS})
+
+
 def latest_ratings(ratings: DataFrame) -> DataFrame:
     """Each ticker's most recent whole rating."""
     return last_per_key(ratings, ["ticker"], RATING_ORDER)

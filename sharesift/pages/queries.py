@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sharesift.operators.lineage import materialize
-from sharesift.pages import captures, companies, corpus, index_lists, ratings
+from sharesift.pages import captures, companies, corpus, index_lists, ratings, salvage
 from sharesift.run import Run
 from sharesift.schemas import RATING_LINES
 from sharesift.settings import DEFAULTS, Settings
@@ -46,6 +46,14 @@ def page_quarantine(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return run.save("quarantine", verdicts.where(F.isnotnull("reason")))
 
 
+def rejected_page_salvage(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Store for review the figures that rejected pages hold in moved tables or under other labels."""
+    run = Run(spark, data_dir, settings)
+    return run.save("salvaged_figures", salvage.salvage_figures(run.universe, run.captures, run.site))
+
+
 def page_layout_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show day by day where each site's main table stood, to spot a changed layout."""
     run = Run(spark, data_dir, settings)

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,12 +10,7 @@ from sharesift.history.sketches import coverage_from, coverage_summaries
 from sharesift.history.snapshots import profile_versions, repeated_appends, standing_rows
 from sharesift.history.statements import PERIOD_KEY, convert_cells, merge_statements
 from sharesift.history.universe import apply_changes, changes_between
-from sharesift.operators.coercion import (
-    apply_inferred_types,
-    column_changes,
-    profile_text_columns,
-    unite_batches,
-)
+from sharesift.operators.coercion import apply_inferred_types, profile_text_columns
 from sharesift.operators.lineage import materialize, materialize_and_measure
 from sharesift.pages.index_lists import current_members, universe_from
 from sharesift.plans.collect import company_statements
@@ -27,15 +19,12 @@ from sharesift.schemas import HISTORY, STATEMENT_LINES, STATEMENTS, UNIVERSE
 from sharesift.screens.first_stage import VALUATION_ITEMS
 from sharesift.settings import DEFAULTS, Settings
 
-log = logging.getLogger(__name__)
-
 UNIVERSE_CHANGES = "universe_changes"
 INFERRED_STATEMENTS = "inferred_statements"
 TYPED_STATEMENTS = "typed_statements"
 BAD_CELLS = "bad_statement_cells"
 PROFILE_VERSIONS = "profile_versions"
 COVERAGE_SUMMARIES = "coverage_summaries"
-UNITED_BATCHES = "united_batches"
 
 
 def universe_changes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -129,11 +118,3 @@ def approx_ticker_coverage(
         unseen = unseen if last_seq is None else unseen.where(F.col("seq") > last_seq)
     run.store.append(COVERAGE_SUMMARIES, coverage_summaries(unseen), run.run_id)
     return coverage_from(run.store.read(COVERAGE_SUMMARIES))
-
-
-def load_batches(run: Run, folders: Sequence[str]) -> DataFrame:
-    """Store Parquet batches with differing columns as one table, numbered from 1 in ``batch_no``."""
-    batches = {number: run.inputs.spark.read.parquet(path) for number, path in enumerate(folders, 1)}
-    for change in column_changes(batches):
-        log.info("batch %s: column %s was %s (%s to %s)", *change)
-    return run.save(UNITED_BATCHES, unite_batches(batches, "batch_no"))
