@@ -6,8 +6,6 @@ Every reader here checks the whole text first and gives null for anything else.
 
 from __future__ import annotations
 
-import sys
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,14 +28,9 @@ def without_commas(text: Column) -> Column:
     return F.replace(text, F.lit(","))
 
 
-def finite(value: Column) -> Column:
-    """The value, or null where it is NaN or infinite."""
-    return F.when(F.abs(value) <= sys.float_info.max, value)
-
-
 def to_number(text: Column) -> Column:
     """``-1,234.5`` as a double."""
-    return F.when(is_number(text), finite(without_commas(text).try_cast("double")))
+    return F.when(is_number(text), without_commas(text).try_cast("double"))
 
 
 def to_count(text: Column) -> Column:

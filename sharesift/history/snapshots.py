@@ -30,6 +30,11 @@ def standing_rows(history: DataFrame) -> DataFrame:
     return without_nan(kept)
 
 
+def compacted(history: DataFrame) -> DataFrame:
+    """The rows of ``standing_rows``, by a plan that is the faster one when all columns are kept."""
+    return without_nan(last_per_key(history, STAMP_KEY, ["seq"]))
+
+
 def newest_day(history: DataFrame) -> Column:
     """The date of the history's greatest stamp, which stands in for today."""
     return history.agg(F.to_date(F.max("snapshot_ts"))).scalar()

@@ -27,7 +27,7 @@ def latest_statements(statements: DataFrame) -> DataFrame:
 
 def distinct_periods(statements: DataFrame) -> DataFrame:
     """One row per ticker and period. Rows that share both are copies."""
-    return statements.dropDuplicates(PERIOD_KEY)
+    return first_per_key(statements, PERIOD_KEY, PERIOD_KEY)
 
 
 def with_any_item(statements: DataFrame) -> DataFrame:

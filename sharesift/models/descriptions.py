@@ -14,8 +14,8 @@ from sharesift.operators.regression import FOLDS, fold_of
 
 # A word has to be in this many training descriptions, which leaves out names.
 MIN_DESCRIPTIONS_PER_WORD = 3
-# Each sector's word counts are smoothed with this many words of average text.
-SMOOTHING_WORDS = 1000
+# Each sector's word counts are smoothed with average text, of this share of all training words.
+SMOOTHING_SHARE = 0.1
 # Evidence is summed in fixed point, so that the order of summing cannot change a prediction.
 FIXED_POINT = 1_000_000
 THEME_VOCABULARY = 20_000
@@ -52,14 +52,9 @@ def classify_sectors(snapshots: DataFrame) -> DataFrame:
         .fillna({"sector_words": 0})
         .withColumn("all_words", F.sum("sector_words").over(Window.partitionBy("fold")))
     )
-    expected = SMOOTHING_WORDS * F.col("word_total") / F.col("all_words")
-    weights = word_counts.join(sectors, ["fold", "guess"]).select(
-        "fold",
-        "word",
-        "guess",
-        (FIXED_POINT * F.log1p(F.col("count") / expected)).cast("bigint").alias("evidence"),
-        (F.col("count") / F.col("word_total")).alias("share"),
-    )
+    share = F.col("count") / F.col("word_total")
+    weight = (FIXED_POINT * F.log1p(share / SMOOTHING_SHARE)).cast("bigint")
+    weights = word_counts.select("fold", "word", "guess", share.alias("share"), weight.alias("evidence"))
     evidence = (
         uses.join(broadcast_if_small(weights), ["fold", "word"])
         .groupBy("ticker", "guess")
@@ -68,7 +63,8 @@ def classify_sectors(snapshots: DataFrame) -> DataFrame:
     company = Window.partitionBy("ticker")
     # The shares of one word add up to 1 over the sectors, so their total counts the known words.
     known_words = F.round(F.sum("share").over(company))
-    dilution = known_words * F.log1p(F.col("sector_words") / SMOOTHING_WORDS)
+    sector_share = F.col("sector_words") / F.greatest("all_words", F.lit(1))
+    dilution = known_words * F.log1p(sector_share / SMOOTHING_SHARE)
     return (
         described.join(sectors, "fold", "left")
         .join(evidence, ["ticker", "guess"], "left")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
@@ -45,7 +45,7 @@ def remove_column_at(rows: DataFrame, position: int) -> DataFrame:
     """Drop the column at a position from 0, whatever its name."""
     if not 0 <= position < len(rows.columns):
         raise SchemaError(f"no column at position {position} of {rows.columns}")
-    return rows.drop(rows[position])
+    return rows.drop(rows.columns[position])
 
 
 def relabel(rows: DataFrame, new_names: Mapping[str, str]) -> DataFrame:

@@ -25,7 +25,7 @@ def exact_medians(rows: DataFrame, groups: Sequence[str], value: Column, name: s
         return values.groupBy(*groups).agg(F.median("_value").alias(name))
 
     (cuts,) = sample_cuts(values, size, [F.col("_value")])
-    values = values.withColumn(SLICE, cuts.slice_of(F.col("_value")))
+    values = cuts.assign(values, F.col("_value"))
     in_group = Window.partitionBy(*groups)
     middle_slices = (
         values.groupBy(*groups, SLICE)

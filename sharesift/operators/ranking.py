@@ -7,7 +7,7 @@ Ranks here are average ranks: tied rows share their mean position, so 9, 7, 7, 1
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -17,7 +17,7 @@ from pyspark.sql.types import ArrayType, DoubleType
 from sharesift.operators.frames import join_groups
 from sharesift.operators.lineage import broadcast_if_small, materialize_and_count
 from sharesift.operators.selection import top_per_key
-from sharesift.operators.slicing import SLICE, Cuts, literal_array, sample_cuts, slice_count
+from sharesift.operators.slicing import NO_KEY, SLICE, Cuts, literal_array, sample_cuts, slice_count
 
 QUANTILE_STEPS = 200
 
@@ -99,9 +99,9 @@ class Ranking:
         if self._fits_one_slice:
             return self.derive(**{name: position})
         base = self._settled()
-        key = F.struct(*(F.struct(F.isnull(c).alias("is_null"), c).alias(c) for c in by))
+        key = F.struct(*(part for c in by for part in (F.isnull(c).alias(f"no_{c}"), c)))
         (cuts,) = sample_cuts(base.frame, base.size, [key])
-        numbered = base._with_offsets(base.frame, cuts.slice_of(key), F.asc).withColumns(
+        numbered = base._with_offsets(base.frame, key, cuts, descending=False).withColumns(
             {name: F.col("_before") + position, SLICE: F.lit(0)}
         )
         return base._changed(numbered.drop("_before", "_size"))
@@ -151,30 +151,26 @@ class Ranking:
         window = self._slice(*finer).orderBy(direction)
         return (F.rank().over(window) + F.count("*").over(window)) / 2
 
-    def _with_offsets(
-        self, rows: DataFrame, slice_of_row: Column, direction: Callable[[str], Column]
-    ) -> DataFrame:
-        """Add each row's slice, the slice's ``_size`` and the group's rows ``_before`` it."""
-        sizes = (
-            self.frame.groupBy(*self.within, slice_of_row.alias(SLICE))
-            .agg(F.count("*").alias("_size"))
-            .withColumn("_size", F.when(F.col(SLICE).isNotNull(), F.col("_size")))
-        )
-        so_far = F.sum("_size").over(Window.partitionBy(*self.within).orderBy(direction(SLICE)))
-        offsets = sizes.withColumn("_before", so_far - F.col("_size"))
+    def _with_offsets(self, rows: DataFrame, key: Column, cuts: Cuts, descending: bool) -> DataFrame:
+        """Add each row's slice, the slice's ``_size`` and the group's rows ``_before`` it.
+
+        Both numbers are null for rows without a key.
+        """
+        size = F.when(F.col(SLICE) != NO_KEY, F.count("*")).alias("_size")
+        sizes = cuts.assign(self.frame, key).groupBy(*self.within, SLICE).agg(size)
+        in_order = Window.partitionBy(*self.within).orderBy(F.desc(SLICE) if descending else SLICE)
+        offsets = sizes.withColumn("_before", F.sum("_size").over(in_order) - F.col("_size"))
         # Without groups there is one row per slice, and MAX_SLICES bounds those.
         offsets = broadcast_if_small(offsets) if self.within else F.broadcast(offsets)
-        sliced = rows.withColumn(SLICE, slice_of_row)
-        return join_groups(sliced, offsets, [*self.within, SLICE], "left")
+        return join_groups(cuts.assign(rows, key), offsets, [*self.within, SLICE], "left")
 
     def _with_sliced_rank(
         self, rows: DataFrame, name: str, value: Column, order: Order, cuts: Cuts
     ) -> DataFrame:
-        slice_of_row = F.when(value.isNotNull(), cuts.slice_of(value))
-        rows = self._with_offsets(rows, slice_of_row, F.desc if order.descending else F.asc)
+        rows = self._with_offsets(rows, value, cuts, order.descending)
         between_cuts = F.col(SLICE) % 2 == 0
         # Nulls and rows tied on a cut point need no sorting, so they may go to any task.
-        scatter = F.when(between_cuts, 0).otherwise(F.hash(*self.frame.columns))
+        scatter = F.when(between_cuts, 0).otherwise(F.hash(*self.frame.columns) % (len(cuts.points) + 1))
         in_slice = F.when(between_cuts, self._rank_in_slice(value, order, scatter)).otherwise(
             (F.col("_size") + 1) / 2
         )
@@ -211,9 +207,9 @@ def estimate_ranks(rows: DataFrame, **orders: Order) -> DataFrame:
             first, last = bisect_left(quantiles, point), bisect_right(quantiles, point)
             below += [(first + last) / 2, float(last)]
         value = F.col(order.column)
-        slice_of_row = Cuts(points, ArrayType(DoubleType())).slice_of(value)
-        share = F.get(literal_array(below, "array<double>"), slice_of_row) / QUANTILE_STEPS
+        rows = Cuts(points, ArrayType(DoubleType())).assign(rows, value)
+        share = F.get(literal_array(below, "array<double>"), SLICE) / QUANTILE_STEPS
         estimate = count * (1 - share if order.descending else share) + 0.5
         within_bounds = F.greatest(F.lit(1.0), F.least(estimate, F.lit(float(count))))
-        rows = rows.withColumn(name, F.when(value.isNotNull(), within_bounds))
+        rows = rows.withColumn(name, F.when(value.isNotNull(), within_bounds)).drop(SLICE)
     return rows

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 SLICE = "_slice"
+NO_KEY = -1
 ROWS_PER_SLICE = "spark.sharesift.minRowsPerSlice"
 DEFAULT_ROWS_PER_SLICE = 50_000
 SLICES_PER_PARTITION = 4
@@ -36,23 +37,21 @@ class Cuts:
     points: list
     data_type: ArrayType
 
-    def _point(self, number: Column) -> Column:
-        return F.get(literal_array(self.points, self.data_type), number - 1)
+    def assign(self, rows: DataFrame, key: Column) -> DataFrame:
+        """Set ``SLICE`` to a number that rises with the key, or to ``NO_KEY`` where that is null.
 
-    def slice_of(self, key: Column) -> Column:
-        """A number that rises with the key: odd on a cut point, even between two of them.
-
-        A value frequent enough to overload a task is bound to be a cut point. It thus gets a
-        slice to itself, whose rows are all tied and need no sorting.
+        It is even between two cut points and odd on one. A value frequent enough to overload a
+        task is bound to be a cut point, so it gets a slice to itself, whose rows are all tied.
+        The binary search is unrolled into projections, which keeps it in generated code.
         """
-        strides = [2**power for power in reversed(range(len(self.points).bit_length() or 1))]
-        return F.aggregate(
-            F.lit(strides),
-            F.lit(0),
-            lambda passed, stride: passed
-            + F.when(self._point(passed + stride) <= key, stride).otherwise(0),
-            lambda passed: 2 * passed - F.when(self._point(passed) == key, 1).otherwise(0),
-        )
+        points = literal_array(self.points, self.data_type)
+        passed, value = F.col(SLICE), F.col("_key")
+        rows = rows.withColumns({"_key": key, SLICE: F.lit(0)})
+        for power in reversed(range(len(self.points).bit_length())):
+            is_beyond = F.get(points, passed + (2**power - 1)) <= value
+            rows = rows.withColumn(SLICE, passed + F.when(is_beyond, 2**power).otherwise(0))
+        number = 2 * passed - F.when(F.get(points, passed - 1) == value, 1).otherwise(0)
+        return rows.withColumn(SLICE, F.when(value.isNull(), NO_KEY).otherwise(number)).drop("_key")
 
 
 def slice_count(spark: SparkSession, row_count: int) -> int:

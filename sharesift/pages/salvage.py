@@ -55,7 +55,8 @@ def salvage_figures(universe: DataFrame, captures: DataFrame, site: Site = DEFAU
         statements=statements_reason(site),
     ).unionByName(_rejected(ratings, ratings=ratings_reason(site)))
     lines = materialize(_labelled_lines(rejected))
-    matched = lines.join(_closest_known(lines.select("stage", "label").distinct()), ["stage", "label"])
+    labels = materialize(lines.select("stage", "label").distinct())
+    matched = lines.join(materialize(_closest_known(labels)), labels.columns)
 
     section = ["ticker", "stage", "section"]
     closest_first = [F.desc("likeness"), "row_idx", "label_column"]
@@ -106,9 +107,9 @@ def _rejected(pages: DataFrame, **reasons: Column) -> DataFrame:
 def _labelled_lines(pages: DataFrame) -> DataFrame:
     """Every cell that could be a label, with the ``cells`` that would be its values.
 
-    Details stand in pairs anywhere in a row. Elsewhere a label begins the row and owns all of it.
+    Details stand in pairs of columns. Elsewhere a label begins the row and owns all of it.
     """
-    in_pairs = F.col("stage") == "details"
+    in_pairs, column = F.col("stage") == "details", F.col("label_column")
     width = F.when(in_pairs, 1).otherwise(F.size("cells"))
     page = ["ticker", "stage", "reason"]
     return (
@@ -116,8 +117,9 @@ def _labelled_lines(pages: DataFrame) -> DataFrame:
         .select(*page, "table_idx", tables.header(F.col("table")).alias("header"), F.inline("table"))
         .where(~F.col("is_header"))
         .select("*", F.posexplode("cells").alias("label_column", "label"))
-        .where((in_pairs | (F.col("label_column") == 0)) & F.col("label").rlike(r"\p{L}"))
-        .withColumn("cells", F.slice("cells", F.col("label_column") + 2, width))
+        .where(F.when(in_pairs, column % 2).otherwise(column) == 0)
+        .where(F.col("label").rlike(r"\p{L}"))
+        .withColumn("cells", F.slice("cells", column + 2, width))
     )
 
 

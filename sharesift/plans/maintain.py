@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sharesift.functions.clock import month_start
 from sharesift.history.sketches import coverage_from, coverage_summaries
-from sharesift.history.snapshots import profile_versions, repeated_appends, standing_rows
+from sharesift.history.snapshots import compacted, profile_versions, repeated_appends
 from sharesift.history.statements import PERIOD_KEY, convert_cells, merge_statements
 from sharesift.history.universe import apply_changes, changes_between
 from sharesift.operators.coercion import apply_inferred_types, profile_text_columns
@@ -68,7 +68,7 @@ def history_compaction(spark: SparkSession, data_dir: str, settings: Settings =
         if found != expected:
             raise RuntimeError(f"compaction expected {expected} rows but found {found}")
 
-    kept = standing_rows(history).withColumn("month_start", month_start(F.col("snapshot_ts")))
+    kept = compacted(history).withColumn("month_start", month_start(F.col("snapshot_ts")))
     run.store.replace(
         HISTORY,
         kept,

@@ -12,6 +12,7 @@ from sharesift.operators.correlation import rank_correlations
 from sharesift.operators.lineage import materialize
 from sharesift.operators.medians import exact_medians
 from sharesift.operators.ranking import Ranking
+from sharesift.operators.selection import top_per_key
 from sharesift.research.replay import MONTH_KEY
 from sharesift.screens.first_stage import FACTORS, with_first_stage_rank, with_list_position
 from sharesift.settings import DEFAULT_SCREEN
@@ -26,23 +27,23 @@ def deciles(scores: Ranking) -> DataFrame:
 
 def backtest(scores: Ranking, returns: DataFrame, size: int = DEFAULT_SCREEN.size) -> DataFrame:
     """Each month's shortlist against the whole market, both in equal weights and without costs."""
-    is_held = F.col("list_pos") <= size
-    held_return = F.when(is_held, F.col("forward_return"))
-
-    def compounded(monthly: str) -> Column:
-        return F.product(1 + F.coalesce(monthly, F.lit(0.0))).over(Window.orderBy("month_start"))
-
-    one_row_per_month = (
-        with_list_position(scores)
-        .rows.join(returns, MONTH_KEY, "left")
+    rows = materialize(scores.rows.select(*MONTH_KEY, "rank_sum").join(returns, MONTH_KEY, "left"))
+    best_first = [F.asc_nulls_last("rank_sum"), "ticker"]
+    portfolio = (
+        top_per_key(rows, ["month_start"], best_first, size, "list_pos")
         .groupBy("month_start")
         .agg(
-            F.count_if(is_held).alias("holdings"),
-            F.count(held_return).alias("priced"),
-            F.avg(held_return).alias("portfolio_return"),
-            F.avg("forward_return").alias("market_return"),
+            F.count("*").alias("holdings"),
+            F.count("forward_return").alias("priced"),
+            F.avg("forward_return").alias("portfolio_return"),
         )
     )
+    market = rows.groupBy("month_start").agg(F.avg("forward_return").alias("market_return"))
+
+    def compounded(monthly: str) -> Column:
+        return F.product(1 + F.coalesce(monthly, F.lit(0.0))).over(Window.orderBy("month_start"))
+
+    one_row_per_month = portfolio.join(market, "month_start")
     return one_row_per_month.withColumns(
         {f"{side}_growth": compounded(f"{side}_return") for side in ("portfolio", "market")}
     )

@@ -11,6 +11,7 @@ import sys
 from collections.abc import Collection, Iterator
 from functools import partial
 from html import unescape
+from itertools import batched, product
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -27,24 +28,146 @@ TABLES = pa.list_(pa.list_(ROW))
 # Spans can blow a few bytes up to any size. A page beyond this is reported as unreadable.
 MAX_SPANNED_PLACES = 5_000_000
 
+FLAGS = re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII
 ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
-TIDY_TEXT = r"(?:[^<&\s]++(?:[ ][^<&\s]++)*+)?"
-TOKEN = re.compile(
+OUTLINE = re.compile(
+    rf"""<(?!/?t[dr]>)(?:
+        !-- .*? (?:-->|\Z)
+      | script(?=[\s/>]) .*? (?:</script\s*>|\Z)
+      | style(?=[\s/>]) .*? (?:</style\s*>|\Z)
+      | ( /?table(?=[\s/>]) | /?[a-z][^\s/<>]*+(?=[\s/]) ) ({ATTRIBUTES}) (>|\Z)
+    )""",
+    FLAGS,
+)
+# The next three see only what ``_visible_tables`` gives, where spans are the only attributes.
+GRID_TAG = r"/?t(?:[dhr]|head|body|foot)(?=[ >])"
+OTHER_TAG = re.compile(rf"<(?!{GRID_TAG}) [a-z!?/][^>]*+ >?", FLAGS)
+BEGINS_WITH_TEXT = re.compile(r"(?:<t(?:r|head|body)>)*+ <t[dh]\b[^>]*+> (?:<\w+>)*+ \w", FLAGS)
+PIECE = re.compile(
     rf"""<(?:
-        (?-i: tr><td> ({TIDY_TEXT} </td> (?:<td> {TIDY_TEXT} </td>)*+) </tr> )  # a whole plain row
-      | !-- .*? (?:-->|\Z)
-      | script (?=[\s/>]) .*? (?:</script\s*>|\Z)
-      | style (?=[\s/>]) .*? (?:</style\s*>|\Z)
-      | (/?t(?:[dhr]|able|head|body|foot)) (?=[\s/>]) ({ATTRIBUTES}) >          # a table tag
-      | [a-z!?/] {ATTRIBUTES} >?                                                # any other tag
-    ) ((?:[^<]++|<(?![a-z!?/]))*+)                                              # the text after it
-    """,
-    re.IGNORECASE | re.DOTALL | re.VERBOSE,
+        (?-i: tr><td> ( (?:[^<]*+</td>(?:</tr><tr>)?<td>)* [^<]*+ ) </td></tr> )  # plain rows
+      | ({GRID_TAG}) (?:[ ]rowspan=(\d+)[ ]colspan=(\d+))? >                      # or one tag
+        ( (?:[^<]++|<(?!{GRID_TAG}))*+ ) (?:</t[dh]>)?                            # and its text
+    )""",
+    FLAGS,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 HIDDEN = re.compile(r"(?<![\w-])display\s*:\s*none", re.IGNORECASE)
 SPAN = re.compile(r"\s*0*([1-9][0-9]{0,8})")
 
+Cells = list[str | None]
+Grid = list[tuple[int, bool, Cells]]
+
+
+def parse_tables(html: str, positions: Collection[int] | None = None) -> list[Grid | None]:
+    """The tables of a page by start tag, each as rows of (row_idx, is_header, cells).
+
+    Hidden tables, tables without text of their own and markup in comments, scripts and styles
+    take no position. An empty cell is ``""`` and a place without a cell is None. Tables outside
+    ``positions`` are None.
+    """
+    tables: list[Grid | None] = []
+    for markup in _visible_tables(html):
+        is_wanted = positions is None or len(tables) in positions
+        if not is_wanted and BEGINS_WITH_TEXT.match(markup):
+            tables.append(None)
+            continue
+        grid = _grid(markup)
+        if any(any(cells) for _, _, cells in grid):
+            tables.append(grid if is_wanted else None)
+    return tables
+
+
+def _visible_tables(html: str) -> Iterator[str]:
+    """Each table's own markup: no nested tables, comments, scripts, styles or idle attributes."""
+    visible: list[list[str]] = []
+    enclosing: list[tuple[list[str], bool]] = []
+    own, is_hidden = [], False
+    for name, attributes, is_complete, following in batched(OUTLINE.split(html)[1:], 4):
+        tag = name.lower() if is_complete else None
+        if tag == "table":
+            enclosing.append((own, is_hidden))
+            own = []
+            if attributes and HIDDEN.search(_attribute(attributes, "style")):
+                is_hidden = True
+            if not is_hidden:
+                visible.append(own)
+        elif tag == "/table":
+            own, is_hidden = enclosing.pop() if enclosing else (own, is_hidden)
+        elif tag and "span" in attributes.lower():
+            down, wide = _span(attributes, "rowspan"), _span(attributes, "colspan")
+            own.append(f"<{tag} rowspan={down} colspan={wide}>")
+        elif tag:
+            own.append(f"<{tag}>")
+        own.append(following)
+    return map("".join, visible)
+
+
+def _grid(markup: str) -> Grid:
+    rows: list[Cells] = []
+    spans: dict[tuple[int, int], tuple[int, int]] = {}
+    thead_rows: set[int] = set()
+    has_thead = in_thead = in_row = False
+    first_td_row = sys.maxsize
+    for plain_rows, tag, down, wide, text in PIECE.findall(OTHER_TAG.sub("", markup)):
+        tag, rows_before = tag.lower(), len(rows)
+        if not tag:
+            rows += _split_plain_rows(plain_rows)
+            first_td_row, in_row = min(first_td_row, rows_before), False
+        elif tag == "td" or tag == "th":
+            if not in_row:
+                rows.append([])
+            if tag == "td":
+                first_td_row = min(first_td_row, len(rows) - 1)
+            if down:
+                spans[len(rows) - 1, len(rows[-1])] = int(down), int(wide)
+            rows[-1].append(_cell_text(text))
+            in_row = True
+        elif tag == "tr":
+            rows.append([])
+            in_row = True
+        elif tag != "/td" and tag != "/th":
+            in_row = False
+            in_thead = tag == "thead" or (in_thead and tag == "/tr")
+            has_thead |= in_thead
+        if in_thead:
+            thead_rows.update(range(rows_before, len(rows)))
+    headers = thead_rows if has_thead else {i for i, cells in enumerate(rows[:first_td_row]) if cells}
+    if spans:
+        _fill_spans(rows, spans)
+    return [(i, i in headers, cells) for i, cells in enumerate(rows)]
+
+
+def _cell_text(text: str) -> str:
+    return " ".join(unescape(text).split())
+
+
+def _split_plain_rows(markup: str) -> list[Cells]:
+    """Most rows are bare ``td`` cells with tidy text, which string methods cut up far faster."""
+    rows = [row.split("</td><td>") for row in markup.split("</td></tr><tr><td>")]
+    framed = f">{markup}<"
+    if framed.isprintable() and not any(map(framed.__contains__, ("&", "> ", " <", "  "))):
+        return rows
+    return [list(map(_cell_text, cells)) for cells in rows]
+
+
+def _fill_spans(rows: list[Cells], spans: dict[tuple[int, int], tuple[int, int]]) -> None:
+    """Repeat each spanning cell in all places that it covers, moving later cells to the right."""
+    covered = sum(min(down, len(rows) - row) * wide for (row, _), (down, wide) in spans.items())
+    if covered > MAX_SPANNED_PLACES:
+        raise ValueError(f"spans cover {covered} places")
+    numbers = range(len(rows))
+    places = {i: {} for (row, _), (down, _) in spans.items() for i in numbers[row : row + down]}
+    for row, line in sorted(places.items()):
+        column = 0
+        for number, text in enumerate(rows[row]):
+            while column in line:
+                column += 1
+            down, wide = spans.get((row, number), (1, 1))
+            for below, place in product(numbers[row : row + down], range(column, column + wide)):
+                places[below].setdefault(place, text)
+        rows[row] = [line.get(i) for i in range(max(line) + 1)]
+
 
 def _attribute(attributes: str, name: str) -> str:
     for found, *spellings in ATTRIBUTE.findall(attributes):
@@ -58,113 +181,6 @@ def _span(attributes: str, name: str) -> int:
     return int(digits[1]) if digits else 1
 
 
-class _Table:
-    """The rows of one table as its tags go by."""
-
-    def __init__(self, is_hidden: bool) -> None:
-        self.is_hidden = is_hidden
-        self.rows: list[list[str | None]] = []
-        self.spans: dict[tuple[int, int], tuple[int, int]] = {}
-        self.thead_rows: set[int] | None = None
-        self.first_td_row = sys.maxsize
-        self.in_thead = self.in_row = False
-        self.cell: list[str] | None = None
-
-    def end_cell(self) -> None:
-        if self.cell is not None:
-            self.rows[-1].append(" ".join("".join(self.cell).split()))
-            self.cell = None
-
-    def add_row(self, cells: list[str | None]) -> None:
-        if self.in_thead:
-            self.thead_rows.add(len(self.rows))
-        self.rows.append(cells)
-
-    def take_plain_row(self, markup: str) -> None:
-        self.end_cell()
-        self.first_td_row = min(self.first_td_row, len(self.rows))
-        self.add_row(markup.removesuffix("</td>").split("</td><td>"))
-        self.in_row = False
-
-    def take_tag(self, tag: str, attributes: str) -> None:
-        self.end_cell()
-        if tag in ("td", "th", "tr"):
-            if tag == "tr" or not self.in_row:
-                self.add_row([])
-            self.in_row = True
-            row = len(self.rows) - 1
-            if tag == "td":
-                self.first_td_row = min(self.first_td_row, row)
-            if tag != "tr":
-                self.cell = []
-                if "span" in attributes.lower():
-                    size = _span(attributes, "rowspan"), _span(attributes, "colspan")
-                    self.spans[row, len(self.rows[row])] = size
-        elif tag not in ("/td", "/th"):
-            self.in_row = False
-            if tag != "/tr":
-                self.in_thead = tag == "thead"
-                if self.in_thead and self.thead_rows is None:
-                    self.thead_rows = set()
-
-    def grid(self) -> list[tuple[int, bool, list[str | None]]]:
-        headers = self.thead_rows
-        if headers is None:
-            headers = {i for i, cells in enumerate(self.rows[: self.first_td_row]) if cells}
-        rows = self._with_spans_filled() if self.spans else self.rows
-        return [(i, i in headers, cells) for i, cells in enumerate(rows)]
-
-    def _with_spans_filled(self) -> list[list[str | None]]:
-        height = len(self.rows)
-        covered = sum(min(down, height - at[0]) * wide for at, (down, wide) in self.spans.items())
-        if covered > MAX_SPANNED_PLACES:
-            raise ValueError(f"spans cover {covered} places")
-        places: list[dict[int, str | None]] = [{} for _ in self.rows]
-        for row, cells in enumerate(self.rows):
-            column = 0
-            for number, text in enumerate(cells):
-                while column in places[row]:
-                    column += 1
-                down, wide = self.spans.get((row, number), (1, 1))
-                for line in places[row : row + down]:
-                    for place in range(column, column + wide):
-                        line.setdefault(place, text)
-        return [[line.get(i) for i in range(max(line, default=-1) + 1)] for line in places]
-
-
-def parse_tables(html: str, positions: Collection[int] | None = None) -> list[list | None]:
-    """The tables of a page by start tag, each as rows of (row_idx, is_header, cells).
-
-    Hidden tables, tables without text of their own and markup in comments, scripts and styles
-    take no position. An empty cell is ``""`` and a place without a cell is None. Tables outside
-    ``positions`` are None.
-    """
-    found: list[_Table] = []
-    unclosed: list[_Table] = []
-    table = None
-    for plain_row, tag, attributes, text in TOKEN.findall(html):
-        if tag:
-            tag = tag.lower()
-            if tag == "table":
-                is_hidden = bool(attributes and HIDDEN.search(_attribute(attributes, "style")))
-                table = _Table(is_hidden or (table is not None and table.is_hidden))
-                found.append(table)
-                unclosed.append(table)
-            elif table is not None:
-                table.take_tag(tag, attributes)
-                if tag == "/table":
-                    unclosed.pop()
-                    table = unclosed[-1] if unclosed else None
-        elif plain_row and table is not None:
-            table.take_plain_row(plain_row)
-        if text and table is not None and table.cell is not None:
-            table.cell.append(unescape(text))
-    for table in unclosed:
-        table.end_cell()
-    shown = [table for table in found if not table.is_hidden and any(map(any, table.rows))]
-    return [t.grid() if positions is None or i in positions else None for i, t in enumerate(shown)]
-
-
 def _parse_batches(
     positions: Collection[int] | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

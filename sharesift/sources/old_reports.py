@@ -39,7 +39,7 @@ def list_reports(spark: SparkSession, folder: str) -> DataFrame:
     A byte order mark and the kind of line end do not count towards the hash, so a report that has
     been through another system is still the same report.
     """
-    text = F.regexp_replace(F.col("content").cast("string"), r"\A﻿|\r(?=\n)", "")
+    text = F.regexp_replace(F.col("content").cast("string"), r"\A\ufeff|\r(?=\n)", "")
     return spark.read.load(folder, "binaryFile", **REPORT_FILES).select(
         F.col("_metadata.file_path").alias("path"),
         F.sha2(text, 256).alias("report_sha256"),

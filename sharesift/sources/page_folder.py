@@ -5,14 +5,20 @@ The URL is percent-encoded and, since file names are short, continued through su
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sharesift.sources.files import Files
+
 # Begins each piece of the URL. Encoding never leaves this character, and it keeps a piece from
 # starting with a dot or an underscore, which would hide the file from Spark.
 PIECE_MARK = "~"
 PIECE_LENGTH = 200
 SUFFIX = ".html"
+SCHEME_AND_HOST = r"\A[^/]*(?://[^/]*)?"
 
 
 def page_path(url: Column) -> Column:
@@ -27,6 +33,17 @@ def read_page_folder(spark: SparkSession, folder: str) -> DataFrame:
     files = spark.read.format("binaryFile").load(
         folder, recursiveFileLookup=True, pathGlobFilter=f"{PIECE_MARK}*{SUFFIX}"
     )
-    pieces = F.regexp_extract("path", rf"((?:/{PIECE_MARK}[^/]*)+)\{SUFFIX}\z", 1)
-    url = F.url_decode(F.replace(pieces, F.lit(f"/{PIECE_MARK}")))
-    return files.select(url.alias("url"), F.col("content").cast("string").alias("html"))
+    url = _url_in(F.col("path"), F.lit(Files(spark, folder).qualified(folder))).alias("url")
+    pages = files.select(url, F.col("content").cast("string").alias("html"))
+    # Spark lists empty files but gives no row for them, and an empty page is still a page.
+    listing = pa.table({"path": pa.array(map(unquote, files.inputFiles()), pa.string())})
+    empty = spark.createDataFrame(listing).select(url).join(pages, "url", "left_anti")
+    return pages.unionByName(empty.withColumn("html", F.lit("")))
+
+
+def _url_in(path: Column, folder: Column) -> Column:
+    """The inverse of ``page_path``, for an absolute path."""
+    path, folder = (F.regexp_replace(text, SCHEME_AND_HOST, "") for text in (path, folder))
+    relative = F.substr(path, F.length(folder) + 1)
+    pieces = F.regexp_extract(relative, rf"((?:/{PIECE_MARK}[^/]*)+)\{SUFFIX}\z", 1)
+    return F.url_decode(F.replace(pieces, F.lit(f"/{PIECE_MARK}")))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sharesift import schemas
 from sharesift.functions.text import clean_cell, present
 from sharesift.history.snapshots import latest_snapshots
-from sharesift.operators.frames import lead_with, remove_column_at, spread, stack_tagged
+from sharesift.operators.frames import lead_with, remove_column_at, stack_tagged
 from sharesift.operators.ranking import Ranking
 from sharesift.pages import captures, companies, corpus, index_lists, ratings, tables
 from sharesift.pages.tables import Reading
