@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sharesift.history.prices import forward_returns
 from sharesift.history.snapshots import latest_snapshots
 from sharesift.models import descriptions, structure, valuation
 from sharesift.operators.lineage import materialize
+from sharesift.operators.ranking import Ranking
 from sharesift.research.replay import monthly_scores
 from sharesift.run import Run
-from sharesift.screens.first_stage import company_figures
+from sharesift.screens.first_stage import best_of, company_figures, with_rank_sum
+from sharesift.screens.variants import group_leaders
 from sharesift.settings import DEFAULTS, Settings
 
 
@@ -29,6 +32,14 @@ def activity_themes(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return descriptions.discover_themes(latest_snapshots(Run(spark, data_dir, settings).history))
 
 
+def theme_screen(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Rank companies against others of their business theme and keep the best five of each."""
+    run = Run(spark, data_dir, settings)
+    themes = descriptions.discover_themes(latest_snapshots(run.history)).select("ticker", "theme")
+    companies = company_figures(run.history, run.statements, run.screen)
+    return group_leaders(companies.join(themes, "ticker"), "theme")
+
+
 def roce_imputation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Estimate return on capital from other figures, so that no company need stay unranked."""
     run = Run(spark, data_dir, settings)
@@ -37,6 +48,15 @@ def roce_imputation(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return estimates
 
 
+def imputed_roce_screen(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Run the screen with missing returns on capital estimated, to see whom the gaps keep off it."""
+    run = Run(spark, data_dir, settings)
+    companies = company_figures(run.history, run.statements, run.screen)
+    estimates = valuation.impute_roce(companies, keep=["earnings_yield"])
+    filled = estimates.select("ticker", "earnings_yield", F.col("filled_pct").alias("roce_pct"), "imputed")
+    return best_of(with_rank_sum(Ranking.of(filled)), run.screen.size).drop("rank_sum")
+
+
 def forward_return_model(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sharesift.operators.correlation import varies
+from sharesift.operators.frames import small_frame
 from sharesift.operators.lineage import materialize
 from sharesift.operators.neighbours import nearest_neighbours
 from sharesift.operators.ranking import Ranking, smallest_first
@@ -100,9 +101,10 @@ def principal_components(snapshots: DataFrame, ratios: Sequence[str] = FACTOR_RA
             value, vector = float(values[index]), vectors[:, index]
             signed = (vector * np.sign(vector[np.abs(vector).argmax()])).tolist()
             for ratio, loading in zip(ratios, signed, strict=True):
-                loadings.append((component, ratio, loading, value, value / len(ratios)))
-    schema = "component int, metric string, loading double, eigenvalue double, variance_share double"
-    return snapshots.sparkSession.createDataFrame(loadings, schema)
+                loadings.append((component, ratio, loading, value))
+    schema = "component int, metric string, loading double, eigenvalue double"
+    components = small_frame(snapshots.sparkSession, schema, loadings)
+    return components.withColumn("variance_share", F.col("eigenvalue") / len(ratios))
 
 
 def _nearest_centre(centres: np.ndarray, axes: Sequence[str]) -> Column:

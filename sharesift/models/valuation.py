@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,10 +24,11 @@ MIN_COMPANIES_PER_FIT = 10
 MIN_OWN_VARIANCE = 1e-12
 
 
-def impute_roce(companies: DataFrame) -> DataFrame:
+def impute_roce(companies: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Estimate each company's return on capital from related ratios, and fill the gaps with it.
 
-    A company that has the figure is estimated by a model that has not seen it.
+    A company that has the figure is estimated by a model that has not seen it. The columns in ``keep``
+    are passed through.
     """
     proxies = {
         name: F.when(F.abs(ratio) <= MAX_PLAUSIBLE_ROCE, ratio) for name, ratio in _roce_proxies().items()
@@ -36,12 +39,13 @@ def impute_roce(companies: DataFrame) -> DataFrame:
     rows = materialize(
         companies.withColumns(proxies)
         .withColumns(features)
-        .select("ticker", "roce_pct", fold_of("ticker", "roce_pct").alias("fold"), *features)
+        .select("ticker", *keep, "roce_pct", fold_of("ticker", "roce_pct").alias("fold"), *features)
     )
     training = rows.withColumn("label", _clipped(F.col("roce_pct"), MAX_PLAUSIBLE_ROCE))
     models = held_out_models(training, list(features), "label", "fold")
     return rows.select(
         "ticker",
+        *keep,
         "roce_pct",
         F.isnull("roce_pct").alias("imputed"),
         predict(models, list(features), F.col("fold")).alias("estimate_pct"),

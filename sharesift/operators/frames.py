@@ -9,8 +9,10 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StructType
 
 
@@ -18,6 +20,13 @@ class SchemaError(ValueError):
     """A table lacks a column that it must have, or holds it in another type."""
 
 
+def small_frame(spark: SparkSession, ddl: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A DataFrame of a few tuples. Going through Arrow spares each use a stage of Python workers."""
+    schema = StructType.fromDDL(ddl)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 def quoted(name: str) -> str:
     """A column name that is safe in expressions even if it holds dots or spaces."""
     return "`" + name.replace("`", "``") + "`"

@@ -7,6 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sharesift.operators.frames import quoted
+
+# Spark trims ahead of the shuffle only up to this limit. Beyond it, keys are salted instead.
+MAX_PLANNED_LIMIT = 1000
+SALTS = 1024
+
 
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int, position: str
@@ -16,8 +22,14 @@ def top_per_key(
     Spark plans this as a partial ``WindowGroupLimit`` ahead of the shuffle. Each task passes on at
     most ``limit`` rows per key, so a key with most of the rows is cut down where it is read.
     """
-    numbered = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn(position, numbered).where(F.col(position) <= limit)
+
+    def keep_first(candidates: DataFrame, *groups: Column | str) -> DataFrame:
+        numbered = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+        return candidates.withColumn(position, numbered).where(F.col(position) <= limit)
+
+    if limit > MAX_PLANNED_LIMIT:
+        rows = keep_first(rows, *keys, F.pmod(F.hash(*map(quoted, rows.columns)), F.lit(SALTS)))
+    return keep_first(rows, *keys)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

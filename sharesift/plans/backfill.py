@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping
 from datetime import date
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sharesift.functions.urls import url_for
-from sharesift.operators.frames import keep_columns, stack
+from sharesift.operators.frames import keep_columns, small_frame, stack
 from sharesift.operators.selection import last_per_key
 from sharesift.pages.captures import daily_pages
 from sharesift.pages.companies import read_details
@@ -39,14 +40,11 @@ def snapshot_backfill(
     days of one step share their Spark jobs and count as finished together.
     """
     run = Run(spark, data_dir, settings)
-    per_day = run.captures.groupBy(F.to_date("fetched_at").alias("run_day")).count()
-    if run.store.exists(FINISHED_DAYS):
-        finished = _finished_days(run.store).where(~F.col("run_day").isin(list(again)))
-        per_day = per_day.join(finished, ["run_day", "count"], "left_anti")
-    pending = sorted(per_day.collect())
-    steps = [pending[i : i + DAYS_PER_STEP] for i in range(0, len(pending), DAYS_PER_STEP)]
-    for days in steps or ([] if run.store.exists(FINISHED_DAYS) else [[]]):
-        _backfill(run, spark.createDataFrame(days, per_day.schema), [day for day, _ in days])
+    pending = _pending_days(run, again)
+    for step in batched(pending, DAYS_PER_STEP):
+        _backfill(run, dict(step))
+    if not run.store.exists(FINISHED_DAYS):
+        _backfill(run, {})
     return read_days(run.store, DAILY_SNAPSHOTS).select(
         "run_day", *LIST_PLACE, "ticker", "snapshot_ts", "market_cap_m", "sector", "price_p", "roce_pct"
     )
@@ -80,16 +78,28 @@ def daily_snapshots(
     return keep_columns(snapshots, [*listed.columns, *COMPANY_DETAILS]), rejects
 
 
-def _backfill(run: Run, capture_counts: DataFrame, days: Sequence[date]) -> None:
+def _pending_days(run: Run, again: Collection[date]) -> list[tuple[date, int]]:
+    """The days that are due, each with its number of captures."""
+    days = run.captures.groupBy(F.to_date("fetched_at").alias("run_day")).agg(F.count("*").alias("captures"))
+    if run.store.exists(FINISHED_DAYS):
+        finished = _finished_days(run.store).where(~F.col("run_day").isin(list(again)))
+        days = days.join(finished, days.columns, "left_anti")
+    return sorted(days.collect())
+
+
+def _backfill(run: Run, days: Mapping[date, int]) -> None:
+    """Write the days under a new attempt id, which counts once ``finished_days`` names it."""
+    log.info("backfilling %s", ", ".join(map(str, days)))
     captures = run.captures.where(F.to_date("fetched_at").isin(list(days)))
-    if days:
-        log.info("backfilling %d days from %s to %s", len(days), days[0], days[-1])
-        captures = captures.where(F.col("fetched_at").cast("date").between(days[0], days[-1]))
+    snapshots, rejects = daily_snapshots(run.index_sources, captures, run.site)
+    finished = small_frame(captures.sparkSession, "run_day date, captures bigint", days.items())
     attempt = uuid.uuid4().hex
-    results = daily_snapshots(run.index_sources, captures, run.site)
-    for table, rows in zip((DAILY_SNAPSHOTS, DAILY_REJECTS), results, strict=True):
-        run.store.append(table, rows.withColumn("attempt", F.lit(attempt)), attempt, split_by=["run_day"])
-    run.store.append(FINISHED_DAYS, capture_counts.withColumn("attempt", F.lit(attempt)), attempt)
+    for table, rows, split_by in (
+        (DAILY_SNAPSHOTS, snapshots, ["run_day"]),
+        (DAILY_REJECTS, rejects, ["run_day"]),
+        (FINISHED_DAYS, finished, []),
+    ):
+        run.store.append(table, rows.withColumn("attempt", F.lit(attempt)), attempt, split_by=split_by)
 
 
 def _finished_days(store: Store) -> DataFrame:

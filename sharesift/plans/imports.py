@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sharesift.functions.urls import page_kind
 from sharesift.operators.coercion import column_changes, unite_batches
+from sharesift.operators.frames import small_frame
 from sharesift.operators.lineage import materialize
 from sharesift.operators.selection import first_per_key
 from sharesift.run import Run
@@ -20,8 +19,6 @@ from sharesift.sources.old_reports import list_reports, read_report_rows
 from sharesift.sources.page_folder import read_page_folder
 from sharesift.sources.store import Store
 
-log = logging.getLogger(__name__)
-
 UNITED_BATCHES = "united_batches"
 IMPORTED_REPORTS = "imported_reports"
 
@@ -62,8 +59,8 @@ def unite_snapshot_batches(
     if not paths:
         raise FileNotFoundError(f"no batches in {data_dir}")
     batches = {number: spark.read.parquet(path) for number, path in enumerate(paths, 1)}
-    for change in column_changes(batches):
-        log.info("batch %s: the column %s was %s (type before %s, now %s)", *change)
+    changes = "batch_no int, column_name string, change string, old_type string, new_type string"
+    run.report("batch_column_changes", small_frame(spark, changes, column_changes(batches)).coalesce(1))
     return run.save(UNITED_BATCHES, unite_batches(batches, "batch_no"))
 
 

@@ -68,7 +68,7 @@ def investable_screen(spark: SparkSession, data_dir: str, settings: Settings = D
 
 def sector_screen(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Rank companies against their own sector and keep the best five of each."""
-    return variants.sector_leaders(_companies(Run(spark, data_dir, settings)))
+    return variants.group_leaders(_companies(Run(spark, data_dir, settings)), "sector")
 
 
 def screen_weight_sweep(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

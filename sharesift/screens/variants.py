@@ -67,23 +67,20 @@ def investable_shortlist(
     return best.select("ticker", "list_pos", "index_name", *FACTORS, *RANKS, "market_rank")
 
 
-def sector_leaders(companies: DataFrame, per_sector: int = 5) -> DataFrame:
-    """The best companies of each sector, ranked against that sector alone."""
-    classified = companies.select("ticker", "sector", *FACTORS).dropna(subset="sector")
+def group_leaders(companies: DataFrame, group: str, per_group: int = 5) -> DataFrame:
+    """The best companies of each group, such as a sector, ranked against that group alone.
+
+    ``<group>_size`` counts all of the group's companies, also those that cannot be ranked.
+    """
+    position, size, rank = f"{group}_pos", f"{group}_size", f"{group}_rank"
+    classified = companies.select("ticker", group, *FACTORS).dropna(subset=group)
     leaders = (
-        with_rank_sum(Ranking.of(classified, within=["sector"]).count(sector_size="ticker"))
+        with_rank_sum(Ranking.of(classified, within=[group]).count(**{size: "ticker"}))
         .where(F.col("rank_sum").isNotNull())
-        .top(per_sector, "rank_sum", "ticker", rank="sector_rank", position="sector_pos")
+        .top(per_group, "rank_sum", "ticker", rank, position)
     )
     return leaders.rows.select(
-        "ticker",
-        "sector",
-        F.col("sector_pos").cast("int"),
-        "sector_size",
-        *FACTORS,
-        "value_rank",
-        "quality_rank",
-        "sector_rank",
+        "ticker", group, F.col(position).cast("int"), size, *FACTORS, "value_rank", "quality_rank", rank
     )
 
 

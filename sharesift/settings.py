@@ -60,10 +60,14 @@ class Screen:
 
 @dataclass(frozen=True)
 class Database:
-    """A SQL database. ``options`` go to Spark's JDBC source and may hold the login."""
+    """A SQL database. ``options`` go to Spark's JDBC source and may hold the login.
+
+    ``old_tables`` maps stored tables to the names under which old runs kept them there.
+    """
 
     url: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    old_tables: Mapping[str, str] = field(default_factory=dict)
     batch_size: int = 50
     statement_batch_size: int = 20
     connections: int = 8

@@ -1,18 +1,30 @@
-"""Tables in a SQL database, through Spark's JDBC source. Any login comes from the caller."""
+"""Tables in a SQL database, through Spark's JDBC source. Any login comes from the caller.
+
+Spark commits each task's rows on their own, so a failed job leaves part of its rows and a retried
+task can add its rows twice. Rows therefore go to a staging table first. Once their number is
+right, one transaction moves them into place.
+"""
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 
+from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sharesift.operators.frames import keep_columns
 from sharesift.settings import Database
 from sharesift.sources.store import EmptyReplacement
 
 # An extra column, spread evenly from 0 to SHARDS, along which scans are split between tasks.
 SHARD = "scan_shard"
 SHARDS = 1024
+STAGING_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -22,28 +34,81 @@ class SqlTables:
     spark: SparkSession
     database: Database
 
+    def exists(self, table: str) -> bool:
+        """Whether the table can be queried."""
+        with self._connection() as connection:
+            try:
+                return connection.createStatement().execute(f"SELECT 1 FROM {table} WHERE 1 = 0")
+            except Py4JJavaError:
+                return False
+
+    def read(self, table: str) -> DataFrame:
+        """Scan a whole table: in parallel if it has the shard column, else over one connection."""
+        if SHARD not in self._load(table).columns:
+            return self._load(table)
+        return self._load(table, partitionColumn=SHARD, lowerBound=0, upperBound=SHARDS).drop(SHARD)
+
     def replace(self, table: str, rows: DataFrame, batch_size: int | None = None) -> None:
-        """Replace a table's schema and rows, unless there are no rows."""
+        """Replace a table's rows, unless there are none. For a new schema it is first made anew."""
         if rows.isEmpty():
             raise EmptyReplacement(f"refusing to replace {table} with no rows")
-        self._write(table, rows, "overwrite", batch_size)
+        with self._staged(table, rows, batch_size) as staged:
+            if not self.exists(table) or self._load(table).dtypes != self._load(staged).dtypes:
+                self._write(table, rows.limit(0), "overwrite")
+            self._transaction(f"DELETE FROM {table}", f"INSERT INTO {table} SELECT * FROM {staged}")
 
     def append(self, table: str, rows: DataFrame, batch_size: int | None = None) -> None:
-        """Add rows to a table, creating it if absent."""
-        self._write(table, rows, "append", batch_size)
+        """Add all of the rows to a table or none of them, creating it if absent."""
+        if not self.exists(table):
+            self._write(table, rows.limit(0), "errorifexists")
+        with self._staged(table, keep_columns(rows, self.read(table).columns), batch_size) as staged:
+            self._transaction(f"INSERT INTO {table} SELECT * FROM {staged}")
 
-    def read(self, table: str) -> DataFrame:
-        """Scan a whole table: in parallel if it has the shard column, else over one connection."""
-        reader = self.spark.read.format("jdbc").options(**self._options(table))
-        whole = reader.load()
-        if SHARD not in whole.columns:
-            return whole
-        return reader.load(partitionColumn=SHARD, lowerBound=0, upperBound=SHARDS).drop(SHARD)
+    @contextmanager
+    def _staged(self, table: str, rows: DataFrame, batch_size: int | None) -> Iterator[str]:
+        staged, expected = f"{table}_{uuid.uuid4().hex[:8]}", rows.count()
+        try:
+            for _ in range(STAGING_ATTEMPTS):
+                self._write(staged, rows, "overwrite", batch_size)
+                if self._count(staged) == expected:
+                    yield staged
+                    return
+            raise RuntimeError(f"could not stage exactly {expected} rows for {table}")
+        finally:
+            if self.exists(staged):
+                self._transaction(f"DROP TABLE {staged}")
 
-    def _write(self, table: str, rows: DataFrame, mode: str, batch_size: int | None) -> None:
-        sharded = rows.withColumn(SHARD, F.pmod(F.hash("*"), F.lit(SHARDS)))
+    def _load(self, table: str, **partitioning: str | int) -> DataFrame:
+        return self.spark.read.load(format="jdbc", **self._options(table), **partitioning)
+
+    def _write(self, table: str, rows: DataFrame, mode: str, batch_size: int | None = None) -> None:
         options = {**self._options(table), "batchsize": batch_size or self.database.batch_size}
-        sharded.write.format("jdbc").options(**options).mode(mode).save()
+        sharded = rows.withColumn(SHARD, F.pmod(F.hash("*"), F.lit(SHARDS)))
+        sharded.write.save(format="jdbc", mode=mode, **options)
+
+    def _count(self, table: str) -> int:
+        with self._connection() as connection:
+            result = connection.createStatement().executeQuery(f"SELECT COUNT(*) FROM {table}")
+            result.next()
+            return result.getLong(1)
+
+    def _transaction(self, *statements: str) -> None:
+        with self._connection() as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().execute(statement)
+            except Py4JJavaError:
+                connection.rollback()
+                raise
+            connection.commit()
+
+    def _connection(self) -> closing[JavaObject]:
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        for name, value in self.database.options.items():
+            properties.setProperty(name, str(value))
+        return closing(java.sql.DriverManager.getConnection(self.database.url, properties))
 
     def _options(self, table: str) -> dict:
         return {

@@ -157,7 +157,7 @@ class Store:
         return written
 
     def _scan(self, table: str, versions: list[Version]) -> DataFrame:
-        schema = self._schema(table, versions[-1])
+        schema = self._schema(table, versions[-1]).add(VERSION, "integer")
         reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}")
         # A replacement may be split into sub-folders where the appended runs are not.
         scans = (
@@ -165,7 +165,7 @@ class Store:
             for action in (REPLACED, APPENDED)
             if (folders := [self._folder(table, v.number) for v in versions if v.action == action])
         )
-        return keep_columns(stack(scans), [*schema.names, VERSION])
+        return keep_columns(stack(scans), schema.names)
 
     def _versions(self, table: str) -> list[Version]:
         markers = map(MARKER.fullmatch, self.files.glob(f"{self._folder(table, '*')}/_*_BY_*"))

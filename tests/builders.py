@@ -11,7 +11,6 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from sharesift import schemas
 from sharesift.settings import DEFAULT_SITE
@@ -20,13 +19,6 @@ CRAWL_START = datetime(2025, 3, 3, 9)
 FILLER = "<table><tr><td>menu</td></tr></table>"
 
 
-def frame(spark: SparkSession, ddl: str, rows: Iterable[Sequence]) -> DataFrame:
-    """A DataFrame of tuples."""
-    schema = StructType.fromDDL(ddl)
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
-
-
 def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     """A declared table, with null in the columns that a row does not name."""
     return pa.Table.from_pylist(list(rows), to_arrow_schema(schemas.DECLARED[name]))

@@ -58,6 +58,19 @@ def test_when_orderings_are_cut_into_slices(spark, messy_dir, sliced, name):
     check(spark, name, messy_dir)
 
 
+def test_a_refresh_equals_its_stages_run_one_after_another(spark, messy_dir):
+    connection = connect(messy_dir)
+    new_snapshots = f"SELECT * EXCLUDE (source_id, row_idx) FROM ({sql_for('fundamentals_snapshot')})"
+    for table, sql in {
+        "share_universe": sql_for("index_universe"),
+        "fundamentals_history": f"FROM fundamentals_history UNION ALL {new_snapshots}",
+        "yearly_statements": sql_for("statement_history"),
+    }.items():
+        connection.sql(f"CREATE TABLE new_{table} AS {sql}")
+        connection.sql(f"CREATE OR REPLACE VIEW {table} AS FROM new_{table}")
+    assert_matches_sql(JOBS["full_refresh"](spark, messy_dir), connection, sql_for("publish_screen"))
+
+
 @pytest.mark.parametrize("name", CORE)
 def test_on_the_sample_tables(spark, medium_dir, name):
     check(spark, name, medium_dir)

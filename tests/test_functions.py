@@ -9,12 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from sharesift.functions import clock, finance, text, urls
+from sharesift.operators.frames import small_frame
 from sharesift.settings import Site
-from tests.builders import frame
 
 
 def results(spark, function, kind, values):
-    rows = frame(spark, f"i int, value {kind}", enumerate(values))
+    rows = small_frame(spark, f"i int, value {kind}", enumerate(values))
     return [result for _, result in sorted(rows.select("i", function(F.col("value"))).collect())]
 
 
@@ -74,7 +74,7 @@ def test_keys_stand_in_urls_unescaped(spark):
 
 def test_valuation_matches_an_old_report_to_the_last_bit(spark):
     rows = [(2596, 900, 980, 292), (1419, 77, 360, 221), (1311, 625, 98, 490)]
-    companies = frame(spark, "cap double, owed double, cash double, profit double", rows)
+    companies = small_frame(spark, "cap double, owed double, cash double, profit double", rows)
     value = finance.enterprise_value(F.col("cap"), F.col("owed"), F.col("cash"))
     found = companies.select(value, finance.earnings_yield(F.col("profit"), value)).collect()
     assert dict(found) == {

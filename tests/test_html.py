@@ -9,9 +9,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from sharesift.operators.frames import small_frame
 from sharesift.pages.corpus import read_cells
 from sharesift.sources.html import parse_tables
-from tests.builders import frame
 from tests.compare import assert_rows
 
 DECOYS = [
@@ -100,6 +100,6 @@ def test_hostile_markup_takes_linear_time(piece):
 
 def test_an_unreadable_page_is_reported_and_stops_nothing(spark):
     pages = [(1, "<table><td colspan=999999999>x"), (2, "<table><th>a<th>"), (3, None), (4, "")]
-    reading = read_cells(frame(spark, "id int, html string", pages))
+    reading = read_cells(small_frame(spark, "id int, html string", pages))
     assert_rows(reading.rejects, [(1, "parse_error")])
     assert_rows(reading.rows, [(2, 0, 0, 0, True, "a"), (2, 0, 0, 1, True, None)])

@@ -8,6 +8,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from sharesift.operators.frames import small_frame
 from sharesift.pages.salvage import salvage_figures
 from sharesift.plans.imports import import_old_reports, ingest_page_folder
 from sharesift.schemas import CAPTURES, REJECTS, REPORT_FIELDS, SAVED_PAGES, SCREEN_HISTORY, UNIVERSE
@@ -15,7 +16,7 @@ from sharesift.settings import Settings
 from sharesift.sources.old_reports import HEADER
 from sharesift.sources.page_folder import page_path
 from sharesift.sources.store import Store
-from tests.builders import FILLER, Crawl, company_page, declared, frame, members_page, ratings_page
+from tests.builders import FILLER, Crawl, company_page, declared, members_page, ratings_page
 from tests.compare import assert_rows
 
 # A made-up row of an old report.
@@ -62,7 +63,8 @@ def test_saved_pages_are_stored_exactly_and_once(spark, tmp_path, settings):
         "https://market.example/figures/ *~%2F+_[x]?{y}:𝒳": "",
         "_" + "long/." * 100: "\ufeff\0",
     }
-    paths = frame(spark, "url string, html string", pages.items()).select(page_path(F.col("url")), "html")
+    table = small_frame(spark, "url string, html string", pages.items())
+    paths = table.select(page_path(F.col("url")), "html")
     folder = save(tmp_path / "~my pages", dict(paths.collect()))
     ingest_page_folder(spark, folder, settings)
     described = ingest_page_folder(spark, folder, replace(settings, run_id="second"))

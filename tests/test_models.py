@@ -13,13 +13,13 @@ from sharesift.history.prices import forward_returns
 from sharesift.history.queries import approx_ratio_quantiles
 from sharesift.history.snapshots import latest_snapshots
 from sharesift.models import descriptions, queries, structure, valuation
+from sharesift.operators.frames import small_frame
 from sharesift.plans.maintain import approx_ticker_coverage
 from sharesift.research.replay import monthly_scores
 from sharesift.run import Run
 from sharesift.screens.first_stage import company_figures
 from sharesift.settings import Settings
 from sharesift.sources.store import Store
-from tests.builders import frame
 from tests.compare import assert_rows, connect, rows_of
 
 DESCRIBED = "ticker string, sector string, activity string"
@@ -48,20 +48,20 @@ def test_a_prediction_never_sees_its_own_label(spark):
     rows = [(f"M{n}", "mining", "Digs ZINC ore") for n in range(20)]
     rows += [(f"S{n}", "shops", "sells toys") for n in range(20)]
     rows += [("ODD", "unique", "zinc " * 500), ("NEW", None, "TOYS"), ("BLANK", None, "")]
-    table = frame(spark, DESCRIBED, [*rows, ("SILENT", "shops", None)])
+    table = small_frame(spark, DESCRIBED, [*rows, ("SILENT", "shops", None)])
     found = rows_of(descriptions.classify_sectors(table))
     predicted = {ticker: guess for ticker, _, guess, _ in found}
     assert (predicted["ODD"], predicted["NEW"], len(predicted)) == ("mining", "shops", len(rows))
     assert predicted["BLANK"] is not None
     assert rows_of(descriptions.classify_sectors(table.repartition(7))) == found
-    alone = descriptions.classify_sectors(frame(spark, DESCRIBED, rows[:1]))
+    alone = descriptions.classify_sectors(small_frame(spark, DESCRIBED, rows[:1]))
     assert_rows(alone, [("M0", "mining", None, 0)])
 
 
 def test_themes_follow_words_and_not_sectors(spark):
     trades = [f"{a}{b}x {a}{b}y {a}{b}z" for a in "abc" for b in "defg"]
     rows = [(f"{n}-{i}", f"S{i % 3}", f"The firm sells {t}") for n, t in enumerate(trades) for i in range(15)]
-    found = descriptions.discover_themes(frame(spark, DESCRIBED, [*rows, ("X", "S0", "the firm")]), 4)
+    found = descriptions.discover_themes(small_frame(spark, DESCRIBED, [*rows, ("X", "S0", "the firm")]), 4)
     found = found.toPandas().assign(trade=lambda rows: rows.ticker.str.split("-").str[0])
     assert len(found) == len(rows)
     assert found.groupby("trade").theme_id.nunique().max() == 1
@@ -70,6 +70,26 @@ def test_themes_follow_words_and_not_sectors(spark):
     assert not found.theme.str.contains("firm|sells").any()
 
 
+def test_the_theme_screen_ranks_within_themes(spark, medium_dir):
+    themes = queries.activity_themes(spark, medium_dir).toPandas()
+    companies = stated(medium_dir, "valued_companies").merge(themes[["ticker", "theme"]])
+    ranks = companies.groupby("theme")[["earnings_yield", "roce_pct"]].rank(ascending=False)
+    companies["theme_rank"] = (ranks.earnings_yield + ranks.roce_pct).groupby(companies.theme).rank()
+    best = companies[["theme_rank", "ticker", "theme"]].dropna().sort_values(["theme_rank", "ticker"])
+    found = queries.theme_screen(spark, medium_dir).select(*best.columns)
+    assert_rows(found, best.groupby("theme").head(5).itertuples(index=False))
+
+
+def test_the_imputed_screen_ranks_the_filled_figures(spark, medium_dir):
+    filled = queries.roce_imputation(spark, medium_dir).toPandas()[["ticker", "filled_pct", "imputed"]]
+    companies = stated(medium_dir, "valued_companies").merge(filled)
+    ranks = companies[["earnings_yield", "filled_pct"]].rank(ascending=False)
+    companies["first_stage_rank"] = (ranks.earnings_yield + ranks.filled_pct).rank()
+    best = companies[["first_stage_rank", "ticker", "imputed"]].sort_values(["first_stage_rank", "ticker"])
+    found = queries.imputed_roce_screen(spark, medium_dir).select(*best.columns)
+    assert_rows(found, best.head(30).itertuples(index=False))
+
+
 def test_imputed_roce_beats_the_median_and_ignores_the_own_label(spark, medium_dir, run):
     found = queries.roce_imputation(spark, medium_dir).toPandas().set_index("ticker")
     baseline = (found.roce_pct - found.roce_pct.median()).abs().median()

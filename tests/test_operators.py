@@ -14,9 +14,9 @@ from pyspark.sql.types import StructType
 from sharesift.operators import coercion, frames
 from sharesift.operators.components import connected_components
 from sharesift.operators.correlation import rank_correlations
+from sharesift.operators.frames import small_frame
 from sharesift.operators.neighbours import nearest_neighbours
 from sharesift.operators.regression import FOLDS, held_out_models
-from tests.builders import frame
 from tests.compare import assert_rows
 
 
@@ -37,7 +37,7 @@ def test_an_absent_or_retyped_column_is_an_error(spark, operation):
 
 
 def test_page_labels_work_as_column_names(spark):
-    rows = frame(spark, "a double, b int, c int", [(math.inf, 2, 3)]).toDF("P.E (x)", "`b`", "c")
+    rows = small_frame(spark, "a double, b int, c int", [(math.inf, 2, 3)]).toDF("P.E (x)", "`b`", "c")
     moved = frames.lead_with(frames.without_nan(rows), "c")
     assert frames.remove_column_at(moved, 2).first().asDict() == {"c": 3, "P.E (x)": None}
 
@@ -50,7 +50,7 @@ def test_one_bad_value_keeps_a_whole_column_as_text(spark):
         "nulls": [None, None],
         "prose": ["1,000", "1d"],
     }
-    rows = frame(spark, ", ".join(f"{n} string" for n in columns), zip(*columns.values(), strict=True))
+    rows = small_frame(spark, ", ".join(f"{n} string" for n in columns), zip(*columns.values(), strict=True))
     typed = coercion.apply_inferred_types(rows, coercion.profile_text_columns(rows, list(columns)))
     assert [kind for _, kind in typed.dtypes] == ["bigint", "double", "double", "bigint", "string"]
     assert_rows(typed, [(1, 1, 1, None, "1,000"), (-2000, 2, 2.0**63, None, "1d")])
@@ -58,10 +58,9 @@ def test_one_bad_value_keeps_a_whole_column_as_text(spark):
 
 
 def test_batches_unite_without_losing_a_value(spark):
-    batches = {
-        "old": frame(spark, "id int, ratio double, note double, gone int", [(1, 0.5, 7.0, 9)]),
-        "new": frame(spark, "extra int, note string, ratio string, id bigint", [(3, "3d", "1.0E-9", 2)]),
-    }
+    old = small_frame(spark, "id int, ratio double, note double, gone int", [(1, 0.5, 7.0, 9)])
+    new = small_frame(spark, "extra int, note string, ratio string, id bigint", [(3, "3d", "1.0E-9", 2)])
+    batches = {"old": old, "new": new}
     united = coercion.unite_batches(batches, "batch")
     assert united.columns == ["id", "ratio", "note", "gone", "extra", "batch"]
     assert sorted(united.collect()) == [(1, 0.5, "7.0", 9, None, "old"), (2, 1e-9, "3d", None, 3, "new")]
@@ -74,7 +73,7 @@ def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     edges = [*pairwise(chain), *((500, n) for n in range(300, 400)), (7000, 7000)]
     edges += [(901, 902), (902, 900), (900, 901), (901, 900)]
     expected = [(n, 0) for n in range(1, 200)] + [(n, 300) for n in [*range(301, 400), 500]]
-    found = connected_components(frame(spark, "a int, b int", edges))
+    found = connected_components(small_frame(spark, "a int, b int", edges))
     assert_rows(found, [*expected, (901, 900), (902, 900)])
 
 
@@ -90,7 +89,7 @@ def test_neighbours_equal_those_of_a_full_search(spark, points_per_cell, rows_pe
         peers = [other for other in rows if other[1] == group and other[0] != key]
         nearest = sorted(((x - p[2]) ** 2 + (y - p[3]) ** 2, p[0]) for p in peers)[:3]
         expected += [(key, group, i, peer, d**0.5) for i, (d, peer) in enumerate(nearest, 1)]
-    table = frame(spark, "id int, grp string, x double, y double", rows)
+    table = small_frame(spark, "id int, grp string, x double, y double", rows)
     found = nearest_neighbours(table, "id", "grp", ["x", "y"], 99, 3, points_per_cell, rows_per_block)
     assert_rows(found, expected)
 
@@ -99,7 +98,7 @@ def test_each_model_is_the_least_squares_fit_of_the_other_folds(spark):
     points = np.random.default_rng(5).normal(size=(200, 3))
     folds = np.arange(200) % FOLDS
     rows = [(int(fold), *point) for fold, point in zip(folds, points, strict=True)]
-    table = frame(spark, "fold int, a double, b double, y double", [*rows, (FOLDS, 1, 1, None)])
+    table = small_frame(spark, "fold int, a double, b double, y double", [*rows, (FOLDS, 1, 1, None)])
     for fold, model in enumerate(held_out_models(table, ["a", "b"], "y", "fold")):
         others = points[folds != fold]
         design = np.column_stack([np.ones(len(others)), others[:, :2]])
@@ -110,5 +109,5 @@ def test_each_model_is_the_least_squares_fit_of_the_other_folds(spark):
 def test_rank_correlation_needs_three_pairs_that_vary(spark):
     rows = [("falls", x, -(x**3)) for x in range(5)] + [("flat", x, 1) for x in range(5)]
     rows += [("few", 1, 1), ("few", 2, 2), ("few", 3, None), ("none", None, 1)]
-    found = rank_correlations(frame(spark, "grp string, x int, y int", rows), ["grp"], "x", "y")
+    found = rank_correlations(small_frame(spark, "grp string, x int, y int", rows), ["grp"], "x", "y")
     assert_rows(found, [("falls", 5, -1), ("flat", 5, None), ("few", 2, None), ("none", 0, None)])

@@ -10,8 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
+from sharesift.operators.frames import small_frame
 from sharesift.operators.medians import exact_medians
 from sharesift.operators.ranking import Ranking, estimate_ranks, largest_first, smallest_first
+from sharesift.operators.selection import MAX_PLANNED_LIMIT, top_per_key
 from sharesift.operators.sequences import (
     Sequences,
     following,
@@ -21,7 +23,6 @@ from sharesift.operators.sequences import (
     running_sum,
 )
 from sharesift.operators.slicing import MAX_SLICES, ROWS_PER_SLICE, SLICE, Cuts, sample_cuts
-from tests.builders import frame
 from tests.compare import assert_rows
 
 ODD_VALUES = [None, math.nan, math.inf, -math.inf, -0.0, 1e-300, 1e300]
@@ -47,11 +48,11 @@ def rows():
 
 @pytest.fixture
 def table(spark, rows):
-    return frame(spark, "id int, grp string, value double, word string", rows).repartition(5)
+    return small_frame(spark, "id int, grp string, value double, word string", rows).repartition(5)
 
 
 def test_ties_share_their_mean_position(spark, any_size):
-    values = frame(spark, "value double", [(9,), (7,), (7,), (None,), (math.nan,), (1,)] * 2)
+    values = small_frame(spark, "value double", [(9,), (7,), (7,), (None,), (math.nan,), (1,)] * 2)
     ranked = Ranking.of(values).rank(rank=largest_first("value")).rows
     assert_rows(ranked.select("rank"), [(1.5,), (4.5,), (4.5,), (None,), (None,), (7.5,)] * 2)
 
@@ -77,12 +78,18 @@ def test_ranks_counts_and_positions(table, rows, any_size, within):
 def test_the_top_cuts_through_ties_but_ranks_across_them(spark, any_size):
     scores = [("x", 1, "Z"), *(("x", 2, name) for name in "HGFEDCBA"), ("x", 3, "Y")]
     scores += [("y", 5, "M"), ("y", None, "O"), ("y", None, "N"), ("y", None, "P")]
-    ranking = Ranking.of(frame(spark, "grp string, score int, name string", scores), ["grp"])
+    ranking = Ranking.of(small_frame(spark, "grp string, score int, name string", scores), ["grp"])
     top = ranking.top(3, "score", "name", rank="rank", position="position").rows
     expected = [("Z", 1, 1), ("A", 5.5, 2), ("B", 5.5, 3), ("M", 1, 1), ("N", None, 2), ("O", None, 3)]
     assert_rows(top.select("name", "rank", "position"), expected)
 
 
+def test_a_limit_too_large_for_spark_to_push_down(spark):
+    limit = MAX_PLANNED_LIMIT + 1
+    top = top_per_key(spark.range(5000).withColumn("key", F.col("id") < 3), ["key"], ["id"], limit, "n")
+    assert_rows(top.groupBy("key").agg(F.max("id"), F.max("n")), [(True, 2, 3), (False, limit + 2, limit)])
+
+
 def test_ranking_no_rows_or_only_nulls(table, any_size):
     for rows in (table.limit(0), table.where("word IS NULL")):
         ranked = Ranking.of(rows).rank(rank=largest_first("word")).rows
@@ -143,7 +150,7 @@ def test_scans_carry_across_the_slices_of_a_hot_key(spark, any_size):
             total = None if so_far == [None] else sum(so_far)
             rows.append((key, at, value))
             expected.append((key, at, value, before[-1], after[0], so_far[-1], total, max(after)))
-    table = frame(spark, "key string, at int, value int", dice.sample(rows, len(rows)))
+    table = small_frame(spark, "key string, at int, value int", dice.sample(rows, len(rows)))
     value = F.col("value")
     scanned = Sequences.fit(table, "key", ["at"]).scan(
         table,

@@ -6,12 +6,13 @@ from datetime import datetime
 
 import pytest
 
+from sharesift.operators.frames import small_frame
 from sharesift.schemas import HISTORY, RATING_COUNTS, STATEMENTS, UNIVERSE
 from sharesift.screens.first_stage import shortlist
 from sharesift.screens.portfolios import capped_weights, sector_frontiers
 from sharesift.screens.second_stage import blend
 from sharesift.settings import Screen
-from tests.builders import declared, frame
+from tests.builders import declared
 from tests.compare import assert_rows
 
 # The 27 rows of an old report: first-stage rank and counts from buy to sell, then the score,
@@ -53,8 +54,8 @@ def test_the_second_stage_reproduces_an_old_report(spark, scoring, outcome):
     counts = ", ".join(f"{name} bigint" for name in RATING_COUNTS)
     ratings = [(str(i), *row[1], "Hold") for i, row in enumerate(OLD_REPORT)]
     blended = blend(
-        frame(spark, "ticker string, first_stage_rank double", listed),
-        frame(spark, f"ticker string, {counts}, consensus string", ratings),
+        small_frame(spark, "ticker string, first_stage_rank double", listed),
+        small_frame(spark, f"ticker string, {counts}, consensus string", ratings),
         Screen(scoring=scoring),
     )
     assert_rows(
@@ -93,7 +94,8 @@ def test_the_first_stage_uses_whole_latest_rows(spark, screen, expected):
 
 def test_a_frontier_may_hold_a_whole_sector(spark, any_size):
     rows = [(f"T{n}-{layer}", "s", n, -n - layer) for n in range(30) for layer in range(1, 4)]
-    companies = frame(spark, "ticker string, sector string, earnings_yield double, roce_pct double", rows)
+    columns = "ticker string, sector string, earnings_yield double, roce_pct double"
+    companies = small_frame(spark, columns, rows)
     expected = [(ticker, int(ticker[-1])) for ticker, *_ in rows if not ticker.endswith("3")]
     assert_rows(sector_frontiers(companies, layers=2).select("ticker", "layer"), expected)
 

@@ -1,8 +1,7 @@
-"""The store, reports and SQL databases."""
+"""The inputs, the store and reports."""
 
 from __future__ import annotations
 
-from datetime import datetime
 from pathlib import Path
 
 import pyarrow as pa
@@ -12,15 +11,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from sharesift.operators.frames import SchemaError
-from sharesift.plans.database import embedded_database
+from sharesift.operators.frames import small_frame
 from sharesift.schemas import UNIVERSE
-from sharesift.settings import Database
 from sharesift.sources.inputs import Inputs
-from sharesift.sources.jdbc import SqlTables
 from sharesift.sources.store import EmptyReplacement, Store
 from sharesift.sources.tsv import read_tsv, write_tsv
-from tests.builders import add_file, frame
-from tests.compare import assert_rows
+from tests.builders import add_file
 
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
 
@@ -83,7 +79,7 @@ def test_writes_are_checked_against_the_schema(spark, store):
         store.replace(UNIVERSE, spark.range(1))
     store.append("t", spark.range(1), "first")
     with pytest.raises(SchemaError):
-        store.append("t", frame(spark, "id string", [("1",)]), "second")
+        store.append("t", small_frame(spark, "id string", [("1",)]), "second")
     with pytest.raises(FileNotFoundError):
         store.read(UNIVERSE)
 
@@ -98,7 +94,7 @@ def test_any_text_survives_a_report(spark, tmp_path):
     awkward = ["\t", '"', "\\", "\n", "\r", "\r\n", " ", "#", "é𝒳", "007", "\0", "\ufeff", "null"]
     texts = [*awkward, *(first + second for first in awkward for second in awkward)]
     rows = [(text, i / 7, text) for i, text in enumerate(texts)]
-    table = frame(spark, "first string, number double, last string", [*rows, ("", -1, None)])
+    table = small_frame(spark, "first string, number double, last string", [*rows, ("", -1, None)])
     write_tsv(table, str(tmp_path / "report"))
     loaded = read_tsv(spark, str(tmp_path / "report"), table.schema)
     assert set(loaded.collect()) == {*rows, (None, -1, None)}
@@ -108,24 +104,4 @@ def test_any_text_survives_a_report(spark, tmp_path):
 def test_a_damaged_report_fails_the_read(spark, tmp_path, content):
     Path(tmp_path / "report.tsv").write_text(content)
     with pytest.raises(SPARK_ERRORS):
-        read_tsv(spark, str(tmp_path), frame(spark, "id int, n int", []).schema).collect()
-
-
-def test_sql_tables(spark):
-    tables = SqlTables(spark, embedded_database(spark))
-    rows = [(1, "é 'x'", datetime(2024, 3, 10, 2, 30, 0, 1)), (2, None, None)]
-    table = frame(spark, "id bigint, name string, stamp timestamp_ntz", rows)
-    tables.append("t", spark.range(2))
-    tables.append("t", spark.range(1))
-    assert ids(tables.read("t")) == [0, 0, 1]
-    tables.replace("t", table)
-    with pytest.raises(EmptyReplacement):
-        tables.replace("t", table.limit(0))
-    assert_rows(tables.read("t"), rows)
-    assert_rows(tables.read("t").where(F.col("name") == "é 'x'"), rows[:1])
-    assert tables.read("t").rdd.getNumPartitions() == tables.database.connections
-
-
-def test_a_login_is_never_printed():
-    # The password is made up for this test.
-    assert "opensesame" not in repr(Database("jdbc:x", {"password": "opensesame"}))
+        read_tsv(spark, str(tmp_path), small_frame(spark, "id int, n int", []).schema).collect()

@@ -10,12 +10,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from sharesift.catalog import entry_points, sql_for
+from sharesift.operators.frames import small_frame
 from sharesift.schemas import CAPTURES, HISTORY, RATINGS, STATEMENTS
 from sharesift.settings import Settings
 from sharesift.sources.store import Store
 from sharesift.streaming import sinks
 from sharesift.streaming.screen import SHORTLIST_HISTORY
-from tests.builders import add_file, frame
+from tests.builders import add_file
 from tests.compare import assert_matches_sql, assert_rows, connect
 from tests.messy_market import write_messy_market
 
@@ -75,6 +76,6 @@ def test_a_keyed_table_folds_its_batches(spark, tmp_path, monkeypatch):
     table = sinks.KeyedTable(Store(spark, str(tmp_path)), "t", ["key"])
     batches = [[("a", 1), ("a", 2), ("b", 1)], [("a", 3)], [("c", 1), ("c", 2)], [("b", 9)]]
     for batch_id in (0, 1, 2, 1, 3):
-        table.upsert(frame(spark, "key string, value int", batches[batch_id]), batch_id)
+        table.upsert(small_frame(spark, "key string, value int", batches[batch_id]), batch_id)
     assert len(table.store.live_versions("t")) == 2
     assert_rows(table.read(), [("a", 3), ("b", 9), ("c", 1), ("c", 2)])
