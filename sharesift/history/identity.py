@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sharesift.history.snapshots import RECENCY
 from sharesift.operators.components import connected_components
+from sharesift.operators.joins import look_up
 from sharesift.operators.lineage import materialize
 
 
@@ -23,7 +24,7 @@ def identity_groups(history: DataFrame) -> DataFrame:
     )
     named = aliases.where(F.col("name") != "")
     hubs = named.groupBy("name").agg(F.min("ticker").alias("hub"), F.count("*").alias("tickers"))
-    edges = named.join(hubs.where(F.col("tickers") > 1), "name").select("ticker", "hub")
+    edges = look_up(named, hubs.where(F.col("tickers") > 1), ["name"]).select("ticker", "hub")
     members = materialize(
         aliases.groupBy("ticker")
         .agg(F.min("first_ts").alias("first_ts"), F.max("last_row").alias("last_row"))
@@ -35,8 +36,4 @@ def identity_groups(history: DataFrame) -> DataFrame:
         F.max_by("ticker", "last_row").alias("current_ticker"),
         F.min("first_ts").alias("first_ts"),
     )
-    return (
-        members.select("ticker", "group_ticker")
-        .join(groups, "group_ticker")
-        .select("ticker", *groups.columns)
-    )
+    return look_up(members.select("ticker", "group_ticker"), groups, ["group_ticker"])

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from sharesift.functions.finance import percent_of
 from sharesift.functions.text import to_day, to_number
-from sharesift.operators.frames import join_groups, keep_columns, spread
+from sharesift.operators.frames import keep_columns, spread
+from sharesift.operators.joins import join_groups
 from sharesift.operators.lineage import materialize_and_count
 from sharesift.operators.selection import first_per_key
 from sharesift.operators.sequences import Sequences, following, running_min, running_sum

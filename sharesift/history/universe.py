@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sharesift.operators.frames import relabel
+from sharesift.operators.joins import look_up
 
 FIELDS = ("name", "index_name")
 
@@ -19,20 +20,19 @@ def changes_between(old: DataFrame, new: DataFrame, unreadable: DataFrame) -> Da
         relabel(side, {field: f"{prefix}_{field}" for field in FIELDS})
         for prefix, side in (("old", old), ("new", new))
     )
-    unread = unreadable.select(F.col("index_name").alias("unread_index")).distinct()
+    unread = unreadable.select("index_name", F.lit(True)).toDF("old_index_name", "is_unread").distinct()
     has_moved = ~F.col("old_index_name").eqNullSafe(F.col("new_index_name"))
     kind = (
         F.when(F.isnull("old_index_name"), "joined")
-        .when(F.isnull("new_index_name") & F.isnotnull("unread_index"), "unknown")
+        .when(F.isnull("new_index_name") & F.col("is_unread"), "unknown")
         .when(F.isnull("new_index_name"), "left")
         .when(has_moved, "moved")
         .otherwise("renamed")
     )
-    both = old.join(new, "ticker", "full")
-    return (
-        both.where(has_moved | ~F.col("old_name").eqNullSafe(F.col("new_name")))
-        .join(unread, F.col("old_index_name") == F.col("unread_index"), "left")
-        .select("ticker", kind.alias("change_kind"), *both.drop("ticker").columns)
+    is_renamed = ~F.col("old_name").eqNullSafe(F.col("new_name"))
+    changed = old.join(new, "ticker", "full").where(has_moved | is_renamed)
+    return look_up(changed, unread, ["old_index_name"], "left").select(
+        "ticker", kind.alias("change_kind"), *changed.drop("ticker").columns
     )
 
 

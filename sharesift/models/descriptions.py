@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sharesift.functions.text import words
-from sharesift.operators.lineage import broadcast_if_small, materialize, materialize_and_count
+from sharesift.operators.joins import look_up
+from sharesift.operators.lineage import materialize, materialize_and_count
 from sharesift.operators.regression import FOLDS, fold_of
 
 # A word has to be in this many training descriptions, which leaves out names.
@@ -45,7 +46,7 @@ def classify_sectors(snapshots: DataFrame) -> DataFrame:
         .where(F.col("word_total") >= MIN_DESCRIPTIONS_PER_WORD)
     )
     sector_words = word_counts.groupBy("fold", "guess").agg(F.sum("count").alias("sector_words"))
-    sectors = broadcast_if_small(
+    sectors = (
         _held_out_counts(described)
         .withColumnRenamed("count", "companies")
         .join(sector_words, ["fold", "guess"], "left")
@@ -56,7 +57,7 @@ def classify_sectors(snapshots: DataFrame) -> DataFrame:
     weight = (FIXED_POINT * F.log1p(share / SMOOTHING_SHARE)).cast("bigint")
     weights = word_counts.select("fold", "word", "guess", share.alias("share"), weight.alias("evidence"))
     evidence = (
-        uses.join(broadcast_if_small(weights), ["fold", "word"])
+        look_up(uses, weights, ["fold", "word"])
         .groupBy("ticker", "guess")
         .agg(F.sum("evidence").alias("evidence"), F.sum("share").alias("share"))
     )
@@ -66,7 +67,7 @@ def classify_sectors(snapshots: DataFrame) -> DataFrame:
     sector_share = F.col("sector_words") / F.greatest("all_words", F.lit(1))
     dilution = known_words * F.log1p(sector_share / SMOOTHING_SHARE)
     return (
-        described.join(sectors, "fold", "left")
+        look_up(described.drop("words"), sectors, ["fold"], "left")
         .join(evidence, ["ticker", "guess"], "left")
         .fillna(0, ["evidence", "share"])
         .withColumn("score", F.ln("companies") + F.col("evidence") / FIXED_POINT - dilution)

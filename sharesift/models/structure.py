@@ -8,12 +8,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sharesift.functions.arrays import literal_array
 from sharesift.operators.correlation import varies
 from sharesift.operators.frames import small_frame
 from sharesift.operators.lineage import materialize
 from sharesift.operators.neighbours import nearest_neighbours
 from sharesift.operators.ranking import Ranking, smallest_first
-from sharesift.operators.slicing import literal_array
 
 PEER_FIGURES = ("market_cap_m", "roce_pct", "gross_gearing_pct", "dividend_yield_pct")
 STYLE_AXES = {

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from sharesift.functions.finance import percent_of
 from sharesift.functions.text import to_number
 from sharesift.operators.correlation import rank_correlations, varies
-from sharesift.operators.lineage import broadcast_if_small, materialize
+from sharesift.operators.joins import look_up
+from sharesift.operators.lineage import materialize
 from sharesift.operators.ranking import Ranking
 from sharesift.operators.regression import FOLDS, fold_of, held_out_models, predict
 from sharesift.research.replay import MONTH_KEY
@@ -79,7 +80,7 @@ def fair_values(companies: DataFrame) -> DataFrame:
     fitted = F.col("intercept") + F.col("profit_slope") * F.col("x")
     fitted += F.col("roce_slope") * F.col("roce_pct")
     return (
-        rows.join(broadcast_if_small(by_sector), "sector", "left")
+        look_up(rows, by_sector, ["sector"], "left")
         .withColumn("fit_scope", F.when(F.isnull("own_fit"), "market").otherwise("sector"))
         .withColumn("fit", F.coalesce("own_fit", market_fit))
         .where(F.isnotnull("fit"))
@@ -120,11 +121,11 @@ def predict_returns(scores: Ranking, returns: DataFrame, test_months: int = 7) -
 def prediction_quality(predictions: DataFrame) -> DataFrame:
     """The mean monthly rank correlation with the actual returns, of the model and the plain screen."""
     guesses = predictions.select(
-        "month_start",
+        *MONTH_KEY,
         "forward_return",
         F.col("predicted_return").alias("model"),
         (-F.col("rank_sum")).alias("first_stage_rank"),
-    ).unpivot(["month_start", "forward_return"], None, "method", "guess")
+    ).unpivot([*MONTH_KEY, "forward_return"], None, "method", "guess")
     monthly = rank_correlations(guesses, ["method", "month_start"], "guess", "forward_return")
     return monthly.groupBy("method").agg(F.avg("rank_correlation").alias("rank_correlation"))
 

@@ -30,24 +30,29 @@ def profile_text_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     # One null cell per column keeps a column in the profile when the table has no rows.
     listed = rows.sparkSession.range(1).select(F.explode(F.lit(list(names))).alias("column_name"))
     cells = stack([cells, listed]).withColumn("digits", digits)
-    offender = F.when(F.col("digits").isNull(), text)
-    number = F.col("digits").try_cast("double")
-    found = cells.groupBy("column_name").agg(
-        F.count(text).alias("filled"),
-        F.count(offender).alias("not_numeric"),
-        F.count(F.col("digits").try_cast("bigint")).alias("whole"),
-        F.min(number).alias("min_value"),
-        F.max(number).alias("max_value"),
-    )
-    # Kept apart: a minimum of text would turn the hash aggregation above into a sort of all cells.
-    offenders = (
-        cells.where(offender.isNotNull())
+    number, offender = F.col("digits").try_cast("double"), F.col("offender")
+    # Offending text is a key at first: as a minimum it would force a sort of all cells.
+    found = (
+        cells.groupBy("column_name", F.when(F.isnull("digits"), text).alias("offender"))
+        .agg(
+            F.count(text).alias("filled"),
+            F.count(F.col("digits").try_cast("bigint")).alias("whole"),
+            F.min(number).alias("min_value"),
+            F.max(number).alias("max_value"),
+        )
         .groupBy("column_name")
-        .agg(F.min(text).alias("first_offender"))
+        .agg(
+            F.sum("filled").alias("filled"),
+            F.sum("whole").alias("whole"),
+            F.sum(F.when(offender.isNull(), 0).otherwise(F.col("filled"))).alias("not_numeric"),
+            F.min("min_value").alias("min_value"),
+            F.max("max_value").alias("max_value"),
+            F.min(offender).alias("first_offender"),
+        )
     )
     is_numeric = F.col("not_numeric") == 0
     kind = F.when(~is_numeric, "string").when(F.col("whole") == F.col("filled"), "bigint")
-    return found.join(offenders, "column_name", "left").select(
+    return found.select(
         "column_name",
         "filled",
         "not_numeric",

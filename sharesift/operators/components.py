@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sharesift.operators.joins import look_up
 from sharesift.operators.lineage import materialize
 
 
@@ -20,7 +21,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ends = F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("root")
     links = materialize(edges.select(*ends).where(F.col("node") != F.col("root")).distinct())
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = _small_star(_large_star(links))
     return links
 
 
@@ -43,16 +44,13 @@ def _are_stars(links: DataFrame) -> bool:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to the least node around it."""
-    least = links.groupBy(F.col("node").alias("centre")).agg(F.min("root").alias("least"))
-    return (
-        links.join(least, F.col("root") == F.col("centre"), "left")
-        .select("node", F.coalesce("least", "root").alias("root"))
-        .distinct()
-    )
+    least = links.groupBy("node").agg(F.min("root")).toDF("root", "least")
+    relinked = look_up(links, least, ["root"], "left")
+    return materialize(relinked.select("node", F.coalesce("least", "root").alias("root")).distinct())
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of those."""
     least = links.groupBy("node").agg(F.min("root").alias("least"))
-    moved = links.join(least, "node").where(F.col("root") != F.col("least")).select("root", "least")
-    return least.union(moved).toDF("node", "root").distinct()
+    moved = look_up(links, least, ["node"]).where(F.col("root") != F.col("least")).select("root", "least")
+    return materialize(least.union(moved).toDF("node", "root").distinct())

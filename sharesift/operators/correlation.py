@@ -23,7 +23,7 @@ def rank_correlations(rows: DataFrame, groups: Sequence[str], first: str, second
     The correlation is null with too few pairs, or if either column is constant.
     """
     is_complete = F.isnotnull(first) & F.isnotnull(second)
-    pairs = rows.select(*groups, *(F.when(is_complete, F.col(c)).alias(c) for c in (first, second)))
+    pairs = rows.withColumns({name: F.when(is_complete, F.col(name)) for name in (first, second)})
     ranked = Ranking.of(pairs, groups).rank(_x=smallest_first(first), _y=smallest_first(second))
     spread = F.sqrt(F.var_pop("_x") * F.var_pop("_y"))
     correlation = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.covar_pop("_x", "_y") / spread))

@@ -119,12 +119,3 @@ def join_suffixed(
         for side, suffix in zip((left, right), suffixes, strict=True)
     )
     return left.join(right, key)
-
-
-def join_groups(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join on grouping columns, where null is a group like any other and so matches null."""
-    twins = {key: f"_right_{key}" for key in keys}
-    same_group = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
-    return left.join(right.withColumnsRenamed(twins), same_group, how).drop(*twins.values())

@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from sharesift.session import shared_folder
 
-BROADCAST_BYTES = "spark.sharesift.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
-
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Checkpoint the rows in the shared folder. Select first: no pruning reaches past this."""
@@ -30,18 +27,6 @@ def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
     return fixed, measured["size"]
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Measure a join side and mark it for broadcast only if it fits the configured limit.
-
-    A larger side is left to a shuffle join, whose hot keys adaptive execution splits. Measuring
-    first spares the other side a shuffle that Spark would start before it knew this one's size.
-    """
-    size = F.sum(F.octet_length(F.to_json(F.struct("*"))))
-    fixed, measured = materialize_and_measure(rows, size=size)
-    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES)))
-    return F.broadcast(fixed) if (measured["size"] or 0) <= limit else fixed
-
-
 def on_all_cores(scan: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Repartition a scan that has fewer splits than there are cores, ahead of costly work per row.
 

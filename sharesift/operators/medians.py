@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sharesift.operators.frames import join_groups
-from sharesift.operators.lineage import broadcast_if_small, materialize_and_count
+from sharesift.operators.joins import look_up
+from sharesift.operators.lineage import materialize_and_count
 from sharesift.operators.slicing import SLICE, sample_cuts, slice_count
 
 
@@ -37,7 +37,7 @@ def exact_medians(rows: DataFrame, groups: Sequence[str], value: Column, name: s
     )
     in_slice = Window.partitionBy(*groups, SLICE).orderBy("_value")
     return (
-        join_groups(values, broadcast_if_small(middle_slices), [*groups, SLICE])
+        look_up(values, middle_slices, [*groups, SLICE])
         .groupBy(*groups, SLICE, "_total", "_before", "_value")
         .count()
         .withColumn("_before", F.col("_before") + F.sum("count").over(in_slice) - F.col("count"))

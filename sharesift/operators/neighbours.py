@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sharesift.operators.frames import stack
-from sharesift.operators.lineage import broadcast_if_small, materialize, materialize_and_measure
+from sharesift.operators.joins import look_up
+from sharesift.operators.lineage import materialize, materialize_and_measure
 from sharesift.operators.selection import top_per_key
 
 # Tasks carry this module with them, so executors need no installed copy of the package.
@@ -50,7 +51,7 @@ def nearest_neighbours(
     candidates = top_per_key(members, PLACE, ["key"], wanted, "copy")
     cells_per_axis = F.greatest(F.round((F.count("*") / points_per_cell) ** (1 / len(axes))), F.lit(1))
     widths = candidates.groupBy("group").agg(((extent + 1) / cells_per_axis).alias("width"))
-    candidates = materialize(candidates.join(broadcast_if_small(widths), "group"))
+    candidates = materialize(look_up(candidates, widths, ["group"]))
 
     searchers = candidates.where(F.col("copy") == 1).select(*PLACE, "width", F.lit(0.0).alias("radius"))
     farthest = F.get("found", wanted - 1).distance
@@ -68,7 +69,7 @@ def nearest_neighbours(
 
     others = F.slice(F.filter("found", lambda near: near.key != F.col("key")), 1, count)
     return (
-        members.join(stack(finished), PLACE)
+        look_up(members, stack(finished), PLACE)
         .select("key", "group", F.posexplode(others).alias("index", "near"))
         .select("key", "group", F.col("index") + 1, "near.key", "near.distance")
         .toDF(key, group, "position", "neighbour", "distance")
@@ -89,7 +90,7 @@ def _search(
     )
     own, other = F.pmod(F.xxhash64("point"), F.col("parts")), F.col("other")
     blocks = (
-        meeting.join(cells, ["group", "cell"])
+        look_up(meeting, cells, ["group", "cell"])
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .withColumn("block", F.when(F.isnull("key"), F.array(own, other)).otherwise(F.array(other, own)))
     )

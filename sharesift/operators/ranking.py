@@ -9,15 +9,17 @@ from __future__ import annotations
 from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from sharesift.operators.frames import join_groups
-from sharesift.operators.lineage import broadcast_if_small, materialize_and_count
+from sharesift.functions.arrays import literal_array
+from sharesift.operators.joins import look_up
+from sharesift.operators.lineage import materialize_and_count
 from sharesift.operators.selection import top_per_key
-from sharesift.operators.slicing import NO_KEY, SLICE, Cuts, literal_array, sample_cuts, slice_count
+from sharesift.operators.slicing import NO_KEY, SLICE, Cuts, sample_cuts, slice_count
 
 QUANTILE_STEPS = 200
 
@@ -114,7 +116,7 @@ class Ranking:
         base = self._settled()
         groups = [*self.within, SLICE]
         totals = base.frame.groupBy(groups).agg(*(n.alias(name) for name, n in counts.items()))
-        return base._changed(join_groups(base.frame, broadcast_if_small(totals), groups))
+        return base._changed(look_up(base.frame, totals, groups))
 
     def top(self, limit: int, score: str, tiebreak: str, rank: str, position: str) -> Ranking:
         """Keep the first rows by lowest score, nulls last, with their rank and position.
@@ -158,11 +160,23 @@ class Ranking:
         """
         size = F.when(F.col(SLICE) != NO_KEY, F.count("*")).alias("_size")
         sizes = cuts.assign(self.frame, key).groupBy(*self.within, SLICE).agg(size)
-        in_order = Window.partitionBy(*self.within).orderBy(F.desc(SLICE) if descending else SLICE)
-        offsets = sizes.withColumn("_before", F.sum("_size").over(in_order) - F.col("_size"))
-        # Without groups there is one row per slice, and MAX_SLICES bounds those.
-        offsets = broadcast_if_small(offsets) if self.within else F.broadcast(offsets)
-        return join_groups(cuts.assign(rows, key), offsets, [*self.within, SLICE], "left")
+        sliced = cuts.assign(rows, key)
+        if self.within:
+            in_order = Window.partitionBy(*self.within).orderBy(F.desc(SLICE) if descending else SLICE)
+            offsets = sizes.withColumn("_before", F.sum("_size").over(in_order) - F.col("_size"))
+            return look_up(sliced, offsets, [*self.within, SLICE], "left")
+
+        # Without groups there are only two numbers per cut point, which go into the plan as constants.
+        counted = dict(sizes.collect())
+        counts = [counted.get(number, 0) for number in range(2 * len(cuts.points) + 1)]
+        below = [0, *accumulate(counts)]
+        before = [below[-1] - passed for passed in below[1:]] if descending else below
+        return sliced.withColumns(
+            {
+                "_size": F.get(literal_array(counts, "array<bigint>"), SLICE),
+                "_before": F.get(literal_array(before, "array<bigint>"), SLICE),
+            }
+        )
 
     def _with_sliced_rank(
         self, rows: DataFrame, name: str, value: Column, order: Order, cuts: Cuts
@@ -181,8 +195,8 @@ class Ranking:
         rows = self._settled().frame
         scores = rows.select(*self.within, score)
         best = top_per_key(scores, self.within, [F.asc_nulls_last(score)], limit, "_position")
-        best = broadcast_if_small(best.drop("_position").distinct())
-        return Ranking.of(join_groups(rows, best, scores.columns, "left_semi"), self.within)
+        best = best.drop("_position").distinct()
+        return Ranking.of(look_up(rows, best, scores.columns, "left_semi"), self.within)
 
 
 def estimate_ranks(rows: DataFrame, **orders: Order) -> DataFrame:

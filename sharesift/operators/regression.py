@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sharesift.operators.slicing import literal_array
+from sharesift.functions.arrays import literal_array
 
 FOLDS = 5
 # Keeps the system solvable when features are collinear or rows are few.

@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from sharesift.functions.arrays import literal_array
+
 SLICE = "_slice"
 NO_KEY = -1
 ROWS_PER_SLICE = "spark.sharesift.minRowsPerSlice"
@@ -25,11 +27,6 @@ MAX_SLICES = 20_000
 SAMPLED_ROWS_PER_SLICE = 32
 
 
-def literal_array(values: list, data_type: ArrayType | str) -> Column:
-    """A constant array that travels to the JVM in one call, where ``lit`` takes one per element."""
-    return F.from_json(F.lit(json.dumps(values)), data_type)
-
-
 @dataclass(frozen=True)
 class Cuts:
     """Ascending cut points, held as JSON values together with their Spark type."""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from sharesift.functions.clock import epoch_micros, in_micros
 from sharesift.functions.urls import fits_template, key_in, url_for
 from sharesift.operators.frames import stack
+from sharesift.operators.joins import look_up
 from sharesift.operators.lineage import materialize_and_measure
 from sharesift.operators.ranking import Ranking
 from sharesift.operators.selection import last_per_key
@@ -110,8 +111,7 @@ def pages_to_refetch(
     )
     last_failed = ~F.col("last").eqNullSafe(F.col("last_good"))
     failures = (
-        attempts.where(~F.col("is_good"))
-        .join(last.where(last_failed), "url")
+        look_up(attempts.where(~F.col("is_good")), last.where(last_failed), ["url"])
         .where(F.col("last_good").isNull() | (F.col("at") > F.col("last_good")))
         .groupBy("url")
         .agg(F.count("*").alias("failures"))

@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sharesift import schemas
+from sharesift.functions.arrays import literal_array
 from sharesift.functions.text import clean_cell
 from sharesift.operators.lineage import materialize
 from sharesift.operators.selection import first_per_key
-from sharesift.operators.slicing import literal_array
 from sharesift.pages import tables
 from sharesift.pages.captures import wanted_pages
 from sharesift.pages.companies import company_pages, details_reason, statements_reason

@@ -13,15 +13,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sharesift.functions.arrays import literal_array, once, pick
 from sharesift.functions.text import key_of, label_key
 from sharesift.operators.lineage import materialize
 
 
-def once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, evaluating the value once although ``use`` refers to it inside a loop."""
-    return F.transform(F.array(value), use)[0]
-
-
 def header(table: Column) -> Column:
     """The cells of the last header row, which names the columns; null without one."""
     return F.try_element_at(F.filter(table, lambda row: row.is_header), F.lit(-1)).cells
@@ -39,24 +35,19 @@ def column_at(rows: Column, position: int) -> Column:
 
 def has_labels(cells: Column, labels: Iterable[str]) -> Column:
     """Whether the cells hold all these labels. White space is ignored and case is not."""
-    absent = F.array_except(F.lit([key_of(label) for label in labels]), F.transform(cells, label_key))
+    absent = F.array_except(_keys_of(labels), F.transform(cells, label_key))
     return F.array_size(absent).eqNullSafe(0)
 
 
 def positions_of(cells: Column, labels: Iterable[str]) -> Column:
     """For each label the position of the first cell that holds it, or -1."""
-    wanted = F.lit([key_of(label) for label in labels])
+    wanted = _keys_of(labels)
     return once(
         F.transform(cells, label_key),
         lambda keys: F.transform(wanted, lambda key: F.array_position(keys, key).cast("int") - 1),
     )
 
 
-def pick(values: Column, positions: Column) -> Column:
-    """The values at those positions; null for a position that does not exist."""
-    return once(values, lambda known: F.transform(positions, lambda at: F.get(known, at)))
-
-
 def block_values(table: Column, label_column: int, labels: Iterable[str]) -> Column:
     """For each label the cell to its right, in a block of two columns. The topmost label wins."""
     return once(
@@ -91,6 +82,10 @@ def reason_to_reject(positions: Iterable[int], has_expected_labels: Column) -> C
     )
 
 
+def _keys_of(labels: Iterable[str]) -> Column:
+    return literal_array([key_of(label) for label in labels], "array<string>")
+
+
 @dataclass(frozen=True)
 class Reading:
     """What came of reading pages of one kind: rows from the usable pages, reasons for the others.

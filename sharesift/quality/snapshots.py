@@ -12,7 +12,8 @@ from sharesift.functions.finance import percent_of
 from sharesift.history.snapshots import latest_snapshots, newest_day
 from sharesift.history.statements import latest_statements
 from sharesift.operators.frames import without_nan
-from sharesift.operators.lineage import broadcast_if_small, materialize
+from sharesift.operators.joins import look_up
+from sharesift.operators.lineage import materialize
 from sharesift.operators.medians import exact_medians
 from sharesift.schemas import SNAPSHOT_FIGURES
 from sharesift.screens.first_stage import with_valuation, with_valuation_items
@@ -125,11 +126,11 @@ def sector_outliers(history: DataFrame, metrics: Sequence[str] = WATCHED_RATIOS)
         .dropna()
     )
     medians = exact_medians(values, groups, F.col("metric_value"), "sector_median")
-    centred = values.join(broadcast_if_small(medians), groups)
+    centred = look_up(values, medians, groups)
     deviation = F.col("metric_value") - F.col("sector_median")
     spreads = exact_medians(centred, groups, F.abs(deviation), "sector_mad")
     return (
-        centred.join(broadcast_if_small(spreads), groups)
+        look_up(centred, spreads, groups)
         .select("ticker", "metric", "sector", "metric_value", "sector_median", "sector_mad")
         .withColumn("score", F.try_divide(MAD_SCALE * deviation, "sector_mad"))
         .where(F.abs("score") > OUTLIER_SCORE)

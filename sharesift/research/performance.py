@@ -69,6 +69,6 @@ def factor_correlations(scores: Ranking, returns: DataFrame) -> DataFrame:
     pairs = (
         with_first_stage_rank(scores)
         .rows.join(returns, MONTH_KEY, "left")
-        .unpivot(["month_start", "forward_return"], [*FACTORS, "first_stage_rank"], "factor", "value")
+        .unpivot([*MONTH_KEY, "forward_return"], [*FACTORS, "first_stage_rank"], "factor", "value")
     )
     return rank_correlations(pairs, ["month_start", "factor"], "value", "forward_return")

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sharesift.history.snapshots import latest_snapshots
-from sharesift.operators.lineage import broadcast_if_small, materialize, materialize_and_count
+from sharesift.operators.joins import look_up
+from sharesift.operators.lineage import materialize, materialize_and_count
 from sharesift.operators.selection import top_per_key
 from sharesift.operators.sequences import Sequences, running_max
 from sharesift.operators.slicing import slice_count
@@ -82,7 +83,7 @@ def capped_weights(universe: DataFrame, history: DataFrame, limit: float = 0.1)
         .groupBy("index_name", "total_cap", "weight_limit")
         .agg(F.max("scale").alias("scale"))
     )
-    return members.join(broadcast_if_small(scales), "index_name").select(
+    return look_up(members, scales, ["index_name"]).select(
         *members.columns,
         (cap / F.col("total_cap")).alias("raw_weight"),
         "weight_limit",

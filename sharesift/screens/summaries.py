@@ -9,7 +9,8 @@ from sharesift.functions.finance import percent_of
 from sharesift.functions.text import to_number
 from sharesift.history.snapshots import latest_snapshots
 from sharesift.history.statements import latest_statements
-from sharesift.operators.frames import join_groups, join_suffixed
+from sharesift.operators.frames import join_suffixed
+from sharesift.operators.joins import join_groups
 from sharesift.operators.medians import exact_medians
 from sharesift.operators.ranking import Ranking
 from sharesift.screens.first_stage import FACTORS, FIGURES, best_of, with_rank_sum

@@ -27,6 +27,8 @@ ROW = pa.struct({"row_idx": pa.int32(), "is_header": pa.bool_(), "cells": pa.lis
 TABLES = pa.list_(pa.list_(ROW))
 # Spans can blow a few bytes up to any size. A page beyond this is reported as unreadable.
 MAX_SPANNED_PLACES = 5_000_000
+# As Python objects, cells take many times the memory of their html.
+PAGES_AT_ONCE = 256
 
 FLAGS = re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII
 ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
@@ -184,7 +186,8 @@ def _span(attributes: str, name: str) -> int:
 def _parse_batches(
     positions: Collection[int] | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    parts = (whole.slice(i, PAGES_AT_ONCE) for whole in batches for i in range(0, len(whole), PAGES_AT_ONCE))
+    for batch in parts:
         tables, errors = [None] * len(batch), [None] * len(batch)
         for i, page in enumerate(batch.column("html").to_pylist()):
             try:

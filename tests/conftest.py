@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from sharesift.operators.lineage import BROADCAST_BYTES
+from sharesift.operators.joins import BROADCAST_BYTES
 from sharesift.operators.slicing import ROWS_PER_SLICE
 
 

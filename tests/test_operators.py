@@ -15,6 +15,7 @@ from sharesift.operators import coercion, frames
 from sharesift.operators.components import connected_components
 from sharesift.operators.correlation import rank_correlations
 from sharesift.operators.frames import small_frame
+from sharesift.operators.joins import BROADCAST_BYTES, join_groups, look_up
 from sharesift.operators.neighbours import nearest_neighbours
 from sharesift.operators.regression import FOLDS, held_out_models
 from tests.compare import assert_rows
@@ -68,6 +69,14 @@ def test_batches_unite_without_losing_a_value(spark):
     assert changes == dict.fromkeys(["id", "ratio", "note"], "retyped") | {"gone": "lost", "extra": "added"}
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_lookup_equals_a_plain_join(spark, configure, how):
+    rows = small_frame(spark, "id int, key string", enumerate(["hot"] * 40 + [None, None, "a", "absent"]))
+    table = small_frame(spark, "key string, value int", [("hot", 1), ("hot", 2), (None, 3), ("a", 4)])
+    configure(BROADCAST_BYTES, -1)
+    assert_rows(look_up(rows, table, ["key"], how), join_groups(rows, table, ["key"], how).collect())
+
+
 def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     chain = Random(3).sample(range(200), 200)
     edges = [*pairwise(chain), *((500, n) for n in range(300, 400)), (7000, 7000)]

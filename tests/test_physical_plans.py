@@ -5,8 +5,9 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from sharesift.operators.lineage import BROADCAST_BYTES, broadcast_if_small
+from sharesift.operators.joins import BROADCAST_BYTES, look_up
 from sharesift.operators.ranking import Ranking, largest_first
 from sharesift.pages.companies import company_pages, read_statements
 from sharesift.run import Run
@@ -51,14 +52,19 @@ def test_html_is_filtered_in_the_scan_then_shuffled_and_parsed_once(run, plan_of
 @pytest.mark.usefixtures("sliced")
 def test_a_large_ranking_sorts_its_rows_by_slice(run, plan_of):
     ranking = Ranking.of(run.history.select("seq", "roce_pct"))
-    rows_side, _ = plan_of(ranking.rank(rank=largest_first("roce_pct")).rows).split("BroadcastExchange")
-    assert re.findall(r"Exchange (\w+\(\w+)", rows_side) == ["hashpartitioning(_slice"]
+    plan = plan_of(ranking.rank(rank=largest_first("roce_pct")).rows)
+    assert re.findall(r"Exchange (\w+\(?\w*)", plan) == ["hashpartitioning(_slice"]
 
 
-def test_a_side_is_broadcast_only_while_it_is_small(run, plan_of, configure):
-    def join_plan():
-        return plan_of(run.history.join(broadcast_if_small(run.universe), "ticker"))
+def test_a_table_is_broadcast_while_it_is_small_and_else_hot_keys_are_salted(spark, run, plan_of, configure):
+    rows = spark.range(9000).withColumn("key", F.greatest("id", F.lit(6000)))
+    sizes = rows.groupBy("key").count()
+    assert "BroadcastHashJoin" in plan_of(look_up(rows, sizes, ["key"]))
 
-    assert "BroadcastHashJoin" in join_plan()
     configure(BROADCAST_BYTES, 1000)
-    assert "Broadcast" not in join_plan()
+    configure("spark.sql.adaptive.enabled", False)
+    joined = look_up(rows, sizes, ["key"])
+    assert "Broadcast" not in plan_of(joined)
+    per_task = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 9000
+    assert max(per_task) < 3500
