@@ -19,9 +19,7 @@ def price_spikes(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     return prices.spikes(Run(spark, data_dir, settings).history)
 
 
-def rolling_52_week_prices(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def rolling_52_week_prices(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Recompute the 52-week high, low and mean at every collected price."""
     return prices.trailing_prices(Run(spark, data_dir, settings).history)
 
@@ -46,23 +44,17 @@ def statement_growth(spark: SparkSession, data_dir: str, settings: Settings = DE
     return statements.period_growth(Run(spark, data_dir, settings).statements)
 
 
-def snapshots_with_ratings(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def snapshots_with_ratings(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Attach to every snapshot the analyst rating that was in force at its time."""
     run = Run(spark, data_dir, settings)
     return ratings.ratings_in_force(run.history, run.ratings, run.screen.analyst_weights)
 
 
-def company_identity_groups(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def company_identity_groups(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Link the tickers that belong to one company through changes of ticker and name."""
     return identity.identity_groups(Run(spark, data_dir, settings).history)
 
 
-def approx_ratio_quantiles(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def approx_ratio_quantiles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Estimate the spread of key ratios per sector, for setting screen thresholds."""
     return sketches.ratio_quantiles(Run(spark, data_dir, settings).history)

@@ -17,9 +17,7 @@ from sharesift.screens.variants import group_leaders
 from sharesift.settings import DEFAULTS, Settings
 
 
-def sector_from_activity(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def sector_from_activity(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Predict sectors from business descriptions; store the held-out accuracy per sector."""
     run = Run(spark, data_dir, settings)
     predictions = materialize(descriptions.classify_sectors(latest_snapshots(run.history)))
@@ -57,9 +55,7 @@ def imputed_roce_screen(spark: SparkSession, data_dir: str, settings: Settings =
     return best_of(with_rank_sum(Ranking.of(filled)), run.screen.size).drop("rank_sum")
 
 
-def forward_return_model(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def forward_return_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Learn factor weights from earlier months and predict the returns of the last seven."""
     run = Run(spark, data_dir, settings)
     scores = monthly_scores(run.history, run.statements, run.screen)
@@ -68,9 +64,7 @@ def forward_return_model(
     return predictions.drop("rank_sum")
 
 
-def fair_value_regression(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def fair_value_regression(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show which companies trade below what their sector pays for profit and quality."""
     run = Run(spark, data_dir, settings)
     return valuation.fair_values(company_figures(run.history, run.statements))
@@ -81,9 +75,7 @@ def nearest_peers(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     return structure.sector_peers(latest_snapshots(Run(spark, data_dir, settings).history))
 
 
-def company_style_clusters(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def company_style_clusters(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Group companies into eight styles by cheapness, quality, gearing and income."""
     run = Run(spark, data_dir, settings)
     return structure.style_clusters(company_figures(run.history, run.statements))

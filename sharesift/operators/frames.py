@@ -42,6 +42,8 @@ def require_columns(rows: DataFrame, names: Iterable[str]) -> DataFrame:
 
 def keep_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Keep the named columns, in that order."""
+    if rows.columns == list(names):
+        return rows
     return require_columns(rows, names).selectExpr(*map(quoted, names))
 
 

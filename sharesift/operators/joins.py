@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sharesift.operators.lineage import materialize_and_measure
+from sharesift.session import shuffle_partitions
 
 BROADCAST_BYTES = "spark.sharesift.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
@@ -31,13 +32,13 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     table, measured = materialize_and_measure(table, size=F.sum(F.octet_length(F.to_json(F.struct("*")))))
-    settings = rows.sparkSession.conf
-    if (measured["size"] or 0) <= int(settings.get(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES))):
+    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES)))
+    if (measured["size"] or 0) <= limit:
         return join_groups(rows, F.broadcast(table), keys, how)
 
     key_hash = F.xxhash64(*keys)
     (hot_hashes,) = rows.select(key_hash.alias("key")).freqItems(["key"], HOT_SHARE).first()
-    salts = F.when(key_hash.isin(hot_hashes), int(settings.get("spark.sql.shuffle.partitions"))).otherwise(1)
+    salts = F.when(key_hash.isin(hot_hashes), shuffle_partitions(rows.sparkSession)).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash("*"), salts))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_groups(salted, repeated, [*keys, "_salt"], how).drop("_salt")

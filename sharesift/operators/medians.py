@@ -1,6 +1,6 @@
 """Exact medians of groups of any size.
 
-Spark's ``median`` gathers all values of a group in the memory of one task. For a large table the
+Spark's ``median`` gathers all values of a group in the memory of one task. If a group is large, the
 values are first counted per slice, and only the slices that hold a group's middle are sorted.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sharesift.operators.joins import look_up
 from sharesift.operators.lineage import materialize_and_count
-from sharesift.operators.slicing import SLICE, sample_cuts, slice_count
+from sharesift.operators.slicing import SLICE, group_size_bound, sample_cuts, slice_count
 
 
 def exact_medians(rows: DataFrame, groups: Sequence[str], value: Column, name: str) -> DataFrame:
@@ -21,7 +21,7 @@ def exact_medians(rows: DataFrame, groups: Sequence[str], value: Column, name: s
     values, size = materialize_and_count(
         rows.select(*groups, value.alias("_value")).where(F.col("_value").isNotNull())
     )
-    if slice_count(rows.sparkSession, size) == 1:
+    if slice_count(rows.sparkSession, group_size_bound(values, size, groups)) == 1:
         return values.groupBy(*groups).agg(F.median("_value").alias(name))
 
     (cuts,) = sample_cuts(values, size, [F.col("_value")])

@@ -19,7 +19,8 @@ from sharesift.functions.arrays import literal_array
 from sharesift.operators.joins import look_up
 from sharesift.operators.lineage import materialize_and_count
 from sharesift.operators.selection import top_per_key
-from sharesift.operators.slicing import NO_KEY, SLICE, Cuts, sample_cuts, slice_count
+from sharesift.operators.slicing import NO_KEY, SLICE, Cuts, group_size_bound, sample_cuts, slice_count
+from sharesift.session import shuffle_partitions
 
 QUANTILE_STEPS = 200
 
@@ -44,11 +45,11 @@ def smallest_first(column: str) -> Order:
 
 @dataclass(frozen=True)
 class Ranking:
-    """Rows that are being ranked, together with their number.
+    """Rows that are being ranked, and whether their orderings have to be cut into slices.
 
-    The number decides how many slices each ordering is cut into (see ``slicing``). Every rank
-    then costs one shuffle on (group, slice) and a join with the slices' offsets. Rows that are
-    few enough for one slice need no offsets, and all their ranks share one shuffle.
+    They do if a group is large and more than one task's share of the rows. Every rank then costs
+    one shuffle on (group, slice) and a lookup of the slices' offsets (see ``slicing``). Otherwise
+    each group is a single slice, and all ranks share one shuffle.
 
     >>> Ranking.of(companies).rank(size_rank=largest_first("market_cap_m")).rows
     """
@@ -56,13 +57,17 @@ class Ranking:
     frame: DataFrame
     size: int
     within: tuple[str, ...]
-    is_checkpoint: bool
+    needs_slices: bool
+    is_checkpoint: bool = True
 
     @classmethod
     def of(cls, rows: DataFrame, within: Sequence[str] = ()) -> Ranking:
-        """Checkpoint and count the rows. ``within`` names the groups that rank separately."""
+        """Checkpoint and measure the rows. ``within`` names the groups that rank separately."""
+        spark = rows.sparkSession
         frame, size = materialize_and_count(rows.withColumn(SLICE, F.lit(0)))
-        return cls(frame, size, tuple(within), is_checkpoint=True)
+        largest = group_size_bound(frame, size, within)
+        needs_slices = slice_count(spark, largest) > 1 and largest >= size / shuffle_partitions(spark)
+        return cls(frame, size, tuple(within), needs_slices)
 
     @property
     def rows(self) -> DataFrame:
@@ -80,7 +85,7 @@ class Ranking:
     def rank(self, **orders: Order) -> Ranking:
         """Add an average rank per keyword. Null and NaN get no rank and take no position."""
         values = {name: self._value(order.column) for name, order in orders.items()}
-        if self._fits_one_slice:
+        if not self.needs_slices:
             return self.derive(
                 **{
                     name: F.when(value.isNotNull(), self._rank_in_slice(value, orders[name]))
@@ -98,7 +103,7 @@ class Ranking:
         """Number the rows in ascending order of columns that identify them, nulls last."""
         order = [F.asc_nulls_last(column) for column in by]
         position = F.row_number().over(self._slice().orderBy(*order)).cast("bigint") + (start - 1)
-        if self._fits_one_slice:
+        if not self.needs_slices:
             return self.derive(**{name: position})
         base = self._settled()
         key = F.struct(*(part for c in by for part in (F.isnull(c).alias(f"no_{c}"), c)))
@@ -111,7 +116,7 @@ class Ranking:
     def count(self, **columns: str) -> Ranking:
         """Add per keyword how many rows of the group have a value in that column."""
         counts = {name: F.count(column) for name, column in columns.items()}
-        if self._fits_one_slice:
+        if not self.needs_slices:
             return self.derive(**{name: count.over(self._slice()) for name, count in counts.items()})
         base = self._settled()
         groups = [*self.within, SLICE]
@@ -124,21 +129,19 @@ class Ranking:
         The rank counts ties beyond the cut too. In a large table only the rows whose score can
         make the cut are sorted.
         """
-        contenders = self if self._fits_one_slice else self._contenders(limit, score)
+        contenders = self._contenders(limit, score) if self.needs_slices else self
         ranked = contenders.rank(**{rank: smallest_first(score)}).number(position, [score, tiebreak])
-        best = ranked.where(F.col(position) <= limit)
-        return best if self.within else replace(best, size=min(best.size, limit))
-
-    @property
-    def _fits_one_slice(self) -> bool:
-        return slice_count(self.frame.sparkSession, self.size) == 1
+        return ranked.where(F.col(position) <= limit)
 
     def _changed(self, frame: DataFrame) -> Ranking:
         return replace(self, frame=frame, is_checkpoint=False)
 
     def _settled(self) -> Ranking:
         """Sampling, counting and sorting each read the rows, so they are computed only once."""
-        return self if self.is_checkpoint else Ranking.of(self.frame, self.within)
+        if self.is_checkpoint:
+            return self
+        frame, size = materialize_and_count(self.frame)
+        return replace(self, frame=frame, size=size, is_checkpoint=True)
 
     def _value(self, column: str) -> Column:
         if dict(self.frame.dtypes)[column] in ("double", "float"):

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from sharesift.functions.arrays import literal_array
+from sharesift.session import shuffle_partitions
 
 SLICE = "_slice"
 NO_KEY = -1
@@ -54,8 +55,15 @@ class Cuts:
 def slice_count(spark: SparkSession, row_count: int) -> int:
     """How many slices suit this many rows; it grows with ``spark.sql.shuffle.partitions``."""
     rows_per_slice = int(spark.conf.get(ROWS_PER_SLICE, str(DEFAULT_ROWS_PER_SLICE)))
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(row_count // rows_per_slice, partitions * SLICES_PER_PARTITION, MAX_SLICES))
+    most = min(shuffle_partitions(spark) * SLICES_PER_PARTITION, MAX_SLICES)
+    return max(1, min(row_count // rows_per_slice, most))
+
+
+def group_size_bound(rows: DataFrame, row_count: int, groups: Sequence[str]) -> int:
+    """A number of rows that no group exceeds. Groups are counted only if the total needs slicing."""
+    if not groups or slice_count(rows.sparkSession, row_count) == 1:
+        return row_count
+    return rows.groupBy(*groups).agg(F.count("*").alias("_size")).agg(F.max("_size")).first()[0]
 
 
 def sample_cuts(rows: DataFrame, row_count: int, keys: Sequence[Column]) -> list[Cuts]:

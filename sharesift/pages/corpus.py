@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sharesift import schemas
 from sharesift.functions.text import clean_cell, key_of, label_key
 from sharesift.functions.urls import page_kind
-from sharesift.operators.lineage import on_all_cores
+from sharesift.operators.lineage import materialize, on_all_cores
 from sharesift.operators.selection import last_per_key
 from sharesift.pages import tables
 from sharesift.pages.captures import ARRIVAL, is_good, wanted_pages
@@ -92,9 +92,9 @@ def stage_verdicts(universe: DataFrame, captures: DataFrame, site: Site = DEFAUL
     company_tables = {site.profile_table, site.key_figures_table, site.statement_table}
     companies = with_tables(company_pages(universe, captures, site), company_tables)
     ratings = wanted_pages(universe.select("ticker"), captures, site.ratings_url, "ticker")
-    return _verdicts(
-        companies, details=details_reason(site), statements=statements_reason(site)
-    ).unionByName(_verdicts(with_tables(ratings, {site.ratings_table}), ratings=ratings_reason(site)))
+    on_companies = _verdicts(companies, details=details_reason(site), statements=statements_reason(site))
+    on_ratings = _verdicts(with_tables(ratings, {site.ratings_table}), ratings=ratings_reason(site))
+    return materialize(on_companies).unionByName(materialize(on_ratings))
 
 
 def _verdicts(parsed: DataFrame, **reasons: Column) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sharesift.operators.lineage import materialize
 from sharesift.pages import captures, companies, corpus, index_lists, ratings, salvage
 from sharesift.run import Run
 from sharesift.schemas import RATING_LINES
@@ -40,15 +39,13 @@ def html_table_records(spark: SparkSession, data_dir: str, settings: Settings =
 def page_quarantine(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store every company that a collector would skip, with the stage and the reason."""
     run = Run(spark, data_dir, settings)
-    verdicts = materialize(corpus.stage_verdicts(run.universe, run.captures, run.site))
+    verdicts = corpus.stage_verdicts(run.universe, run.captures, run.site)
     counts = F.count_if(F.isnull("reason")).alias("accepted"), F.count("reason").alias("rejected")
     run.report("quarantine_counts", verdicts.groupBy("stage").agg(*counts))
     return run.save("quarantine", verdicts.where(F.isnotnull("reason")))
 
 
-def rejected_page_salvage(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def rejected_page_salvage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store for review the figures that rejected pages hold in moved tables or under other labels."""
     run = Run(spark, data_dir, settings)
     return run.save("salvaged_figures", salvage.salvage_figures(run.universe, run.captures, run.site))
@@ -60,18 +57,14 @@ def page_layout_drift(spark: SparkSession, data_dir: str, settings: Settings = D
     return corpus.layout_drift(run.captures, run.site)
 
 
-def statement_label_union(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def statement_label_union(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Discover all statement labels on the company pages, and which of them the schema lacks."""
     run = Run(spark, data_dir, settings)
     pages = companies.company_pages(run.universe, run.captures, run.site)
     return companies.statement_labels(pages, run.site)
 
 
-def current_analyst_ratings(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def current_analyst_ratings(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Read every ratings page into one row of current counts and consensus."""
     run = Run(spark, data_dir, settings)
     pages = run.accept("ratings", ratings.current_ratings(run.captures, run.site), "ticker")
@@ -85,9 +78,7 @@ def analyst_revisions(spark: SparkSession, data_dir: str, settings: Settings = D
     return ratings.rating_revisions(pages, run.screen.analyst_weights)
 
 
-def index_membership_history(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def index_membership_history(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store when each ticker entered and left each index, from all captured member lists."""
     run = Run(spark, data_dir, settings)
     return run.save("index_membership", index_lists.membership_spells(run.captures, run.site))

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from sharesift import schemas
 from sharesift.functions.arrays import literal_array
 from sharesift.functions.text import clean_cell
+from sharesift.operators.joins import look_up
 from sharesift.operators.lineage import materialize
-from sharesift.operators.selection import first_per_key
+from sharesift.operators.selection import first_per_key, last_per_key
 from sharesift.pages import tables
-from sharesift.pages.captures import wanted_pages
-from sharesift.pages.companies import company_pages, details_reason, statements_reason
-from sharesift.pages.ratings import ratings_reason
+from sharesift.pages.captures import ARRIVAL, is_good
+from sharesift.pages.corpus import stage_verdicts
 from sharesift.settings import DEFAULT_SITE, Site
 from sharesift.sources.html import with_tables
 
@@ -48,15 +48,9 @@ def salvage_figures(universe: DataFrame, captures: DataFrame, site: Site = DEFAU
     stood, and ``likeness`` how close that label is to the known one, up to 1. Statements and
     ratings give a figure for each ``period_pos``, with the header above it in ``period``.
     """
-    ratings = wanted_pages(universe.select("ticker"), captures, site.ratings_url, "ticker")
-    rejected = _rejected(
-        company_pages(universe, captures, site),
-        details=details_reason(site),
-        statements=statements_reason(site),
-    ).unionByName(_rejected(ratings, ratings=ratings_reason(site)))
-    lines = materialize(_labelled_lines(rejected))
+    lines = materialize(_labelled_lines(_rejected_pages(universe, captures, site)))
     labels = materialize(lines.select("stage", "label").distinct())
-    matched = lines.join(materialize(_closest_known(labels)), labels.columns)
+    matched = look_up(lines, _closest_known(labels), labels.columns)
 
     section = ["ticker", "stage", "section"]
     closest_first = [F.desc("likeness"), "row_idx", "label_column"]
@@ -94,14 +88,11 @@ def likeness(found: Column, known: Column) -> Column:
     return 1 - F.levenshtein(found, known) / F.greatest(F.length(found), F.length(known))
 
 
-def _rejected(pages: DataFrame, **reasons: Column) -> DataFrame:
-    """All tables of a page, once for each stage that rejects it."""
-    verdicts = (F.struct(F.lit(stage), reason) for stage, reason in reasons.items())
-    return (
-        with_tables(pages)
-        .select("ticker", "tables", F.inline(F.array(*verdicts)).alias("stage", "reason"))
-        .dropna()
-    )
+def _rejected_pages(universe: DataFrame, captures: DataFrame, site: Site) -> DataFrame:
+    """All tables of a current page, once for each stage that rejects it."""
+    rejects = stage_verdicts(universe, captures, site).dropna(subset="reason")
+    theirs = look_up(captures.where(is_good()), rejects.select("url").distinct(), ["url"], "left_semi")
+    return with_tables(last_per_key(theirs, ["url"], ARRIVAL)).join(rejects, "url")
 
 
 def _labelled_lines(pages: DataFrame) -> DataFrame:

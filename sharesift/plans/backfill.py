@@ -90,7 +90,10 @@ def _pending_days(run: Run, again: Collection[date]) -> list[tuple[date, int]]:
 def _backfill(run: Run, days: Mapping[date, int]) -> None:
     """Write the days under a new attempt id, which counts once ``finished_days`` names it."""
     log.info("backfilling %s", ", ".join(map(str, days)))
-    captures = run.captures.where(F.to_date("fetched_at").isin(list(days)))
+    day = F.col("fetched_at").cast("date")
+    # Only the range reaches the Parquet scan.
+    in_range = day.between(min(days, default=None), max(days, default=None))
+    captures = run.captures.where(in_range & day.isin(list(days)))
     snapshots, rejects = daily_snapshots(run.index_sources, captures, run.site)
     finished = small_frame(captures.sparkSession, "run_day date, captures bigint", days.items())
     attempt = uuid.uuid4().hex

@@ -47,9 +47,7 @@ def ingest_page_folder(spark: SparkSession, data_dir: str, settings: Settings =
     return counted.drop("tables", "parse_error")
 
 
-def unite_snapshot_batches(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def unite_snapshot_batches(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store a folder's Parquet batches as one table, although their columns and types differ.
 
     ``batch_no`` numbers the batches from 1 in the order of their names.

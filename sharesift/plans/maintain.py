@@ -37,8 +37,9 @@ def universe_changes(spark: SparkSession, data_dir: str, settings: Settings = DE
     members = run.accept("members", members, "index_code")
     changes = changes_between(run.universe, universe_from(members.rows), members.rejects)
     logged = run.store.append(UNIVERSE_CHANGES, changes, run.run_id)
-    if not run.store.has_run(UNIVERSE, run.run_id):
-        run.store.replace(UNIVERSE, apply_changes(run.universe, logged), run.run_id)
+    write_id = f"{run.run_id}-changes"
+    if not run.store.has_run(UNIVERSE, write_id):
+        run.store.replace(UNIVERSE, apply_changes(run.universe, logged), write_id)
     return logged
 
 
@@ -47,7 +48,7 @@ def statement_upsert(spark: SparkSession, data_dir: str, settings: Settings = DE
     run = Run(spark, data_dir, settings)
     fresh = materialize(company_statements(spark, data_dir, run.settings))
     merged = merge_statements(fresh, run.statements)
-    run.save(STATEMENTS, merged)
+    run.store.replace(STATEMENTS, merged, f"{run.run_id}-upsert", allow_empty=True)
     return merged.select(*PERIOD_KEY, "fiscal_year", "reporting_date", *VALUATION_ITEMS, "merge_action")
 
 
@@ -96,17 +97,13 @@ def typed_statements(spark: SparkSession, data_dir: str, settings: Settings = DE
     return run.save(TYPED_STATEMENTS, converted.withColumn("bad_cells", F.size("bad")).drop("bad"))
 
 
-def company_profile_versions(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def company_profile_versions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store every version of each ticker's name and sector, with the time for which it held."""
     run = Run(spark, data_dir, settings)
     return run.save(PROFILE_VERSIONS, profile_versions(run.history))
 
 
-def approx_ticker_coverage(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def approx_ticker_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Estimate how many companies were collected per sector, in each month and so far.
 
     Stored summaries are extended from the rows appended since the last run, late ones included.

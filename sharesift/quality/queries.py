@@ -10,32 +10,24 @@ from sharesift.run import Run
 from sharesift.settings import DEFAULTS, Settings
 
 
-def balance_sheet_checks(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def balance_sheet_checks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find stored statements whose totals do not add up."""
     return statements.broken_totals(Run(spark, data_dir, settings).statements)
 
 
-def statement_restatements(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def statement_restatements(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find stored statement figures that the company pages now show differently."""
     run = Run(spark, data_dir, settings)
     fresh = read_statements(company_pages(run.universe, run.captures, run.site), run.site)
     return statements.restatements(run.statements, fresh.rows)
 
 
-def market_cap_reconciliation(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def market_cap_reconciliation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find snapshots whose list market cap, which the screen uses, is off the company page's."""
     return snapshots.market_cap_gaps(Run(spark, data_dir, settings).history)
 
 
-def screen_coverage_audit(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def screen_coverage_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Explain for every known ticker why the screen does or does not rank it."""
     run = Run(spark, data_dir, settings)
     return snapshots.screen_coverage(run.universe, run.history, run.statements)
@@ -46,9 +38,7 @@ def snapshot_gaps(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     return snapshots.collection_gaps(Run(spark, data_dir, settings).history)
 
 
-def history_column_profile(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def history_column_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Profile every figure by month, to spot a collector that loses or garbles a column."""
     return snapshots.monthly_profile(Run(spark, data_dir, settings).history)
 

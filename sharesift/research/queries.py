@@ -13,9 +13,7 @@ from sharesift.screens.first_stage import with_first_stage_rank, with_list_posit
 from sharesift.settings import DEFAULTS, Settings
 
 
-def monthly_screen_replay(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def monthly_screen_replay(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the whole ranking of every past month, from what was known at its end."""
     run = Run(spark, data_dir, settings)
     rankings = with_list_position(with_first_stage_rank(_scores(run))).rows.drop("rank_sum")
@@ -34,9 +32,7 @@ def rank_decile_returns(spark: SparkSession, data_dir: str, settings: Settings =
     return performance.decile_returns(_scores(run), forward_returns(run.history))
 
 
-def factor_rank_correlation(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def factor_rank_correlation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure per month how well cheapness, quality and their blend ordered the next returns."""
     run = Run(spark, data_dir, settings)
     return performance.factor_correlations(_scores(run), forward_returns(run.history))
@@ -48,9 +44,7 @@ def shortlist_turnover(spark: SparkSession, data_dir: str, settings: Settings =
     return stability.turnover(_scores(run), run.screen.size)
 
 
-def rank_transition_matrix(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def rank_transition_matrix(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show where each tenth of the market stands a year later."""
     return stability.decile_transitions(_scores(Run(spark, data_dir, settings)))
 

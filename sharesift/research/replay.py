@@ -25,9 +25,7 @@ MONTH_KEY = ["month_start", "ticker"]
 PUBLICATION_DAYS = 90
 
 
-def known_each_month(
-    history: DataFrame, statements: DataFrame, screen: Screen = DEFAULT_SCREEN
-) -> DataFrame:
+def known_each_month(history: DataFrame, statements: DataFrame, screen: Screen = DEFAULT_SCREEN) -> DataFrame:
     """Per month that has a snapshot, each company's figures from the rows known at its end.
 
     Old rows never expire, so a ticker that appears in one month appears in all later ones. Both
@@ -63,8 +61,6 @@ def known_each_month(
     return with_valuation(known, screen).select(*MONTH_KEY, "seq", "period_pos", *FACTORS)
 
 
-def monthly_scores(
-    history: DataFrame, statements: DataFrame, screen: Screen = DEFAULT_SCREEN
-) -> Ranking:
+def monthly_scores(history: DataFrame, statements: DataFrame, screen: Screen = DEFAULT_SCREEN) -> Ranking:
     """``known_each_month`` with the two ranks and their sum, each month ranked on its own."""
     return with_rank_sum(Ranking.of(known_each_month(history, statements, screen), ["month_start"]))

@@ -96,9 +96,7 @@ NAME_LABEL = "Name"
 
 COMPANY_DETAILS = {**LEFT_BLOCK, **PROFILE, **RIGHT_BLOCK}
 TEXT_DETAILS = ("week52_range", *PROFILE)
-SNAPSHOT_FIGURES = tuple(
-    name for name in (*LIST_FIGURES, *COMPANY_DETAILS) if name not in TEXT_DETAILS
-)
+SNAPSHOT_FIGURES = tuple(name for name in (*LIST_FIGURES, *COMPANY_DETAILS) if name not in TEXT_DETAILS)
 
 # The 76 fields of a screen report in order, with the headers that they had in old reports.
 REPORT_FIELDS = {
@@ -164,9 +162,7 @@ DECLARED = {
         **all_of(LIST_FIGURES, DOUBLE),
         **{name: TEXT if name in TEXT_DETAILS else DOUBLE for name in COMPANY_DETAILS},
     ),
-    STATEMENTS: schema_of(
-        ticker=TEXT, period_pos=INT, fiscal_year=INT, **all_of(STATEMENT_LINES, TEXT)
-    ),
+    STATEMENTS: schema_of(ticker=TEXT, period_pos=INT, fiscal_year=INT, **all_of(STATEMENT_LINES, TEXT)),
     RATINGS: schema_of(rating_id=LONG, ticker=TEXT, fetched_at=STAMP, **all_of(RATING_LINES, TEXT)),
     SCREEN_HISTORY: schema_of(
         ticker=TEXT,

@@ -35,9 +35,7 @@ def with_valuation(companies: DataFrame, screen: Screen = DEFAULT_SCREEN) -> Dat
     return companies.withColumn("enterprise_value", value).withColumn("earnings_yield", cheapness)
 
 
-def company_figures(
-    history: DataFrame, statements: DataFrame, screen: Screen = DEFAULT_SCREEN
-) -> DataFrame:
+def company_figures(history: DataFrame, statements: DataFrame, screen: Screen = DEFAULT_SCREEN) -> DataFrame:
     """One row per ticker that has a snapshot and a statement: the latest of each, and its valuation."""
     latest = with_valuation_items(latest_statements(statements))
     return with_valuation(latest_snapshots(history).join(latest, "ticker"), screen)
@@ -73,9 +71,7 @@ def shortlist(history: DataFrame, statements: DataFrame, screen: Screen = DEFAUL
     return best_of(with_rank_sum(ranking), screen.size)
 
 
-def market_ranking(
-    history: DataFrame, statements: DataFrame, screen: Screen = DEFAULT_SCREEN
-) -> DataFrame:
+def market_ranking(history: DataFrame, statements: DataFrame, screen: Screen = DEFAULT_SCREEN) -> DataFrame:
     """Every company with its ranks and its position in the list."""
     companies = company_figures(history, statements, screen).select("ticker", "sector", *FIGURES)
     ranked = with_list_position(with_first_stage_rank(with_rank_sum(Ranking.of(companies))))

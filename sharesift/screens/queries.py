@@ -16,22 +16,16 @@ from sharesift.settings import DEFAULTS, Settings
 BLEND_RANKS = ("analyst_rank", "blend_score", "final_rank")
 
 
-def value_quality_screen(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def value_quality_screen(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Rank all companies on earnings yield and return on capital, and keep the best."""
     run = Run(spark, data_dir, settings)
     return first_stage.shortlist(run.history, run.statements, run.screen)
 
 
-def analyst_blended_screen(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def analyst_blended_screen(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Re-rank the shortlist with the analysts' current recommendations."""
     blended = blended_shortlist(Run(spark, data_dir, settings))
-    return blended.select(
-        "ticker", "row_pos", "first_stage_rank", "consensus", "analyst_score", *BLEND_RANKS
-    )
+    return blended.select("ticker", "row_pos", "first_stage_rank", "consensus", "analyst_score", *BLEND_RANKS)
 
 
 def analyst_blended_screen_recorded(
@@ -44,17 +38,13 @@ def analyst_blended_screen_recorded(
     return blended.select("ticker", "first_stage_rank", score, *BLEND_RANKS)
 
 
-def scoring_mode_comparison(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def scoring_mode_comparison(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show for the whole market how far weighted and recorded scoring disagree."""
     run = Run(spark, data_dir, settings)
     return second_stage.compare_scoring_modes(_companies(run), run.ratings, run.screen)
 
 
-def rank_all_infinite_yield(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def rank_all_infinite_yield(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show who moves when a zero enterprise value gives an infinite yield instead of none."""
     return variants.infinite_yield_shifts(_companies(Run(spark, data_dir, settings)))
 
@@ -85,9 +75,7 @@ def multi_year_earnings_screen(
     return variants.mean_earnings_shortlist(_companies(run), run.statements, run.screen.size)
 
 
-def multi_factor_ranking(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def multi_factor_ranking(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Rank the market on cheapness, quality, income, book value and gearing together."""
     return variants.factor_ranking(_companies(Run(spark, data_dir, settings)))
 
@@ -102,17 +90,13 @@ def frontier_layers(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return portfolios.sector_frontiers(_companies(Run(spark, data_dir, settings)))
 
 
-def capped_index_weights(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def capped_index_weights(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Weight each index's members by market cap, with no member above a tenth."""
     run = Run(spark, data_dir, settings)
     return portfolios.capped_weights(run.universe, run.history)
 
 
-def sector_valuation_rollup(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def sector_valuation_rollup(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Summarise size, cheapness and quality by index and sector, with subtotals."""
     run = Run(spark, data_dir, settings)
     return summaries.valuation_rollup(_companies(run), run.universe, run.screen.size)

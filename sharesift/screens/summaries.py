@@ -20,9 +20,7 @@ DIMENSIONS = ("index_name", "sector")
 GRAINS = {"index_sector": DIMENSIONS, "index": ("index_name",), "sector": ("sector",), "all": ()}
 
 
-def valuation_rollup(
-    companies: DataFrame, universe: DataFrame, size: int = DEFAULT_SCREEN.size
-) -> DataFrame:
+def valuation_rollup(companies: DataFrame, universe: DataFrame, size: int = DEFAULT_SCREEN.size) -> DataFrame:
     """Size, cheapness and quality by index and sector, by each alone, and in total."""
     market = Ranking.of(
         companies.select("ticker", "sector", *FIGURES).join(universe.drop("name"), "ticker", "left")

@@ -22,12 +22,15 @@ def build_session(app_name: str = "sharesift", local_cores: int | None = None) -
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
     if local_cores:
-        builder = builder.master(f"local[{local_cores}]").config(
-            "spark.sql.shuffle.partitions", local_cores
-        )
+        builder = builder.master(f"local[{local_cores}]").config("spark.sql.shuffle.partitions", local_cores)
     return builder.getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Between how many tasks the session splits a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 

@@ -25,6 +25,8 @@ from sharesift.sources.store import EmptyReplacement
 SHARD = "scan_shard"
 SHARDS = 1024
 STAGING_ATTEMPTS = 3
+# How the SQL state for an unknown table begins: in the standard, and in SQL Server.
+UNKNOWN_TABLE_STATES = ("42", "S0002")
 
 
 @dataclass(frozen=True)
@@ -35,12 +37,14 @@ class SqlTables:
     database: Database
 
     def exists(self, table: str) -> bool:
-        """Whether the table can be queried."""
+        """Whether the database has the table."""
         with self._connection() as connection:
             try:
                 return connection.createStatement().execute(f"SELECT 1 FROM {table} WHERE 1 = 0")
-            except Py4JJavaError:
-                return False
+            except Py4JJavaError as error:
+                if (error.java_exception.getSQLState() or "").startswith(UNKNOWN_TABLE_STATES):
+                    return False
+                raise
 
     def read(self, table: str) -> DataFrame:
         """Scan a whole table: in parallel if it has the shard column, else over one connection."""

@@ -114,9 +114,7 @@ def transpose_periods(spark: SparkSession, data_dir: str, settings: Settings = D
     return lead_with(periods.drop("url"), "ticker")
 
 
-def pivot_current_period(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def pivot_current_period(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Turn the current column of each ratings table into one row, for the universe's companies."""
     run = Run(spark, data_dir, settings)
     pages = captures.wanted_pages(run.universe, run.captures, run.site.ratings_url, "ticker")

@@ -27,7 +27,7 @@ def table_replace(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     """Replace the stored statements with themselves less their repeated rows."""
     run = Run(spark, data_dir, settings)
     run.adopt(schemas.STATEMENTS)
-    return run.store.replace(schemas.STATEMENTS, distinct_periods(run.statements), run.run_id)
+    return run.store.replace(schemas.STATEMENTS, distinct_periods(run.statements), f"{run.run_id}-distinct")
 
 
 def table_append(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

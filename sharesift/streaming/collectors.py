@@ -32,9 +32,7 @@ PAGE_KEY = ["index_code", "fetched_at", "page_sha256"]
 PAIRING_WINDOW = timedelta(hours=3)
 
 
-def stream_index_figures(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def stream_index_figures(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Append the rows of every figures page as it arrives, once however often it is delivered.
 
     A page may come again at any time, so the pages seen so far are kept in a table. Spark's
@@ -115,9 +113,7 @@ def stream_fundamentals_snapshot(
     return run.store.read(PAIRED_SNAPSHOTS)
 
 
-def stream_statement_refresh(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def stream_statement_refresh(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep each company's statements as its newest usable page shows them."""
     run = Run(spark, data_dir, settings)
     statements = KeyedTable(run.store, LIVE_STATEMENTS, ["ticker"], newest_by=ARRIVAL)

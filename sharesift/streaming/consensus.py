@@ -26,9 +26,7 @@ def revised_steps(arrived: DataFrame, stored: list[DataFrame]) -> DataFrame:
     """
     fresh = arrived.withColumns({"is_new": F.lit(True), "old_consensus": F.lit(None).cast("string")})
     stored_first = [F.asc_nulls_first("is_new")]
-    ratings, size = materialize_and_count(
-        first_per_key(stack([*stored, fresh]), ["rating_id"], stored_first)
-    )
+    ratings, size = materialize_and_count(first_per_key(stack([*stored, fresh]), ["rating_id"], stored_first))
     timeline = Sequences.fit(ratings, "ticker", RATING_ORDER, size)
     before, now = F.col("before"), F.col("new_consensus")
     return (
@@ -45,9 +43,7 @@ def revised_steps(arrived: DataFrame, stored: list[DataFrame]) -> DataFrame:
     )
 
 
-def stream_consensus_changes(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def stream_consensus_changes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep every change of consensus, corrected whenever a late rating falls between two others.
 
     The stored table has all ratings with their step, so a withdrawn change is one of 0 notches.

@@ -82,9 +82,7 @@ def merge_sessions(pieces: DataFrame) -> DataFrame:
     )
 
 
-def stream_retry_sessions(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def stream_retry_sessions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Group each URL's requests into bursts of retries, and report those that had failures.
 
     All sessions are stored, since a late capture can add a failure to one or join two of them.

@@ -38,9 +38,7 @@ def latest_so_far(history: DataFrame) -> DataFrame:
     )
 
 
-def stream_latest_snapshot(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def stream_latest_snapshot(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Maintain a table of each company's latest snapshot, so that screens need not read history."""
     run = Run(spark, data_dir, settings)
     latest = KeyedTable(run.store, LATEST_SNAPSHOTS, ["ticker"])
@@ -48,9 +46,7 @@ def stream_latest_snapshot(
     return latest.read()
 
 
-def stream_screen_refresh(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def stream_screen_refresh(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """After each batch of snapshots, rank the whole market again and republish the shortlist."""
     run = Run(spark, data_dir, settings)
     latest = KeyedTable(run.store, SCREENED_SNAPSHOTS, ["ticker"])

@@ -98,9 +98,7 @@ def ratings_page(*counts: int | str, consensus: str = "Hold") -> str:
 class Crawl(list):
     """Rows of captured pages, numbered as they are added."""
 
-    def add(
-        self, kind: str, key: str, html: str | None, status: int | None = 200, **after: float
-    ) -> Crawl:
+    def add(self, kind: str, key: str, html: str | None, status: int | None = 200, **after: float) -> Crawl:
         """Add a capture that was fetched ``timedelta(**after)`` into the crawl."""
         self.append(
             {

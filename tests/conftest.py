@@ -22,7 +22,9 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "America/New_York")
-        .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
+        .config("spark.sql.ui.explainMode", "simple")
+        .config("spark.sql.ui.retainedExecutions", "10")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
         .getOrCreate()
@@ -47,15 +49,18 @@ def medium_dir():
 @pytest.fixture
 def configure(spark):
     """Sets Spark settings for one test."""
-    changed = []
+    earlier = {}
 
     def set_option(name, value):
-        changed.append(name)
+        earlier.setdefault(name, spark.conf.get(name, None))
         spark.conf.set(name, value)
 
     yield set_option
-    for name in changed:
-        spark.conf.unset(name)
+    for name, value in earlier.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture

@@ -54,7 +54,9 @@ def test_on_a_messy_market(spark, messy_dir, name):
 
 
 @pytest.mark.parametrize("name", ORDERED)
-def test_when_orderings_are_cut_into_slices(spark, messy_dir, sliced, name):
+def test_when_orderings_are_cut_into_slices(spark, messy_dir, sliced, configure, name):
+    more_tasks_than_months = 32
+    configure("spark.sql.shuffle.partitions", more_tasks_than_months)
     check(spark, name, messy_dir)
 
 

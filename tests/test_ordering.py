@@ -96,6 +96,13 @@ def test_ranking_no_rows_or_only_nulls(table, any_size):
         assert_rows(ranked.select("rank"), [(None,)] * rows.count())
 
 
+@pytest.mark.usefixtures("sliced")
+def test_groups_are_sliced_only_if_one_is_more_than_a_share(spark):
+    rows = spark.range(3000).withColumn("even", F.floor(F.col("id") / 100))
+    rows = rows.withColumn("skewed", F.greatest("even", F.lit(9)))
+    assert [Ranking.of(rows, by).needs_slices for by in ([], ["skewed"], ["even"])] == [True, True, False]
+
+
 def test_slices_are_even_and_a_frequent_value_has_its_own(spark, configure):
     configure(ROWS_PER_SLICE, 100)
     value = F.when(F.col("id") < 10_000, 5.0).otherwise(1000 + F.rand(1) / 1e6)
