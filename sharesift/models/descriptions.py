@@ -131,6 +131,20 @@ def discover_themes(snapshots: DataFrame, themes: int = 12, words_per_label: int
     )
 
 
+def theme_reach(themes: DataFrame) -> DataFrame:
+    """Per theme: its companies, the sectors that they come from and the largest sector's share."""
+    return (
+        themes.groupBy("theme_id", "theme", "sector")
+        .count()
+        .groupBy("theme_id", "theme")
+        .agg(
+            F.sum("count").alias("companies"),
+            F.count("sector").alias("sectors"),
+            (F.max("count") / F.sum("count")).alias("top_sector_share"),
+        )
+    )
+
+
 def _held_out_counts(rows: DataFrame, *keys: str) -> DataFrame:
     """For each ``fold``, the rows of all other folds, counted by keys and sector (``guess``)."""
     outside = F.array(*(F.count_if(F.col("fold") != fold) for fold in range(FOLDS + 1)))

@@ -27,7 +27,10 @@ def sector_from_activity(spark: SparkSession, data_dir: str, settings: Settings
 
 def activity_themes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Discover business themes in the descriptions, and give each company its main one."""
-    return descriptions.discover_themes(latest_snapshots(Run(spark, data_dir, settings).history))
+    run = Run(spark, data_dir, settings)
+    themes = descriptions.discover_themes(latest_snapshots(run.history))
+    run.report("theme_reach", descriptions.theme_reach(themes))
+    return themes
 
 
 def theme_screen(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

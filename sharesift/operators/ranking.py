@@ -74,6 +74,11 @@ class Ranking:
         """The rows with all columns added so far."""
         return self.frame.drop(SLICE)
 
+    def ordered_by(self, position: str) -> DataFrame:
+        """``rows`` in the order of a column that ``number`` has added."""
+        in_one_task = not self.needs_slices and not self.within
+        return self.rows.sortWithinPartitions(position) if in_one_task else self.rows.orderBy(position)
+
     def derive(self, **columns: Column) -> Ranking:
         """Add computed columns, such as a sum of ranks that is to be ranked in turn."""
         return self._changed(self.frame.withColumns(columns))

@@ -136,4 +136,4 @@ def pages_to_refetch(
         )
         .where(F.col("reason").isNotNull())
     )
-    return Ranking.of(due).number("queue_pos", ["ticker", "kind"]).rows
+    return Ranking.of(due).number("queue_pos", ["ticker", "kind"]).ordered_by("queue_pos")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sharesift import schemas
+from sharesift.functions.arrays import once
 from sharesift.functions.text import clean_cell, key_of, label_key, present, to_number, to_year
 from sharesift.operators.frames import spread
 from sharesift.operators.ranking import Ranking
@@ -82,6 +83,36 @@ def statement_periods(pages: DataFrame, keep_empty: bool = False) -> DataFrame:
     return spread(rows, F.transform("cells", clean_cell), schemas.STATEMENT_LINES).drop("cells")
 
 
+def statement_items(pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+    """One row per ticker, period and label with a value, whether or not the label has a column.
+
+    The labels on the pages are an open set, so they are rows here. Of a repeated label the topmost
+    wins. A heading that spans the table is no item.
+    """
+    table = tables.table_at(site.statement_table)
+    topmost = once(
+        F.transform(tables.column_at(tables.body(table), 0), label_key),
+        lambda keys: F.filter(
+            tables.body(table), lambda _, i: F.array_position(keys, F.get(keys, i)) == i + 1
+        ),
+    )
+    label, cell = present(F.get("cells", 0)), F.get("cells", F.col("period_pos") + 1)
+    return (
+        with_tables(pages, {site.statement_table})
+        .where(statements_reason(site).isNull())
+        .select("ticker", tables.header(table).alias("header"), F.inline(topmost))
+        .select("*", F.posexplode(F.slice("header", 2, F.size("header"))).alias("period_pos", "heading"))
+        .select(
+            "ticker",
+            "period_pos",
+            to_year(F.col("heading")).alias("fiscal_year"),
+            label.alias("label"),
+            F.when(cell != label, clean_cell(cell)).alias("value"),
+        )
+        .dropna(subset="value")
+    )
+
+
 def statement_labels(pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """Every label that the usable statement tables show, in the order of first sighting.
 

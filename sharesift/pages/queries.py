@@ -64,6 +64,12 @@ def statement_label_union(spark: SparkSession, data_dir: str, settings: Settings
     return companies.statement_labels(pages, run.site)
 
 
+def all_statement_items(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Read every statement item as a row of its own, including those that the schema lacks."""
+    run = Run(spark, data_dir, settings)
+    return companies.statement_items(companies.company_pages(run.universe, run.captures, run.site), run.site)
+
+
 def current_analyst_ratings(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Read every ratings page into one row of current counts and consensus."""
     run = Run(spark, data_dir, settings)

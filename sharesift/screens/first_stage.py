@@ -72,7 +72,7 @@ def shortlist(history: DataFrame, statements: DataFrame, screen: Screen = DEFAUL
 
 
 def market_ranking(history: DataFrame, statements: DataFrame, screen: Screen = DEFAULT_SCREEN) -> DataFrame:
-    """Every company with its ranks and its position in the list."""
+    """Every company with its ranks and its position, in list order."""
     companies = company_figures(history, statements, screen).select("ticker", "sector", *FIGURES)
     ranked = with_list_position(with_first_stage_rank(with_rank_sum(Ranking.of(companies))))
-    return ranked.rows.select("ticker", "list_pos", "sector", *FIGURES, *RANKS)
+    return ranked.ordered_by("list_pos").select("ticker", "list_pos", "sector", *FIGURES, *RANKS)

@@ -23,7 +23,7 @@ FIGURES_LIST_WIDTH = 7
 def key_worklist(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Number the tickers that the collectors visit, in order."""
     tickers = Run(spark, data_dir, settings).universe.select("ticker")
-    return Ranking.of(tickers).number("queue_pos", ["ticker"]).rows
+    return Ranking.of(tickers).number("queue_pos", ["ticker"]).ordered_by("queue_pos")
 
 
 def url_from_template(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -46,7 +46,7 @@ def first_stage_ranks(spark: SparkSession, data_dir: str, settings: Settings = D
 def sorted_market(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Sort the market by the sum of ranks, with unranked companies last."""
     placed = first_stage.with_list_position(_scored(Run(spark, data_dir, settings)))
-    return placed.rows.select("list_pos", "ticker", "rank_sum").orderBy("list_pos")
+    return placed.ordered_by("list_pos").select("list_pos", "ticker", "rank_sum")
 
 
 def best_rank_sums(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

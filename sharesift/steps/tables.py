@@ -41,8 +41,7 @@ def table_append(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 def tsv_export(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Export the ranking of the whole market as tab-separated files, and read them back."""
     run = Run(spark, data_dir, settings)
-    ranking = market_ranking(run.history, run.statements, run.screen)
-    rows = frames.lead_with(ranking, "list_pos").orderBy("list_pos")
+    rows = frames.lead_with(market_ranking(run.history, run.statements, run.screen), "list_pos")
     folder = run.store.replace_files("ranking_report", lambda to: write_tsv(rows, to), run.run_id)
     return read_tsv(spark, folder, rows.schema)
 

@@ -46,7 +46,9 @@ def stream_index_figures(spark: SparkSession, data_dir: str, settings: Settings
         pages = good_captures(captures, run.site.figures_url, "index_code")
         pages = first_per_key(pages.withColumn("page_sha256", F.sha2("html", 256)), PAGE_KEY, ARRIVAL)
         if run.store.exists(FIGURE_PAGES):
-            pages = pages.join(run.store.read(FIGURE_PAGES), PAGE_KEY, "left_anti")
+            since = captures.agg(F.min("fetched_at")).scalar()
+            seen = run.store.read(FIGURE_PAGES).where(F.col("fetched_at") >= since)
+            pages = pages.join(seen, PAGE_KEY, "left_anti")
         reading = read_figure_pages(pages, run.site).materialized()
         rows = reading.rows.select(
             "index_code", "snapshot_ts", "page_sha256", "row_idx", "ticker", "name", *LIST_FIGURES

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sharesift.history.ratings import RATING_ORDER
-from sharesift.operators.frames import stack
 from sharesift.operators.lineage import materialize_and_count
 from sharesift.operators.selection import first_per_key
 from sharesift.operators.sequences import Sequences, previous
@@ -19,14 +18,15 @@ CONSENSUS_STEPS = "consensus_steps"
 BEST_TO_WORST = list(RATING_COUNTS.values())
 
 
-def revised_steps(arrived: DataFrame, stored: list[DataFrame]) -> DataFrame:
+def revised_steps(arrived: DataFrame, steps: KeyedTable) -> DataFrame:
     """The arrived ratings, and the stored ones that now follow another consensus than before.
 
     Each comes with ``old_consensus`` and the ``notches`` from there, positive towards Buy.
     """
     fresh = arrived.withColumns({"is_new": F.lit(True), "old_consensus": F.lit(None).cast("string")})
     stored_first = [F.asc_nulls_first("is_new")]
-    ratings, size = materialize_and_count(first_per_key(stack([*stored, fresh]), ["rating_id"], stored_first))
+    distinct = first_per_key(steps.with_stored(fresh, "ticker"), ["rating_id"], stored_first)
+    ratings, size = materialize_and_count(distinct)
     timeline = Sequences.fit(ratings, "ticker", RATING_ORDER, size)
     before, now = F.col("before"), F.col("new_consensus")
     return (
@@ -54,7 +54,7 @@ def stream_consensus_changes(spark: SparkSession, data_dir: str, settings: Setti
     graded = graded.select("ticker", *RATING_ORDER, F.col("consensus").alias("new_consensus"))
 
     def take_batch(arrived: DataFrame, batch_id: int) -> None:
-        steps.upsert(revised_steps(arrived, steps.matching(arrived, "ticker")), batch_id)
+        steps.upsert(revised_steps(arrived, steps), batch_id)
 
     drain(graded, run.store, steps.name, take_batch)
     return steps.read().where(F.col("notches") != 0)

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from sharesift.functions.clock import period_number, period_start
 from sharesift.functions.urls import page_kind
-from sharesift.operators.frames import stack
 from sharesift.pages.captures import ARRIVAL, is_good
 from sharesift.run import Run
 from sharesift.schemas import CAPTURES
@@ -91,8 +90,7 @@ def stream_retry_sessions(spark: SparkSession, data_dir: str, settings: Settings
     sessions = KeyedTable(run.store, FETCH_SESSIONS, ["url"])
 
     def take_batch(captures: DataFrame, batch_id: int) -> None:
-        pieces = stack([*sessions.matching(captures, "url"), bursts(captures)])
-        sessions.upsert(merge_sessions(pieces), batch_id)
+        sessions.upsert(merge_sessions(sessions.with_stored(bursts(captures), "url")), batch_id)
 
     drain(run.stream(CAPTURES), run.store, sessions.name, take_batch)
     return (

@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sharesift.operators.frames import stack
+from sharesift.operators.joins import look_up
 from sharesift.sources.store import VERSION, Store
 
 MAX_UNFOLDED_BATCHES = 16
@@ -78,15 +80,16 @@ class KeyedTable:
             return self.store.read(self.name)
         return self._newest(self.store.read(self.name, with_version=True))
 
-    def matching(self, rows: DataFrame, column: str) -> list[DataFrame]:
-        """The current rows that share a value of ``column`` with ``rows``; nothing before any upsert.
+    def with_stored(self, rows: DataFrame, column: str) -> DataFrame:
+        """The rows, stacked on the table's current rows that share a value of ``column`` with them.
 
-        All rows of a key must agree in that column.
+        All stored rows of a key must agree in that column.
         """
         if not self.store.exists(self.name):
-            return []
+            return rows
         stored = self.store.read(self.name, with_version=True)
-        return [self._newest(stored.join(rows.select(column).distinct(), column, "left_semi"))]
+        touched = look_up(stored, rows.select(column).distinct(), [column], "left_semi")
+        return stack([self._newest(touched), rows])
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.keys).orderBy(*map(F.desc, self.newest_by))

@@ -92,11 +92,15 @@ def stop_once_before_each_write_counts(monkeypatch):
     monkeypatch.setattr(Store, "_mark", flaky)
 
 
-def report_of(settings):
-    with open(Path(settings.store) / "screen_report.tsv", newline="", encoding="utf-8") as report:
+def records(path):
+    with open(path, newline="", encoding="utf-8") as report:
         return list(csv.DictReader(report, delimiter="\t"))
 
 
+def report_of(settings):
+    return records(Path(settings.store) / "screen_report.tsv")
+
+
 def assert_refreshed_once(store, settings):
     indices = {"AAA": "big", "BBB": "big", "LOST": "big", "CCC": "mid", "OLD": "mid"}
     assert_rows(store.read(UNIVERSE).drop("name"), indices.items())
@@ -171,6 +175,14 @@ def test_the_first_snapshot_creates_the_history(spark, tmp_path, crawl, settings
     assert_rows(store.read(HISTORY).select("seq", "ticker"), [(0, "AAA")])
 
 
+def test_an_export_is_in_order_and_replaces_the_last(spark, small_dir, data_dir, settings, store, any_size):
+    publish.tsv_report_round_trip(spark, data_dir, settings)
+    companies = publish.tsv_report_round_trip(spark, small_dir, settings).count()
+    (folder,) = store.live_folders(publish.SNAPSHOT_REPORT)
+    positions = [row["row_pos"] for part in sorted(Path(folder).glob("part-*")) for row in records(part)]
+    assert positions == list(map(str, range(companies)))
+
+
 def test_universe_changes_keep_the_members_of_an_unreadable_index(spark, data_dir, settings, store):
     changes = maintain.universe_changes(spark, data_dir, settings)
     joined = dict.fromkeys(["BBB", "LOST", "OLD"], "joined")
