@@ -75,8 +75,9 @@ def fair_values(companies: DataFrame) -> DataFrame:
             "ticker", "sector", value, "roce_pct", F.ln(profit).alias("x"), F.ln(value).alias("y")
         )
     )
-    by_sector = rows.groupBy("sector").agg(_plane("x", "roce_pct", "y").alias("own_fit"))
-    market_fit = rows.agg(_plane("x", "roce_pct", "y")).scalar()
+    plane = _plane("x", "roce_pct", "y")
+    by_sector = rows.dropna(subset="sector").groupBy("sector").agg(plane.alias("own_fit"))
+    market_fit = rows.agg(plane).scalar()
     fitted = F.col("intercept") + F.col("profit_slope") * F.col("x")
     fitted += F.col("roce_slope") * F.col("roce_pct")
     return (

@@ -105,6 +105,22 @@ def test_imputed_roce_beats_the_median_and_ignores_the_own_label(spark, medium_d
     assert estimate == pytest.approx(found.estimate_pct[ticker])
 
 
+def test_only_a_named_sector_with_a_single_solution_has_its_own_fit(spark):
+    qualities = {
+        "own": lambda n: n % 3,
+        None: lambda n: n % 3,
+        "constant": lambda n: 0.1,
+        "collinear": lambda n: 3 * np.log(n) + 1,
+    }
+    rows = [(sector, n, 9 * n + n % 2, roce(n)) for sector, roce in qualities.items() for n in range(1, 11)]
+    rows += [("nine", n, n, n % 3) for n in range(1, 10)]
+    columns = "sector string, operating_profit double, enterprise_value double, roce_pct double"
+    found = valuation.fair_values(small_frame(spark, columns, rows).withColumn("ticker", F.lit("T")))
+    on_the_market = [(sector, "market") for sector in (None, "constant", "collinear", "nine")]
+    assert_rows(found.select("sector", "fit_scope").distinct(), [("own", "sector"), *on_the_market])
+    assert_rows(found.where("sector = 'own'").agg(F.sum(F.ln("value_ratio"))), [(0,)])
+
+
 def test_predicted_returns_order_the_held_out_months(spark, medium_dir):
     found = queries.forward_return_model(spark, medium_dir).toPandas()
     replay = stated(medium_dir, "monthly_screen_replay")
