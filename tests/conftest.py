@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from sharesift.operators.joins import BROADCAST_BYTES
 from sharesift.operators.slicing import ROWS_PER_SLICE
+from tests.messy_market import write_messy_market
 
 
 @pytest.fixture(scope="session")
@@ -46,6 +47,18 @@ def medium_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def messy_dir(tmp_path_factory):
+    """About 70 made-up companies with every kind of dirt."""
+    return write_messy_market(tmp_path_factory.mktemp("messy"))
+
+
+@pytest.fixture(params=["medium_dir", "messy_dir"])
+def any_dir(request):
+    """Runs a test on the sample tables and on the messy market."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def configure(spark):
     """Sets Spark settings for one test."""

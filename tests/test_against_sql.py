@@ -6,7 +6,6 @@ import pytest
 
 from sharesift.catalog import entry_points, sql_files, sql_for
 from tests.compare import assert_matches_sql, connect
-from tests.messy_market import write_messy_market
 
 JOBS = entry_points()
 STATED = [name for name in JOBS if name in sql_files()]
@@ -38,11 +37,6 @@ ORDERED = [
 ]
 
 
-@pytest.fixture(scope="module")
-def messy_dir(tmp_path_factory):
-    return write_messy_market(tmp_path_factory.mktemp("messy"))
-
-
 def check(spark, name, data_dir):
     with connect(data_dir) as connection:
         assert_matches_sql(JOBS[name](spark, data_dir), connection, sql_for(name))

@@ -1,16 +1,18 @@
-"""Loading saved pages and old reports, and salvaging rejected pages."""
+"""Loading saved pages, batches and old reports, and salvaging rejected pages."""
 
 from __future__ import annotations
 
 from dataclasses import replace
 from datetime import datetime
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from sharesift.operators.frames import small_frame
 from sharesift.pages.salvage import salvage_figures
-from sharesift.plans.imports import import_old_reports, ingest_page_folder
+from sharesift.plans.imports import import_old_reports, ingest_page_folder, unite_snapshot_batches
 from sharesift.schemas import CAPTURES, REJECTS, REPORT_FIELDS, SAVED_PAGES, SCREEN_HISTORY, UNIVERSE
 from sharesift.settings import Settings
 from sharesift.sources.old_reports import HEADER
@@ -72,6 +74,18 @@ def test_saved_pages_are_stored_exactly_and_once(spark, tmp_path, settings):
     assert_rows(Store(spark, settings.store).read(SAVED_PAGES), pages.items())
 
 
+def test_batches_are_numbered_by_name_and_their_changes_reported(spark, tmp_path, settings):
+    folder = save(tmp_path / "batches", {"_SUCCESS": ""})
+    pq.write_table(pa.table({"roce": ["0.25", None], "seq": [2, 2]}), f"{folder}/2024.parquet")
+    pq.write_table(pa.table({"seq": [1], "roce": [0.5], "cap": [9]}), f"{folder}/2023.parquet")
+    united = unite_snapshot_batches(spark, folder, settings)
+    assert_rows(united, [(1, 0.5, 9, 1), (2, 0.25, None, 2), (2, None, None, 2)])
+    assert_rows(
+        Store(spark, settings.store).read("batch_column_changes"),
+        [(2, "roce", "retyped", "double", "string"), (2, "cap", "lost", "bigint", None)],
+    )
+
+
 def test_valid_reports_are_imported_once_and_others_rejected_whole(spark, tmp_path, settings):
     good = report({}, {"ticker": "BBB", "name": "007", "roce_pct": "1e-05"})
     damaged = {

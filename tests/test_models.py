@@ -18,6 +18,7 @@ from sharesift.plans.maintain import approx_ticker_coverage
 from sharesift.research.replay import monthly_scores
 from sharesift.run import Run
 from sharesift.screens.first_stage import company_figures
+from sharesift.screens.queries import approx_market_ranks
 from sharesift.settings import Settings
 from sharesift.sources.store import Store
 from tests.compare import assert_rows, connect, rows_of
@@ -80,13 +81,13 @@ def test_the_theme_screen_ranks_within_themes(spark, medium_dir):
     assert_rows(found, best.groupby("theme").head(5).itertuples(index=False))
 
 
-def test_the_imputed_screen_ranks_the_filled_figures(spark, medium_dir):
-    filled = queries.roce_imputation(spark, medium_dir).toPandas()[["ticker", "filled_pct", "imputed"]]
-    companies = stated(medium_dir, "valued_companies").merge(filled)
+def test_the_imputed_screen_ranks_the_filled_figures(spark, any_dir):
+    filled = queries.roce_imputation(spark, any_dir).toPandas()[["ticker", "filled_pct", "imputed"]]
+    companies = stated(any_dir, "valued_companies").merge(filled)
     ranks = companies[["earnings_yield", "filled_pct"]].rank(ascending=False)
     companies["first_stage_rank"] = (ranks.earnings_yield + ranks.filled_pct).rank()
     best = companies[["first_stage_rank", "ticker", "imputed"]].sort_values(["first_stage_rank", "ticker"])
-    found = queries.imputed_roce_screen(spark, medium_dir).select(*best.columns)
+    found = queries.imputed_roce_screen(spark, any_dir).select(*best.columns)
     assert_rows(found, best.head(30).itertuples(index=False))
 
 
@@ -148,9 +149,9 @@ def test_predicted_returns_do_not_look_ahead(run):
     assert_rows(predictions(run.history, 7), expected)
 
 
-def test_peers_are_the_truly_nearest(spark, medium_dir):
+def test_peers_are_the_truly_nearest(spark, any_dir):
     figures = list(structure.PEER_FIGURES)
-    companies = stated(medium_dir, "latest_snapshot").dropna(subset=["sector", *figures])
+    companies = stated(any_dir, "latest_snapshot").dropna(subset=["sector", *figures])
     ranks = companies.set_index(["sector", "ticker"])[figures].rank()
     expected = []
     for (sector, ticker), point in ranks.iterrows():
@@ -158,7 +159,7 @@ def test_peers_are_the_truly_nearest(spark, medium_dir):
         nearest = sorted(zip(squares, squares.index, strict=True))[:5]
         for position, (square, peer) in enumerate(nearest, 1):
             expected.append((ticker, position, sector, peer, square**0.5 / len(ranks)))
-    assert_rows(queries.nearest_peers(spark, medium_dir), expected)
+    assert_rows(queries.nearest_peers(spark, any_dir), expected)
 
 
 def test_styles_are_tight_and_do_not_depend_on_partitioning(spark, medium_dir, run):
@@ -173,12 +174,12 @@ def test_styles_are_tight_and_do_not_depend_on_partitioning(spark, medium_dir, r
     assert_rows(structure.style_clusters(reordered), rows_of(clusters))
 
 
-def test_components_rebuild_the_correlation_matrix(spark, medium_dir, run):
+def test_components_rebuild_the_correlation_matrix(spark, any_dir, run):
     ratios = list(structure.FACTOR_RATIOS)
-    found = queries.ratio_principal_components(spark, medium_dir).toPandas()
+    found = queries.ratio_principal_components(spark, any_dir).toPandas()
     vectors = found.pivot(index="metric", columns="component", values="loading").loc[ratios]
     values = found.groupby("component").eigenvalue.first()
-    expected = stated(medium_dir, "latest_snapshot")[ratios].dropna().rank().corr()
+    expected = stated(any_dir, "latest_snapshot")[ratios].dropna().rank().corr()
     assert np.allclose((vectors * values) @ vectors.T, expected)
     assert values.is_monotonic_decreasing
     assert (vectors.max() > -vectors.min()).all()
@@ -186,9 +187,9 @@ def test_components_rebuild_the_correlation_matrix(spark, medium_dir, run):
     assert structure.principal_components(constant).isEmpty()
 
 
-def test_estimated_quantiles_are_values_near_their_position(spark, medium_dir):
-    by_sector = stated(medium_dir, "clean_history").groupby("sector")
-    found = approx_ratio_quantiles(spark, medium_dir).collect()
+def test_estimated_quantiles_are_values_near_their_position(spark, any_dir):
+    by_sector = stated(any_dir, "clean_history").groupby("sector")
+    found = approx_ratio_quantiles(spark, any_dir).collect()
     assert len(found) == by_sector.ngroups * 4 * 7
     for sector, metric, pct, count, estimate in found:
         values = by_sector.get_group(sector)[metric].dropna()
@@ -197,12 +198,35 @@ def test_estimated_quantiles_are_values_near_their_position(spark, medium_dir):
         assert first - slack <= count * pct / 100 <= last + slack
 
 
-def test_estimated_coverage_is_close(spark, medium_dir):
-    history = stated(medium_dir, "clean_history")
+def test_estimated_coverage_is_close(spark, any_dir):
+    history = stated(any_dir, "clean_history")
     months = history.snapshot_ts.dt.to_period("M").dt.start_time.dt.date
-    for sector, month, rows, in_month, to_date in approx_ticker_coverage(spark, medium_dir).collect():
+    for sector, month, rows, in_month, to_date in approx_ticker_coverage(spark, any_dir).collect():
         this_month = history.ticker[(history.sector == sector) & (months == month)]
         so_far = history.ticker[(history.sector == sector) & (months <= month)]
         assert rows == len(this_month)
         assert in_month == pytest.approx(this_month.nunique(), rel=0.03)
         assert to_date == pytest.approx(so_far.nunique(), rel=0.03)
+
+
+def test_estimated_market_ranks_are_close(spark, any_dir):
+    exact = stated(any_dir, "rank_all_companies").set_index("ticker").sort_index()
+    found = approx_market_ranks(spark, any_dir).toPandas().set_index("ticker").sort_index()
+    for rank in ("value_rank", "quality_rank"):
+        assert found[f"{rank}_estimate"].isna().equals(exact[rank].isna())
+        assert (found[f"{rank}_estimate"] - exact[rank]).abs().max() < len(exact) / 250 + 1
+
+
+@pytest.mark.parametrize(
+    ("model", "column"),
+    [
+        (queries.sector_from_activity, "confidence"),
+        (queries.roce_imputation, "estimate_pct"),
+        (queries.forward_return_model, "predicted_return"),
+        (queries.company_style_clusters, "distance"),
+    ],
+)
+def test_a_messy_market_gives_finite_results(spark, messy_dir, model, column):
+    results = model(spark, messy_dir).toPandas()[column]
+    assert len(results) > 30
+    assert np.isfinite(results).all()
