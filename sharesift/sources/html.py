@@ -44,7 +44,7 @@ OUTLINE = re.compile(
 # The next three see only what ``_visible_tables`` gives, where spans are the only attributes.
 GRID_TAG = r"/?t(?:[dhr]|head|body|foot)(?=[ >])"
 OTHER_TAG = re.compile(rf"<(?!{GRID_TAG}) [a-z!?/][^>]*+ >?", FLAGS)
-BEGINS_WITH_TEXT = re.compile(r"(?:<t(?:r|head|body)>)*+ <t[dh]\b[^>]*+> (?:<\w+>)*+ \w", FLAGS)
+BEGINS_WITH_TEXT = re.compile(r"(?:<t(?:r|head|body)>)*+ <t[dh]\b[^>]*+> (?:<(?!t)\w+>)*+ \w", FLAGS)
 PIECE = re.compile(
     rf"""<(?:
         (?-i: tr><td> ( (?:[^<]*+</td>(?:</tr><tr>)?<td>)* [^<]*+ ) </td></tr> )  # plain rows

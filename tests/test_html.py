@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import time
 from html import escape
+from random import Random
 
 import pytest
 from hypothesis import given, settings
@@ -13,6 +14,7 @@ from sharesift.operators.frames import small_frame
 from sharesift.pages.corpus import read_cells
 from sharesift.sources.html import parse_tables
 from tests.compare import assert_rows
+from tests.slow_tables import filled_places
 
 DECOYS = [
     "",
@@ -24,6 +26,13 @@ DECOYS = [
     '<table style="color:red; DISPLAY : none"><tr><td>a<table><td>b</table></table>',
     "<table><tr><td> &nbsp;</td></tr></table>",
 ]
+SOUP = [
+    *("<table>", "</table>", "<TABLE border=0>", "<table style='display:none'>"),
+    *("<thead>", "</thead>", "<tbody>", "<tr>", "</tr>", "<TR\n>"),
+    *("<td>", "</td>", "<th>", "</TH >", "<td rowspan=2>", '<th colspan="2" rowspan=3>'),
+    *("<tr><td>", "</td><td>", "</td></tr>", "<b>", "</b>", "a", "é", " ", "&amp;", "&nbsp;", "1 < 2"),
+    *DECOYS,
+]
 
 
 def texts(html):
@@ -88,6 +97,19 @@ def test_rendered_tables_come_back(tables, positions):
     assert parse_tables(html, positions) == chosen
 
 
+def test_tag_soup_is_read_as_a_plain_parser_reads_it():
+    dice = Random(7)
+    for _ in range(20_000):
+        html = "<table>" + "".join(dice.choices(SOUP, k=dice.randint(1, 25)))
+        tables = parse_tables(html)
+        places = [
+            {(y, x): (h, text) for y, h, cells in table for x, text in enumerate(cells) if text is not None}
+            for table in tables
+        ]
+        assert places == filled_places(html), html
+        assert len(parse_tables(html, positions=())) == len(tables), html
+
+
 @pytest.mark.parametrize(
     "piece", ["<", "<a", "<a b='", "<td ", "<!--", "<script>", "<table>", "<tr><td>a</td>", "</td><td>"]
 )
