@@ -98,8 +98,8 @@ def _backfill(run: Run, days: Mapping[date, int]) -> None:
     finished = small_frame(captures.sparkSession, "run_day date, captures bigint", days.items())
     attempt = uuid.uuid4().hex
     for table, rows, split_by in (
-        (DAILY_SNAPSHOTS, snapshots, ["run_day"]),
-        (DAILY_REJECTS, rejects, ["run_day"]),
+        (DAILY_SNAPSHOTS, snapshots.hint("rebalance", "run_day"), ["run_day"]),
+        (DAILY_REJECTS, rejects.hint("rebalance", "run_day"), ["run_day"]),
         (FINISHED_DAYS, finished, []),
     ):
         run.store.append(table, rows.withColumn("attempt", F.lit(attempt)), attempt, split_by=split_by)

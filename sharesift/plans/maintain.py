@@ -11,7 +11,7 @@ from sharesift.history.snapshots import compacted, profile_versions, repeated_ap
 from sharesift.history.statements import PERIOD_KEY, convert_cells, merge_statements
 from sharesift.history.universe import apply_changes, changes_between
 from sharesift.operators.coercion import apply_inferred_types, profile_text_columns
-from sharesift.operators.lineage import materialize, materialize_and_measure
+from sharesift.operators.lineage import materialize, materialize_and_measure, on_all_cores
 from sharesift.pages.index_lists import current_members, universe_from
 from sharesift.plans.collect import company_statements
 from sharesift.run import Run
@@ -72,7 +72,7 @@ def history_compaction(spark: SparkSession, data_dir: str, settings: Settings =
     kept = compacted(history).withColumn("month_start", month_start(F.col("snapshot_ts")))
     run.store.replace(
         HISTORY,
-        kept,
+        kept.hint("rebalance", "month_start"),
         f"{run.run_id}-compaction",
         allow_empty=True,
         split_by=["month_start"],
@@ -84,8 +84,9 @@ def history_compaction(spark: SparkSession, data_dir: str, settings: Settings =
 def coerce_numeric(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the statements with every column that is wholly numeric converted; return the findings."""
     run = Run(spark, data_dir, settings)
-    profile = materialize(profile_text_columns(run.statements, list(STATEMENT_LINES)))
-    run.save(INFERRED_STATEMENTS, apply_inferred_types(run.statements, profile))
+    statements = on_all_cores(run.statements)
+    profile = materialize(profile_text_columns(statements, list(STATEMENT_LINES)))
+    run.save(INFERRED_STATEMENTS, apply_inferred_types(statements, profile))
     return profile
 
 

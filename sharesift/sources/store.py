@@ -11,6 +11,7 @@ One job at a time may write a table. Readers need no coordination.
 from __future__ import annotations
 
 import json
+import logging
 import re
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
@@ -23,6 +24,8 @@ from sharesift.operators.frames import conform, keep_columns, stack
 from sharesift.schemas import DECLARED
 from sharesift.sources.files import Files
 
+log = logging.getLogger(__name__)
+
 VERSION = "version"
 REPLACED, APPENDED = "REPLACED", "APPENDED"
 MARKER = re.compile(rf".*/{VERSION}=(\d+)/_({REPLACED}|{APPENDED})_BY_(.*)")
@@ -146,8 +149,6 @@ class Store:
     ) -> DataFrame:
         schema = conform(rows, DECLARED[table]).schema if table in DECLARED else rows.schema
         rows = keep_columns(rows, list(dict.fromkeys([*schema.names, *split_by])))
-        if split_by:
-            rows = rows.hint("rebalance", *split_by)
         folder = self._new_folder(table)
         rows.write.parquet(folder, partitionBy=list(split_by) or None)
         written = keep_columns(self.spark.read.schema(schema).parquet(folder), schema.names)
@@ -185,3 +186,4 @@ class Store:
 
     def _mark(self, folder: str, action: str, run_id: str) -> None:
         self.files.write_text(f"{folder}/_{action}_BY_{quote(run_id, safe='')}", "")
+        log.info("wrote %s", folder)

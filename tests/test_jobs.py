@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+from contextlib import suppress
 from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
@@ -79,7 +80,7 @@ def store(spark, settings):
 
 
 def stop_once_before_each_write_counts(monkeypatch):
-    """Make the first attempt of every write fail after its files are on disk."""
+    """Make the first attempt of every write fail after its files are on disk; return those writes."""
     mark, tried = Store._mark, set()
 
     def flaky(self, folder, action, run_id):
@@ -90,6 +91,7 @@ def stop_once_before_each_write_counts(monkeypatch):
         mark(self, folder, action, run_id)
 
     monkeypatch.setattr(Store, "_mark", flaky)
+    return tried
 
 
 def records(path):
@@ -144,14 +146,11 @@ def test_a_refresh_and_a_later_screen(spark, data_dir, settings, store):
 
 
 def test_a_refresh_resumes_after_a_stop_at_every_write(spark, data_dir, settings, store, monkeypatch):
-    stop_once_before_each_write_counts(monkeypatch)
-    stops = []
+    stopped_writes = stop_once_before_each_write_counts(monkeypatch)
     while not store.exists(SCREEN_HISTORY):
-        try:
+        with suppress(Stopped):
             full_refresh(spark, data_dir, settings)
-        except Stopped as stop:
-            stops.append(stop.args[0][0])
-    assert {stage.table for stage in STAGES.values()} < set(stops)
+    assert {stage.table for stage in STAGES.values()} < {table for table, _ in stopped_writes}
     assert_refreshed_once(store, settings)
 
 
@@ -164,6 +163,16 @@ def test_one_stage_alone_and_a_broken_crawl(spark, data_dir, settings, store):
     assert not store.exists(HISTORY)
 
 
+def test_a_failed_stage_stops_only_those_that_need_it(spark, data_dir, settings, store, monkeypatch):
+    def fail(*arguments):
+        raise Stopped
+
+    monkeypatch.setitem(STAGES, "fundamentals", STAGES["fundamentals"]._replace(job=fail))
+    with pytest.raises(Stopped):
+        full_refresh(spark, data_dir, settings)
+    assert [store.exists(stage.table) for stage in STAGES.values()] == [True, False, True, False]
+
+
 def test_the_first_snapshot_creates_the_history(spark, tmp_path, crawl, settings, store):
     fresh = builders.write_inputs(
         tmp_path / "fresh",
