@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from sharesift.catalog import entry_points, sql_files, sql_for
@@ -42,9 +44,18 @@ def check(spark, name, data_dir):
         assert_matches_sql(JOBS[name](spark, data_dir), connection, sql_for(name))
 
 
+@pytest.fixture(scope="module")
+def messy_outcomes(request, spark, messy_dir):
+    """Runs the selected checks side by side, since a small job leaves most cores idle."""
+    selected = (item for item in request.session.items if "messy_outcomes" in item.fixturenames)
+    names = [item.callspec.params["name"] for item in selected]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(check, spark, name, messy_dir) for name in names}
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_on_a_messy_market(spark, messy_dir, name):
-    check(spark, name, messy_dir)
+def test_on_a_messy_market(messy_outcomes, name):
+    messy_outcomes[name].result()
 
 
 @pytest.mark.parametrize("name", ORDERED)
