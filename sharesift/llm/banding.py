@@ -65,15 +65,14 @@ class Similarity:
 def similar_classes(
     sketches: DataFrame, sets_of: Callable[[DataFrame], DataFrame], similarity: Similarity
 ) -> DataFrame:
-    """``item`` and ``root``, the least item of its class, for all linked items but the roots.
+    """Swap the ``size`` and ``buckets`` of each ``item`` for its ``root``, the least item of its class.
 
-    ``sketches`` has one row of ``item``, ``size`` and ``buckets`` per item. ``sets_of`` takes a table
-    of items and gives each its distinct ``elements``. Two items are linked if the Jaccard similarity
-    of those reaches the threshold.
+    ``sets_of`` takes a table of items and gives each its distinct ``elements``. Two items are linked
+    if the Jaccard similarity of those reaches the threshold. Empty sets are linked to nothing.
     """
     block_elements = similarity.block_items * ELEMENTS_PER_ITEM
     blocks = F.ceil(F.sum(F.greatest("size", F.lit(ELEMENTS_PER_ITEM))) / block_elements)
-    members = _group_members(sketches)
+    members = _group_members(sketches.where(F.col("size") > 0))
     hub = F.max_by("item", F.struct("crowd", "item"))
     groups = settle(members.groupBy("group").agg(hub.alias("hub"), blocks.alias("blocks")))
     members = settle(members.join(groups, "group").drop("crowd"))
@@ -94,7 +93,9 @@ def similar_classes(
         visitors = strays.join(stray_blocks, "group").withColumn("tile", F.explode(visits))
         visited = divided.join(stray_blocks, "group").withColumn("tile", F.explode(hosts))
         links = links.union(link(visitors.unionByName(visited)))
-    return connected_components(links.select("item", "label")).toDF("item", "root")
+    roots = connected_components(links.select("item", "label")).toDF("item", "root")
+    rooted = sketches.drop("size", "buckets").join(roots, "item", "left")
+    return settle(rooted.withColumn("root", F.coalesce("root", "item")))
 
 
 def _one_of(blocks: str) -> Column:

@@ -24,6 +24,11 @@ def draw(seeds: np.ndarray, numbers: np.ndarray) -> np.ndarray:
     return mix(seeds + (numbers + 1).astype(np.uint64) * GOLDEN)
 
 
+def odd_factors(count: int) -> np.ndarray:
+    """Fixed random odd numbers. Multiplying by one permutes the 64-bit values."""
+    return draw(np.zeros(count, np.uint64), np.arange(count)) | 1
+
+
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive runs of these lengths start, and where the last one ends."""
     return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))

@@ -131,7 +131,9 @@ class LanguageModel:
         return [(names[best], score) for best, score in zip(phrases.argmin(axis=0), scores, strict=True)]
 
 
-def fit_languages(docs: DataFrame, sample_documents: int = 300, total_bytes: int = 1_000_000) -> LanguageModel:
+def fit_languages(
+    docs: DataFrame, sample_documents: int = 300, total_bytes: int = 1_000_000
+) -> LanguageModel:
     """Learn from rows of ``text`` and ``lang``; those with a null or without a letter are left out.
 
     Each language's sample consists of pieces from anywhere in about ``sample_documents`` distinct

@@ -132,7 +132,8 @@ class LineIndex:
         sums = [F.sum(name).alias(name) for name in ("documents", "before")]
         counts = settle(unchanged.unionByName(votes).groupBy(KEY).agg(*sums, F.max("keeper").alias("keeper")))
         is_common, was_common = (F.col(name) >= self.rule.min_documents for name in ("documents", "before"))
-        changes = counts.where(is_common != was_common).select(self._shard(), "low", is_common.alias("enters"))
+        crossing = counts.where(is_common != was_common)
+        changes = crossing.select(self._shard(), "low", is_common.alias("enters"))
         by_shard = changes.groupBy("shard").cogroup(self.filters.groupBy("shard"))
         updated = settle(by_shard.applyInArrow(_update_filter, TABLES["filters"]))
 
@@ -189,7 +190,9 @@ def _long_lines(min_chars: int, batch: pa.RecordBatch) -> list[np.ndarray]:
     return [batch["doc_id"].to_numpy()[row], batch["version"].to_numpy()[row], position, high, low]
 
 
-def _sift_texts(rule: LineRule, tables: dict[int, bytes], batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+def _sift_texts(
+    rule: LineRule, tables: dict[int, bytes], batches: Iterator[pa.RecordBatch]
+) -> Iterator[list]:
     filters = {shard: CuckooFilter(table) for shard, table in tables.items()}
     for batch in batches:
         parts = (_long_lines(rule.min_chars, part) for part in text_batches([batch]))

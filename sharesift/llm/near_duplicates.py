@@ -63,10 +63,7 @@ def _classify(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataF
         wanted = first_per_key(texts, ["item"], ["doc_id"]).join(items, "item")
         return map_texts(wanted, partial(_region_sets, similarity), "item bigint, elements array<bigint>")
 
-    roots = similar_classes(distinct.where(F.col("size") > 0), sets_of, similarity)
-    rooted = settle(
-        distinct.join(roots, "item", "left").select("item", "doc_id", F.coalesce("root", "item").alias("root"))
-    )
+    rooted = similar_classes(distinct, sets_of, similarity)
     first = F.min(F.struct(F.isnull("doc_id").alias("has_no_id"), "doc_id", "item"))
     firsts = settle(rooted.groupBy("root").agg(first.alias("first")))
     return sketches, rooted.join(firsts, "root").select("item", "first")

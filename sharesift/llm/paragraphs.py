@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sharesift.llm.banding import Similarity, similar_classes
-from sharesift.llm.hashing import GOLDEN, bounds_of, draw, earlier_equals
+from sharesift.llm.hashing import bounds_of, earlier_equals, odd_factors
 from sharesift.llm.pasted import ROW, Windows, pasted_spans, stretch_ends
 from sharesift.llm.tasks import as_lists, decoded, map_texts, settle, text_version
 from sharesift.llm.words import Words
 from sharesift.operators.selection import first_per_key
 
 LIKE_PARAGRAPHS = Similarity(hashes=64, recall=0.999)
+SKETCHES = "doc_id bigint, version int, start int, end int, item bigint, size bigint, buckets array<bigint>"
 
 
 def remove_repeated_passages(
@@ -48,8 +49,7 @@ def remove_repeated_passages(
 
 def _repeated_paragraphs(texts: DataFrame, min_words: int, similarity: Similarity) -> DataFrame:
     """Per text that has any: the spans of the ``paragraphs`` whose class an earlier document keeps."""
-    columns = "doc_id bigint, version int, start int, end int, item bigint, size bigint, buckets array<bigint>"
-    sketches = settle(map_texts(texts, partial(_sketch, min_words, similarity), columns))
+    sketches = settle(map_texts(texts, partial(_sketch, min_words, similarity), SKETCHES))
     firsts = settle(first_per_key(sketches, ["item"], [*ROW, "start"]))
 
     def sets_of(items: DataFrame) -> DataFrame:
@@ -58,10 +58,7 @@ def _repeated_paragraphs(texts: DataFrame, min_words: int, similarity: Similarit
         holders = first_per_key(texts, ROW, ["text"]).join(wanted, ROW)
         return map_texts(holders, partial(_wanted_sets, similarity), "item bigint, elements array<bigint>")
 
-    roots = similar_classes(firsts, sets_of, similarity)
-    rooted = settle(
-        firsts.join(roots, "item", "left").select("item", "doc_id", F.coalesce("root", "item").alias("root"))
-    )
+    rooted = similar_classes(firsts.select("item", "size", "buckets", "doc_id"), sets_of, similarity)
     keepers = settle(rooted.groupBy("root").agg(F.min("doc_id").alias("keeper")))
     return (
         sketches.join(rooted.join(keepers, "root").select("item", "keeper"), "item")
@@ -74,8 +71,7 @@ def _repeated_paragraphs(texts: DataFrame, min_words: int, similarity: Similarit
 def min_hashes(elements: np.ndarray, sizes: np.ndarray, count: int) -> np.ndarray:
     """For consecutive sets of hashes, none empty, the least value under each of ``count`` permutations."""
     starts = bounds_of(sizes)[:-1]
-    factors = draw(np.full(count, GOLDEN), np.arange(count)) | 1
-    return np.stack([np.minimum.reduceat(elements * factor, starts) for factor in factors], axis=1)
+    return np.stack([np.minimum.reduceat(elements * factor, starts) for factor in odd_factors(count)], axis=1)
 
 
 def _shingle_sets(words: Words, width: int, is_wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sharesift.llm.hashing import GOLDEN, draw
+from sharesift.llm.hashing import odd_factors
 from sharesift.llm.tasks import as_lists, decoded, map_texts, settle
 from sharesift.llm.words import Words
 from sharesift.operators.selection import first_per_key
@@ -60,8 +60,8 @@ class Windows:
         passages = np.flatnonzero(words.text_of[: len(last_owners)] == last_owners)
         is_chosen = np.zeros(len(words.hashes), bool)
         is_chosen[passages + ((least[passages] & LOW_HALF).view(np.int64) - passages) % choices] = True
-        starts, places = np.flatnonzero(is_chosen), np.arange(self.width)
-        return starts, words.hashes[starts[:, None] + places] @ (draw(np.full(self.width, GOLDEN), places) | 1)
+        starts = np.flatnonzero(is_chosen)
+        return starts, words.hashes[starts[:, None] + np.arange(self.width)] @ odd_factors(self.width)
 
 
 def stretch_ends(texts: DataFrame, windows: Windows) -> DataFrame:
@@ -77,16 +77,19 @@ def stretch_ends(texts: DataFrame, windows: Windows) -> DataFrame:
     repeats = settle(found.join(shared, "window"))
 
     in_text, position = Window.partitionBy(*ROW).orderBy("position"), F.col("position")
-    gaps = {"opens": position - F.lag(position).over(in_text), "closes": F.lead(position).over(in_text) - position}
+    gaps = {
+        "opens": position - F.lag(position).over(in_text),
+        "closes": F.lead(position).over(in_text) - position,
+    }
     ends = settle(
         repeats.where(F.col("doc_id") != F.col("keeper"))
         .withColumns({name: F.isnull(gap) | (gap > windows.width) for name, gap in gaps.items()})
         .where(F.col("opens") | F.col("closes"))
     )
 
-    originals = first_per_key(repeats.where(F.col("doc_id") == F.col("keeper")), ["window"], [*ROW, "position"])
     wanted = (
-        originals.join(ends.select("window").distinct(), "window")
+        first_per_key(repeats.where(F.col("doc_id") == F.col("keeper")), ["window"], [*ROW, "position"])
+        .join(ends.select("window").distinct(), "window")
         .groupBy(ROW)
         .agg(F.collect_list(F.struct("window", "position")).alias("wanted"))
     )
@@ -137,7 +140,8 @@ def _surroundings(windows: Windows, batch: pa.RecordBatch) -> tuple:
 def _around(windows: Windows, words: Words, first: int) -> tuple[list[int], list[int]]:
     """The hashes of the words before and after a window in its text, nearest first."""
     text, after, hashes = words.text_of[first], first + windows.width, words.hashes.view(np.int64)
-    start, stop = max(first - windows.slack, words.bounds[text]), min(after + windows.slack, words.bounds[text + 1])
+    start = max(first - windows.slack, words.bounds[text])
+    stop = min(after + windows.slack, words.bounds[text + 1])
     return hashes[start:first][::-1].tolist(), hashes[after:stop].tolist()
 
 

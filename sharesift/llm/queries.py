@@ -84,8 +84,8 @@ def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix with ``rotating_weights`` takes from each document."""
     docs = read_table(spark, data_dir, "documents")
-    taken = (F.col("size") * F.col("copies")).alias("taken")
-    return plan_mix(docs, rotating_weights(docs)).select("doc_id", "size", "source_size", "target", taken, "copies")
+    plan = plan_mix(docs, rotating_weights(docs)).withColumn("taken", F.col("size") * F.col("copies"))
+    return plan.select("doc_id", "size", "source_size", "target", "taken", "copies")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,14 +99,19 @@ def archived_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages in the shared folder, read them back, and measure each one's payload."""
     folder = scratch_folder(spark, "web-archive")
     index = warc.write_archives(read_table(spark, data_dir, "pages"), folder)
-    measures = {"payload_bytes": F.octet_length("payload").cast("bigint"), "payload_digest": F.sha2("payload", 256)}
+    measures = {
+        "payload_bytes": F.octet_length("payload").cast("bigint"),
+        "payload_digest": F.sha2("payload", 256),
+    }
     measured = warc.read_records(index, folder).withColumns(measures).drop("payload", "url")
-    return warc.resolve_revisits(measured, list(measures)).select("page_id", *measures, "record_type", "refers_to")
+    resolved = warc.resolve_revisits(measured, list(measures))
+    return resolved.select("page_id", *measures, "record_type", "refers_to")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents hold an item of the benchmark, and where."""
-    return find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    docs = read_table(spark, data_dir, "documents")
+    return find_contamination(docs, read_table(spark, data_dir, "benchmark"))
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,8 +133,10 @@ def kept_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the long passages that an earlier one has."""
     cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"))
-    chars = F.aggregate("removed", F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])
-    return cleaned.select("doc_id", (chars > 0).alias("has_repeats"), chars.alias("removed_chars"), "removed", "text")
+    lengths = F.transform("removed", lambda span: span["end"] - span["start"])
+    chars = F.aggregate(lengths, F.lit(0).cast("bigint"), lambda total, length: total + length)
+    measured = cleaned.withColumns({"has_repeats": chars > 0, "removed_chars": chars})
+    return measured.select("doc_id", "has_repeats", "removed_chars", "removed", "text")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

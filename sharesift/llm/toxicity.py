@@ -88,8 +88,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training | None =
         return ToxicityModel(np.empty(0, np.uint64), np.empty(0), -np.inf)
 
     in_toxic = map_texts(examples.where(F.col("label") == 1), _count_features, "feature bigint, n bigint")
-    frequent = in_toxic.groupBy("feature").agg(F.sum("n").alias("n")).where(F.col("n") >= training.min_examples)
-    candidates = _key_table(frequent.orderBy(F.desc("n"), "feature").limit(training.max_features))
+    candidates = _key_table(
+        in_toxic.groupBy("feature")
+        .agg(F.sum("n").alias("n"))
+        .where(F.col("n") >= training.min_examples)
+        .orderBy(F.desc("n"), "feature")
+        .limit(training.max_features)
+    )
     counts = (
         map_task(examples, partial(_count_by_label, candidates), "feature bigint, clean bigint, toxic bigint")
         .groupBy("feature")

@@ -12,6 +12,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ from sharesift.operators.selection import first_per_key, top_per_key
 log = logging.getLogger(__name__)
 
 QUERIES_AT_ONCE = 256
+ROUTES = "vec_id bigint, embedding array<double>, pack int, leaves array<int>"
 FOUND = "query_id bigint, vec_id bigint, leaf bigint, score double"
 
 
@@ -105,7 +107,8 @@ class VectorIndex:
         for query_id, leaves in sorted(true_leaves.items()):
             order = filter(self.leaf_sizes.__contains__, self.tree.best_bins(np.array(vectors[query_id])))
             turns = {leaf: turn for turn, leaf in enumerate(order)}
-            curves.append(np.bincount([turns[leaf] for leaf in leaves], minlength=len(turns)).cumsum() / len(leaves))
+            finds = np.bincount([turns[leaf] for leaf in leaves], minlength=len(turns))
+            curves.append(finds.cumsum() / len(leaves))
         recalls = np.mean(curves, axis=0)
         assured = recalls - 2 * np.std(curves, axis=0) / math.sqrt(len(curves))
         visits = int(np.argmax(assured >= self.settings.recall)) + 1
@@ -128,8 +131,7 @@ class VectorIndex:
             F.explode(F.sequence(F.lit(0), F.lit(lots - 1))).alias("lot"),
         )
         route = partial(_route, self.tree, self.leaf_sizes, pack_of.tolist(), visits, k + 1)
-        routed = map_task(queries, route, "vec_id bigint, embedding array<double>, pack int, leaves array<int>")
-        asking = routed.select(
+        asking = map_task(queries, route, ROUTES).select(
             "*",
             F.explode(F.sequence(F.lit(0), slice_count - 1)).alias("slice"),
             F.pmod(F.hash("vec_id"), F.lit(lots)).alias("lot"),
@@ -142,7 +144,8 @@ class VectorIndex:
 def _usable(vectors: DataFrame) -> DataFrame:
     rows = vectors.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>"))
     is_finite = F.forall("embedding", lambda part: F.abs(part) < float("inf"))
-    usable = rows.where(F.col("vec_id").isNotNull() & is_finite & F.exists("embedding", lambda part: part != 0))
+    has_direction = F.exists("embedding", lambda part: part != 0)
+    usable = rows.where(F.col("vec_id").isNotNull() & is_finite & has_direction)
     return settle(first_per_key(usable, ["vec_id"], ["embedding"]))
 
 
@@ -165,6 +168,10 @@ def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return pc.list_flatten(rows["embedding"]).to_numpy().reshape(len(rows), -1)
 
 
+def _few_at_once(queries: pa.Table | pa.RecordBatch) -> Iterator[pa.Table | pa.RecordBatch]:
+    return (queries[i : i + QUERIES_AT_ONCE] for i in range(0, len(queries), QUERIES_AT_ONCE))
+
+
 def _route(
     tree: KMeansTree,
     leaf_sizes: dict[int, int],
@@ -173,9 +180,8 @@ def _route(
     min_rows: int,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[tuple]:
-    """A row per query and pack, with the leaves to visit there; more than ``visits`` if they are too empty."""
-    parts = (batch[i : i + QUERIES_AT_ONCE] for batch in batches for i in range(0, len(batch), QUERIES_AT_ONCE))
-    for part in parts:
+    """A row per query and pack, with its leaves there. Visits go on until they cover ``min_rows``."""
+    for part in chain.from_iterable(map(_few_at_once, batches)):
         routes: dict[tuple[int, int], list[int]] = {}
         for number, query in enumerate(_matrix(part)):
             seen = 0
@@ -192,8 +198,8 @@ def _search_block(k: int, asking: pa.Table, held: pa.Table) -> pa.Table:
     """Each query's best ``k`` among the block's vectors in the leaves that it visits."""
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     held = held.sort_by("leaf")
-    for first in range(0, len(asking) if len(held) else 0, QUERIES_AT_ONCE):
-        found += _best_in_leaves(k, asking[first : first + QUERIES_AT_ONCE], held)
+    for part in _few_at_once(asking) if len(held) else ():
+        found += _best_in_leaves(k, part, held)
     query_ids, rows, scores = map(np.concatenate, zip(*found, strict=True))
     neighbours = {name: held[name].take(rows) for name in ("vec_id", "leaf")}
     return pa.table({"query_id": query_ids, **neighbours, "score": scores})
@@ -211,7 +217,8 @@ def _best_in_leaves(k: int, asking: pa.Table, held: pa.Table) -> Iterator[tuple]
     # The last bits of a matrix product depend on its shape. Contenders are summed again in order,
     # so that equal vectors tie exactly wherever they lie.
     margins = 1e-12 * np.abs(queries).sum(axis=1) * np.abs(vectors).max()
-    for query_id, query, rough, margin in zip(asking["vec_id"].to_numpy(), queries, products, margins, strict=True):
+    query_ids = asking["vec_id"].to_numpy()
+    for query_id, query, rough, margin in zip(query_ids, queries, products, margins, strict=True):
         rough[ids == query_id] = -np.inf
         floor = np.partition(rough, -k)[-k] - margin if len(rough) > k else -np.inf
         rows = np.flatnonzero((rough >= floor) & (rough > -np.inf))

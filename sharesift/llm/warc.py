@@ -27,8 +27,9 @@ from sharesift.llm.warc_format import DIGEST_PREFIX, PAGE_ID, coalesce_ranges, d
 from sharesift.session import shuffle_partitions
 from sharesift.sources.files import Files
 
-INDEX = "page_id bigint, url string, digest string, record_type string, file string, offset bigint, length bigint"
-RECORDS = "page_id bigint, url string, record_type string, record_id string, original_id string, payload binary"
+PAGE = "page_id bigint, url string, record_type string"
+INDEX = f"{PAGE}, digest string, file string, offset bigint, length bigint"
+RECORDS = f"{PAGE}, record_id string, original_id string, payload binary"
 # Skipping this many bytes costs about as much as another request.
 MAX_GAP = 256 * 1024
 MAX_READ = 4 * 1024 * 1024
@@ -106,7 +107,7 @@ def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",))
     records = settle(records)
     is_revisit = F.col("record_type") == "revisit"
     responses = records.where(~is_revisit)
-    lent = responses.select(F.col("record_id").alias("original_id"), F.col("page_id").alias("refers_to"), *columns)
+    lent = responses.select("record_id", "page_id", *columns).toDF("original_id", "refers_to", *columns)
     revisits = records.where(is_revisit).drop(*columns)
     resolved = revisits.join(settle(lent.dropDuplicates(["original_id"])), "original_id", "left")
     return responses.unionByName(resolved, allowMissingColumns=True)
@@ -116,7 +117,9 @@ def _archive_folder(folder: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(quote(f"{folder}/archives", safe="/:@").replace("s3a://", "s3://"))
 
 
-def _write_files(folder: str, date: str, file_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+def _write_files(
+    folder: str, date: str, file_bytes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[tuple]:
     system, path = _archive_folder(folder)
     parts = (batch[part] for batch in batches for part in small_batches(batch["payload"]))
     for opening in parts:
@@ -130,7 +133,8 @@ def _write_files(folder: str, date: str, file_bytes: int, batches: Iterator[pa.R
                 lengths = list(map(len, members))
                 *offsets, size = size + bounds_of(lengths)
                 kinds = ["revisit" if page["original"] else "response" for page in pages]
-                yield part["page_id"], part["url"], part["digest"], kinds, [name] * len(part), offsets, lengths
+                names = [name] * len(part)
+                yield part["page_id"], part["url"], kinds, part["digest"], names, offsets, lengths
                 if size >= file_bytes:
                     break
 

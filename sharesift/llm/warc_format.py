@@ -37,7 +37,8 @@ def encode_record(page: Mapping, date: str) -> bytes:
             "WARC-Refers-To-Target-URI": _uri(original["url"]),
             "WARC-Refers-To-Date": date,
         }
-    head = "\r\n".join(["WARC/1.1", *(f"{name}: {value}" for name, value in fields.items() if value is not None)])
+    lines = (f"{name}: {value}" for name, value in fields.items() if value is not None)
+    head = "\r\n".join(["WARC/1.1", *lines])
     return gzip.compress(head.encode() + BLANK_LINE + block + BLANK_LINE, compresslevel=4, mtime=0)
 
 
