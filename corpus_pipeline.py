@@ -76,8 +76,10 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         finished = Files(spark, output_dir).glob(f"{output_dir}/{name}/*/_SUCCESS")
-        folder = finished[0].removesuffix("/_SUCCESS") if finished else f"{output_dir}/{name}/{uuid.uuid4().hex}"
-        if not finished:
+        if finished:
+            folder = finished[0].removesuffix("/_SUCCESS")
+        else:
+            folder = f"{output_dir}/{name}/{uuid.uuid4().hex}"
             stage(spark, docs, sf_dir).write.parquet(folder)
         docs = spark.read.parquet(folder)
     return docs
