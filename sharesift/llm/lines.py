@@ -142,7 +142,8 @@ class LineIndex:
             keys = counts.where(is_common).select(self._shard(), "low").join(full, "shard", "left_semi")
             rebuilt = keys.groupBy("shard").applyInArrow(_build_filter, TABLES["filters"])
             updated = settle(updated.dropna().union(rebuilt))
-        return replace(self, holders=holders, counts=counts.drop("before"), filters=updated)
+        held = counts.where(F.col("documents") > 0).drop("before")
+        return replace(self, holders=holders, counts=held, filters=updated)
 
     def _suspects(self, texts: DataFrame) -> DataFrame:
         """The lines that pass their shard's filter.
