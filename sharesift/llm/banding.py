@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sharesift.llm.collisions import colliding_entries
 from sharesift.llm.hashing import draw
 from sharesift.llm.tasks import as_lists, map_task, settle
 from sharesift.operators.components import connected_components
@@ -111,7 +112,7 @@ def _group_members(sketches: DataFrame) -> DataFrame:
 
     A bucket's least item is its pivot, and its group is the least pivot of that item's own buckets.
     """
-    entries = sketches.select("item", "size", F.explode("buckets").alias("bucket"))
+    entries = settle(colliding_entries(sketches.selectExpr("item", "size", "buckets AS bucket"), "bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("item").alias("pivot"), F.count("*").alias("crowd"))
     shared = entries.join(settle(buckets.where(F.col("crowd") > 1)), "bucket")
     crowd = F.sum("crowd").alias("crowd")

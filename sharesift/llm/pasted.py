@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sharesift.llm.collisions import colliding_entries
 from sharesift.llm.hashing import odd_factors
 from sharesift.llm.tasks import as_lists, decoded, map_texts, settle
 from sharesift.llm.words import Words
@@ -71,7 +72,7 @@ def stretch_ends(texts: DataFrame, windows: Windows) -> DataFrame:
     """
     columns = "doc_id bigint, version int, window array<bigint>, position array<int>"
     chosen = settle(map_texts(texts, partial(_choose, windows), columns))
-    found = chosen.select(*ROW, F.inline(F.arrays_zip("window", "position")))
+    found = settle(colliding_entries(chosen, "window").withColumn("version", F.col("version").cast("int")))
     holders = found.groupBy("window").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last"))
     shared = settle(holders.where(F.col("keeper") < F.col("last")).drop("last"))
     repeats = settle(found.join(shared, "window"))
