@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
@@ -19,6 +19,7 @@ from sharesift.operators.lineage import materialize
 BYTES_AT_ONCE = 256 * 1024
 # What a text counts as at least, so that a batch of tiny texts stays small too.
 BYTES_PER_TEXT = 512
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -80,6 +81,7 @@ def map_task(
         for columns in work(batches):
             yield pa.record_batch(list(columns), schema=arrow_schema)
 
+    _prefer_small_arrow_batches(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 
@@ -98,4 +100,11 @@ def text_function(
         parts = [pa.array(work(decoded(texts[part])), arrow_type) for part in small_batches(texts, size)]
         return pa.concat_arrays(parts)
 
+    _prefer_small_arrow_batches(SparkSession.active())
     return F.arrow_udf(apply, returns)
+
+
+def _prefer_small_arrow_batches(spark: SparkSession) -> None:
+    """Unless the session has chosen a size: Spark's 64 MB cost each task several new buffers that large."""
+    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(ARROW_BATCH_BYTES, "2m")
