@@ -8,6 +8,7 @@ times the bits that name one estimate the cross entropy, and the language with t
 from __future__ import annotations
 
 import math
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -173,11 +174,17 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _sample(texts: list[str], size: int) -> bytes:
-    """Random pieces, taken from the texts in turn so that no long one prevails."""
+    """Random pieces, taken from the texts in turn so that no long one prevails.
+
+    A line that several texts have is boilerplate, often in another language, and is left out unless
+    its text has nothing else.
+    """
+    holders = Counter(line for text in texts for line in set(text.split("\n")))
+    own = (" ".join(line for line in text.split("\n") if holders[line] == 1) or text for text in texts)
     random = np.random.default_rng(0)
     pieces = [
         (turn, number, text[piece * PIECE_BYTES : (piece + 1) * PIECE_BYTES])
-        for number, text in enumerate(map(normalized, texts))
+        for number, text in enumerate(map(normalized, own))
         for turn, piece in enumerate(random.permutation(math.ceil(len(text) / PIECE_BYTES)))
     ]
     return b"".join(dict.fromkeys(piece for _, _, piece in sorted(pieces)))[:size]
