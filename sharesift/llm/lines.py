@@ -21,8 +21,15 @@ from xxhash import xxh3_128_digest
 
 from sharesift.llm.cuckoo import CuckooFilter
 from sharesift.llm.hashing import spread
-from sharesift.llm.tasks import map_task, map_texts, settle, text_batches, text_version
-from sharesift.operators.joins import BROADCAST_BYTES, DEFAULT_BROADCAST_BYTES
+from sharesift.llm.tasks import (
+    beside_texts,
+    broadcast_limit,
+    map_task,
+    map_texts,
+    settle,
+    text_batches,
+    text_version,
+)
 from sharesift.session import shuffle_partitions
 
 # A line is known by a 128-bit hash of its key. One half picks the shard, the other goes in the filter.
@@ -112,7 +119,7 @@ class LineIndex:
             .agg(F.sort_array(F.collect_set("position")).alias("dropped"))
         )
         rows = docs.select("doc_id", text_version().alias("version"), F.struct("*").alias("row"))
-        split = rows.join(settle(drops), ["doc_id", "version"], "left").select(
+        split = rows.join(beside_texts(drops), ["doc_id", "version"], "left").select(
             "row", "dropped", F.split(F.coalesce("row.text", F.lit("")), "\n").alias("lines")
         )
         kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
@@ -152,7 +159,7 @@ class LineIndex:
         distinct keys go to them.
         """
         rule = self.rule
-        limit = int(texts.sparkSession.conf.get(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES)))
+        limit = broadcast_limit(texts.sparkSession)
         if (self.filters.agg(F.sum(F.octet_length("filter"))).first()[0] or 0) <= limit:
             return map_task(texts, partial(_sift_texts, rule, dict(self.filters.collect())), LINES)
         lines = settle(map_texts(texts, partial(_long_lines, rule.min_chars), LINES))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from sharesift.llm.banding import Similarity, similar_classes
 from sharesift.llm.darts import dart_signatures, weight_regions
-from sharesift.llm.tasks import as_lists, decoded, map_texts, settle
+from sharesift.llm.tasks import as_lists, beside_texts, decoded, map_texts, settle
 from sharesift.llm.words import Words
 from sharesift.operators.selection import first_per_key
 
@@ -42,10 +42,12 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = NEAR_COPIES
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = NEAR_COPIES) -> DataFrame:
     """Keep one whole row of each of the ``near_duplicate_classes``: that with the least id, nulls last."""
     _, items = _classify(docs, similarity)
-    kept = items.where(F.col("item") == F.col("first.item"))
+    stays = F.col("item") == F.col("first.item")
+    contested = beside_texts(items.where(~stays | (F.col("copies") > 1)).select("item", stays.alias("stays")))
     rows = docs.select(_item(), "doc_id", F.struct("*").alias("row"))
-    firsts = first_per_key(rows, ["item"], [F.asc_nulls_last("doc_id")])
-    return firsts.join(kept.select("item"), "item").select("row.*")
+    copies = rows.join(contested.where("stays"), "item")
+    winners = first_per_key(copies, ["item"], [F.asc_nulls_last("doc_id")])
+    return rows.join(contested, "item", "left_anti").select("row.*").union(winners.select("row.*"))
 
 
 def _item() -> Column:
@@ -53,20 +55,25 @@ def _item() -> Column:
 
 
 def _classify(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
-    """Each row's sketch, and for each distinct text the ``first`` document of its class."""
+    """Each row's sketch, and each distinct text's ``copies`` and the ``first`` document of its class."""
     texts = docs.select(F.col("doc_id").cast("bigint"), _item(), "text")
     columns = "doc_id bigint, item bigint, size bigint, buckets array<bigint>"
     sketches = settle(map_texts(texts, partial(_sketch, similarity), columns))
-    distinct = settle(sketches.groupBy("item", "size", "buckets").agg(F.min("doc_id").alias("doc_id")))
+    equal_texts = sketches.groupBy("item", "size", "buckets")
+    distinct = settle(equal_texts.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
+
+    holder = F.struct("item", "doc_id").alias("holder")
 
     def sets_of(items: DataFrame) -> DataFrame:
-        wanted = first_per_key(texts, ["item"], ["doc_id"]).join(items, "item")
+        holders = distinct.join(items, "item").select(holder)
+        found = texts.select(holder, "text").join(beside_texts(holders), "holder")
+        wanted = first_per_key(found, ["holder"], ["holder"]).select("holder.item", "text")
         return map_texts(wanted, partial(_region_sets, similarity), "item bigint, elements array<bigint>")
 
     rooted = similar_classes(distinct, sets_of, similarity)
     first = F.min(F.struct(F.isnull("doc_id").alias("has_no_id"), "doc_id", "item"))
     firsts = settle(rooted.groupBy("root").agg(first.alias("first")))
-    return sketches, rooted.join(firsts, "root").select("item", "first")
+    return sketches, rooted.join(firsts, "root").select("item", "copies", "first")
 
 
 def _regions(similarity: Similarity, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from sharesift.llm.banding import Similarity, similar_classes
 from sharesift.llm.hashing import bounds_of, earlier_equals, odd_factors
 from sharesift.llm.pasted import ROW, Windows, pasted_spans, stretch_ends
-from sharesift.llm.tasks import as_lists, decoded, map_texts, settle, text_version
+from sharesift.llm.tasks import as_lists, beside_texts, decoded, map_texts, settle, text_version
 from sharesift.llm.words import Words
 from sharesift.operators.selection import first_per_key
 
@@ -42,7 +42,7 @@ def remove_repeated_passages(
     named = rows.where(F.col("doc_id").isNotNull())
     windows = Windows(min_words)
     paragraphs = settle(_repeated_paragraphs(named, min_words, similarity))
-    cuts = settle(paragraphs.join(stretch_ends(named, windows), ROW, "full"))
+    cuts = beside_texts(paragraphs.join(stretch_ends(named, windows), ROW, "full"))
     columns = "doc_id bigint, text string, removed array<struct<start: bigint, end: bigint>>"
     return map_texts(rows.join(cuts, ROW, "left"), partial(_cut, windows), columns)
 
@@ -55,7 +55,7 @@ def _repeated_paragraphs(texts: DataFrame, min_words: int, similarity: Similarit
     def sets_of(items: DataFrame) -> DataFrame:
         spans = F.collect_list(F.struct("item", "start", "end")).alias("wanted")
         wanted = firsts.drop("buckets").join(items, "item").groupBy(ROW).agg(spans)
-        holders = first_per_key(texts, ROW, ["text"]).join(wanted, ROW)
+        holders = first_per_key(texts.join(beside_texts(wanted), ROW), ROW, ["text"])
         return map_texts(holders, partial(_wanted_sets, similarity), "item bigint, elements array<bigint>")
 
     rooted = similar_classes(firsts.select("item", "size", "buckets", "doc_id"), sets_of, similarity)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from sharesift.llm.collisions import colliding_entries
 from sharesift.llm.hashing import odd_factors
-from sharesift.llm.tasks import as_lists, decoded, map_texts, settle
+from sharesift.llm.tasks import as_lists, beside_texts, decoded, map_texts, settle
 from sharesift.llm.words import Words
 from sharesift.operators.selection import first_per_key
 
@@ -95,7 +95,7 @@ def stretch_ends(texts: DataFrame, windows: Windows) -> DataFrame:
         .agg(F.collect_list(F.struct("window", "position")).alias("wanted"))
     )
     surroundings = map_texts(
-        first_per_key(texts, ROW, ["text"]).join(wanted, ROW),
+        first_per_key(texts.join(beside_texts(wanted), ROW), ROW, ["text"]),
         partial(_surroundings, windows),
         "window bigint, before array<bigint>, after array<bigint>",
     )

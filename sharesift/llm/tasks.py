@@ -7,12 +7,13 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
 from sharesift.llm.hashing import bounds_of
+from sharesift.operators.joins import BROADCAST_BYTES, DEFAULT_BROADCAST_BYTES
 from sharesift.operators.lineage import materialize
 
 # Working arrays are some fifty times the size of their text, and should stay near the processor.
@@ -34,6 +35,21 @@ def settle(rows: DataFrame) -> DataFrame:
         settings.set(SHUFFLE_CLEANUP, before)
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """How many bytes may be sent to every executor."""
+    return int(spark.conf.get(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def beside_texts(rows: DataFrame) -> DataFrame:
+    """Settle a table that is to be joined to the texts, and measure it.
+
+    Within the broadcast limit it goes to the texts, which then need no shuffle.
+    """
+    seen = Observation()
+    rows = settle(rows.observe(seen, F.sum(F.octet_length(F.to_json(F.struct("*")))).alias("bytes")))
+    return F.broadcast(rows) if (seen.get["bytes"] or 0) <= broadcast_limit(rows.sparkSession) else rows
+
+
 def draw_rows(rows: DataFrame, key: str, size: int) -> DataFrame:
     """The ``size`` rows whose distinct keys have the least hashes. Few more than those are sorted."""
     lot = F.shiftrightunsigned(F.xxhash64(key), 11) / 2**53

@@ -12,6 +12,7 @@ from sharesift.llm.banding import Similarity, jaccard_matrix
 from sharesift.llm.darts import dart_signatures, weight_regions
 from sharesift.llm.hashing import mix
 from sharesift.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
+from sharesift.operators.joins import BROADCAST_BYTES
 from tests.compare import assert_rows
 from tests.llm.texts import documents, edited, least_linked, prose, shingle_counts, weighted_jaccard
 
@@ -54,7 +55,10 @@ def test_classes_equal_those_of_all_pairs(spark, block_items):
     assert_rows(found, [(n, least, n != least) for n, least in due.items()])
 
 
-def test_odd_rows(spark):
+@pytest.mark.parametrize("broadcast_bytes", [10**6, -1])
+def test_odd_rows(spark, configure, broadcast_bytes):
+    for setting in (BROADCAST_BYTES, "spark.sql.autoBroadcastJoinThreshold"):
+        configure(setting, broadcast_bytes)
     long_text = prose("long", 200_000)
     other_ending = long_text[: len(long_text) // 2] + prose("ending", 100_000)
     classes = {
