@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import math
 import random
+from collections.abc import Mapping
 
 import numpy as np
 
-from sharesift.llm.hashing import MIXERS
+from sharesift.llm.hashing import MIXERS, bounds_of
 
 SLOTS = 4
 MAX_KICKS = 500
 PLANNED_LOAD = 0.8
 SCRAMBLER = int(MIXERS[0] >> 24)
 
+Integers = np.ndarray | int
+
 
 class CuckooFilter:
     """Holds 16-bit fingerprints of random 64-bit keys. About 1 in 10,000 other keys passes too."""
@@ -34,21 +37,14 @@ class CuckooFilter:
     def __bytes__(self) -> bytes:
         return bytes(self._table)
 
-    def contains(self, keys: np.ndarray) -> np.ndarray:
-        """Which of the keys may have been added."""
-        prints, first = self._places(keys)
-        buckets = np.frombuffer(self._table, np.uint16).reshape(-1, SLOTS)
-        held = np.hstack([buckets[first], buckets[self._other(first, prints)]])
-        return (held == prints[:, None]).any(axis=1)
-
     def add(self, keys: np.ndarray) -> bool:
         """Add keys that are not in it. False means that it ran full and has to be built anew."""
         choices = random.Random(0)
-        for homeless, bucket in zip(*(part.tolist() for part in self._places(keys)), strict=True):
+        for homeless, bucket in zip(*(part.tolist() for part in _places(keys, self._mask)), strict=True):
             for _ in range(MAX_KICKS):
                 if self._swap(bucket, homeless, 0, homeless):
                     break
-                bucket = choices.choice((bucket, self._other(bucket, homeless)))
+                bucket = choices.choice((bucket, _other(bucket, homeless, self._mask)))
                 slot = bucket * SLOTS + choices.randrange(SLOTS)
                 homeless, self._slots[slot] = self._slots[slot], homeless
             else:
@@ -57,21 +53,42 @@ class CuckooFilter:
 
     def remove(self, keys: np.ndarray) -> None:
         """Remove keys that were added. Any other key could take a stranger's fingerprint with it."""
-        for fingerprint, bucket in zip(*(part.tolist() for part in self._places(keys)), strict=True):
+        for fingerprint, bucket in zip(*(part.tolist() for part in _places(keys, self._mask)), strict=True):
             if not self._swap(bucket, fingerprint, fingerprint, 0):
                 raise KeyError("a key that is not in the filter cannot be removed")
 
-    def _places(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return np.maximum(keys >> 48 & 0xFFFF, 1), keys & self._mask
-
-    def _other(self, bucket: np.ndarray | int, fingerprint: np.ndarray | int) -> np.ndarray | int:
-        return bucket ^ (fingerprint * SCRAMBLER >> 16) & self._mask
-
     def _swap(self, bucket: int, fingerprint: int, old: int, new: int) -> bool:
         """Replace one ``old`` in either of a fingerprint's two buckets, if there is one."""
-        for either in (bucket, self._other(bucket, fingerprint)):
+        for either in (bucket, _other(bucket, fingerprint, self._mask)):
             for slot in range(either * SLOTS, (either + 1) * SLOTS):
                 if self._slots[slot] == old:
                     self._slots[slot] = new
                     return True
         return False
+
+
+class ShardedFilters:
+    """The filters of several shards end to end, so that a batch of keys is looked up in one step."""
+
+    def __init__(self, tables: Mapping[int, bytes], shards: int) -> None:
+        parts = [tables.get(shard, bytes(2 * SLOTS)) for shard in range(shards)]
+        self._buckets = np.frombuffer(b"".join(parts), np.uint16).reshape(-1, SLOTS)
+        self._sizes = np.array([len(part) // (2 * SLOTS) for part in parts])
+        self._starts = bounds_of(self._sizes)
+
+    def contain(self, shards: Integers, keys: np.ndarray) -> np.ndarray:
+        """Which of the keys may have been added to their shard's filter."""
+        starts, masks = self._starts[shards], self._sizes[shards] - 1
+        prints, first = _places(keys, masks)
+        held = [self._buckets[starts + bucket] for bucket in (first, _other(first, prints, masks))]
+        return (np.hstack(held) == prints[:, None]).any(axis=1)
+
+
+def _places(keys: np.ndarray, mask: Integers) -> tuple[np.ndarray, np.ndarray]:
+    """Each key's fingerprint, which is never 0, and the first of its two buckets."""
+    return np.maximum(keys >> 48 & 0xFFFF, 1), keys & mask
+
+
+def _other(bucket: Integers, fingerprint: Integers, mask: Integers) -> Integers:
+    """From either of a key's buckets to the other. It takes no key, so a stored fingerprint can move."""
+    return bucket ^ (fingerprint * SCRAMBLER >> 16) & mask

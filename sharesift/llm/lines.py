@@ -8,7 +8,6 @@ never changed in the index: after documents have left, cleaning a text again giv
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 
@@ -19,17 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from sharesift.llm.cuckoo import CuckooFilter
+from sharesift.llm.cuckoo import CuckooFilter, ShardedFilters
 from sharesift.llm.hashing import spread
-from sharesift.llm.tasks import (
-    beside_texts,
-    broadcast_limit,
-    map_task,
-    map_texts,
-    settle,
-    text_batches,
-    text_version,
-)
+from sharesift.llm.tasks import beside_texts, broadcast_limit, map_texts, settle, text_version
 from sharesift.session import shuffle_partitions
 
 # A line is known by a 128-bit hash of its key. One half picks the shard, the other goes in the filter.
@@ -161,7 +152,8 @@ class LineIndex:
         rule = self.rule
         limit = broadcast_limit(texts.sparkSession)
         if (self.filters.agg(F.sum(F.octet_length("filter"))).first()[0] or 0) <= limit:
-            return map_task(texts, partial(_sift_texts, rule, dict(self.filters.collect())), LINES)
+            filters = ShardedFilters(dict(self.filters.collect()), rule.shards)
+            return map_texts(texts, partial(_sift_lines, rule, filters), LINES)
         lines = settle(map_texts(texts, partial(_long_lines, rule.min_chars), LINES))
         by_shard = lines.select(self._shard(), *KEY).distinct().groupBy("shard")
         passed = by_shard.cogroup(self.filters.groupBy("shard")).applyInArrow(
@@ -198,26 +190,15 @@ def _long_lines(min_chars: int, batch: pa.RecordBatch) -> list[np.ndarray]:
     return [batch["doc_id"].to_numpy()[row], batch["version"].to_numpy()[row], position, high, low]
 
 
-def _sift_texts(
-    rule: LineRule, tables: dict[int, bytes], batches: Iterator[pa.RecordBatch]
-) -> Iterator[list]:
-    filters = {shard: CuckooFilter(table) for shard, table in tables.items()}
-    for batch in batches:
-        parts = (_long_lines(rule.min_chars, part) for part in text_batches([batch]))
-        *_, high, low = columns = [np.concatenate(column) for column in zip(*parts, strict=True)]
-        order = np.argsort(high % rule.shards)
-        shards, starts = np.unique(high[order] % rule.shards, return_index=True)
-        passes = np.zeros(len(low), bool)
-        for shard, lines in zip(shards.tolist(), np.split(order, starts)[1:], strict=True):
-            if shard in filters:
-                passes[lines] = filters[shard].contains(low[lines])
-        yield [column[passes] for column in columns]
+def _sift_lines(rule: LineRule, filters: ShardedFilters, batch: pa.RecordBatch) -> list[np.ndarray]:
+    *_, high, low = columns = _long_lines(rule.min_chars, batch)
+    passes = filters.contain(high % rule.shards, low)
+    return [column[passes] for column in columns]
 
 
 def _sift_keys(keys: pa.Table, stored: pa.Table) -> pa.Table:
-    if not len(stored):
-        return keys.select(KEY)[:0]
-    return keys.select(KEY).filter(CuckooFilter(stored["filter"][0].as_py()).contains(keys["low"].to_numpy()))
+    only_filter = ShardedFilters(dict(enumerate(stored["filter"].to_pylist())), shards=1)
+    return keys.select(KEY).filter(only_filter.contain(0, keys["low"].to_numpy()))
 
 
 def _build_filter(keys: pa.Table) -> pa.Table:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from sharesift.llm.cuckoo import CuckooFilter
+from sharesift.llm.cuckoo import CuckooFilter, ShardedFilters
 from sharesift.llm.expected_sql import KEPT_LINES_SQL
 from sharesift.llm.lines import LineIndex, LineRule, dedup_lines
 from sharesift.llm.queries import kept_lines
@@ -23,9 +23,12 @@ def texts_of(cleaned):
 def test_a_filter_forgets_removed_keys_and_no_others():
     staying, leaving, strangers = np.random.default_rng(0).integers(-(2**63), 2**63, (3, 20_000))
     cuckoo = CuckooFilter(bytes(CuckooFilter.of(np.concatenate([staying, leaving]))))
-    assert cuckoo.contains(leaving).all() and cuckoo.contains(strangers).mean() < 0.001
+    before = ShardedFilters({1: bytes(cuckoo)}, shards=2)
+    assert before.contain(1, leaving).all() and before.contain(1, strangers).mean() < 0.001
+    assert not before.contain(0, leaving).any()
     cuckoo.remove(leaving)
-    assert cuckoo.contains(staying).all() and cuckoo.contains(leaving).mean() < 0.001
+    after = ShardedFilters({1: bytes(cuckoo)}, shards=2)
+    assert after.contain(1, staying).all() and after.contain(1, leaving).mean() < 0.001
 
 
 def test_a_full_filter_says_so():
