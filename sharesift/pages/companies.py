@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sharesift import schemas
-from sharesift.functions.arrays import once
+from sharesift.functions.arrays import literal_array
 from sharesift.functions.text import clean_cell, key_of, label_key, present, to_number, to_year
 from sharesift.operators.frames import spread
 from sharesift.operators.ranking import Ranking
@@ -44,14 +44,8 @@ def statements_reason(site: Site) -> Column:
 
 def read_details(pages: DataFrame, site: Site = DEFAULT_SITE) -> Reading:
     """One typed row per page from its profile and key figures. A label counts only in its block."""
-    profile, figures = tables.table_at(site.profile_table), tables.table_at(site.key_figures_table)
-    cells = F.concat(
-        tables.block_values(figures, LEFT_LABEL_COLUMN, schemas.LEFT_BLOCK.values()),
-        tables.block_values(profile, LEFT_LABEL_COLUMN, schemas.PROFILE.values()),
-        tables.block_values(figures, RIGHT_LABEL_COLUMN, schemas.RIGHT_BLOCK.values()),
-    )
     parsed = with_tables(pages, {site.profile_table, site.key_figures_table})
-    return Reading.of(parsed, details_reason(site), cells, _typed_details)
+    return Reading.of(parsed, details_reason(site), _detail_cells(site), _typed_details)
 
 
 def read_statements(pages: DataFrame, site: Site = DEFAULT_SITE) -> Reading:
@@ -59,13 +53,48 @@ def read_statements(pages: DataFrame, site: Site = DEFAULT_SITE) -> Reading:
 
     Periods are told apart by ``period_pos``, from the left, because a year may be repeated.
     """
-    table = tables.table_at(site.statement_table)
-    content = F.struct(
-        tables.header(table).alias("header"),
-        tables.labelled_rows(table, schemas.STATEMENT_LINES.values()).alias("lines"),
-    )
     parsed = with_tables(pages, {site.statement_table})
-    return Reading.of(parsed, statements_reason(site), content, statement_periods)
+    return Reading.of(parsed, statements_reason(site), _statement_cells(site), statement_periods)
+
+
+def read_sections(pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+    """What ``read_details`` and ``read_statements`` keep of each page, from a single parse."""
+    sections = {
+        "details_reason": details_reason(site),
+        "details": _detail_cells(site),
+        "statements_reason": statements_reason(site),
+        "statements": _statement_cells(site),
+    }
+    parsed = with_tables(pages, {site.profile_table, site.key_figures_table, site.statement_table})
+    return parsed.withColumns(sections).drop("tables")
+
+
+def section_reading(sections: DataFrame, name: str) -> Reading:
+    """The ``details`` or the ``statements`` of what ``read_sections`` gave."""
+    pages = sections.selectExpr("ticker", "url", f"{name}_reason AS reason", f"{name} AS content")
+    return Reading(pages, {"details": _typed_details, "statements": statement_periods}[name])
+
+
+def read_all_figures(pages: DataFrame, site: Site = DEFAULT_SITE) -> Reading:
+    """One row per page, block and label, whether or not the label has a column in the history.
+
+    Of a label that a block repeats, the topmost wins.
+    """
+    blocks = {
+        "profile": (site.profile_table, LEFT_LABEL_COLUMN),
+        "left": (site.key_figures_table, LEFT_LABEL_COLUMN),
+        "right": (site.key_figures_table, RIGHT_LABEL_COLUMN),
+    }
+
+    def pairs(block: str) -> Column:
+        position, column = blocks[block]
+        return F.transform(
+            tables.topmost_rows(tables.table_at(position), column),
+            lambda row: F.array(F.lit(block), F.get(row.cells, column), F.get(row.cells, column + 1)),
+        )
+
+    parsed = with_tables(pages, {site.profile_table, site.key_figures_table})
+    return Reading.of(parsed, details_reason(site), F.concat(*map(pairs, blocks)), _labelled_figures)
 
 
 def statement_periods(pages: DataFrame, keep_empty: bool = False) -> DataFrame:
@@ -90,12 +119,7 @@ def statement_items(pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     wins. A heading that spans the table is no item.
     """
     table = tables.table_at(site.statement_table)
-    topmost = once(
-        F.transform(tables.column_at(tables.body(table), 0), label_key),
-        lambda keys: F.filter(
-            tables.body(table), lambda _, i: F.array_position(keys, F.get(keys, i)) == i + 1
-        ),
-    )
+    topmost = tables.topmost_rows(table, 0)
     label, cell = present(F.get("cells", 0)), F.get("cells", F.col("period_pos") + 1)
     return (
         with_tables(pages, {site.statement_table})
@@ -153,6 +177,46 @@ def statement_labels(pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     )
 
 
+def _detail_cells(site: Site) -> Column:
+    profile, figures = tables.table_at(site.profile_table), tables.table_at(site.key_figures_table)
+    return F.concat(
+        tables.block_values(figures, LEFT_LABEL_COLUMN, schemas.LEFT_BLOCK.values()),
+        tables.block_values(profile, LEFT_LABEL_COLUMN, schemas.PROFILE.values()),
+        tables.block_values(figures, RIGHT_LABEL_COLUMN, schemas.RIGHT_BLOCK.values()),
+    )
+
+
+def _statement_cells(site: Site) -> Column:
+    table = tables.table_at(site.statement_table)
+    return F.struct(
+        tables.header(table).alias("header"),
+        tables.labelled_rows(table, schemas.STATEMENT_LINES.values()).alias("lines"),
+    )
+
+
+def _labelled_figures(pages: DataFrame) -> DataFrame:
+    declared = {"profile": schemas.PROFILE, "left": schemas.LEFT_BLOCK, "right": schemas.RIGHT_BLOCK}
+    columns = {
+        f"{block} {key_of(label)}": name for block in declared for name, label in declared[block].items()
+    }
+    places, names = (literal_array(list(part), "array<string>") for part in (columns, columns.values()))
+    block, label, value = (F.col("pair")[i] for i in range(3))
+    place = F.concat_ws(" ", block, label_key(label))
+    return (
+        pages.select("ticker", F.explode("content").alias("pair"))
+        .where(present(label).isNotNull() & (place != f"profile {schemas.NAME_LABEL}"))
+        .select(
+            "ticker",
+            block.alias("block"),
+            label_key(label).alias("label_key"),
+            label.alias("label"),
+            F.map_from_arrays(places, names)[place].alias("column_name"),
+            present(value).alias("value_text"),
+            to_number(value).alias("value_number"),
+        )
+    )
+
+
 def _typed_details(pages: DataFrame) -> DataFrame:
     both = {"_texts": F.transform("content", present), "_numbers": F.transform("content", to_number)}
     columns = (

@@ -16,10 +16,10 @@ from sharesift.pages import tables
 from sharesift.pages.captures import ARRIVAL, is_good, wanted_pages
 from sharesift.pages.companies import company_pages, details_reason, statements_reason
 from sharesift.pages.ratings import ratings_reason
-from sharesift.pages.tables import Reading
 from sharesift.settings import DEFAULT_SITE, Site
-from sharesift.sources.html import with_tables
+from sharesift.sources.html import with_packed_tables, with_tables
 
+PLACES_AT_ONCE = 10_000
 # For each kind of page, a cell that only its main table has.
 ANCHORS = {
     "members": schemas.TICKER_HEADER,
@@ -29,14 +29,35 @@ ANCHORS = {
 }
 
 
-def read_cells(pages: DataFrame) -> Reading:
+def read_cells(pages: DataFrame) -> DataFrame:
     """One row per filled place of every table: its indices, ``is_header`` and ``text``.
 
-    A spanning cell is repeated in each place it covers. Only an unreadable page is rejected.
+    A spanning cell is repeated in each place it covers, a piece at a time, so no width is too great.
+    A page without a table gives one row of nulls, and a null page gives none.
     """
-    reason = F.when(F.col("parse_error").isNotNull(), "parse_error")
-    parsed = with_tables(on_all_cores(pages.where(F.col("html").isNotNull())))
-    return Reading.of(parsed, reason, F.col("tables"), _cells)
+    keys = pages.drop("html").columns
+    start, width = F.col("start"), F.col("width")
+    piece_starts = F.sequence(start, start + width - 1, F.lit(PLACES_AT_ONCE))
+    piece = F.sequence("piece", F.least(F.col("piece") + PLACES_AT_ONCE, start + width) - 1)
+    starts = F.aggregate(
+        "widths",
+        F.array(F.lit(0).cast("bigint")),
+        lambda ends, cell_width: F.array_append(ends, F.element_at(ends, -1) + cell_width),
+    )
+    return (
+        with_packed_tables(on_all_cores(pages.where(F.col("html").isNotNull())))
+        .select(*keys, F.posexplode_outer("tables").alias("table_idx", "rows"))
+        .select(*keys, "table_idx", F.inline_outer("rows"))
+        .withColumn("starts", starts)
+        .select("*", F.posexplode_outer("cells").alias("cell", "text"))
+        .where(F.col("text").isNotNull() | F.col("table_idx").isNull())
+        .withColumns({"start": F.get("starts", "cell"), "width": F.get("widths", "cell")})
+        .withColumn("piece", F.explode_outer(piece_starts))
+        .withColumn("place", F.explode_outer(F.when(F.isnotnull("piece"), piece)))
+        .withColumn("col_idx", F.coalesce("place", "cell").cast("int"))
+        .withColumn("text", F.nullif("text", F.lit("")))
+        .select(*keys, "table_idx", "row_idx", "col_idx", "is_header", "text")
+    )
 
 
 def main_table_records(captures: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
@@ -105,18 +126,6 @@ def _verdicts(parsed: DataFrame, **reasons: Column) -> DataFrame:
     return parsed.select("ticker", F.inline(F.array(*per_stage)))
 
 
-def _cells(pages: DataFrame) -> DataFrame:
-    keys = pages.drop("content").columns
-    return (
-        pages.select(*keys, F.posexplode("content").alias("table_idx", "rows"))
-        .select(*keys, "table_idx", F.inline("rows"))
-        .select("*", F.posexplode("cells").alias("col_idx", "text"))
-        .where(F.col("text").isNotNull())
-        .withColumn("text", F.nullif("text", F.lit("")))
-        .select(*keys, "table_idx", "row_idx", "col_idx", "is_header", "text")
-    )
-
-
 def _good_captures_by_kind(captures: DataFrame, site: Site) -> DataFrame:
     with_kind = captures.where(is_good()).withColumn("kind", page_kind(site, F.col("url")))
     return with_kind.where(F.col("kind") != "other")

@@ -24,10 +24,13 @@ def refetch_worklist(spark: SparkSession, data_dir: str, settings: Settings = DE
 
 
 def html_table_cells(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Store every cell of every table of every capture as one long table."""
+    """Store every cell of every table of every capture as one long table; report pages without any."""
     run = Run(spark, data_dir, settings)
+    has_no_table = F.isnull("table_idx")
     cells = corpus.read_cells(run.captures.select("capture_id", "url", "html"))
-    return run.save("page_cells", run.accept("cells", cells, "capture_id").rows.drop("url"))
+    stored = run.save("page_cells", cells.withColumn("url", F.when(has_no_table, F.col("url"))))
+    run.reject("cells", stored.where(has_no_table).withColumn("reason", F.lit("missing_table")), "capture_id")
+    return stored.where(~has_no_table).drop("url")
 
 
 def html_table_records(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -70,6 +73,18 @@ def all_statement_items(spark: SparkSession, data_dir: str, settings: Settings =
     return companies.statement_items(companies.company_pages(run.universe, run.captures, run.site), run.site)
 
 
+def all_company_figures(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Store every label of the profiles and key figures as a row, and report those the schema lacks."""
+    run = Run(spark, data_dir, settings)
+    pages = companies.company_pages(run.universe, run.captures, run.site)
+    reading = companies.read_all_figures(pages, run.site)
+    figures = run.save("company_figures", run.accept("all_figures", reading, "ticker").rows)
+    undeclared = figures.where(F.isnull("column_name")).groupBy("block", "label_key")
+    counted = undeclared.agg(F.min("label").alias("label"), F.count("*").alias("companies"))
+    run.report("undeclared_labels", counted)
+    return figures
+
+
 def current_analyst_ratings(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Read every ratings page into one row of current counts and consensus."""
     run = Run(spark, data_dir, settings)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sharesift.functions.arrays import literal_array, once, pick
-from sharesift.functions.text import key_of, label_key
+from sharesift.functions.text import key_of, label_key, present
 from sharesift.operators.lineage import materialize
 
 
@@ -63,6 +63,14 @@ def labelled_rows(table: Column, labels: Iterable[str]) -> Column:
     return once(body(table), lambda rows: pick(rows.cells, positions_of(column_at(rows, 0), labels)))
 
 
+def topmost_rows(table: Column, label_column: int) -> Column:
+    """The body rows whose label in that column no row above them has."""
+    return once(
+        F.transform(column_at(body(table), label_column), lambda cell: label_key(present(cell))),
+        lambda keys: F.filter(body(table), lambda _, i: F.array_position(keys, F.get(keys, i)) == i + 1),
+    )
+
+
 def table_at(position: int) -> Column:
     """The table at a position of a parsed page; null if the page has fewer."""
     return F.get("tables", position)
@@ -75,8 +83,7 @@ def reason_to_reject(positions: Iterable[int], has_expected_labels: Column) -> C
     stored as figures.
     """
     return (
-        F.when(F.col("parse_error").isNotNull(), "parse_error")
-        .when(F.col("tables").isNull(), "missing_page")
+        F.when(F.col("tables").isNull(), "missing_page")
         .when(F.array_size("tables") <= max(positions), "missing_table")
         .when(~has_expected_labels, "missing_label")
     )
@@ -107,7 +114,7 @@ class Reading:
     ) -> Reading:
         """Judge parsed pages and keep only the part of their tables that is needed."""
         judged = parsed.withColumns({"reason": reason, "content": content})
-        return cls(judged.drop("tables", "parse_error"), unpack)
+        return cls(judged.drop("tables"), unpack)
 
     @property
     def usable(self) -> DataFrame:

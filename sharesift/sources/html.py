@@ -8,14 +8,16 @@ from __future__ import annotations
 
 import re
 import sys
+from bisect import bisect_right
 from collections.abc import Collection, Iterator
 from functools import partial
 from html import unescape
-from itertools import batched, product
+from itertools import batched
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
@@ -23,12 +25,17 @@ from pyspark.sql.types import StructType
 # Tasks carry this module with them, so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-ROW = pa.struct({"row_idx": pa.int32(), "is_header": pa.bool_(), "cells": pa.list_(pa.string())})
+ROW = pa.struct(
+    {
+        "row_idx": pa.int32(),
+        "is_header": pa.bool_(),
+        "cells": pa.list_(pa.string()),
+        "widths": pa.list_(pa.int64()),
+    }
+)
 TABLES = pa.list_(pa.list_(ROW))
-# Spans can blow a few bytes up to any size. A page beyond this is reported as unreadable.
-MAX_SPANNED_PLACES = 5_000_000
 # As Python objects, cells take many times the memory of their html.
-PAGES_AT_ONCE = 256
+CELLS_AT_ONCE = 100_000
 
 FLAGS = re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII
 ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
@@ -56,17 +63,23 @@ PIECE = re.compile(
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 HIDDEN = re.compile(r"(?<![\w-])display\s*:\s*none", re.IGNORECASE)
 SPAN = re.compile(r"\s*0*([1-9][0-9]{0,8})")
+# Eight digits are beyond all characters already, and Python refuses to read thousands.
+LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 Cells = list[str | None]
-Grid = list[tuple[int, bool, Cells]]
+Grid = list[tuple[int, bool, Cells, list[int] | None]]
+# The first column that a text fills, the column after its last, and the text.
+Stretch = tuple[int, int, str | None]
+Spans = dict[tuple[int, int], tuple[int, int]]
 
 
 def parse_tables(html: str, positions: Collection[int] | None = None) -> list[Grid | None]:
-    """The tables of a page by start tag, each as rows of (row_idx, is_header, cells).
+    """The tables of a page by start tag, each as rows of (row_idx, is_header, cells, widths).
 
     Hidden tables, tables without text of their own and markup in comments, scripts and styles
-    take no position. An empty cell is ``""`` and a place without a cell is None. Tables outside
-    ``positions`` are None.
+    take no position. An empty cell is ``""`` and a place without a cell is None. A row with spans
+    has ``widths``, the number of columns that each cell fills, so a span of any width costs the same.
+    Tables outside ``positions`` are None.
     """
     tables: list[Grid | None] = []
     for markup in _visible_tables(html):
@@ -74,9 +87,9 @@ def parse_tables(html: str, positions: Collection[int] | None = None) -> list[Gr
         if not is_wanted and BEGINS_WITH_TEXT.match(markup):
             tables.append(None)
             continue
-        grid = _grid(markup)
-        if any(any(cells) for _, _, cells in grid):
-            tables.append(grid if is_wanted else None)
+        rows, headers, spans = _own_cells(markup)
+        if any(map(any, rows)):
+            tables.append(_grid(rows, headers, spans) if is_wanted else None)
     return tables
 
 
@@ -105,9 +118,10 @@ def _visible_tables(html: str) -> Iterator[str]:
     return map("".join, visible)
 
 
-def _grid(markup: str) -> Grid:
+def _own_cells(markup: str) -> tuple[list[Cells], set[int], Spans]:
+    """The cells as they are written, the numbers of the header rows, and the cells' spans."""
     rows: list[Cells] = []
-    spans: dict[tuple[int, int], tuple[int, int]] = {}
+    spans: Spans = {}
     thead_rows: set[int] = set()
     has_thead = in_thead = in_row = False
     first_td_row = sys.maxsize
@@ -135,13 +149,11 @@ def _grid(markup: str) -> Grid:
         if in_thead:
             thead_rows.update(range(rows_before, len(rows)))
     headers = thead_rows if has_thead else {i for i, cells in enumerate(rows[:first_td_row]) if cells}
-    if spans:
-        _fill_spans(rows, spans)
-    return [(i, i in headers, cells) for i, cells in enumerate(rows)]
+    return rows, headers, spans
 
 
 def _cell_text(text: str) -> str:
-    return " ".join(unescape(text).split())
+    return " ".join(unescape(LONG_REFERENCE.sub(r"&#\1", text) if "&#" in text else text).split())
 
 
 def _split_plain_rows(markup: str) -> list[Cells]:
@@ -153,22 +165,40 @@ def _split_plain_rows(markup: str) -> list[Cells]:
     return [list(map(_cell_text, cells)) for cells in rows]
 
 
-def _fill_spans(rows: list[Cells], spans: dict[tuple[int, int], tuple[int, int]]) -> None:
-    """Repeat each spanning cell in all places that it covers, moving later cells to the right."""
-    covered = sum(min(down, len(rows) - row) * wide for (row, _), (down, wide) in spans.items())
-    if covered > MAX_SPANNED_PLACES:
-        raise ValueError(f"spans cover {covered} places")
-    numbers = range(len(rows))
-    places = {i: {} for (row, _), (down, _) in spans.items() for i in numbers[row : row + down]}
-    for row, line in sorted(places.items()):
-        column = 0
-        for number, text in enumerate(rows[row]):
-            while column in line:
-                column += 1
+def _grid(rows: list[Cells], headers: set[int], spans: Spans) -> Grid:
+    """Lay out the rows. A cell starts in the first free column, and earlier cells keep their places."""
+    grid: Grid = []
+    rows_with_spans = {row for row, _ in spans}
+    hanging: list[tuple[int, Stretch]] = []
+    for row, cells in enumerate(rows):
+        hanging = hanging and [(last_row, stretch) for last_row, stretch in hanging if last_row >= row]
+        if not hanging and row not in rows_with_spans:
+            grid.append((row, row in headers, cells, None))
+            continue
+        line: list[Stretch] = []
+        for _, stretch in hanging:
+            _fill_gaps(line, *stretch)
+        column = passed = 0
+        for number, text in enumerate(cells):
+            while passed < len(line) and line[passed][0] == column:
+                column, passed = line[passed][1], passed + 1
             down, wide = spans.get((row, number), (1, 1))
-            for below, place in product(numbers[row : row + down], range(column, column + wide)):
-                places[below].setdefault(place, text)
-        rows[row] = [line.get(i) for i in range(max(line) + 1)]
+            _fill_gaps(line, column, column + wide, text)
+            hanging.append((row + down - 1, (column, column + wide, text)))
+        _fill_gaps(line, 0, line[-1][1], None)
+        widths = [end - start for start, end, _ in line]
+        grid.append((row, row in headers, [text for *_, text in line], widths))
+    return grid
+
+
+def _fill_gaps(line: list[Stretch], start: int, end: int, text: str | None) -> None:
+    """Put the text in those columns from ``start`` to ``end`` that the sorted line leaves free."""
+    place = bisect_right(line, start, key=itemgetter(1))
+    while start < end:
+        free_until = min(line[place][0], end) if place < len(line) else end
+        if start < free_until:
+            line.insert(place, (start, free_until, text))
+        start, place = line[place][1], place + 1
 
 
 def _attribute(attributes: str, name: str) -> str:
@@ -186,30 +216,36 @@ def _span(attributes: str, name: str) -> int:
 def _parse_batches(
     positions: Collection[int] | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    parts = (whole.slice(i, PAGES_AT_ONCE) for whole in batches for i in range(0, len(whole), PAGES_AT_ONCE))
-    for batch in parts:
-        tables, errors = [None] * len(batch), [None] * len(batch)
-        for i, page in enumerate(batch.column("html").to_pylist()):
-            try:
-                if page is not None:
-                    tables[i] = parse_tables(page.decode(errors="replace"), positions)
-            except ValueError as error:
-                errors[i] = str(error)
-        yield (
-            batch.append_column("tables", pa.array(tables, TABLES))
-            .append_column("parse_error", pa.array(errors, pa.string()))
-            .drop_columns("html")
-        )
+    for batch in batches:
+        first, parsed, cells = 0, [], 0
+        for end, page in enumerate(batch.column("html").to_pylist(), 1):
+            parsed.append(None if page is None else parse_tables(page.decode(errors="replace"), positions))
+            cells += sum(1 + len(row[2]) for table in parsed[-1] or () if table for row in table)
+            if cells >= CELLS_AT_ONCE or end == len(batch):
+                yield batch[first:end].append_column("tables", pa.array(parsed, TABLES)).drop_columns("html")
+                first, parsed, cells = end, [], 0
+
+
+def with_packed_tables(pages: DataFrame, positions: Collection[int] | None = None) -> DataFrame:
+    """Swap the column ``html`` for ``tables``, without a shuffle.
+
+    ``tables`` is what ``parse_tables`` gives, and null for a null page; any other text can be parsed.
+    Spark cannot push a selection into Python, so name the wanted ``positions`` to keep the others from
+    being sent back.
+    """
+    schema = StructType(list(pages.drop("html").schema)).add("tables", from_arrow_type(TABLES))
+    raw = pages.withColumn("html", F.col("html").cast("binary"))
+    return raw.mapInArrow(partial(_parse_batches, positions), schema)
 
 
 def with_tables(pages: DataFrame, positions: Collection[int] | None = None) -> DataFrame:
-    """Swap the column ``html`` for ``tables`` and ``parse_error``, without a shuffle.
+    """Like ``with_packed_tables``, but each cell is repeated in all columns that it fills."""
 
-    ``tables`` is what ``parse_tables`` gives, and null for a null or unreadable page. Spark cannot
-    push a selection into Python, so name the wanted ``positions`` to keep the others from being
-    sent back.
-    """
-    schema = StructType(list(pages.drop("html").schema))
-    schema = schema.add("tables", from_arrow_type(TABLES)).add("parse_error", "string")
-    raw = pages.withColumn("html", F.col("html").cast("binary"))
-    return raw.mapInArrow(partial(_parse_batches, positions), schema)
+    def unpacked(row: Column) -> Column:
+        repeated = F.zip_with(row.cells, row.widths, lambda text, n: F.array_repeat(text, n.cast("int")))
+        cells = F.coalesce(F.flatten(repeated), row.cells)
+        return F.struct(row.row_idx.alias("row_idx"), row.is_header.alias("is_header"), cells.alias("cells"))
+
+    tables = F.transform("tables", lambda table: F.transform(table, unpacked))
+    # As the output of a generator, the tables are not computed anew for each filter on them.
+    return with_packed_tables(pages, positions).withColumn("tables", F.explode(F.array(tables)))

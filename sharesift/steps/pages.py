@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sharesift import schemas
 from sharesift.functions.text import clean_cell, present
 from sharesift.history.snapshots import latest_snapshots
-from sharesift.operators.frames import lead_with, remove_column_at, stack_tagged
+from sharesift.operators.frames import lead_with, stack_tagged
 from sharesift.operators.ranking import Ranking
 from sharesift.pages import captures, companies, corpus, index_lists, ratings, tables
 from sharesift.pages.tables import Reading
@@ -16,8 +16,8 @@ from sharesift.run import Run
 from sharesift.settings import DEFAULTS, Settings
 from sharesift.sources.html import with_tables
 
-# A figures list has this many columns, of which the last holds only a link.
-FIGURES_LIST_WIDTH = 7
+# This column of a figures list holds only a link.
+LINK_COLUMN = 6
 
 
 def key_worklist(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -34,7 +34,7 @@ def url_from_template(spark: SparkSession, data_dir: str, settings: Settings = D
 
 def clean_cell_text(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show every cell text of all captures that cleaning alters, with how often it occurs."""
-    cells = corpus.read_cells(Run(spark, data_dir, settings).captures.select("html")).rows
+    cells = corpus.read_cells(Run(spark, data_dir, settings).captures.select("html"))
     texts = cells.groupBy("text").agg(F.count("*").alias("cells"))
     cleaned = texts.withColumn("cell_value", clean_cell(F.col("text")))
     return cleaned.where(~F.col("cell_value").eqNullSafe(F.col("text")))
@@ -80,8 +80,9 @@ def drop_column_at(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     run = Run(spark, data_dir, settings)
     pages = captures.current_pages(run.captures, run.site.figures_url, "index_code")
     rows = _body_rows(pages, "index_code", run.site.list_table)
-    cells = [clean_cell(F.get("cells", i)).alias(f"column_{i}") for i in range(FIGURES_LIST_WIDTH)]
-    return remove_column_at(rows.select(*cells, "index_code", "row_idx"), FIGURES_LIST_WIDTH - 1)
+    kept = F.filter("cells", lambda _, position: position != LINK_COLUMN)
+    cells = F.posexplode(F.transform(kept, clean_cell)).alias("col_idx", "text")
+    return rows.select("index_code", "row_idx", cells)
 
 
 def select_column_block(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import time
 from html import escape
+from itertools import repeat
 from random import Random
 
 import pytest
@@ -11,8 +12,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from sharesift.operators.frames import small_frame
-from sharesift.pages.corpus import read_cells
-from sharesift.sources.html import parse_tables
+from sharesift.pages.corpus import read_cells, stage_verdicts
+from sharesift.schemas import CAPTURES, UNIVERSE
+from sharesift.sources.html import parse_tables, with_tables
+from tests.builders import Crawl, company_page, declared
 from tests.compare import assert_rows
 from tests.slow_tables import filled_places
 
@@ -35,12 +38,19 @@ SOUP = [
 ]
 
 
+def grids(html):
+    def unpacked(cells, widths):
+        return [text for text, width in zip(cells, widths or repeat(1), strict=False) for _ in range(width)]
+
+    return [[(y, is_header, unpacked(*row)) for y, is_header, *row in table] for table in parse_tables(html)]
+
+
 def texts(html):
-    return [[cells for _, _, cells in table] for table in parse_tables(html)]
+    return [[cells for _, _, cells in table] for table in grids(html)]
 
 
 def header_rows(html):
-    return [number for number, is_header, _ in parse_tables(html)[0] if is_header]
+    return [number for number, is_header, _ in grids(html)[0] if is_header]
 
 
 @pytest.mark.parametrize(
@@ -101,7 +111,7 @@ def test_tag_soup_is_read_as_a_plain_parser_reads_it():
     dice = Random(7)
     for _ in range(20_000):
         html = "<table>" + "".join(dice.choices(SOUP, k=dice.randint(1, 25)))
-        tables = parse_tables(html)
+        tables = grids(html)
         places = [
             {(y, x): (h, text) for y, h, cells in table for x, text in enumerate(cells) if text is not None}
             for table in tables
@@ -120,8 +130,29 @@ def test_hostile_markup_takes_linear_time(piece):
     assert time.process_time() - started < 3
 
 
-def test_an_unreadable_page_is_reported_and_stops_nothing(spark):
-    pages = [(1, "<table><td colspan=999999999>x"), (2, "<table><th>a<th>"), (3, None), (4, "")]
-    reading = read_cells(small_frame(spark, "id int, html string", pages))
-    assert_rows(reading.rejects, [(1, "parse_error")])
-    assert_rows(reading.rows, [(2, 0, 0, 0, True, "a"), (2, 0, 0, 1, True, None)])
+def test_a_span_of_any_width_is_parsed_in_one_step():
+    html = "<table><td colspan=999999999 rowspan=2>x<td>y<tr><td>&#" + "9" * 5000
+    rows = [(number, False, ["x", last], [999_999_999, 1]) for number, last in enumerate("y\ufffd")]
+    assert parse_tables(html) == [rows]
+
+
+def test_spans_are_repeated_in_every_place_and_no_page_stops_the_others(spark):
+    with_spans = "<table><td>a<td>b<td rowspan=2 colspan=2>c<tr><td>d"
+    pages = [(1, with_spans), (2, "<table><th>a<th>"), (3, None), (4, "")]
+    table = small_frame(spark, "id int, html string", pages)
+    spanned = [(0, 0, "a"), (0, 1, "b"), (1, 0, "d"), *((y, x, "c") for y in (0, 1) for x in (2, 3))]
+    others = [(2, 0, 0, 0, True, "a"), (2, 0, 0, 1, True, None), (4, *[None] * 5)]
+    assert_rows(read_cells(table), [*((1, 0, y, x, False, text) for y, x, text in spanned), *others])
+    grid = with_tables(table).where("id = 1").selectExpr("tables[0].cells").first()[0]
+    assert grid == [list("abcc"), ["d", None, "c", "c"]]
+
+    wide = read_cells(small_frame(spark, "html string", [("<table><td colspan=6000000>x<td>y",)]))
+    assert_rows(wide.selectExpr("count(*)", "max(col_idx)"), [(6_000_001, 6_000_000)])
+
+
+def test_a_huge_span_elsewhere_does_not_cost_a_company_its_page(spark):
+    html = company_page() + "<table><tr><td colspan=9999999></td></tr></table>"
+    captures = declared(spark, CAPTURES, Crawl().add("company", "A", html))
+    universe = declared(spark, UNIVERSE, [{"ticker": "A"}])
+    verdicts = stage_verdicts(universe, captures).select("stage", "reason")
+    assert_rows(verdicts, [("details", None), ("statements", None), ("ratings", "missing_page")])
