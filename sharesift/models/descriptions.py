@@ -1,17 +1,14 @@
-"""What a company's description of its business says about its sector and its themes."""
+"""What a company's description of its business says about its sector."""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sharesift.functions.text import words
 from sharesift.operators.joins import look_up
-from sharesift.operators.lineage import materialize, materialize_and_count
-from sharesift.operators.regression import FOLDS, fold_of
+from sharesift.operators.lineage import materialize
+from sharesift.operators.regression import FOLDS, with_folds
 
 # A word has to be in this many training descriptions, which leaves out names.
 MIN_DESCRIPTIONS_PER_WORD = 3
@@ -19,10 +16,6 @@ MIN_DESCRIPTIONS_PER_WORD = 3
 SMOOTHING_SHARE = 0.1
 # Evidence is summed in fixed point, so that the order of summing cannot change a prediction.
 FIXED_POINT = 1_000_000
-THEME_VOCABULARY = 20_000
-# A word in a larger share of the descriptions is boilerplate and marks no theme.
-MAX_THEME_WORD_SHARE = 0.1
-THEME_SCHEMA = "ticker string, sector string, theme_id int, theme string, theme_weight double"
 
 
 def classify_sectors(snapshots: DataFrame) -> DataFrame:
@@ -31,14 +24,9 @@ def classify_sectors(snapshots: DataFrame) -> DataFrame:
     A company that has a sector is judged by a model without its fold. The models are tables of
     counts, so all of them come from one aggregation and none has to fit one machine.
     """
-    described = materialize(
-        snapshots.dropna(subset="activity").select(
-            "ticker",
-            "sector",
-            fold_of("ticker", "sector").alias("fold"),
-            F.array_distinct(words(F.col("activity"))).alias("words"),
-        )
-    )
+    distinct_words = F.array_distinct(words(F.col("activity")))
+    texts = snapshots.dropna(subset="activity").withColumn("words", distinct_words)
+    described = with_folds(texts.select("ticker", "sector", "words"), "ticker", "sector")
     uses = described.select("ticker", "sector", "fold", F.explode("words").alias("word"))
     word_counts = materialize(
         _held_out_counts(uses, "word")
@@ -90,61 +78,6 @@ def accuracy_by_sector(predictions: DataFrame) -> DataFrame:
     )
 
 
-def discover_themes(snapshots: DataFrame, themes: int = 12, words_per_label: int = 6) -> DataFrame:
-    """Each company's main theme, from a topic model of the descriptions that knows no sectors.
-
-    ``theme`` lists the topic's leading words, and ``theme_weight`` is its share of the company's
-    description. A description without any distinctive word gives no row.
-    """
-    described, size = materialize_and_count(
-        snapshots.dropna(subset="activity").select(
-            "ticker", "sector", F.array_distinct(words(F.col("activity"))).alias("words")
-        )
-    )
-    vocabulary = _theme_vocabulary(described, size)
-    if not vocabulary:
-        return snapshots.sparkSession.createDataFrame([], THEME_SCHEMA)
-    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    vectors = materialize(encoder.transform(described).drop("words"))
-    # Each step of the online optimiser learns from a mini-batch; all companies are scored.
-    batch_share = min(1.0, max(0.05, 2000 / size))
-    model = LDA(k=themes, maxIter=20, learningOffset=1.0, subsamplingRate=batch_share, seed=0)
-    model = model.setOptimizeDocConcentration(False).fit(vectors)
-    topics = sorted(model.describeTopics(words_per_label).collect())
-    labels = [", ".join(vocabulary[i] for i in topic.termIndices) for topic in topics]
-    weight = F.array_max("mix")
-    theme_id = F.array_position("mix", weight).cast("int") - 1
-    return (
-        materialize(
-            model.transform(vectors).select(
-                "ticker", "sector", vector_to_array("topicDistribution").alias("mix")
-            )
-        )
-        .where(weight > 0)
-        .select(
-            "ticker",
-            "sector",
-            theme_id.alias("theme_id"),
-            F.get(F.lit(labels), theme_id).alias("theme"),
-            weight.alias("theme_weight"),
-        )
-    )
-
-
-def theme_reach(themes: DataFrame) -> DataFrame:
-    """Per theme: its companies, the sectors that they come from and the largest sector's share."""
-    return (
-        themes.groupBy("theme_id", "theme", "sector")
-        .count()
-        .groupBy("theme_id", "theme")
-        .agg(
-            F.sum("count").alias("companies"),
-            F.count("sector").alias("sectors"),
-            (F.max("count") / F.sum("count")).alias("top_sector_share"),
-        )
-    )
-
-
 def _held_out_counts(rows: DataFrame, *keys: str) -> DataFrame:
     """For each ``fold``, the rows of all other folds, counted by keys and sector (``guess``)."""
     outside = F.array(*(F.count_if(F.col("fold") != fold) for fold in range(FOLDS + 1)))
@@ -155,17 +88,3 @@ def _held_out_counts(rows: DataFrame, *keys: str) -> DataFrame:
         .select(*keys, "guess", F.posexplode("outside").alias("fold", "count"))
         .where(F.col("count") > 0)
     )
-
-
-def _theme_vocabulary(described: DataFrame, size: int) -> list[str]:
-    """The most frequent words that are neither stop words, boilerplate nor rare."""
-    rarest = max(2, size / 200)
-    usual = (
-        described.select(F.explode("words").alias("word"))
-        .groupBy("word")
-        .count()
-        .where(F.col("count").between(rarest, max(rarest + 3, MAX_THEME_WORD_SHARE * size)))
-        .orderBy(F.desc("count"), "word")
-    )
-    stop_words = set(StopWordsRemover.loadDefaultStopWords("english"))
-    return [word for word, _ in usual.take(THEME_VOCABULARY) if word not in stop_words]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sharesift.history.prices import forward_returns
 from sharesift.history.snapshots import latest_snapshots
 from sharesift.models import descriptions, structure, valuation
+from sharesift.models.themes import discover_themes, theme_reach
 from sharesift.operators.lineage import materialize
 from sharesift.operators.ranking import Ranking
 from sharesift.research.replay import monthly_scores
@@ -28,15 +29,15 @@ def sector_from_activity(spark: SparkSession, data_dir: str, settings: Settings
 def activity_themes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Discover business themes in the descriptions, and give each company its main one."""
     run = Run(spark, data_dir, settings)
-    themes = descriptions.discover_themes(latest_snapshots(run.history))
-    run.report("theme_reach", descriptions.theme_reach(themes))
+    themes = discover_themes(latest_snapshots(run.history))
+    run.report("theme_reach", theme_reach(themes))
     return themes
 
 
 def theme_screen(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Rank companies against others of their business theme and keep the best five of each."""
     run = Run(spark, data_dir, settings)
-    themes = descriptions.discover_themes(latest_snapshots(run.history)).select("ticker", "theme")
+    themes = discover_themes(latest_snapshots(run.history)).select("ticker", "theme")
     companies = company_figures(run.history, run.statements, run.screen)
     return group_leaders(companies.join(themes, "ticker"), "theme")
 

@@ -14,6 +14,7 @@ from sharesift.operators.frames import small_frame
 from sharesift.operators.lineage import materialize
 from sharesift.operators.neighbours import nearest_neighbours
 from sharesift.operators.ranking import Ranking, smallest_first
+from sharesift.operators.selection import top_per_key
 
 PEER_FIGURES = ("market_cap_m", "roce_pct", "gross_gearing_pct", "dividend_yield_pct")
 STYLE_AXES = {
@@ -30,8 +31,7 @@ FACTOR_RATIOS = (
     "net_gearing_pct",
     "eps_growth_pct",
 )
-SEED_POINTS = 2000
-SEED_TRIALS = 8
+TRIALS = 8
 MAX_PASSES = 25
 # Centres that move less than this, on axes of length 1, have settled.
 SETTLED = 0.01
@@ -61,26 +61,30 @@ def style_clusters(
 ) -> DataFrame:
     """Each company's k-means cluster, and its distance from the mean of that cluster's members.
 
-    The first centres come from a fixed number of points chosen by their hash. Unlike MLlib's
-    seeding, that does not depend on partitioning, so equal inputs give equal clusters.
+    Several trials run side by side in each pass over all points, and the tightest wins. Each starts from
+    the points with its least hashes. Unlike MLlib's seeding, that does not depend on partitioning, and
+    sums of ranks are exact, so equal inputs give equal clusters.
     """
     ranked = ranks_of(companies, list(axes.values()), keep=["ticker"])
-    scaled = ((F.col(figure) / ranked.size).alias(axis) for axis, figure in axes.items())
-    points = materialize(ranked.rows.select("ticker", *scaled))
-    seeds = points.select(*axes).distinct().orderBy(F.xxhash64(*axes), *axes).limit(SEED_POINTS)
-    centres = _first_centres(np.array(seeds.collect()).reshape(-1, len(axes)), clusters)
+    points = materialize(ranked.rows.select("ticker", F.array(*axes.values()).alias("point")))
+    in_trials = points.withColumn("trial", F.explode(F.sequence(F.lit(0), F.lit(TRIALS - 1))))
+    candidates = in_trials.select("trial", "point").distinct()
+    seeds = top_per_key(candidates, ["trial"], [F.xxhash64("trial", "point")], clusters, "place")
+    starts = [point for *_, point in sorted(seeds.select("trial", "place", "point").collect())]
+    centres = np.reshape(starts, (TRIALS, -1, len(axes)))
     for _ in range(MAX_PASSES):
-        assigned = points.withColumn("cluster_id", _nearest_centre(centres, axes))
-        means = centres.copy()
-        for cluster, *mean in assigned.groupBy("cluster_id").avg(*axes).collect():
-            means[cluster] = mean
-        if np.allclose(means, centres, rtol=0, atol=SETTLED):
+        assigned = in_trials.withColumn("cluster_id", _nearest_centre(centres))
+        means, spreads = _cluster_means(assigned, centres)
+        if np.allclose(means, centres, rtol=0, atol=SETTLED * ranked.size):
             break
-        # Rounding takes away the last bits, which depend on the order of summing.
-        centres = means.round(9)
-    own_mean = F.get(literal_array(means.tolist(), "array<array<double>>"), "cluster_id")
-    squares = sum((F.col(axis) - own_mean[i]) ** 2 for i, axis in enumerate(axes))
-    return assigned.withColumn("distance", F.sqrt(squares))
+        centres = means
+    squares = F.get(_squared_distances(means), "cluster_id")
+    return assigned.where(F.col("trial") == int(spreads.argmin())).select(
+        "ticker",
+        *((F.col("point")[i] / ranked.size).alias(axis) for i, axis in enumerate(axes)),
+        "cluster_id",
+        (F.sqrt(squares) / ranked.size).alias("distance"),
+    )
 
 
 def principal_components(snapshots: DataFrame, ratios: Sequence[str] = FACTOR_RATIOS) -> DataFrame:
@@ -107,27 +111,24 @@ def principal_components(snapshots: DataFrame, ratios: Sequence[str] = FACTOR_RA
     return components.withColumn("variance_share", F.col("eigenvalue") / len(ratios))
 
 
-def _nearest_centre(centres: np.ndarray, axes: Sequence[str]) -> Column:
-    squares = (
-        " + ".join(f"pow({axis} - {x!r}D, 2)" for axis, x in zip(axes, centre, strict=True))
-        for centre in centres.tolist()
-    )
-    distances = F.expr(f"array({', '.join(squares)})").cast("array<double>")
-    return F.array_position(distances, F.array_min(distances)).cast("int") - 1
-
-
-def _first_centres(points: np.ndarray, clusters: int) -> np.ndarray:
-    """The tightest of a few k-means solutions for the seed points."""
-    if len(points) <= clusters:
-        return points
-    random = np.random.default_rng(0)
-    trials = []
-    for _ in range(SEED_TRIALS):
-        centres = random.choice(points, clusters, replace=False)
-        for _ in range(MAX_PASSES):
-            squares = np.square(points[:, None] - centres).sum(axis=2)
-            nearest = squares.argmin(axis=1)
-            for cluster in np.unique(nearest):
-                centres[cluster] = points[nearest == cluster].mean(axis=0)
-        trials.append((squares.min(axis=1).sum(), centres))
-    return min(trials, key=lambda trial: trial[0])[1]
+def _squared_distances(centres: np.ndarray) -> Column:
+    """From a row's point to each centre of its trial."""
+    own = F.get(literal_array(centres.tolist(), "array<array<array<double>>>"), "trial")
+    axes = range(centres.shape[2])
+    return F.transform(own, lambda centre: sum((F.col("point")[i] - centre[i]) ** 2 for i in axes))
+
+
+def _nearest_centre(centres: np.ndarray) -> Column:
+    squares = _squared_distances(centres)
+    return F.array_position(squares, F.array_min(squares)).cast("int") - 1
+
+
+def _cluster_means(assigned: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The new centres, and each trial's sum of squared distances less a part that all trials share."""
+    means, spreads = centres.copy(), np.zeros(TRIALS)
+    averages = (F.avg(F.col("point")[i]) for i in range(centres.shape[2]))
+    per_cluster = assigned.groupBy("trial", "cluster_id").agg(F.count("*"), *averages)
+    for trial, cluster, members, *mean in sorted(per_cluster.collect()):
+        means[trial, cluster] = mean
+        spreads[trial] -= members * np.square(mean).sum()
+    return means, spreads

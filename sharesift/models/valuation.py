@@ -13,7 +13,7 @@ from sharesift.operators.correlation import rank_correlations, varies
 from sharesift.operators.joins import look_up
 from sharesift.operators.lineage import materialize
 from sharesift.operators.ranking import Ranking
-from sharesift.operators.regression import FOLDS, fold_of, held_out_models, predict
+from sharesift.operators.regression import FOLDS, held_out_models, predict, with_folds
 from sharesift.research.replay import MONTH_KEY
 
 # Returns on capital beyond this, in percent, come from tiny denominators and would steer a fit.
@@ -37,11 +37,8 @@ def impute_roce(companies: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     best_proxy = F.coalesce(*proxies)
     features = {name: F.coalesce(name, best_proxy, F.lit(0.0)) for name in proxies}
     features["has_no_proxy"] = best_proxy.isNull().cast("double")
-    rows = materialize(
-        companies.withColumns(proxies)
-        .withColumns(features)
-        .select("ticker", *keep, "roce_pct", fold_of("ticker", "roce_pct").alias("fold"), *features)
-    )
+    rows = companies.withColumns(proxies).withColumns(features).select("ticker", *keep, "roce_pct", *features)
+    rows = with_folds(rows, "ticker", "roce_pct")
     training = rows.withColumn("label", _clipped(F.col("roce_pct"), MAX_PLAUSIBLE_ROCE))
     models = held_out_models(training, list(features), "label", "fold")
     return rows.select(

@@ -13,15 +13,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sharesift.functions.arrays import literal_array
+from sharesift.operators.lineage import materialize_and_measure
 
 FOLDS = 5
 # Keeps the system solvable when features are collinear or rows are few.
 RIDGE = 1e-3
 
 
-def fold_of(key: str, label: str) -> Column:
-    """A labelled row's fold, by its key alone. Unlabelled rows are in the extra fold ``FOLDS``."""
-    return F.when(F.isnull(label), FOLDS).otherwise(F.pmod(F.hash(key), F.lit(FOLDS)))
+def with_folds(rows: DataFrame, key: str, label: str) -> DataFrame:
+    """Checkpoint the rows and add each one's ``fold``. Unlabelled rows are in the extra fold ``FOLDS``.
+
+    Keys are dealt by their hash, except that the first and the last get folds 0 and 1. So every
+    labelled row has another fold to learn from as soon as there are two.
+    """
+    labelled = F.when(F.isnotnull(label), F.col(key))
+    rows, ends = materialize_and_measure(rows, first=F.min(labelled), last=F.max(labelled))
+    fold = F.when(F.isnull(label), FOLDS).when(labelled == ends["first"], 0).when(labelled == ends["last"], 1)
+    return rows.withColumn("fold", fold.otherwise(F.pmod(F.hash(key), F.lit(FOLDS))))
 
 
 def held_out_models(

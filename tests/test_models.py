@@ -13,6 +13,7 @@ from sharesift.history.prices import forward_returns
 from sharesift.history.queries import approx_ratio_quantiles
 from sharesift.history.snapshots import latest_snapshots
 from sharesift.models import descriptions, queries, structure, valuation
+from sharesift.models.themes import discover_themes
 from sharesift.operators.frames import small_frame
 from sharesift.plans.maintain import approx_ticker_coverage
 from sharesift.research.replay import monthly_scores
@@ -59,16 +60,27 @@ def test_a_prediction_never_sees_its_own_label(spark):
     assert_rows(alone, [("M0", "mining", None, 0)])
 
 
-def test_themes_follow_words_and_not_sectors(spark):
-    trades = [f"{a}{b}x {a}{b}y {a}{b}z" for a in "abc" for b in "defg"]
-    rows = [(f"{n}-{i}", f"S{i % 3}", f"The firm sells {t}") for n, t in enumerate(trades) for i in range(15)]
-    found = descriptions.discover_themes(small_frame(spark, DESCRIBED, [*rows, ("X", "S0", "the firm")]), 4)
-    found = found.toPandas().assign(trade=lambda rows: rows.ticker.str.split("-").str[0])
-    assert len(found) == len(rows)
-    assert found.groupby("trade").theme_id.nunique().max() == 1
-    assert found.theme_id.nunique() > 1
-    assert found.groupby("theme_id").sector.nunique().min() == 3
-    assert not found.theme.str.contains("firm|sells").any()
+def test_two_labelled_companies_learn_from_each_other_even_if_their_hashes_agree(spark):
+    alike = spark.range(50).selectExpr("string(id) AS ticker").where("pmod(hash(ticker), 5) = 3").take(2)
+    table = small_frame(spark, DESCRIBED, [(ticker, "shops", "sells toys") for (ticker,) in alike])
+    assert_rows(descriptions.classify_sectors(table).select("predicted_sector"), [("shops",)] * 2)
+
+
+def test_themes_are_found_across_sectors_beside_strong_sector_words(spark):
+    planted = ["solar panels wind", "robots sensors vision", "organic vegan", "rare hydrogen"]
+    sectors = ["ore pits mines smelting copper", "loans deposits cards banks", "ships ports cargo cranes"]
+    rows = [
+        (f"{n}-{i}", f"S{i % 3}", f"The firm sells {sectors[i % 3]} and {theme}")
+        for n, theme in enumerate(planted)
+        for i in range(3 if "rare" in theme else 300)
+    ]
+    table = small_frame(spark, DESCRIBED, [*rows, ("none-0", "S0", ""), ("silent-0", "S0", None)])
+    themes = discover_themes(table, 4)
+    found = themes.toPandas().assign(planted=lambda rows: rows.ticker.str.split("-").str[0])
+    labels = found.groupby("planted").theme.agg(lambda labels: {frozenset(x.split(", ")) for x in labels})
+    assert labels.tolist() == [{frozenset(words)} for words in (*map(str.split, planted), ["(no theme)"])]
+    assert len(found) == len(rows) + 1
+    assert rows_of(discover_themes(table.repartition(7), 4)) == rows_of(themes)
 
 
 def test_the_theme_screen_ranks_within_themes(spark, medium_dir):
