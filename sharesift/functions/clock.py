@@ -18,7 +18,7 @@ def in_micros(span: timedelta) -> int:
 
 def floor_div(value: Column, divisor: int) -> Column:
     """Integer division towards minus infinity, exact over the whole bigint range."""
-    return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
+    return F.call_function("div", value, F.lit(divisor)) - (value % divisor < 0).cast("int")
 
 
 def epoch_micros(stamp: Column) -> Column:
@@ -37,8 +37,8 @@ def epoch_nanos(stamp: Column) -> Column:
 
 
 def from_epoch_nanos(nanos: Column) -> Column:
-    """The inverse of ``epoch_nanos``."""
-    return from_epoch_micros(F.call_function("div", nanos, F.lit(1000)))
+    """The inverse of ``epoch_nanos``, rounded down to microseconds."""
+    return from_epoch_micros(floor_div(nanos, 1000))
 
 
 def period_number(stamp: Column, length: timedelta) -> Column:

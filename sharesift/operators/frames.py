@@ -17,7 +17,7 @@ from pyspark.sql.types import DoubleType, StructType
 
 
 class SchemaError(ValueError):
-    """A table lacks a column that it must have, or holds it in another type."""
+    """A table lacks a column that it must have, holds it in another type, or has one too many."""
 
 
 def small_frame(spark: SparkSession, ddl: str, rows: Iterable[Sequence]) -> DataFrame:
@@ -40,6 +40,14 @@ def require_columns(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     return rows
 
 
+def refuse_other_columns(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Return the rows if they have no columns but these, so that a write can lose none."""
+    allowed = set(names)
+    if extra := [name for name in rows.columns if name not in allowed]:
+        raise SchemaError(f"columns that the table lacks: {extra}")
+    return rows
+
+
 def keep_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Keep the named columns, in that order."""
     if rows.columns == list(names):

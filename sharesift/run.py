@@ -14,7 +14,8 @@ from sharesift import schemas
 from sharesift.pages.tables import Reading
 from sharesift.session import scratch_folder
 from sharesift.settings import DEFAULTS, Settings
-from sharesift.sources.inputs import Inputs
+from sharesift.sources.inputs import Inputs, file_stream
+from sharesift.sources.sql_store import SqlStore
 from sharesift.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -32,7 +33,9 @@ class Run:
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> None:
         self.run_id = settings.run_id or uuid.uuid4().hex
         self.inputs = Inputs(spark, data_dir)
-        self.store = Store(spark, settings.store or scratch_folder(spark, "trial-store"))
+        root, database = settings.store or scratch_folder(spark, "trial-store"), settings.database
+        in_database = database and database.holds_tables
+        self.store = SqlStore(spark, root, database) if in_database else Store(spark, root)
         self.settings = replace(settings, store=self.store.root, run_id=self.run_id)
         self.site = settings.site
         self.screen = settings.screen
@@ -47,6 +50,20 @@ class Run:
         """A declared input table as a stream."""
         return self.inputs.stream(name, self.settings.files_per_batch)
 
+    def follow(self, name: str) -> tuple[DataFrame, int]:
+        """The rows of ``table`` as a stream, and the stored version that they start from; 0 for the inputs.
+
+        A new starting version means that the table was replaced, so the stream has to start anew.
+        """
+        if not self.store.exists(name):
+            return self.stream(name), 0
+        numbers = [version.number for version in self.store.live_versions(name)]
+        if not numbers:
+            raise ValueError(f"{name} is in a database, and only files can be streamed")
+        folders = self.store.folder(name, f"{{{','.join(map(str, numbers))}}}")
+        reader = file_stream(self.store.spark, name, self.settings.files_per_batch)
+        return reader.option("recursiveFileLookup", True).parquet(folders), numbers[0]
+
     @property
     def index_sources(self) -> DataFrame:
         """The index lists to collect."""

@@ -147,6 +147,8 @@ HISTORY = "fundamentals_history"
 STATEMENTS = "yearly_statements"
 RATINGS = "rating_history"
 SCREEN_HISTORY = "screen_history"
+PAST_SCREENS = "past_screens"
+SAVED_REPORTS = "saved_reports"
 SAVED_PAGES = "saved_pages"
 REJECTS = "rejects"
 
@@ -179,6 +181,13 @@ DECLARED = {
         consensus=TEXT,
         final_rank=DOUBLE,
     ),
+    SAVED_REPORTS: schema_of(file_id=LONG, folder=TEXT, content=TEXT),
     SAVED_PAGES: schema_of(url=TEXT, html=TEXT),
     REJECTS: schema_of(run_id=TEXT, stage=TEXT, page_key=TEXT, url=TEXT, reason=TEXT),
 }
+DECLARED[PAST_SCREENS] = StructType([StructField("row_id", LONG), *DECLARED[SCREEN_HISTORY]])
+
+# Columns that number a table's rows in the order of appending.
+COUNTERS = {HISTORY: "seq"}
+# By what the store splits a table's files into folders.
+FOLDER_COLUMNS = {HISTORY: {"snapshot_month": "100 * year(snapshot_ts) + month(snapshot_ts)"}}

@@ -62,12 +62,16 @@ class Screen:
 class Database:
     """A SQL database. ``options`` go to Spark's JDBC source and may hold the login.
 
-    ``old_tables`` maps stored tables to the names under which old runs kept them there.
+    With ``holds_tables``, jobs keep the universe, the statements and both histories there instead of
+    in the store's folder. ``old_tables`` maps stored tables to the names under which old runs kept
+    them, and ``split_columns`` maps such a name to an integer column along which to split its scan.
     """
 
     url: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     old_tables: Mapping[str, str] = field(default_factory=dict)
+    split_columns: Mapping[str, str] = field(default_factory=dict)
+    holds_tables: bool = False
     batch_size: int = 50
     statement_batch_size: int = 20
     connections: int = 8

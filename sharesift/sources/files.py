@@ -1,11 +1,18 @@
-"""The few file operations that the store needs, on any file system that Spark can reach."""
+"""The few file operations that jobs need, on any file system that Spark can reach."""
 
 from __future__ import annotations
 
+import sys
 from contextlib import closing
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+# Tasks carry this module with them, so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 class Files:
     """The Hadoop file system that holds ``root``. Nothing here removes a file."""
@@ -18,6 +25,10 @@ class Files:
         """The absolute form of a path, with its scheme."""
         return self._system.makeQualified(self._path(path)).toString()
 
+    def exists(self, path: str) -> bool:
+        """Whether there is such a file or folder."""
+        return self._system.exists(self._path(path))
+
     def glob(self, pattern: str) -> list[str]:
         """The paths that match a pattern."""
         found = self._system.globStatus(self._path(pattern)) or []
@@ -32,3 +43,8 @@ class Files:
         """Write a small UTF-8 file, in place of any earlier content."""
         with closing(self._system.create(self._path(path), True)) as stream:
             stream.write(bytearray(text.encode()))
+
+
+def task_file_system(qualified: str) -> tuple[FileSystem, str]:
+    """How Python code in a task reaches a qualified path: Arrow's file system, and the path in it."""
+    return FileSystem.from_uri(quote(qualified, safe="/:@").replace("s3a://", "s3://"))

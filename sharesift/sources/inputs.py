@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from sharesift import schemas
 from sharesift.operators.frames import conform
@@ -36,9 +37,12 @@ class Inputs:
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of its files, including those that arrive later."""
-        reader = self.spark.readStream.schema(schemas.DECLARED[table])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream refuses the path of a single file, but takes a pattern that matches one.
-        # By default it also skips files that are a week older than the newest it has seen.
-        return reader.option("maxFileAge", "36500d").parquet(f"{self.folder}/{{{table}.parquet}}")
+        return file_stream(self.spark, table, files_per_batch).parquet(f"{self.folder}/{{{table}.parquet}}")
+
+
+def file_stream(spark: SparkSession, table: str, files_per_batch: int | None) -> DataStreamReader:
+    """A reader for the files of a declared table, however old they are."""
+    # By default a stream skips files that are a week older than the newest it has seen.
+    reader = spark.readStream.schema(schemas.DECLARED[table]).option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

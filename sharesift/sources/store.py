@@ -5,30 +5,31 @@ adds a restarted run twice. So every write goes to a new folder, ``<table>/versi
 counts only once an empty marker file is put there. A table is its last replacement plus the runs
 appended since. That takes no rename and no delete, so it holds on object stores too.
 
-One job at a time may write a table. Readers need no coordination.
+Two small files, written ahead of the marker, name the latest version and each run's attempts. So a
+write costs the same however many versions there are. One job at a time may write a table.
+Readers need no coordination.
 """
 
 from __future__ import annotations
 
 import json
 import logging
-import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sharesift.operators.frames import conform, keep_columns, stack
-from sharesift.schemas import DECLARED
+from sharesift.operators.frames import conform, keep_columns, refuse_other_columns, stack
+from sharesift.schemas import COUNTERS, DECLARED, FOLDER_COLUMNS
 from sharesift.sources.files import Files
 
 log = logging.getLogger(__name__)
 
 VERSION = "version"
 REPLACED, APPENDED = "REPLACED", "APPENDED"
-MARKER = re.compile(rf".*/{VERSION}=(\d+)/_({REPLACED}|{APPENDED})_BY_(.*)")
 
 
 class EmptyReplacement(ValueError):
@@ -53,25 +54,33 @@ class Store:
 
     def exists(self, table: str) -> bool:
         """Whether any write of the table has finished."""
-        return bool(self._versions(table))
+        return any(self._newest_first(table))
 
     def has_run(self, table: str, run_id: str) -> bool:
         """Whether that run has finished a write of the table, even one replaced since."""
-        return any(version.run_id == run_id for version in self._versions(table))
+        return bool(self._attempts(table, run_id))
+
+    def last_count(self, table: str) -> int | None:
+        """The greatest value so far of the column that numbers the table's rows, without a scan."""
+        newest = next(self._newest_first(table), None)
+        return newest and self._manifest(table, newest)["last_count"]
 
     def live_versions(self, table: str) -> list[Version]:
         """The last replacement and the last attempt of each run that was appended after it."""
-        base, appended = [], {}
-        for version in self._versions(table):
+        appended: dict[str, Version] = {}
+        for version in self._newest_first(table):
             if version.action == REPLACED:
-                base, appended = [version], {}
-            else:
-                appended[version.run_id] = version
-        return base + sorted(appended.values())
+                return sorted([version, *appended.values()])
+            appended.setdefault(version.run_id, version)
+        return sorted(appended.values())
+
+    def folder(self, table: str, number: int | str) -> str:
+        """Where a version lies, or all that match a pattern of numbers."""
+        return f"{self.root}/{table}/{VERSION}={number}"
 
     def live_folders(self, table: str) -> list[str]:
         """The folders that make up the table now, for readers other than this class."""
-        return [self._folder(table, version.number) for version in self.live_versions(table)]
+        return [self.folder(table, version.number) for version in self.live_versions(table)]
 
     def read(self, table: str, with_version: bool = False) -> DataFrame:
         """The table as it is now. ``with_version`` adds the number of each row's write."""
@@ -83,7 +92,7 @@ class Store:
 
     def read_run(self, table: str, run_id: str) -> DataFrame:
         """The rows that one run wrote."""
-        attempts = [version for version in self._versions(table) if version.run_id == run_id]
+        attempts = self._attempts(table, run_id)
         if not attempts:
             raise FileNotFoundError(f"run {run_id} has not written {table}")
         return self._scan(table, attempts[-1:]).drop(VERSION)
@@ -123,17 +132,19 @@ class Store:
     ) -> DataFrame:
         """Append a run's rows once, creating the table if absent, and return them as read back.
 
-        If the run has appended before, its earlier rows stay, or with ``rewrite`` give way.
+        If the run has appended before, its earlier rows stay, or with ``rewrite`` give way. Rows with
+        a column that the table lacks are refused.
         """
         if not rewrite and self.has_run(table, run_id):
             return self.read_run(table, run_id)
-        if live := self.live_versions(table):
-            rows = conform(rows, self._schema(table, live[-1]))
+        newest = next(self._newest_first(table), None)
+        if schema := self._schema(table, newest) if newest else DECLARED.get(table):
+            rows = conform(refuse_other_columns(rows, schema.names), schema)
         return self._write(table, rows, APPENDED, run_id, split_by, lambda written: None)
 
     def replace_files(self, name: str, write: Callable[[str], None], run_id: str = "") -> str:
         """Replace a folder of another format, which ``write`` fills, and return its path."""
-        folder = self._new_folder(name)
+        folder = self._new_folder(name, run_id)
         write(folder)
         self._mark(folder, REPLACED, run_id)
         return folder
@@ -149,11 +160,20 @@ class Store:
     ) -> DataFrame:
         schema = conform(rows, DECLARED[table]).schema if table in DECLARED else rows.schema
         rows = keep_columns(rows, list(dict.fromkeys([*schema.names, *split_by])))
-        folder = self._new_folder(table)
+        if not split_by and table in FOLDER_COLUMNS:
+            split_by = list(FOLDER_COLUMNS[table])
+            values = {name: F.expr(value) for name, value in FOLDER_COLUMNS[table].items()}
+            rows = rows.withColumns(values).hint("rebalance", *split_by)
+        seen = Observation()
+        if table in COUNTERS:
+            last_count = F.greatest(F.max(COUNTERS[table]), F.lit(self.last_count(table)))
+            rows = rows.observe(seen, last_count.alias("last_count"))
+        folder = self._new_folder(table, run_id)
         rows.write.parquet(folder, partitionBy=list(split_by) or None)
         written = keep_columns(self.spark.read.schema(schema).parquet(folder), schema.names)
         verify(written)
-        self.files.write_text(f"{folder}/_schema.json", written.schema.json())
+        manifest = {"schema": written.schema.jsonValue(), **(seen.get if table in COUNTERS else {})}
+        self.files.write_text(f"{folder}/_manifest.json", json.dumps(manifest))
         self._mark(folder, action, run_id)
         return written
 
@@ -164,25 +184,48 @@ class Store:
         scans = (
             reader.parquet(*folders)
             for action in (REPLACED, APPENDED)
-            if (folders := [self._folder(table, v.number) for v in versions if v.action == action])
+            if (folders := [self.folder(table, v.number) for v in versions if v.action == action])
         )
         return keep_columns(stack(scans), schema.names)
 
-    def _versions(self, table: str) -> list[Version]:
-        markers = map(MARKER.fullmatch, self.files.glob(f"{self._folder(table, '*')}/_*_BY_*"))
-        return sorted(Version(int(m[1]), m[2], unquote(m[3])) for m in markers if m)
+    def _newest_first(self, table: str) -> Iterator[Version]:
+        return self._finished(table, range(self._latest_number(table), 0, -1))
+
+    def _finished(self, table: str, numbers: Iterable[int]) -> Iterator[Version]:
+        for number in numbers:
+            for path in self.files.glob(f"{self.folder(table, number)}/_*_BY_*"):
+                action, _, run_id = path.rpartition("/_")[2].partition("_BY_")
+                yield Version(number, action, unquote(run_id))
+
+    def _latest_number(self, table: str) -> int:
+        """The last version that was begun. If the note of it is torn, the folders are listed."""
+        note = f"{self.root}/{table}/_latest"
+        if self.files.exists(note) and (text := self.files.read_text(note)).endswith("\n"):
+            return int(text)
+        return max(self._numbers(self.folder(table, "*")), default=0)
+
+    def _attempts(self, table: str, run_id: str) -> list[Version]:
+        begun = self._numbers(self._attempt_note(table, run_id, "*"))
+        return [version for version in self._finished(table, begun) if version.run_id == run_id]
+
+    def _numbers(self, pattern: str) -> list[int]:
+        return sorted(int(path.rpartition("=")[2]) for path in self.files.glob(pattern))
+
+    def _manifest(self, table: str, version: Version) -> dict:
+        return json.loads(self.files.read_text(f"{self.folder(table, version.number)}/_manifest.json"))
 
     def _schema(self, table: str, version: Version) -> StructType:
-        text = self.files.read_text(f"{self._folder(table, version.number)}/_schema.json")
-        return StructType.fromJson(json.loads(text))
+        return StructType.fromJson(self._manifest(table, version)["schema"])
 
-    def _folder(self, table: str, number: int | str) -> str:
-        return f"{self.root}/{table}/{VERSION}={number}"
+    def _attempt_note(self, table: str, run_id: str, number: int | str) -> str:
+        return f"{self.root}/{table}/_runs/run-{quote(run_id, safe='')}/{VERSION}={number}"
 
-    def _new_folder(self, table: str) -> str:
-        """The next unused version. Folders of writes that never finished count as used."""
-        used = [int(path.rpartition("=")[2]) for path in self.files.glob(self._folder(table, "*"))]
-        return self._folder(table, max(used, default=0) + 1)
+    def _new_folder(self, table: str, run_id: str) -> str:
+        """Claim the next version. Those of writes that never finished count as used."""
+        number = self._latest_number(table) + 1
+        self.files.write_text(f"{self.root}/{table}/_latest", f"{number}\n")
+        self.files.write_text(self._attempt_note(table, run_id, number), "")
+        return self.folder(table, number)
 
     def _mark(self, folder: str, action: str, run_id: str) -> None:
         self.files.write_text(f"{folder}/_{action}_BY_{quote(run_id, safe='')}", "")

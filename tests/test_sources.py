@@ -74,6 +74,19 @@ def test_appends_go_on_after_a_split_replacement(spark, store):
     assert ids(store.read("t")) == [0, 0, 1, 2, 3]
 
 
+def test_an_append_refuses_columns_that_the_table_lacks(spark, store):
+    store.append("t", spark.range(1), "first")
+    with pytest.raises(SchemaError, match="extra"):
+        store.append("t", spark.range(1).withColumn("extra", F.lit(1)), "second")
+
+
+def test_a_torn_note_of_the_latest_version_loses_nothing(spark, store):
+    store.append("t", spark.range(1), "first")
+    store.files.write_text(f"{store.root}/t/_latest", "")
+    store.append("t", spark.range(1, 2), "second")
+    assert ids(store.read("t")) == [0, 1]
+
+
 def test_writes_are_checked_against_the_schema(spark, store):
     with pytest.raises(SchemaError):
         store.replace(UNIVERSE, spark.range(1))
