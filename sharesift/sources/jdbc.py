@@ -2,29 +2,39 @@
 
 Spark commits each task's rows on their own, so a failed job leaves part of its rows and a retried
 task can add its rows twice. Rows therefore go to a staging table first. Once their number is
-right, one transaction moves them into place.
+right, one transaction moves them into place and enters the load in a ledger, so that a run which is
+started again knows what it has written.
 """
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
+from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sharesift.operators.frames import keep_columns
+from sharesift.operators.frames import quoted, refuse_other_columns
+from sharesift.schemas import STATEMENTS
 from sharesift.settings import Database
 from sharesift.sources.store import EmptyReplacement
 
 # An extra column, spread evenly from 0 to SHARDS, along which scans are split between tasks.
 SHARD = "scan_shard"
 SHARDS = 1024
+# Another extra column, which names a row's entry in the ledger.
+LOAD = "load_id"
+LEDGER = "finished_loads"
+LEDGER_COLUMNS = f"{LOAD} BIGINT NOT NULL PRIMARY KEY, table_name VARCHAR(200), run_id VARCHAR(2000)"
 STAGING_ATTEMPTS = 3
+# How a table is renamed, where that is not ALTER TABLE.
+RENAMING = {"derby": "RENAME TABLE {} TO {}", "sqlserver": "EXEC sp_rename '{}', '{}'"}
 # How the SQL state for an unknown table begins: in the standard, and in SQL Server.
 UNKNOWN_TABLE_STATES = ("42", "S0002")
 
@@ -46,35 +56,66 @@ class SqlTables:
                     return False
                 raise
 
+    def has_run(self, table: str, run_id: str) -> bool:
+        """Whether that run has finished a write of the table."""
+        entries = f"SELECT COUNT(*) FROM {LEDGER} WHERE {LOAD} = {_load_id(table, run_id)}"
+        return self.exists(LEDGER) and self._integer(entries) > 0
+
+    def greatest(self, table: str, column: str) -> int | None:
+        """The greatest value of an integer column, as the database computes it."""
+        query = f"SELECT MAX({self._quoted(column)}) FROM {table}"
+        return self._integer(query) if self.exists(table) else None
+
     def read(self, table: str) -> DataFrame:
-        """Scan a whole table: in parallel if it has the shard column, else over one connection."""
-        if SHARD not in self._load(table).columns:
-            return self._load(table)
-        return self._load(table, partitionColumn=SHARD, lowerBound=0, upperBound=SHARDS).drop(SHARD)
+        """Scan a whole table, in parallel if it was written here or is in ``database.split_columns``."""
+        return self._scan(table).drop(SHARD, LOAD)
+
+    def read_run(self, table: str, run_id: str) -> DataFrame:
+        """The rows that one run wrote."""
+        return self._scan(table).where(F.col(LOAD) == _load_id(table, run_id)).drop(SHARD, LOAD)
 
-    def replace(self, table: str, rows: DataFrame, batch_size: int | None = None) -> None:
-        """Replace a table's rows, unless there are none. For a new schema it is first made anew."""
+    def replace(self, table: str, rows: DataFrame, run_id: str = "") -> None:
+        """Replace a table's rows, unless there are none. With a new schema, the staged table takes over."""
         if rows.isEmpty():
             raise EmptyReplacement(f"refusing to replace {table} with no rows")
-        with self._staged(table, rows, batch_size) as staged:
-            if not self.exists(table) or self._load(table).dtypes != self._load(staged).dtypes:
-                self._write(table, rows.limit(0), "overwrite")
-            self._transaction(f"DELETE FROM {table}", f"INSERT INTO {table} SELECT * FROM {staged}")
-
-    def append(self, table: str, rows: DataFrame, batch_size: int | None = None) -> None:
-        """Add all of the rows to a table or none of them, creating it if absent."""
-        if not self.exists(table):
-            self._write(table, rows.limit(0), "errorifexists")
-        with self._staged(table, keep_columns(rows, self.read(table).columns), batch_size) as staged:
-            self._transaction(f"INSERT INTO {table} SELECT * FROM {staged}")
+        with self._staged(table, rows, run_id) as staged:
+            if not self.exists(table):
+                steps = [self._renaming(staged, table)]
+            elif self._load(table).dtypes == self._load(staged).dtypes:
+                steps = [f"DELETE FROM {table}", f"INSERT INTO {table} SELECT * FROM {staged}"]
+            else:
+                retired = f"{staged}_old"
+                swap = [self._renaming(table, retired), self._renaming(staged, table)]
+                steps = [*swap, f"DROP TABLE {retired}"]
+            earlier_entry = f"DELETE FROM {LEDGER} WHERE {LOAD} = {_load_id(table, run_id)}"
+            self._commit(table, run_id, *steps, earlier_entry)
+
+    def append(self, table: str, rows: DataFrame, run_id: str | None = None) -> None:
+        """Add all of the rows to a table or none of them, creating it if absent; once per ``run_id``.
+
+        Rows with a column that the table lacks are refused. Columns that the rows lack are null.
+        """
+        run_id = run_id or uuid.uuid4().hex
+        if self.has_run(table, run_id):
+            return
+        present = self._load(table).columns if self.exists(table) else []
+        with self._staged(table, refuse_other_columns(rows, present or rows.columns), run_id) as staged:
+            names = ", ".join(self._quoted(name) for name in [*rows.columns, SHARD, LOAD] if name in present)
+            copying = f"INSERT INTO {table} ({names}) SELECT {names} FROM {staged}"
+            self._commit(table, run_id, copying if present else self._renaming(staged, table))
 
     @contextmanager
-    def _staged(self, table: str, rows: DataFrame, batch_size: int | None) -> Iterator[str]:
+    def _staged(self, table: str, rows: DataFrame, run_id: str) -> Iterator[str]:
         staged, expected = f"{table}_{uuid.uuid4().hex[:8]}", rows.count()
+        size = self.database.statement_batch_size if table.endswith(STATEMENTS) else self.database.batch_size
+        load = F.lit(_load_id(table, run_id)).cast("bigint")
+        extras = {SHARD: F.pmod(F.hash("*"), F.lit(SHARDS)), LOAD: load}
+        # Spark would declare a column NOT NULL if these rows can have none, but later rows may.
+        nullable = {name: F.when(F.lit(True), F.col(quoted(name))) for name in rows.columns}
         try:
             for _ in range(STAGING_ATTEMPTS):
-                self._write(staged, rows, "overwrite", batch_size)
-                if self._count(staged) == expected:
+                self._write(staged, rows.withColumns(nullable | extras), size)
+                if self._integer(f"SELECT COUNT(*) FROM {staged}") == expected:
                     yield staged
                     return
             raise RuntimeError(f"could not stage exactly {expected} rows for {table}")
@@ -82,19 +123,41 @@ class SqlTables:
             if self.exists(staged):
                 self._transaction(f"DROP TABLE {staged}")
 
+    def _scan(self, table: str) -> DataFrame:
+        if column := self.database.split_columns.get(table):
+            ends = (f"SELECT {end}({self._quoted(column)}) FROM {table}" for end in ("MIN", "MAX"))
+            lowest, highest = (self._integer(query) or 0 for query in ends)
+            return self._load(table, partitionColumn=column, lowerBound=lowest, upperBound=highest)
+        whole = self._load(table)
+        if SHARD in whole.columns:
+            return self._load(table, partitionColumn=SHARD, lowerBound=0, upperBound=SHARDS)
+        return whole
+
     def _load(self, table: str, **partitioning: str | int) -> DataFrame:
         return self.spark.read.load(format="jdbc", **self._options(table), **partitioning)
 
-    def _write(self, table: str, rows: DataFrame, mode: str, batch_size: int | None = None) -> None:
-        options = {**self._options(table), "batchsize": batch_size or self.database.batch_size}
-        sharded = rows.withColumn(SHARD, F.pmod(F.hash("*"), F.lit(SHARDS)))
-        sharded.write.save(format="jdbc", mode=mode, **options)
+    def _write(self, table: str, rows: DataFrame, batch_size: int) -> None:
+        rows.write.save(format="jdbc", mode="overwrite", **{**self._options(table), "batchsize": batch_size})
 
-    def _count(self, table: str) -> int:
+    def _integer(self, query: str) -> int | None:
         with self._connection() as connection:
-            result = connection.createStatement().executeQuery(f"SELECT COUNT(*) FROM {table}")
+            result = connection.createStatement().executeQuery(query)
             result.next()
-            return result.getLong(1)
+            value = result.getLong(1)
+            return None if result.wasNull() else value
+
+    def _quoted(self, column: str) -> str:
+        dialects = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
+        return dialects.get(self.database.url).quoteIdentifier(column)
+
+    def _renaming(self, old: str, new: str) -> str:
+        return RENAMING.get(self.database.url.split(":")[1], "ALTER TABLE {} RENAME TO {}").format(old, new)
+
+    def _commit(self, table: str, run_id: str, *statements: str) -> None:
+        if not self.exists(LEDGER):
+            self._transaction(f"CREATE TABLE {LEDGER} ({LEDGER_COLUMNS})")
+        entry = f"{_load_id(table, run_id)}, '{quote(table)}', '{quote(run_id)}'"
+        self._transaction(*statements, f"INSERT INTO {LEDGER} VALUES ({entry})")
 
     def _transaction(self, *statements: str) -> None:
         with self._connection() as connection:
@@ -124,3 +187,7 @@ class SqlTables:
             "dbtable": table,
             "numPartitions": self.database.connections,
         }
+
+
+def _load_id(table: str, run_id: str) -> int:
+    return int.from_bytes(hashlib.sha256(f"{table} {run_id}".encode()).digest()[:8], signed=True)

@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import datetime
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from sharesift.operators.frames import small_frame
-from sharesift.plans.database import embedded_database, export_to_database, import_from_database
-from sharesift.schemas import HISTORY, STATEMENTS, UNIVERSE
+from sharesift.operators.frames import SchemaError, small_frame, without_nan
+from sharesift.plans.database import (
+    database_refresh,
+    embedded_database,
+    export_to_database,
+    import_from_database,
+)
+from sharesift.plans.refresh import full_refresh
+from sharesift.schemas import HISTORY, PAST_SCREENS, SCREEN_HISTORY, STATEMENTS, UNIVERSE
 from sharesift.settings import Database, Settings
+from sharesift.sources.inputs import Inputs
 from sharesift.sources.jdbc import SqlTables
 from sharesift.sources.store import EmptyReplacement, Store
 from tests.compare import assert_rows, rows_of
@@ -64,26 +72,69 @@ def test_old_tables_are_taken_over_and_exported_again(spark, tables, tmp_path):
         "members": ("Epic string, Name string, index string", [("JD.", "Some plc", "big")]),
         "snapshots": (
             "Epic string, date bigint, `MarketCap (m)` bigint, `P/Eratio` string, nan double",
-            [("JD.", 2_000_000_000, 20, "-", None), ("JD.", 1000, 10, "1,200.5", None)],
+            [
+                ("JD.", 2_000_000_000, 20, "-", None),
+                ("JD.", 1000, 10, "1,200.5", None),
+                ("UNDATED", None, 1, "1", None),
+            ],
         ),
         "accounts": (
             "Epic string, Year string, `Operating Profit` string",
-            [("JD.", "2017.1", "1"), ("JD.", "2017", "2"), ("JD.", "2018", "3")],
+            [("JD.", "2017.1", "1"), ("JD.", "2017", "2"), ("JD.", "2018", "3"), ("JD.", "2018", "3")],
         ),
+        "picks": ("Epic string, date bigint, `Myscore rank` double", [("JD.", 1000, 1.5)]),
     }
     for name, (columns, rows) in old_tables.items():
         small_frame(spark, columns, rows).write.jdbc(tables.database.url, name)
-    names = dict(zip((UNIVERSE, HISTORY, STATEMENTS), old_tables, strict=True))
-    settings = Settings(store=str(tmp_path), database=Database(tables.database.url, old_tables=names))
+    names = dict(zip((UNIVERSE, HISTORY, STATEMENTS, PAST_SCREENS), old_tables, strict=True))
+    database = Database(tables.database.url, old_tables=names, split_columns={"snapshots": "date"})
+    settings = Settings(store=str(tmp_path), database=database)
+    assert SqlTables(spark, database).read("snapshots").rdd.getNumPartitions() == database.connections
 
-    summary = rows_of(import_from_database(spark, str(tmp_path), settings))
+    imported = rows_of(import_from_database(spark, str(tmp_path), settings))
+    assert rows_of(import_from_database(spark, str(tmp_path), settings)) == imported
     store = Store(spark, settings.store)
-    assert summary == [("JD.", "Some plc", "big", 2, 3, datetime(1970, 1, 1, 0, 0, 2), None, "3")]
+    assert_rows(store.read(SCREEN_HISTORY).select("ticker", "final_rank"), [("JD.", 1.5)])
+    assert_rows(store.read(f"{HISTORY}_rejects").select("ticker", "reason"), [("UNDATED", "no_stamp")])
+    differences = rows_of(store.read("old_column_differences"))
+    assert {(HISTORY, "nan", "dropped"), (HISTORY, "roce_pct", "lacking")} < set(differences)
+    summary = [("JD.", "Some plc", "big", 2, 3, datetime(1970, 1, 1, 0, 0, 2), None, "3")]
     history = store.read(HISTORY).select("seq", "market_cap_m", "index_pe")
     assert_rows(history, [(1, 10, 1200.5), (2, 20, None)])
     assert_rows(store.read(STATEMENTS).select("period_pos", "fiscal_year"), enumerate([2018, 2017, None]))
     for _ in range(2):
         assert rows_of(export_to_database(spark, str(tmp_path), settings)) == summary
+    assert tables.read(SCREEN_HISTORY).count() == 1
+
+
+def test_a_run_appends_once_and_never_loses_a_column(spark, tables):
+    wide = spark.range(1).withColumn("more", F.lit(7))
+    for rows, run_id in ((wide, "it's monday"), (wide, "it's monday"), (spark.range(1, 2), "tuesday")):
+        tables.append("runs", rows, run_id)
+    with pytest.raises(SchemaError, match="extra"):
+        tables.append("runs", wide.withColumn("extra", F.lit(1)))
+    assert_rows(tables.read("runs"), [(0, 7), (1, None)])
+    assert_rows(tables.read_run("runs", "tuesday"), [(1, None)])
+
+
+def test_a_stop_during_a_change_of_schema_keeps_the_old_rows(spark, tables, monkeypatch):
+    tables.replace("changing", spark.range(2))
+    commit = SqlTables._commit
+    monkeypatch.setattr(SqlTables, "_commit", lambda *given: commit(*given, "a statement that fails"))
+    with pytest.raises(Py4JJavaError):
+        tables.replace("changing", spark.range(1).selectExpr("string(id) AS text"), "stopped")
+    assert_rows(tables.read("changing"), [(0,), (1,)])
+    assert not tables.has_run("changing", "stopped")
+
+
+def test_a_refresh_in_the_database_equals_one_in_files_and_keeps_old_screens(spark, small_dir, tmp_path):
+    settings = Settings(store=str(tmp_path), run_id="monday", database=embedded_database(spark))
+    screens = rows_of(database_refresh(spark, small_dir, settings))
+    old = rows_of(without_nan(Inputs(spark, small_dir).read(PAST_SCREENS)))
+    new = [(None, *row) for row in rows_of(full_refresh(spark, small_dir))]
+    assert Counter(row[:-3] for row in screens) == Counter(old + new)
+    assert rows_of(database_refresh(spark, small_dir, settings)) == screens
+    assert not Store(spark, settings.store).exists(HISTORY)
 
 
 def test_a_login_is_never_printed():
