@@ -22,6 +22,7 @@ LOGIN_VARIABLES = {"user": "SHARESIFT_DB_USER", "password": "SHARESIFT_DB_PASSWO
 # Options that only the jobs with a parameter of that name take.
 JOB_OPTIONS = {
     "stage": {"help": "run only this stage"},
+    "report_path": {"help": "file to write the report to"},
     "again": {"help": "finished days to run again", "type": date.fromisoformat, "nargs": "+"},
 }
 
@@ -58,7 +59,7 @@ def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
         text = inspect.getdoc(job)
         command = choices.add_parser(name, parents=[common], help=text.splitlines()[0], description=text)
         for option in JOB_OPTIONS.keys() & inspect.signature(job).parameters.keys():
-            command.add_argument(f"--{option}", **JOB_OPTIONS[option])
+            command.add_argument(f"--{option.replace('_', '-')}", **JOB_OPTIONS[option])
     return parser
 
 

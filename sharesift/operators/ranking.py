@@ -69,6 +69,11 @@ class Ranking:
         needs_slices = slice_count(spark, largest) > 1 and largest >= size / shuffle_partitions(spark)
         return cls(frame, size, tuple(within), needs_slices)
 
+    @classmethod
+    def of_few(cls, rows: DataFrame, most: int) -> Ranking:
+        """For at most so many rows, such as a shortlist: plain windows, and no checkpoint."""
+        return cls(rows.withColumn(SLICE, F.lit(0)), most, (), needs_slices=False, is_checkpoint=False)
+
     @property
     def rows(self) -> DataFrame:
         """The rows with all columns added so far."""

@@ -1,4 +1,4 @@
-"""Loading files from elsewhere into the store. For these jobs ``data_dir`` holds those files."""
+"""Loading files from elsewhere into the store. For most of these jobs ``data_dir`` holds those files."""
 
 from __future__ import annotations
 
@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from sharesift.functions.urls import page_kind
 from sharesift.operators.coercion import column_changes, unite_batches
 from sharesift.operators.frames import small_frame
-from sharesift.operators.lineage import materialize
+from sharesift.operators.lineage import materialize, on_all_cores
 from sharesift.operators.selection import first_per_key
 from sharesift.run import Run
-from sharesift.schemas import DECLARED, SAVED_PAGES, SCREEN_HISTORY
+from sharesift.schemas import SAVED_PAGES, SAVED_REPORTS, SCREEN_HISTORY
 from sharesift.settings import DEFAULTS, Settings
 from sharesift.sources.files import Files
 from sharesift.sources.html import with_tables
-from sharesift.sources.old_reports import list_reports, read_report_rows
+from sharesift.sources.old_reports import history_columns, parse_reports, read_report_files
 from sharesift.sources.page_folder import read_page_folder
 from sharesift.sources.store import Store
 
@@ -33,7 +33,7 @@ def ingest_page_folder(spark: SparkSession, data_dir: str, settings: Settings =
     pages = read_page_folder(spark, data_dir)
     if run.store.exists(SAVED_PAGES):
         stored = run.store.read(SAVED_PAGES).select("url", fingerprint)
-        pages = pages.select("*", fingerprint).join(stored, stored.columns, "left_anti")
+        pages = pages.select("*", fingerprint).join(stored, stored.columns, "left_anti").select("url", "html")
     run.store.append(SAVED_PAGES, pages, run.run_id)
     described = run.store.read(SAVED_PAGES).select(
         "url",
@@ -44,7 +44,7 @@ def ingest_page_folder(spark: SparkSession, data_dir: str, settings: Settings =
     )
     table_count = F.coalesce(F.array_size("tables"), F.lit(0))
     counted = with_tables(described, positions=()).withColumn("table_count", table_count)
-    return counted.drop("tables", "parse_error")
+    return counted.drop("tables")
 
 
 def unite_snapshot_batches(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -63,27 +63,34 @@ def unite_snapshot_batches(spark: SparkSession, data_dir: str, settings: Setting
 
 
 def import_old_reports(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Append the old screen reports below a folder to the screen history, each of them once.
+    """Append the screen reports below a folder to the screen history, each of them once.
 
-    Reports are known by their content, so a copy under another name is not loaded again. A report
-    with any invalid row goes to the rejects whole. Returns the rows that this run has added.
+    Reports are known by their fields, so a copy under another name is not loaded again. A report
+    with any invalid record goes to the rejects whole. Returns the rows that this run has added.
     """
+    return _import_reports(Run(spark, data_dir, settings), read_report_files(spark, data_dir))
+
+
+def import_saved_reports(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Like ``import_old_reports``, for the files that the input table ``saved_reports`` holds."""
     run = Run(spark, data_dir, settings)
-    rows = materialize(read_report_rows(spark, data_dir))
-    repeats = F.when(F.count_distinct("ticker") < F.count("ticker"), "repeated_ticker")
-    problems = rows.groupBy("path").agg(F.coalesce(F.max("problem"), repeats).alias("problem"))
-    reports = materialize(
-        list_reports(spark, data_dir)
-        .join(problems, "path", "left")
-        .withColumn("reason", F.when(F.col("has_header"), F.col("problem")).otherwise("wrong_header"))
-    )
-    invalid = reports.where(F.isnotnull("reason")).withColumnRenamed("path", "url")
-    run.reject("old_reports", invalid, "report_sha256")
+    return _import_reports(run, run.table(SAVED_REPORTS))
+
+
+def sort_out_reports(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Parse report files, and give the first of each set of equal valid ones, and the invalid ones."""
+    reports = materialize(parse_reports(on_all_cores(files)))
+    valid = first_per_key(reports.where(F.isnull("reason")), ["report_sha256"], ["file_id"])
+    return valid, reports.where(F.isnotnull("reason"))
+
 
-    unseen = first_per_key(reports.where(F.isnull("reason")), ["report_sha256"], ["path"])
+def _import_reports(run: Run, files: DataFrame) -> DataFrame:
+    unseen, invalid = sort_out_reports(files)
+    run.reject("old_reports", invalid.withColumn("url", F.col("file_id").cast("string")), "report_sha256")
     if run.store.exists(IMPORTED_REPORTS):
         unseen = unseen.join(run.store.read(IMPORTED_REPORTS), "report_sha256", "left_anti")
-    accepted = rows.join(unseen, "path").select("report_sha256", *DECLARED[SCREEN_HISTORY].names)
+    records = unseen.select("report_sha256", F.explode("records").alias("record"))
+    accepted = records.select("report_sha256", *history_columns(F.col("record")))
     imported = run.store.append(IMPORTED_REPORTS, accepted, run.run_id)
     _copy_imports_to_history(run.store)
     return imported
@@ -92,5 +99,5 @@ def import_old_reports(spark: SparkSession, data_dir: str, settings: Settings =
 def _copy_imports_to_history(store: Store) -> None:
     """Also completes any earlier import that stopped between its two writes."""
     for version in store.live_versions(IMPORTED_REPORTS):
-        rows = store.read_run(IMPORTED_REPORTS, version.run_id)
+        rows = store.read_run(IMPORTED_REPORTS, version.run_id).drop("report_sha256")
         store.append(SCREEN_HISTORY, rows, f"{version.run_id}-import")

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sharesift.pages.companies import company_pages, read_statements
-from sharesift.quality import snapshots, statements
+from sharesift.plans.imports import sort_out_reports
+from sharesift.quality import reports, snapshots, statements
 from sharesift.run import Run
+from sharesift.schemas import SAVED_REPORTS
 from sharesift.settings import DEFAULTS, Settings
 
 
@@ -46,3 +48,10 @@ def history_column_profile(spark: SparkSession, data_dir: str, settings: Setting
 def ratio_outliers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Flag latest ratios that lie far from their sector's norm."""
     return snapshots.sector_outliers(Run(spark, data_dir, settings).history)
+
+
+def old_report_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Recompute the derived fields of the saved reports that an import takes, to find edited ones."""
+    run = Run(spark, data_dir, settings)
+    valid, _ = sort_out_reports(run.table(SAVED_REPORTS))
+    return reports.audit_reports(valid, run.screen)

@@ -1,4 +1,8 @@
-"""Reading and validating old screen reports: one tab-separated file of 76 fields per run."""
+"""Old screen reports: one tab-separated file of 76 fields per run.
+
+A file is one row with its ``content``, which Spark's regular expressions take apart. Its CSV reader
+would trim, guess line ends and give up on the quotes that spreadsheets and hands have left.
+"""
 
 from __future__ import annotations
 
@@ -6,80 +10,98 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sharesift import schemas
+from sharesift.functions.arrays import literal_array
 from sharesift.functions.clock import from_epoch_nanos
-from sharesift.functions.finance import earnings_yield, enterprise_value, total
-from sharesift.operators.coercion import PRINTED_NUMBER
-from sharesift.sources.tsv import DIALECT
+from sharesift.functions.text import NUMBER, without_commas
 
+POSITIONS = {name: position for position, name in enumerate(schemas.REPORT_FIELDS)}
 HEADER = "\t".join(schemas.REPORT_FIELDS.values())
-REPORT_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.{txt,tsv}"}
-# The fields that the screen history takes, or that the checks below need, as numbers.
-NUMBER_FIELDS = (
-    "market_cap_m",
-    "roce_pct",
-    "total_liabilities",
-    "cash",
-    "operating_profit",
-    "enterprise_value",
-    "earnings_yield",
-    "value_rank",
-    "quality_rank",
-    "rank_sum",
-    "first_stage_rank",
-    "analyst_rank",
-    "blend_score",
-    "final_rank",
-)
-TOLERANCE = 1e-6
-
-
-def list_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """``path``, ``report_sha256`` and ``has_header`` of every report file below a folder.
-
-    A byte order mark and the kind of line end do not count towards the hash, so a report that has
-    been through another system is still the same report.
-    """
-    text = F.regexp_replace(F.col("content").cast("string"), r"\A\ufeff|\r(?=\n)", "")
-    return spark.read.load(folder, "binaryFile", **REPORT_FILES).select(
-        F.col("_metadata.file_path").alias("path"),
-        F.sha2(text, 256).alias("report_sha256"),
-        (F.substring_index(text, "\n", 1) == HEADER).alias("has_header"),
-    )
+TEXT_FIELDS = ("ticker", "name", "stamp_ns", *schemas.TEXT_DETAILS, "reporting_date", "consensus")
 
+# A quoted part runs to its closing quote or the end of the file. Whatever follows it is plain text.
+IN_QUOTES = r'(?:[^"]++|"")*+'
+FIELD = rf'(?:"{IN_QUOTES}"?+)?+(?:[^\t\r\n]++|\r(?!\n))*+'
+RECORD = rf"({FIELD}(?:\t{FIELD})*+)(?:\r?\n|\z)"
+REPORT_NUMBER = NUMBER.removesuffix(r"\z") + r"(?:[eE][+-]?[0-9]+)?\z"
 
-def read_report_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of all reports below a folder, with their ``path`` and any ``problem``."""
-    fields = schemas.all_of([*schemas.REPORT_FIELDS, "unparsed"], schemas.TEXT)
-    # Without a fixed line end Spark detects each file's own.
-    dialect = {**DIALECT, "lineSep": None, "multiLine": True, "columnNameOfCorruptRecord": "unparsed"}
-    texts = spark.read.csv(folder, schemas.schema_of(**fields), **dialect, **REPORT_FILES)
-    is_garbled = F.exists(
-        F.array(*NUMBER_FIELDS), lambda text: ~text.rlike(PRINTED_NUMBER) & ~text.isin("inf", "-inf")
-    )
-    rows = texts.withColumns(
-        {
-            "path": F.col("_metadata.file_path"),
-            "is_garbled": is_garbled,
-            "snapshot_ts": from_epoch_nanos(F.col("stamp_ns").try_cast("bigint")),
-            **{name: F.col(name).try_cast("double") for name in NUMBER_FIELDS},
-        }
+
+def read_report_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files ``*.txt`` and ``*.tsv`` below a folder, with their path as ``file_id``."""
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.{txt,tsv}")
+    return files.select(F.col("path").alias("file_id"), F.col("content").cast("string"))
+
+
+def parse_reports(files: DataFrame) -> DataFrame:
+    """Per file: ``header``, ``records`` of fields, ``report_sha256`` and any ``reason`` to reject it.
+
+    The headers may be the old ones or the column names that ``publish_screen`` writes. The hash is that
+    of the fields, so a report saved again with other line ends or quotes is still the same report.
+    """
+    text = F.regexp_replace("content", r"\A\ufeff", "")
+    lines = F.transform(F.array_remove(F.regexp_extract_all(text, F.lit(RECORD), 1), ""), _fields)
+    parsed = files.select("file_id", lines.alias("lines")).select(
+        "file_id",
+        F.get("lines", 0).alias("header"),
+        F.slice("lines", 2, F.array_size("lines")).alias("records"),
     )
-    problem = (
-        F.when(F.isnotnull("unparsed"), "wrong_field_count")
-        .when(F.isnull("ticker") | F.isnull("snapshot_ts") | F.col("is_garbled"), "bad_value")
-        .when(_breaks_a_formula(), "inconsistent_figures")
+    known_headers = [[label or None for label in schemas.REPORT_FIELDS.values()], list(POSITIONS)]
+    has_header = F.array_contains(literal_array(known_headers, "array<array<string>>"), F.col("header"))
+    tickers = F.transform("records", lambda record: field(record, "ticker"))
+    reason = (
+        F.when(F.isnull("records"), "unreadable")
+        .when(~has_header.eqNullSafe(True), "wrong_header")
+        .when(F.size("records") == 0, "no_records")
+        .when(F.exists("records", lambda record: F.size(record) != len(POSITIONS)), "wrong_field_count")
+        .when(F.exists(tickers, F.isnull) | F.exists(F.transform("records", _stamp), F.isnull), "bad_value")
+        .when(F.size(F.array_distinct(tickers)) < F.size("records"), "repeated_ticker")
     )
-    return rows.withColumn("problem", problem)
-
-
-def _breaks_a_formula() -> Column:
-    profit, value = F.col("operating_profit"), F.col("enterprise_value")
-    formulas = {
-        "enterprise_value": enterprise_value(
-            F.col("market_cap_m"), F.col("total_liabilities"), F.col("cash")
-        ),
-        "earnings_yield": earnings_yield(profit, value),
-        "rank_sum": total("value_rank", "quality_rank"),
-        "blend_score": total("analyst_rank", "first_stage_rank"),
+    fields = F.transform(F.flatten("records"), lambda text: F.replace(text, F.lit("\r")))
+    return parsed.withColumns({"report_sha256": F.sha2(F.to_json(fields), 256), "reason": reason})
+
+
+def field(record: Column, name: str) -> Column:
+    """A record's text under the header that stands for this column."""
+    return F.get(record, POSITIONS[name])
+
+
+def report_number(text: Column) -> Column:
+    """A number that may end in an exponent, as a double; null if it is none or not finite."""
+    value = without_commas(text).try_cast("double")
+    return F.when(text.rlike(REPORT_NUMBER) & (F.abs(value) < float("inf")), value)
+
+
+def history_columns(record: Column) -> list[Column]:
+    """A record as the columns of the screen history."""
+    readers = {
+        schemas.TEXT: lambda name: field(record, name),
+        schemas.DOUBLE: lambda name: report_number(field(record, name)),
+        schemas.STAMP: lambda name: from_epoch_nanos(_stamp(record)),
     }
-    return F.greatest(*(F.abs(F.col(name) - due) for name, due in formulas.items())) > TOLERANCE
+    columns = schemas.DECLARED[schemas.SCREEN_HISTORY]
+    return [readers[column.dataType](column.name).alias(column.name) for column in columns]
+
+
+def record_line() -> Column:
+    """A row that has the report's columns, as the text of a record."""
+
+    def printed(text: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(text.rlike(r'["\t\r\n]'), quoted).otherwise(text)
+
+    texts = F.array(*(F.col(name).cast("string") for name in POSITIONS))
+    return F.array_join(F.transform(texts, printed), "\t", null_replacement="")
+
+
+def _fields(record: Column) -> Column:
+    def unquoted(text: Column) -> Column:
+        inside, rest = (F.regexp_extract(text, rf'(?s)\A"({IN_QUOTES})"?(.*)', group) for group in (1, 2))
+        plain = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), rest)
+        return F.when(text.isin("", '"', '""'), None).when(text.startswith('"'), plain).otherwise(text)
+
+    written = F.regexp_extract_all(F.concat(F.lit("\t"), record), F.lit(rf"\t({FIELD})"), 1)
+    return F.transform(written, unquoted)
+
+
+def _stamp(record: Column) -> Column:
+    text = field(record, "stamp_ns")
+    return F.when(text.rlike(r"\A-?[0-9]+\z"), text.try_cast("bigint"))

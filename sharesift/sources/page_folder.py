@@ -5,20 +5,30 @@ The URL is percent-encoded and, since file names are short, continued through su
 
 from __future__ import annotations
 
-from urllib.parse import unquote
+import sys
+from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
+from pyarrow.fs import FileSelector
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sharesift.sources.files import Files
+from sharesift.operators.frames import small_frame, stack
+from sharesift.operators.lineage import materialize
+from sharesift.session import shuffle_partitions
+from sharesift.sources.files import Files, task_file_system
+
+# Tasks carry this module with them, so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Begins each piece of the URL. Encoding never leaves this character, and it keeps a piece from
 # starting with a dot or an underscore, which would hide the file from Spark.
 PIECE_MARK = "~"
 PIECE_LENGTH = 200
 SUFFIX = ".html"
-SCHEME_AND_HOST = r"\A[^/]*(?://[^/]*)?"
+PAGES_AT_ONCE = 256
 
 
 def page_path(url: Column) -> Column:
@@ -29,21 +39,40 @@ def page_path(url: Column) -> Column:
 
 
 def read_page_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``url`` and ``html`` of every saved page, with the bytes of each file unchanged."""
-    files = spark.read.format("binaryFile").load(
-        folder, recursiveFileLookup=True, pathGlobFilter=f"{PIECE_MARK}*{SUFFIX}"
-    )
-    url = _url_in(F.col("path"), F.lit(Files(spark, folder).qualified(folder))).alias("url")
-    pages = files.select(url, F.col("content").cast("string").alias("html"))
-    # Spark lists empty files but gives no row for them, and an empty page is still a page.
-    listing = pa.table({"path": pa.array(map(unquote, files.inputFiles()), pa.string())})
-    empty = spark.createDataFrame(listing).select(url).join(pages, "url", "left_anti")
-    return pages.unionByName(empty.withColumn("html", F.lit("")))
-
-
-def _url_in(path: Column, folder: Column) -> Column:
-    """The inverse of ``page_path``, for an absolute path."""
-    path, folder = (F.regexp_replace(text, SCHEME_AND_HOST, "") for text in (path, folder))
-    relative = F.substr(path, F.length(folder) + 1)
-    pieces = F.regexp_extract(relative, rf"((?:/{PIECE_MARK}[^/]*)+)\{SUFFIX}\z", 1)
-    return F.url_decode(F.replace(pieces, F.lit(f"/{PIECE_MARK}")))
+    """``url`` and ``html`` of every saved page, with the bytes of each file unchanged.
+
+    Tasks list the sub-folders, level by level, and read the files. Spark's own file source would gather
+    all names in one process, and it gives no row for an empty file, which is still a page.
+    """
+    root, tasks = Files(spark, folder).qualified(folder), shuffle_partitions(spark)
+    folders, levels = small_frame(spark, "path string", [("",)]), []
+    while not folders.isEmpty():
+        listed = folders.repartition(tasks).mapInArrow(partial(_list, root), "path string, is_file boolean")
+        levels.append(materialize(listed.where(~F.col("path").rlike(r"/[._][^/]*\z"))))
+        folders = levels[-1].where(~F.col("is_file")).select("path")
+    pieces = F.regexp_extract("path", rf"((?:/{PIECE_MARK}[^/]*)+)\{SUFFIX}\z", 1)
+    files = stack(levels).where(F.col("is_file") & (pieces != "")).select("path")
+    pages = files.repartition(tasks, "path").mapInArrow(partial(_read, root), "path string, html binary")
+    url = F.url_decode(F.replace(pieces, F.lit(f"/{PIECE_MARK}")))
+    return pages.select(url.alias("url"), F.col("html").cast("string"))
+
+
+def _list(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, base = task_file_system(root)
+    for batch in batches:
+        for folder in batch["path"].to_pylist():
+            if entries := system.get_file_info(FileSelector(base + folder)):
+                paths = [f"{folder}/{entry.base_name}" for entry in entries]
+                yield pa.record_batch({"path": paths, "is_file": [entry.is_file for entry in entries]})
+
+
+def _read(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, base = task_file_system(root)
+
+    def content(path: str) -> bytes:
+        with system.open_input_stream(base + path, compression=None) as file:
+            return file.read()
+
+    for batch in batches:
+        for part in (batch[i : i + PAGES_AT_ONCE] for i in range(0, len(batch), PAGES_AT_ONCE)):
+            yield part.append_column("html", pa.array(map(content, part["path"].to_pylist()), pa.binary()))

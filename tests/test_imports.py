@@ -13,12 +13,21 @@ from pyspark.sql import functions as F
 from sharesift.operators.frames import small_frame
 from sharesift.pages.salvage import salvage_figures
 from sharesift.plans.imports import import_old_reports, ingest_page_folder, unite_snapshot_batches
-from sharesift.schemas import CAPTURES, REJECTS, REPORT_FIELDS, SAVED_PAGES, SCREEN_HISTORY, UNIVERSE
+from sharesift.quality.queries import old_report_audit
+from sharesift.schemas import (
+    CAPTURES,
+    RATING_COUNTS,
+    REJECTS,
+    REPORT_FIELDS,
+    SAVED_PAGES,
+    SCREEN_HISTORY,
+    UNIVERSE,
+)
 from sharesift.settings import Settings
-from sharesift.sources.old_reports import HEADER
+from sharesift.sources.old_reports import HEADER, parse_reports
 from sharesift.sources.page_folder import page_path
 from sharesift.sources.store import Store
-from tests.builders import FILLER, Crawl, company_page, declared, members_page, ratings_page
+from tests.builders import FILLER, Crawl, company_page, declared, members_page, ratings_page, write_inputs
 from tests.compare import assert_rows
 
 # A made-up row of an old report.
@@ -91,8 +100,8 @@ def test_valid_reports_are_imported_once_and_others_rejected_whole(spark, tmp_pa
     damaged = {
         "wrong_header": good.replace("Epic", "Code"),
         "wrong_field_count": good + "1\tCCC\n",
-        "bad_value": report({"ticker": "OK"}, {"roce_pct": "3d"}),
-        "inconsistent_figures": report({"enterprise_value": "400", "earnings_yield": "5"}),
+        "bad_value": report({"ticker": "OK"}, {"stamp_ns": "1.52888E+18"}),
+        "no_records": report(),
         "repeated_ticker": report({}, {}),
     }
     files = {"2018/june.txt": good, "a copy.tsv": "\ufeff" + good.replace("\n", "\r\n"), "notes.md": "x"}
@@ -112,6 +121,31 @@ def test_valid_reports_are_imported_once_and_others_rejected_whole(spark, tmp_pa
     assert_rows(store.read(SCREEN_HISTORY).select("ticker"), [("AAA",), ("BBB",), ("NEW",)])
 
 
+def test_fields_are_read_as_they_were_quoted(spark):
+    content = '\ufeffh\n\n"a""b"c"d\t x"y\\\t""\t\r\t"two\r\nlines"\r\n\r\n\t"never\tclosed\n'
+    files = small_frame(spark, "file_id int, content string", [(1, content), (2, None)])
+    records = [['a"bc"d', ' x"y\\', None, "\r", "two\r\nlines"], [None, "never\tclosed\n"]]
+    parsed = parse_reports(files).select("records", "reason")
+    assert_rows(parsed, [(records, "wrong_header"), (None, "unreadable")])
+
+
+def test_an_audit_finds_edited_figures_and_the_scoring_mode(spark, tmp_path):
+    def rated(ticker, buys, score, rank, **more):
+        counts = {**dict.fromkeys(RATING_COUNTS, "0"), "buy_count": buys}
+        ranks = {"analyst_rank": str(rank), "blend_score": str(12 + rank), "final_rank": str(rank)}
+        return {"ticker": ticker, "analyst_score": score, **counts, **ranks, **more}
+
+    joined = report(rated("A", "9", "999000", 1), rated("B", "10", "101010000", 2))
+    edited = report(rated("A", "9", "27", 1, cash="11"), rated("B", "10", "30.0", 2, cash="inf"))
+    files = [{"file_id": n, "content": text} for n, text in enumerate([joined, edited, joined, "cut off"])]
+    audit = old_report_audit(spark, write_inputs(tmp_path, saved_reports=files))
+    assert_rows(audit.groupBy("file_id", "scoring_mode").count(), [(0, "recorded", 7), (1, "weighted", 7)])
+    assert_rows(
+        audit.where("failed > 0").drop("scoring_mode"),
+        [(1, "enterprise_value", 1, 1, "A"), (1, "analyst_rank", 2, 2, "A")],
+    )
+
+
 def test_salvage_finds_moved_tables_and_misspelt_labels(spark):
     # The misspellings are made up for this test.
     misspelt = company_page(profits=[7]).replace("Reporting date", "Reportng Date")
