@@ -27,12 +27,10 @@ def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
     return fixed, measured["size"]
 
 
-def on_all_cores(scan: DataFrame, like: DataFrame | None = None) -> DataFrame:
+def on_all_cores(scan: DataFrame) -> DataFrame:
     """Repartition a scan that has fewer splits than there are cores, ahead of costly work per row.
 
-    A large table has enough splits already and is not shuffled. A stream cannot tell its splits,
-    so it goes by ``like``, the same table read as a batch.
+    A large table has enough splits already and is not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    splits = (scan if like is None else like).rdd.getNumPartitions()
-    return scan if splits >= cores else scan.repartition(cores)
+    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from datetime import timedelta
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sharesift.functions.clock import period_number
@@ -19,17 +18,21 @@ from sharesift.pages.index_lists import read_figure_pages
 from sharesift.run import Run
 from sharesift.schemas import CAPTURES, LIST_FIGURES
 from sharesift.screens.first_stage import VALUATION_ITEMS
-from sharesift.settings import DEFAULT_SITE, DEFAULTS, Settings, Site
-from sharesift.streaming.sinks import KeyedTable, append_batch, batch_run, drain
+from sharesift.settings import DEFAULTS, Settings
+from sharesift.streaming.sinks import KeyedTable, among_days, append_batch, batch_run, drain
 
 FIGURE_ROWS = "arrived_figures"
 FIGURE_PAGES = "arrived_figure_pages"
 FIGURE_REJECTS = "arrived_figure_rejects"
 PAIRED_SNAPSHOTS = "arrived_snapshots"
+WAITING_LISTS = "pairing_list_rows"
+WAITING_PAGES = "pairing_company_pages"
 LIVE_STATEMENTS = "live_statements"
 STATEMENT_REJECTS = "live_statement_rejects"
 PAGE_KEY = ["index_code", "fetched_at", "page_sha256"]
 PAIRING_WINDOW = timedelta(hours=3)
+FROM_LISTS = ("capture_id AS list_capture_id", "row_idx", "ticker", "snapshot_ts", "market_cap_m")
+FROM_PAGES = ("capture_id AS company_capture_id", "ticker", "fetched_at", "sector", "price_p", "roce_pct")
 
 
 def stream_index_figures(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -61,33 +64,16 @@ def stream_index_figures(spark: SparkSession, data_dir: str, settings: Settings
     return run.store.read(FIGURE_ROWS)
 
 
-def paired_snapshots(captures: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
-    """Every list row with every usable capture of its company's page fetched soon after the list.
+def paired_snapshots(list_rows: DataFrame, pages: DataFrame) -> DataFrame:
+    """Every list row with the details of every capture of its company's page fetched soon after it.
 
-    Works on a stream or a batch. The join key includes the period of the list's stamp, so a
-    much-polled ticker is spread over tasks and a row is compared only with those near it in time.
+    The join key includes the period of the list's stamp, so a much-polled ticker is spread over tasks
+    and a row is compared only with those near it in time.
     """
-    lists = read_figure_pages(good_captures(captures, site.figures_url, "index_code"), site)
-    pages = read_details(good_captures(captures, site.company_url, "ticker"), site)
     listed_at, fetched_at = F.col("snapshot_ts"), F.col("fetched_at")
-    listed = lists.rows.select(
-        "ticker",
-        period_number(listed_at, PAIRING_WINDOW).alias("period"),
-        F.col("capture_id").alias("list_capture_id"),
-        "row_idx",
-        listed_at,
-        "market_cap_m",
-    )
+    listed = list_rows.withColumn("period", period_number(listed_at, PAIRING_WINDOW))
     own_period = period_number(fetched_at, PAIRING_WINDOW)
-    details = pages.rows.select(
-        "ticker",
-        F.explode(F.array(own_period - 1, own_period)).alias("period"),
-        F.col("capture_id").alias("company_capture_id"),
-        fetched_at,
-        "sector",
-        "price_p",
-        "roce_pct",
-    )
+    details = pages.withColumn("period", F.explode(F.array(own_period - 1, own_period)))
     return (
         listed.join(details, ["ticker", "period"])
         .where(fetched_at.between(listed_at, listed_at + PAIRING_WINDOW))
@@ -108,10 +94,35 @@ def paired_snapshots(captures: DataFrame, site: Site = DEFAULT_SITE) -> DataFram
 def stream_fundamentals_snapshot(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Form snapshots during a crawl, from list rows and the company pages that follow them."""
+    """Form snapshots during a crawl, from list rows and the company pages that follow them.
+
+    Either may arrive at any time, so both are kept in stored tables with a folder per day, not in
+    executor state. A batch reads only the days on which its partners can lie.
+    """
     run = Run(spark, data_dir, settings)
-    pairs = paired_snapshots(on_all_cores(run.stream(CAPTURES), like=run.captures), run.site)
-    drain(pairs, run.store, PAIRED_SNAPSHOTS, partial(append_batch, run.store, PAIRED_SNAPSHOTS))
+    store, site = run.store, run.site
+
+    def keep(table: str, rows: DataFrame, stamp: str, batch_id: int) -> DataFrame:
+        dated = rows.withColumns({"batch_id": F.lit(batch_id).cast("bigint"), "day": F.to_date(stamp)})
+        append_batch(store, table, dated, batch_id, split_by=["day"])
+        return store.read_run(table, batch_run(batch_id))
+
+    def partners(table: str, rows: DataFrame, window_end: Column) -> DataFrame:
+        days = rows.select(F.explode(F.array("day", F.to_date(window_end))))
+        return store.read(table).where(among_days(days))
+
+    def take_batch(captures: DataFrame, batch_id: int) -> None:
+        lists = read_figure_pages(good_captures(captures, site.figures_url, "index_code"), site)
+        pages = read_details(on_all_cores(good_captures(captures, site.company_url, "ticker")), site)
+        new_lists = keep(WAITING_LISTS, lists.rows.selectExpr(*FROM_LISTS), "snapshot_ts", batch_id)
+        new_pages = keep(WAITING_PAGES, pages.rows.selectExpr(*FROM_PAGES), "fetched_at", batch_id)
+        all_pages = partners(WAITING_PAGES, new_lists, F.col("snapshot_ts") + PAIRING_WINDOW)
+        all_lists = partners(WAITING_LISTS, new_pages, F.col("fetched_at") - PAIRING_WINDOW)
+        old_lists = all_lists.where(F.col("batch_id") < batch_id)
+        pairs = paired_snapshots(new_lists, all_pages).union(paired_snapshots(old_lists, new_pages))
+        append_batch(store, PAIRED_SNAPSHOTS, pairs, batch_id)
+
+    drain(run.stream(CAPTURES), store, PAIRED_SNAPSHOTS, take_batch)
     return run.store.read(PAIRED_SNAPSHOTS)
 
 

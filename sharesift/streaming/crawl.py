@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 
 from sharesift.functions.clock import period_number, period_start
 from sharesift.functions.urls import page_kind
+from sharesift.operators.lineage import materialize, materialize_and_count
+from sharesift.operators.sequences import Sequences, previous, running_sum
 from sharesift.pages.captures import ARRIVAL, is_good
 from sharesift.run import Run
 from sharesift.schemas import CAPTURES
@@ -19,6 +22,7 @@ FETCH_HEALTH = "fetch_health"
 FETCH_SESSIONS = "fetch_sessions"
 MIN_ATTEMPTS_FOR_ALERT = 5
 SESSION_GAP = timedelta(seconds=120)
+URL_DAY = ("url", "day")
 
 
 def hourly_health(captures: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
@@ -67,34 +71,45 @@ def bursts(captures: DataFrame) -> DataFrame:
         F.lit(1).alias("attempts"),
         (~is_good()).cast("int").alias("failures"),
     )
-    return _combined(singles)
+    return _combined(singles, ["url"]).withColumn("day", F.to_date("started_at"))
 
 
 def merge_sessions(pieces: DataFrame) -> DataFrame:
-    """Join the sessions or bursts of a URL that overlap or lie within one gap of each other."""
-    in_order = Window.partitionBy("url").orderBy("started_at")
+    """Join the sessions or bursts of a URL and day that overlap or lie within one gap of each other."""
+    in_order = Window.partitionBy(*URL_DAY).orderBy("started_at")
     busy_until = F.max("last.fetched_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return _combined(
-        pieces.withColumn("follows_gap", F.col("started_at") > busy_until + SESSION_GAP).withColumn(
-            "piece", F.count_if("follows_gap").over(in_order)
-        )
-    )
+    marked = pieces.withColumn("follows_gap", F.col("started_at") > busy_until + SESSION_GAP)
+    return _combined(marked.withColumn("piece", F.count_if("follows_gap").over(in_order)), URL_DAY)
+
+
+def across_midnight(daily: DataFrame) -> DataFrame:
+    """Join the sessions that go on from one day into the next. Only those next to midnight are compared."""
+    started, ended, day = F.col("started_at"), F.col("last.fetched_at"), F.col("day")
+    at_edge = (F.to_date(started - SESSION_GAP) < day) | (F.to_date(ended + SESSION_GAP) > day)
+    edges, size = materialize_and_count(daily.where(at_edge))
+    timeline = Sequences.fit(edges, "url", ["started_at"], size)
+    follows_gap = F.when(started > F.col("busy_until") + SESSION_GAP, 1).otherwise(0)
+    numbered = timeline.scan(timeline.scan(edges, busy_until=previous(ended)), piece=running_sum(follows_gap))
+    return daily.where(~at_edge).drop("day").unionByName(_combined(numbered, ["url"]))
 
 
 def stream_retry_sessions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Group each URL's requests into bursts of retries, and report those that had failures.
 
-    All sessions are stored, since a late capture can add a failure to one or join two of them.
+    All sessions are stored, since a late capture can add a failure to one or join two of them. They
+    are kept per URL and day, so a batch reads and rewrites only the days that it touches, and no task
+    gets more than a day of a much-polled URL.
     """
     run = Run(spark, data_dir, settings)
-    sessions = KeyedTable(run.store, FETCH_SESSIONS, ["url"])
+    sessions = KeyedTable(run.store, FETCH_SESSIONS, URL_DAY, split_by=["day"])
 
     def take_batch(captures: DataFrame, batch_id: int) -> None:
-        sessions.upsert(merge_sessions(sessions.with_stored(bursts(captures), "url")), batch_id)
+        pieces = sessions.with_stored(materialize(bursts(captures)), *URL_DAY)
+        sessions.upsert(merge_sessions(pieces), batch_id)
 
     drain(run.stream(CAPTURES), run.store, sessions.name, take_batch)
     return (
-        sessions.read()
+        across_midnight(sessions.read())
         .where(F.col("failures") > 0)
         .select(
             "url",
@@ -107,9 +122,9 @@ def stream_retry_sessions(spark: SparkSession, data_dir: str, settings: Settings
     )
 
 
-def _combined(pieces: DataFrame) -> DataFrame:
+def _combined(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
     return (
-        pieces.groupBy("url", "piece")
+        pieces.groupBy(*keys, "piece")
         .agg(
             F.min("started_at").alias("started_at"),
             F.max("last").alias("last"),

@@ -42,7 +42,8 @@ def stream_latest_snapshot(spark: SparkSession, data_dir: str, settings: Setting
     """Maintain a table of each company's latest snapshot, so that screens need not read history."""
     run = Run(spark, data_dir, settings)
     latest = KeyedTable(run.store, LATEST_SNAPSHOTS, ["ticker"])
-    drain(latest_so_far(run.stream(HISTORY)), run.store, latest.name, latest.upsert, "update")
+    history, start = run.follow(HISTORY)
+    drain(latest_so_far(history), run.store, latest.name, latest.upsert, "update", start)
     return latest.read()
 
 
@@ -59,5 +60,6 @@ def stream_screen_refresh(spark: SparkSession, data_dir: str, settings: Settings
         stamped = published.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         append_batch(run.store, SHORTLIST_HISTORY, stamped, batch_id)
 
-    drain(latest_so_far(run.stream(HISTORY)), run.store, LIVE_SHORTLIST, take_batch, "update")
+    history, start = run.follow(HISTORY)
+    drain(latest_so_far(history), run.store, LIVE_SHORTLIST, take_batch, "update", start)
     return run.store.read(LIVE_SHORTLIST)

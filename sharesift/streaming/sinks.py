@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sharesift.operators.frames import stack
@@ -17,6 +17,7 @@ from sharesift.operators.joins import look_up
 from sharesift.sources.store import VERSION, Store
 
 MAX_UNFOLDED_BATCHES = 16
+BATCHES_PER_START = 10**9
 
 
 def drain(
@@ -25,13 +26,17 @@ def drain(
     name: str,
     take_batch: Callable[[DataFrame, int], None],
     output_mode: str = "append",
+    start: int = 0,
 ) -> None:
-    """Process all that has arrived since the stream of this name last ran on the store, then stop."""
+    """Process all that has arrived since the stream of this name last ran on the store, then stop.
+
+    With a new ``start`` the stream begins anew, and its batches are numbered apart from all earlier ones.
+    """
     query = (
         stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{store.root}/_streams/{name}")
+        .option("checkpointLocation", f"{store.root}/_streams/{name}/{start}")
         .trigger(availableNow=True)
-        .foreachBatch(take_batch)
+        .foreachBatch(lambda rows, batch_id: take_batch(rows, start * BATCHES_PER_START + batch_id))
         .start()
     )
     try:
@@ -45,13 +50,20 @@ def batch_run(batch_id: int) -> str:
     return f"batch-{batch_id}"
 
 
-def append_batch(store: Store, table: str, rows: DataFrame, batch_id: int) -> None:
+def append_batch(
+    store: Store, table: str, rows: DataFrame, batch_id: int, split_by: Sequence[str] = ()
+) -> None:
     """Append a micro-batch unless the table already has it."""
     if store.has_run(table, batch_run(batch_id)):
         # Stateful operators commit their state only once their whole output has been read.
         rows.write.format("noop").mode("append").save()
     else:
-        store.append(table, rows, batch_run(batch_id))
+        store.append(table, _gathered(rows, split_by), batch_run(batch_id), split_by=split_by)
+
+
+def among_days(days: DataFrame) -> Column:
+    """Whether ``day`` is one of those in the table. As literals, they limit the folders that a scan reads."""
+    return F.col("day").isin([day for (day,) in days.distinct().collect()])
 
 
 @dataclass(frozen=True)
@@ -60,19 +72,23 @@ class KeyedTable:
 
     An upsert only appends, so its cost follows the batch and not the table. Reading keeps each
     key's rows that are greatest in ``newest_by``, by default those written last. Now and then the
-    appended batches are folded into one.
+    appended batches are folded into one. ``split_by`` names keys that get a folder per value.
     """
 
     store: Store
     name: str
     keys: Sequence[str]
     newest_by: Sequence[str] = (VERSION,)
+    split_by: Sequence[str] = ()
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Store all rows of the keys that a micro-batch has changed."""
-        append_batch(self.store, self.name, rows, batch_id)
+        """Store all rows of the keys that a micro-batch has changed. A stream's first replaces the table."""
+        if batch_id % BATCHES_PER_START == 0 and not self.store.has_run(self.name, batch_run(batch_id)):
+            self._replace(rows, batch_run(batch_id))
+            return
+        append_batch(self.store, self.name, rows, batch_id, self.split_by)
         if len(self.store.live_versions(self.name)) > MAX_UNFOLDED_BATCHES:
-            self.store.replace(self.name, self.read(), f"fold-{batch_id}", allow_empty=True)
+            self._replace(self.read(), f"fold-{batch_id}")
 
     def read(self) -> DataFrame:
         """The current rows of every key."""
@@ -80,18 +96,29 @@ class KeyedTable:
             return self.store.read(self.name)
         return self._newest(self.store.read(self.name, with_version=True))
 
-    def with_stored(self, rows: DataFrame, column: str) -> DataFrame:
-        """The rows, stacked on the table's current rows that share a value of ``column`` with them.
+    def with_stored(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """The rows, stacked on the table's current rows that share their values in these columns.
 
-        All stored rows of a key must agree in that column.
+        All stored rows of a key must agree in them. If ``day`` is one, only those days are read.
         """
         if not self.store.exists(self.name):
             return rows
         stored = self.store.read(self.name, with_version=True)
-        touched = look_up(stored, rows.select(column).distinct(), [column], "left_semi")
+        if "day" in columns:
+            stored = stored.where(among_days(rows.select("day")))
+        touched = look_up(stored, rows.select(*columns).distinct(), columns, "left_semi")
         return stack([self._newest(touched), rows])
 
+    def _replace(self, rows: DataFrame, run_id: str) -> None:
+        gathered = _gathered(rows, self.split_by)
+        self.store.replace(self.name, gathered, run_id, allow_empty=True, split_by=self.split_by)
+
     def _newest(self, rows: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.keys).orderBy(*map(F.desc, self.newest_by))
         ranked = rows.withColumn("_rank", F.rank().over(newest_first))
         return ranked.where(F.col("_rank") == 1).drop("_rank", VERSION)
+
+
+def _gathered(rows: DataFrame, split_by: Sequence[str]) -> DataFrame:
+    """Bring the rows of each folder together, so that not every task writes a file to each."""
+    return rows.hint("rebalance", *split_by) if split_by else rows

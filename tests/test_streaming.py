@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pathlib import Path
 from random import Random
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -16,7 +17,7 @@ from sharesift.settings import Settings
 from sharesift.sources.store import Store
 from sharesift.streaming import sinks
 from sharesift.streaming.screen import SHORTLIST_HISTORY
-from tests.builders import add_file
+from tests.builders import Crawl, add_file, company_page, figures_page
 from tests.compare import assert_matches_sql, assert_rows, connect
 from tests.messy_market import write_messy_market
 
@@ -71,6 +72,40 @@ def test_shuffled_arrival_and_a_restart(spark, market, tmp_path, name, table):
         assert_rows(published, [(0, 30), (1, 30), (2, 30)])
 
 
+@pytest.mark.parametrize("name", ["stream_retry_sessions", "stream_fundamentals_snapshot"])
+def test_late_rows_meet_across_midnight_and_other_days_are_not_read(spark, tmp_path, name):
+    job, settings = entry_points()[name], Settings(store=str(tmp_path / "store"))
+    midnight = 15 * 3600
+    crawl = Crawl().add("figures", "L", figures_page(A=1), seconds=midnight - 60)
+    for seconds in (midnight - 100, midnight + 110, 10 * 86_400):
+        crawl.add("company", "A", None, 503, seconds=seconds)
+        crawl.add("company", "A", company_page(), seconds=seconds)
+    add_file(tmp_path, CAPTURES, crawl)
+    job(spark, str(tmp_path), settings)
+
+    crawl.add("company", "A", company_page(), seconds=midnight + 10)
+    crawl.add("figures", "L", figures_page(A=2), seconds=midnight - 1)
+    add_file(tmp_path, CAPTURES, crawl[-2:])
+    with unreadable_during_batches(tmp_path.glob("store/*/*/day=2025-03-13/*.parquet"), job):
+        result = job(spark, str(tmp_path), settings)
+    assert_matches_sql(result, connect(tmp_path), sql_for(name))
+
+
+def unreadable_during_batches(paths, job):
+    """Garble these files while the job's stream runs, so that it fails if it reads one."""
+    contents = {path: path.read_bytes() for path in paths}
+    assert contents
+
+    def drain(*arguments):
+        for path, content in contents.items():
+            path.write_bytes(bytes(len(content)))
+        sinks.drain(*arguments)
+        for path, content in contents.items():
+            path.write_bytes(content)
+
+    return patch(f"{job.__module__}.drain", drain)
+
+
 def test_a_keyed_table_folds_its_batches(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(sinks, "MAX_UNFOLDED_BATCHES", 2)
     table = sinks.KeyedTable(Store(spark, str(tmp_path)), "t", ["key"])
