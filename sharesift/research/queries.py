@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sharesift.history.prices import forward_returns
 from sharesift.operators.ranking import Ranking
-from sharesift.research import performance, stability
+from sharesift.research import past_runs, performance, stability
 from sharesift.research.replay import monthly_scores
 from sharesift.run import Run
+from sharesift.schemas import PAST_SCREENS
 from sharesift.screens.first_stage import with_first_stage_rank, with_list_position
 from sharesift.settings import DEFAULTS, Settings
 
@@ -17,7 +19,7 @@ def monthly_screen_replay(spark: SparkSession, data_dir: str, settings: Settings
     """Store the whole ranking of every past month, from what was known at its end."""
     run = Run(spark, data_dir, settings)
     rankings = with_list_position(with_first_stage_rank(_scores(run))).rows.drop("rank_sum")
-    return run.save("monthly_rankings", rankings, split_by=["month_start"])
+    return run.save("monthly_rankings", rankings.hint("rebalance", "month_start"), split_by=["month_start"])
 
 
 def screen_backtest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -55,5 +57,21 @@ def buffered_shortlist(spark: SparkSession, data_dir: str, settings: Settings =
     return stability.buffered_holdings(_scores(run), run.screen.size)
 
 
+def screen_run_recovery(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Split the screens of old runs into those runs; store them without repeats, and report the repeats."""
+    run = Run(spark, data_dir, settings)
+    rows = past_runs.recover_runs(run.table(PAST_SCREENS))
+    about_run = ["run_id", "run_ts", "run_rows", "repeat_of"]
+    run.save("past_screen_runs", rows.where(F.isnull("repeat_of")).drop("repeat_of"))
+    run.report("repeated_screen_runs", rows.where(F.isnotnull("repeat_of")).select(about_run).distinct())
+    return rows.select("row_id", "ticker", "final_rank", *about_run)
+
+
+def published_pick_returns(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Measure what the picks that old runs published have earned after three, six and twelve months."""
+    run = Run(spark, data_dir, settings)
+    return past_runs.pick_returns(past_runs.recover_runs(run.table(PAST_SCREENS)), run.history)
+
+
 def _scores(run: Run) -> Ranking:
     return monthly_scores(run.history, run.statements, run.screen)

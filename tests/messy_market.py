@@ -26,7 +26,7 @@ CLOCK_CHANGES = [datetime(2024, 3, 10, 2, 30), datetime(2023, 11, 5, 1, 30)]
 
 
 def write_messy_market(folder: Path, seed: int = 0) -> str:
-    """Write all six input tables and return their folder."""
+    """Write the input tables and return their folder."""
     dice = _Dice(seed)
     sources = [(7, "L1", "large"), (3, "M1", "mid"), (5, "S1", "small"), (9, "GONE", "mid")]
     return write_inputs(
@@ -40,6 +40,7 @@ def write_messy_market(folder: Path, seed: int = 0) -> str:
         fundamentals_history=dice.history(),
         yearly_statements=dice.statements(),
         rating_history=dice.ratings(),
+        past_screens=dice.past_screens(),
     )
 
 
@@ -106,6 +107,21 @@ class _Dice(Random):
         ]
         return rows + self.sample(rows, 40)
 
+    def past_screens(self) -> list[dict]:
+        def pick(stamp: datetime) -> dict:
+            rank = self.mostly(self.randint(2, 20) / 2, [None, math.nan])
+            figures = {"final_rank": rank, "roce_pct": self.choice(ODD_DOUBLES)}
+            return {"ticker": self.ticker(), "snapshot_ts": self.mostly(stamp, [self.stamp()]), **figures}
+
+        def by_rank(row: dict) -> tuple:
+            return row["final_rank"] if (row["final_rank"] or 0) > 0 else math.inf, self.random()
+
+        stamps = [self.stamp() for _ in range(30)]
+        runs = [[pick(stamp) for _ in range(self.choice([1, 3, 8, 60]))] for stamp in stamps]
+        runs += [run[self.mostly(0, [1], 0.3) :] for run in self.choices(runs, k=15)]
+        rows = [row for run in self.sample(runs, len(runs)) for row in sorted(run, key=by_rank)]
+        return [{"row_id": 3 * number - 20, **row} for number, row in enumerate(rows)]
+
     def count(self) -> str | None:
         return self.mostly(str(self.randint(0, 12)), [None, "-", "007", "1234567890", "-1"], 0.03)
 

@@ -36,6 +36,7 @@ ORDERED = [
     "statement_growth",
     "statement_upsert",
     "stream_consensus_changes",
+    "published_pick_returns",
 ]
 
 
