@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from sharesift.functions.urls import url_for
 from sharesift.operators.frames import keep_columns, small_frame, stack
 from sharesift.operators.selection import last_per_key
-from sharesift.pages.captures import daily_pages
+from sharesift.pages.captures import daily_pages, is_good
 from sharesift.pages.companies import read_details
 from sharesift.pages.index_lists import read_figure_pages
 from sharesift.plans.collect import LIST_COLUMNS, LIST_PLACE
 from sharesift.run import Run
 from sharesift.schemas import COMPANY_DETAILS
+from sharesift.session import scratch_folder
 from sharesift.settings import DEFAULT_SITE, DEFAULTS, Settings, Site
 from sharesift.sources.store import VERSION, Store
 
@@ -37,14 +38,18 @@ def snapshot_backfill(
     """Store one run of snapshots for every day of the archive, each from that day's pages alone.
 
     A finished day is skipped unless it is listed in ``again`` or has gained captures since. The
-    days of one step share their Spark jobs and count as finished together.
+    days of one step share their Spark jobs and count as finished together. The archive's pages are
+    read once, however many steps there are.
     """
     run = Run(spark, data_dir, settings)
     pending = _pending_days(run, again)
+    captures = run.captures.withColumn("day", F.to_date("fetched_at"))
+    if len(pending) > DAYS_PER_STEP:
+        captures = _split_by_day(captures.where(is_good() & F.col("day").isin([day for day, _ in pending])))
     for step in batched(pending, DAYS_PER_STEP):
-        _backfill(run, dict(step))
+        _backfill(run, captures, dict(step))
     if not run.store.exists(FINISHED_DAYS):
-        _backfill(run, {})
+        _backfill(run, captures, {})
     return read_days(run.store, DAILY_SNAPSHOTS).select(
         "run_day", *LIST_PLACE, "ticker", "snapshot_ts", "market_cap_m", "sector", "price_p", "roce_pct"
     )
@@ -87,13 +92,18 @@ def _pending_days(run: Run, again: Collection[date]) -> list[tuple[date, int]]:
     return sorted(days.collect())
 
 
-def _backfill(run: Run, days: Mapping[date, int]) -> None:
+def _split_by_day(captures: DataFrame) -> DataFrame:
+    """A copy with a folder per day. Parquet cannot skip rows by a stamp without a zone, but folders can."""
+    spark = captures.sparkSession
+    folder = scratch_folder(spark, "captures-by-day")
+    captures.hint("rebalance", "day").write.parquet(folder, partitionBy="day")
+    return spark.read.schema(captures.schema).parquet(folder)
+
+
+def _backfill(run: Run, captures: DataFrame, days: Mapping[date, int]) -> None:
     """Write the days under a new attempt id, which counts once ``finished_days`` names it."""
     log.info("backfilling %s", ", ".join(map(str, days)))
-    day = F.col("fetched_at").cast("date")
-    # Only the range reaches the Parquet scan.
-    in_range = day.between(min(days, default=None), max(days, default=None))
-    captures = run.captures.where(in_range & day.isin(list(days)))
+    captures = captures.where(F.col("day").isin(list(days))).drop("day")
     snapshots, rejects = daily_snapshots(run.index_sources, captures, run.site)
     finished = small_frame(captures.sparkSession, "run_day date, captures bigint", days.items())
     attempt = uuid.uuid4().hex

@@ -3,19 +3,27 @@
 from __future__ import annotations
 
 import csv
+from collections import Counter
 from contextlib import suppress
 from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from sharesift import schemas
-from sharesift.plans import backfill, collect, maintain, publish
-from sharesift.plans.refresh import STAGES, full_refresh
+from sharesift.pages import companies
+from sharesift.pages.queries import all_company_figures
+from sharesift.plans import backfill, collect, imports, maintain, publish
+from sharesift.plans.refresh import STAGES, UnfinishedStages, full_refresh
+from sharesift.research.queries import monthly_screen_replay
 from sharesift.schemas import CAPTURES, HISTORY, REJECTS, SCREEN_HISTORY, STATEMENTS, UNIVERSE
 from sharesift.settings import Screen, Settings, Site
 from sharesift.sources.store import EmptyReplacement, Store
+from sharesift.steps.pages import drop_column_at
+from sharesift.steps.tables import latest_snapshot
+from sharesift.streaming.screen import stream_latest_snapshot
 from tests import builders
 from tests.builders import Crawl, company_page, figures_page, members_page, ratings_page
 from tests.compare import assert_rows, rows_of
@@ -173,6 +181,93 @@ def test_a_failed_stage_stops_only_those_that_need_it(spark, data_dir, settings,
     assert [store.exists(stage.table) for stage in STAGES.values()] == [True, False, True, False]
 
 
+def test_a_named_stage_waits_for_its_needs_and_company_pages_are_parsed_once(
+    spark, data_dir, settings, store, monkeypatch
+):
+    parse, parsed = companies.with_tables, []
+    monkeypatch.setattr(companies, "with_tables", lambda *given: parsed.append(given[1]) or parse(*given))
+    for stage in ("universe", "statements"):
+        with pytest.raises(UnfinishedStages, match="fundamentals"):
+            full_refresh(spark, data_dir, settings, stage="screen")
+        full_refresh(spark, data_dir, settings, stage=stage)
+    full_refresh(spark, data_dir, settings)
+    assert_refreshed_once(store, settings)
+    assert parsed == [{2, 3, 9}]
+    assert store.last_count(HISTORY) == 45
+
+
+def test_the_stream_of_latest_snapshots_follows_the_store(spark, data_dir, settings):
+    columns = ["ticker", "seq", "market_cap_m"]
+    assert_rows(stream_latest_snapshot(spark, data_dir, settings).select(columns), [("OLD", 41, 1000)])
+    changes = [collect.fundamentals_snapshot, collect.fundamentals_snapshot, maintain.history_compaction]
+    for number, (change, rows_seen) in enumerate(zip(changes, (4, 6, 3), strict=True)):
+        change(spark, data_dir, replace(settings, run_id=f"run {number}"))
+        streamed = stream_latest_snapshot(spark, data_dir, settings)
+        due = latest_snapshot(spark, data_dir, settings).select(columns)
+        assert_rows(streamed.select(columns), rows_of(due))
+        assert streamed.groupBy().sum("rows_seen").first()[0] == rows_seen
+
+
+def test_published_reports_can_be_imported_under_either_header(spark, messy_dir, settings, tmp_path):
+    published = rows_of(publish.publish_screen(spark, messy_dir, settings).replace("", None))
+    fields = publish.export_old_report(spark, messy_dir, report_path=f"{tmp_path}/old/report.txt")
+    first_record = fields.where("record_pos = 0").orderBy("field_pos").collect()
+    assert [row.header or "" for row in first_record] == list(schemas.REPORT_FIELDS.values())
+    assert fields.count() == 76 * len(published)
+    activities = fields.where("header = 'Activity'").orderBy("record_pos").collect()
+    assert [row.text_value or "" for row in activities] == [row["activity"] for row in report_of(settings)]
+    for folder in (f"{tmp_path}/old", settings.store):
+        assert_rows(imports.import_old_reports(spark, folder).drop("report_sha256"), published)
+
+
+def test_declared_figures_agree_with_the_details_and_others_are_reported(spark, medium_dir, settings, store):
+    figures = all_company_figures(spark, medium_dir, settings).collect()
+    found = {
+        (ticker, name): text if name in schemas.TEXT_DETAILS else number
+        for ticker, *_, name, text, number in figures
+    }
+    for details in collect.company_details(spark, medium_dir).collect():
+        assert [found.get((details.ticker, name)) for name in schemas.COMPANY_DETAILS] == list(details[1:])
+    assert len({row[:3] for row in figures}) == len(figures)
+    undeclared = Counter((row.block, row.label_key) for row in figures if row.column_name is None)
+    assert undeclared and ("profile", "Name") not in undeclared
+    assert_rows(store.read("undeclared_labels").drop("label"), [(*key, n) for key, n in undeclared.items()])
+
+
+def test_dropping_the_link_column_keeps_all_after_it(spark, tmp_path):
+    wide = Crawl().add("figures", "BIG", builders.page({1: builders.html_table(["abcdefghi"])}))
+    cells = drop_column_at(spark, builders.write_inputs(tmp_path, captured_pages=wide))
+    assert_rows(cells.select("col_idx", "text"), enumerate("abcdefhi"))
+
+
+def test_a_sliced_replay_writes_one_file_per_month(spark, messy_dir, settings, sliced, configure):
+    configure("spark.sql.shuffle.partitions", 32)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    replay = monthly_screen_replay(spark, messy_dir, settings)
+    assert len(replay.inputFiles()) == replay.select("month_start").distinct().count()
+
+
+def test_no_step_of_a_long_backfill_reads_the_archive(spark, data_dir, crawl, settings, store, monkeypatch):
+    known, step, sources = len(crawl), backfill.daily_snapshots, []
+    for day in range(1, 70):
+        crawl.add("figures", "BIG", figures_page(AAA=day), days=day)
+        crawl.add("company", "AAA", company_page(), days=day)
+    builders.add_file(Path(data_dir), CAPTURES, crawl[known:])
+
+    def stop_at_the_second_step(index_sources, captures, site):
+        sources.append(captures.select(F.input_file_name()).distinct().collect())
+        if len(sources) == 2:
+            raise Stopped
+        return step(index_sources, captures, site)
+
+    monkeypatch.setattr(backfill, "daily_snapshots", stop_at_the_second_step)
+    with pytest.raises(Stopped):
+        backfill.snapshot_backfill(spark, data_dir, settings)
+    assert backfill.snapshot_backfill(spark, data_dir, settings).count() == 4 + 69
+    assert list(map(len, sources)) == [31, 31, 31, 8]
+    assert all("/day=" in path for files in sources for (path,) in files)
+
+
 def test_the_first_snapshot_creates_the_history(spark, tmp_path, crawl, settings, store):
     fresh = builders.write_inputs(
         tmp_path / "fresh",
