@@ -10,16 +10,12 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from sharesift.schemas import DECLARED
-
 
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for each input table in the folder."""
     connection = duckdb.connect()
-    for table in DECLARED:
-        path = Path(data_dir) / f"{table}.parquet"
-        if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection
 
 

@@ -13,6 +13,13 @@ from sharesift.operators.slicing import ROWS_PER_SLICE
 from tests.messy_market import write_messy_market
 
 
+def data_folder(scale):
+    """The sample tables of one size."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session whose time zone is not UTC, because no result may depend on it."""
@@ -38,13 +45,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def small_dir():
     """About 40 companies."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
     """About 400 companies."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
