@@ -111,7 +111,7 @@ class SqlTables:
         load = F.lit(_load_id(table, run_id)).cast("bigint")
         extras = {SHARD: F.pmod(F.hash("*"), F.lit(SHARDS)), LOAD: load}
         # Spark would declare a column NOT NULL if these rows can have none, but later rows may.
-        nullable = {name: F.when(F.lit(True), F.col(quoted(name))) for name in rows.columns}
+        nullable = {name: F.when(F.isnotnull(quoted(name)), F.col(quoted(name))) for name in rows.columns}
         try:
             for _ in range(STAGING_ATTEMPTS):
                 self._write(staged, rows.withColumns(nullable | extras), size)
