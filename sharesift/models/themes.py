@@ -6,9 +6,11 @@ and nothing has to fit one machine. Sums are taken in fixed point, so partitioni
 
 from __future__ import annotations
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sharesift.functions.arrays import literal_array
 from sharesift.functions.text import words
 from sharesift.operators.frames import small_frame
 from sharesift.operators.joins import look_up
@@ -24,13 +26,14 @@ def discover_themes(snapshots: DataFrame, themes: int = 12, words_per_label: int
     """The main theme of each company that has a description.
 
     ``theme`` lists the theme's leading words, and ``theme_weight`` is the cosine between it and the
-    description. A description that shares no telling word with any theme has ``theme_id`` -1.
+    description. Stop words and the company's own name say nothing about its business. A description
+    that shares no other word with any theme has ``theme_id`` -1.
     """
-    described, size = materialize_and_count(
-        snapshots.dropna(subset="activity").select(
-            "ticker", "sector", F.array_distinct(words(F.col("activity"))).alias("words")
-        )
-    )
+    stop_words = literal_array(StopWordsRemover.loadDefaultStopWords("english"), "array<string>")
+    idle = F.concat(stop_words, words(F.coalesce("name", F.lit(""))))
+    telling = F.array_except(words(F.col("activity")), idle).alias("words")
+    texts = snapshots.dropna(subset="activity").select("ticker", "sector", telling)
+    described, size = materialize_and_count(texts)
     uses = described.select("ticker", "sector", F.explode("words").alias("word"))
     vocabulary = materialize(_weighted_words(described, uses, size))
     length = F.sqrt(_sum(F.col("weight") ** 2, Window.partitionBy("ticker")))

@@ -75,6 +75,9 @@ def test_themes_are_found_across_sectors_beside_strong_sector_words(spark):
         for i in range(3 if "rare" in theme else 300)
     ]
     table = small_frame(spark, DESCRIBED, [*rows, ("none-0", "S0", ""), ("silent-0", "S0", None)])
+    name = F.when(F.col("ticker").rlike("[0-2]$"), "Made Up Holdings")
+    named = F.concat(F.coalesce(name, F.lit("")), F.lit(" "), "activity")
+    table = table.withColumns({"name": name, "activity": named})
     themes = discover_themes(table, 4)
     found = themes.toPandas().assign(planted=lambda rows: rows.ticker.str.split("-").str[0])
     labels = found.groupby("planted").theme.agg(lambda labels: {frozenset(x.split(", ")) for x in labels})
