@@ -24,13 +24,14 @@ from pyspark.sql import functions as F
 
 from sharesift.llm.collisions import colliding_entries
 from sharesift.llm.hashing import draw
-from sharesift.llm.tasks import as_lists, map_task, settle
+from sharesift.llm.tasks import as_lists, map_task, settle, splittable
 from sharesift.operators.components import connected_components
 from sharesift.session import shuffle_partitions
 
 # An item counts as this many elements at least, so a block has at most its number of items.
 ELEMENTS_PER_ITEM = 2048
 COLUMNS_AT_ONCE = 4096
+LINKS_AT_ONCE = 250_000
 
 
 @dataclass(frozen=True)
@@ -75,7 +76,7 @@ def similar_classes(
     blocks = F.ceil(F.sum(F.greatest("size", F.lit(ELEMENTS_PER_ITEM))) / block_elements)
     members = _group_members(sketches.where(F.col("size") > 0))
     hub = F.max_by("item", F.struct("crowd", "item"))
-    groups = settle(members.groupBy("group").agg(hub.alias("hub"), blocks.alias("blocks")))
+    groups = splittable(members.groupBy("group").agg(hub.alias("hub"), blocks.alias("blocks")))
     members = settle(members.join(groups, "group").drop("crowd"))
     sets = settle(sets_of(members.select("item").distinct()))
     link = partial(_link_in_tiles, sets=sets, threshold=similarity.threshold)
@@ -88,17 +89,40 @@ def similar_classes(
     beside_hub = links.select("group", "item", F.col("label").alias("hub"))
     strays = settle(divided.where(~is_hub).join(beside_hub, ["group", "item", "hub"], "left_anti"))
     if not strays.isEmpty():
-        stray_blocks = settle(strays.groupBy("group").agg(blocks.alias("stray_blocks")))
+        stray_blocks = splittable(strays.groupBy("group").agg(blocks.alias("stray_blocks")))
         visits = F.transform(_all_of("blocks"), lambda block: F.array(_one_of("stray_blocks"), block))
         hosts = F.transform(_all_of("stray_blocks"), lambda block: F.array(block, _one_of("blocks")))
         visitors = strays.join(stray_blocks, "group").withColumn("tile", F.explode(visits))
         visited = divided.join(stray_blocks, "group").withColumn("tile", F.explode(hosts))
         links = links.union(link(visitors.unionByName(visited)))
-    roots = connected_components(links.select("item", "label")).toDF("item", "root")
+    roots = connected_components(_shortened(links)).toDF("item", "root")
     rooted = sketches.drop("size", "buckets").join(roots, "item", "left")
     return settle(rooted.withColumn("root", F.coalesce("root", "item")))
 
 
+def _shortened(links: DataFrame) -> DataFrame:
+    """Turn each bounded share of the links into stars, which leaves fewer passes over them all."""
+    links = settle(links.select("item", "label"))
+    shares = links.coalesce(links.count() // LINKS_AT_ONCE + 1)
+    return map_task(shares, _as_stars, "item bigint, label bigint")
+
+
+def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    def root(item: int) -> int:
+        while (parent := parents.get(item, item)) != item:
+            parents[item] = parents.get(parent, parent)
+            item = parent
+        return item
+
+    links = (link for batch in batches for link in zip(*batch.to_pydict().values(), strict=True))
+    for share in batched(links, LINKS_AT_ONCE):
+        parents: dict[int, int] = {}
+        for link in share:
+            lesser, greater = sorted(map(root, link))
+            parents[greater] = lesser
+        yield list(parents), list(map(root, parents))
+
+
 def _one_of(blocks: str) -> Column:
     return F.pmod(F.xxhash64("item"), F.col(blocks))
 
@@ -114,10 +138,10 @@ def _group_members(sketches: DataFrame) -> DataFrame:
     """
     entries = settle(colliding_entries(sketches.selectExpr("item", "size", "buckets AS bucket"), "bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("item").alias("pivot"), F.count("*").alias("crowd"))
-    shared = entries.join(settle(buckets.where(F.col("crowd") > 1)), "bucket")
+    shared = entries.join(splittable(buckets), "bucket")
     crowd = F.sum("crowd").alias("crowd")
     pivots = settle(shared.groupBy("pivot", "item", "size").agg(crowd))
-    homes = settle(pivots.groupBy("item").agg(F.min("pivot")).toDF("pivot", "group"))
+    homes = splittable(pivots.groupBy("item").agg(F.min("pivot")).toDF("pivot", "group"))
     return settle(pivots.join(homes, "pivot").groupBy("group", "item", "size").agg(crowd))
 
 

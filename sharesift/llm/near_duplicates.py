@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from sharesift.llm.banding import Similarity, similar_classes
 from sharesift.llm.darts import dart_signatures, weight_regions
-from sharesift.llm.tasks import as_lists, beside_texts, decoded, map_texts, settle
+from sharesift.llm.tasks import as_lists, beside_texts, decoded, map_texts, settle, splittable
 from sharesift.llm.words import Words
 from sharesift.operators.selection import first_per_key
 
@@ -72,7 +72,7 @@ def _classify(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataF
 
     rooted = similar_classes(distinct, sets_of, similarity)
     first = F.min(F.struct(F.isnull("doc_id").alias("has_no_id"), "doc_id", "item"))
-    firsts = settle(rooted.groupBy("root").agg(first.alias("first")))
+    firsts = splittable(rooted.groupBy("root").agg(first.alias("first")))
     return sketches, rooted.join(firsts, "root").select("item", "copies", "first")
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from sharesift.llm.banding import Similarity, similar_classes
 from sharesift.llm.hashing import bounds_of, earlier_equals, odd_factors
 from sharesift.llm.pasted import ROW, Windows, pasted_spans, stretch_ends
-from sharesift.llm.tasks import as_lists, beside_texts, decoded, map_texts, settle, text_version
+from sharesift.llm.tasks import as_lists, beside_texts, decoded, map_texts, settle, splittable, text_version
 from sharesift.llm.words import Words
 from sharesift.operators.selection import first_per_key
 
@@ -41,7 +41,7 @@ def remove_repeated_passages(
     rows = docs.select(F.col("doc_id").cast("bigint"), text_version().alias("version"), "text")
     named = rows.where(F.col("doc_id").isNotNull())
     windows = Windows(min_words)
-    paragraphs = settle(_repeated_paragraphs(named, min_words, similarity))
+    paragraphs = _repeated_paragraphs(named, min_words, similarity)
     cuts = beside_texts(paragraphs.join(stretch_ends(named, windows), ROW, "full"))
     columns = "doc_id bigint, text string, removed array<struct<start: bigint, end: bigint>>"
     return map_texts(rows.join(cuts, ROW, "left"), partial(_cut, windows), columns)
@@ -59,7 +59,7 @@ def _repeated_paragraphs(texts: DataFrame, min_words: int, similarity: Similarit
         return map_texts(holders, partial(_wanted_sets, similarity), "item bigint, elements array<bigint>")
 
     rooted = similar_classes(firsts.select("item", "size", "buckets", "doc_id"), sets_of, similarity)
-    keepers = settle(rooted.groupBy("root").agg(F.min("doc_id").alias("keeper")))
+    keepers = splittable(rooted.groupBy("root").agg(F.min("doc_id").alias("keeper")))
     return (
         sketches.join(rooted.join(keepers, "root").select("item", "keeper"), "item")
         .where(F.col("doc_id") != F.col("keeper"))

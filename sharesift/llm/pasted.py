@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from sharesift.llm.collisions import colliding_entries
 from sharesift.llm.hashing import odd_factors
-from sharesift.llm.tasks import as_lists, beside_texts, decoded, map_texts, settle
+from sharesift.llm.tasks import as_lists, beside_texts, decoded, map_texts, settle, splittable
 from sharesift.llm.words import Words
 from sharesift.operators.selection import first_per_key
 
@@ -74,7 +74,7 @@ def stretch_ends(texts: DataFrame, windows: Windows) -> DataFrame:
     chosen = settle(map_texts(texts, partial(_choose, windows), columns))
     found = settle(colliding_entries(chosen, "window").withColumn("version", F.col("version").cast("int")))
     holders = found.groupBy("window").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last"))
-    shared = settle(holders.where(F.col("keeper") < F.col("last")).drop("last"))
+    shared = splittable(holders.where(F.col("keeper") < F.col("last")).drop("last"))
     repeats = settle(found.join(shared, "window"))
 
     in_text, position = Window.partitionBy(*ROW).orderBy("position"), F.col("position")

@@ -7,32 +7,33 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
 from sharesift.llm.hashing import bounds_of
 from sharesift.operators.joins import BROADCAST_BYTES, DEFAULT_BROADCAST_BYTES
-from sharesift.operators.lineage import materialize
+from sharesift.operators.lineage import materialize_and_measure
+from sharesift.session import shuffle_partitions
 
 # Working arrays are some fifty times the size of their text, and should stay near the processor.
 BYTES_AT_ONCE = 256 * 1024
 # What a text counts as at least, so that a batch of tiny texts stays small too.
 BYTES_PER_TEXT = 512
+ROWS_PER_READER = 10_000
 ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def settle(rows: DataFrame) -> DataFrame:
-    """Checkpoint the rows, and let Spark free the shuffles behind them at once, as nothing needs them."""
-    settings = rows.sparkSession.conf
-    before = settings.get(SHUFFLE_CLEANUP)
-    settings.set(SHUFFLE_CLEANUP, "true")
-    try:
-        return materialize(rows.select("*"))
-    finally:
-        settings.set(SHUFFLE_CLEANUP, before)
+    """Checkpoint the rows in the shared folder, for several readers and against the loss of executors."""
+    return _settle(rows)[0]
+
+
+def splittable(totals: DataFrame) -> DataFrame:
+    """Hide how an aggregate is partitioned. Only then does Spark split a hot key in a join with it."""
+    return totals.coalesce(shuffle_partitions(totals.sparkSession))
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -45,9 +46,8 @@ def beside_texts(rows: DataFrame) -> DataFrame:
 
     Within the broadcast limit it goes to the texts, which then need no shuffle.
     """
-    seen = Observation()
-    rows = settle(rows.observe(seen, F.sum(F.octet_length(F.to_json(F.struct("*")))).alias("bytes")))
-    return F.broadcast(rows) if (seen.get["bytes"] or 0) <= broadcast_limit(rows.sparkSession) else rows
+    rows, measured = _settle(rows, size=F.sum(F.octet_length(F.to_json(F.struct("*")))))
+    return F.broadcast(rows) if (measured["size"] or 0) <= broadcast_limit(rows.sparkSession) else rows
 
 
 def draw_rows(rows: DataFrame, key: str, size: int) -> DataFrame:
@@ -120,6 +120,19 @@ def text_function(
     return F.arrow_udf(apply, returns)
 
 
+def _settle(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """The shuffles behind a checkpoint are freed at once, and few rows are read back by few tasks."""
+    spark = rows.sparkSession
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        rows, measured = materialize_and_measure(rows, count=F.count("*"), **aggregates)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    readers = max(measured["count"] // ROWS_PER_READER, spark.sparkContext.defaultParallelism)
+    return rows.coalesce(readers), measured
+
+
 def _prefer_small_arrow_batches(spark: SparkSession) -> None:
     """Unless the session has chosen a size: Spark's 64 MB cost each task several new buffers that large."""
     if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
