@@ -14,10 +14,8 @@ from datetime import UTC, datetime
 from functools import partial
 from itertools import chain, groupby
 from operator import itemgetter
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +23,7 @@ from sharesift.llm.hashing import bounds_of
 from sharesift.llm.tasks import map_task, settle, small_batches
 from sharesift.llm.warc_format import DIGEST_PREFIX, PAGE_ID, coalesce_ranges, decode_record, encode_record
 from sharesift.session import shuffle_partitions
-from sharesift.sources.files import Files
+from sharesift.sources.files import Files, task_file_system
 
 PAGE = "page_id bigint, url string, record_type string"
 INDEX = f"{PAGE}, digest string, file string, offset bigint, length bigint"
@@ -113,14 +111,10 @@ def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",))
     return responses.unionByName(resolved, allowMissingColumns=True)
 
 
-def _archive_folder(folder: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(f"{folder}/archives", safe="/:@").replace("s3a://", "s3://"))
-
-
 def _write_files(
     folder: str, date: str, file_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[tuple]:
-    system, path = _archive_folder(folder)
+    system, path = task_file_system(f"{folder}/archives")
     parts = (batch[part] for batch in batches for part in small_batches(batch["payload"]))
     for opening in parts:
         name, size = f"{uuid.uuid4().hex}.warc.gz", 0
@@ -140,7 +134,7 @@ def _write_files(
 
 
 def _read_ranges(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    system, path = _archive_folder(folder)
+    system, path = task_file_system(f"{folder}/archives")
     for batch in batches:
         for name, rows in groupby(batch.to_pylist(), itemgetter("file")):
             with system.open_input_file(f"{path}/{name}") as archive:
