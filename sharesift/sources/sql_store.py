@@ -8,7 +8,7 @@ from sharesift.operators.frames import conform, without_nan
 from sharesift.schemas import COUNTERS, DECLARED, HISTORY, SCREEN_HISTORY, STATEMENTS, UNIVERSE
 from sharesift.settings import Database
 from sharesift.sources.jdbc import SqlTables
-from sharesift.sources.store import Store
+from sharesift.sources.store import Store, Version
 
 IN_DATABASE = (UNIVERSE, HISTORY, STATEMENTS, SCREEN_HISTORY)
 
@@ -29,6 +29,9 @@ class SqlStore(Store):
     def last_count(self, table: str) -> int | None:
         return self.tables.greatest(table, COUNTERS[table])
 
+    def live_versions(self, table: str) -> list[Version]:
+        return [] if table in IN_DATABASE else super().live_versions(table)
+
     def read(self, table: str, with_version: bool = False) -> DataFrame:
         if table not in IN_DATABASE:
             return super().read(table, with_version)
@@ -42,6 +45,7 @@ class SqlStore(Store):
     def replace(self, table: str, rows: DataFrame, run_id: str = "", **options: object) -> DataFrame:
         if table not in IN_DATABASE:
             return super().replace(table, rows, run_id, **options)
+        # The rows pass their checks as files, and are computed only once however often the load is tried.
         checked = super().replace(f"{table}_for_database", rows, run_id, **options)
         self.tables.replace(table, without_nan(conform(checked, DECLARED[table])), run_id)
         return self.read(table)
