@@ -30,6 +30,8 @@ from sharesift.session import shuffle_partitions
 
 # An item counts as this many elements at least, so a block has at most its number of items.
 ELEMENTS_PER_ITEM = 2048
+# Meeting the hub is cheapest in small blocks. Strays are copied to every block, so theirs are wider.
+STRAY_FACTOR = 4
 COLUMNS_AT_ONCE = 4096
 LINKS_AT_ONCE = 250_000
 
@@ -46,7 +48,7 @@ class Similarity:
     shingle_words: int = 5
     hashes: int = 128
     recall: float = 0.9999
-    block_items: int = 256
+    block_items: int = 64
 
     def bands(self) -> tuple[int, int]:
         """The number and length of the longest bands that reach the recall; they collide least by chance."""
@@ -72,11 +74,10 @@ def similar_classes(
     ``sets_of`` takes a table of items and gives each its distinct ``elements``. Two items are linked
     if the Jaccard similarity of those reaches the threshold. Empty sets are linked to nothing.
     """
-    block_elements = similarity.block_items * ELEMENTS_PER_ITEM
-    blocks = F.ceil(F.sum(F.greatest("size", F.lit(ELEMENTS_PER_ITEM))) / block_elements)
     members = _group_members(sketches.where(F.col("size") > 0))
     hub = F.max_by("item", F.struct("crowd", "item"))
-    groups = splittable(members.groupBy("group").agg(hub.alias("hub"), blocks.alias("blocks")))
+    blocks = _block_count(similarity.block_items).alias("blocks")
+    groups = splittable(members.groupBy("group").agg(hub.alias("hub"), blocks))
     members = settle(members.join(groups, "group").drop("crowd"))
     sets = settle(sets_of(members.select("item").distinct()))
     link = partial(_link_in_tiles, sets=sets, threshold=similarity.threshold)
@@ -85,11 +86,12 @@ def similar_classes(
     wanted = F.when(is_hub, _all_of("blocks")).otherwise(F.array(_one_of("blocks")))
     links = settle(link(members.withColumn("tile", F.explode(wanted))))
 
-    divided = members.where(F.col("blocks") > 1)
+    divided = members.where(F.col("blocks") > 1).withColumn("blocks", F.ceil(F.col("blocks") / STRAY_FACTOR))
     beside_hub = links.select("group", "item", F.col("label").alias("hub"))
     strays = settle(divided.where(~is_hub).join(beside_hub, ["group", "item", "hub"], "left_anti"))
     if not strays.isEmpty():
-        stray_blocks = splittable(strays.groupBy("group").agg(blocks.alias("stray_blocks")))
+        wide_blocks = _block_count(STRAY_FACTOR * similarity.block_items).alias("stray_blocks")
+        stray_blocks = splittable(strays.groupBy("group").agg(wide_blocks))
         visits = F.transform(_all_of("blocks"), lambda block: F.array(_one_of("stray_blocks"), block))
         hosts = F.transform(_all_of("stray_blocks"), lambda block: F.array(block, _one_of("blocks")))
         visitors = strays.join(stray_blocks, "group").withColumn("tile", F.explode(visits))
@@ -123,6 +125,10 @@ def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         yield list(parents), list(map(root, parents))
 
 
+def _block_count(items: int) -> Column:
+    return F.ceil(F.sum(F.greatest("size", F.lit(ELEMENTS_PER_ITEM))) / (items * ELEMENTS_PER_ITEM))
+
+
 def _one_of(blocks: str) -> Column:
     return F.pmod(F.xxhash64("item"), F.col(blocks))
 
