@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sharesift.llm.hashing import mix
-from sharesift.llm.tasks import map_task
+from sharesift.llm.tasks import keep_freed_memory, map_task
 from sharesift.session import shuffle_partitions
 
-ENTRIES_AT_ONCE = 500_000
+ENTRIES_AT_ONCE = 80_000
 UNSETTLED, MARKER, REPEATED = range(3)
 
 
@@ -55,6 +55,7 @@ def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
 
 
 def _pack(ranges: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    keep_freed_memory()
     for entries in _entries(batches):
         repeated, firsts = _repeats(entries[:, 0])
         states = np.repeat([UNSETTLED, MARKER], [len(entries), len(firsts)])

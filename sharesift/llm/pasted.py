@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import partial
-from itertools import takewhile
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +20,9 @@ from sharesift.llm.collisions import colliding_entries
 from sharesift.llm.hashing import odd_factors
 from sharesift.llm.tasks import as_lists, beside_texts, decoded, map_texts, settle, splittable
 from sharesift.llm.words import Words
-from sharesift.operators.selection import first_per_key
 
 ROW = ["doc_id", "version"]
+SURROUNDINGS = "window bigint, before binary, after binary"
 LOW_HALF = np.uint64(2**32 - 1)
 
 
@@ -68,14 +68,14 @@ class Windows:
 def stretch_ends(texts: DataFrame, windows: Windows) -> DataFrame:
     """Per text that repeats an earlier document: the windows at the ``ends`` of its repeated stretches.
 
-    Each comes with the words around it in the first document that has it; see ``pasted_spans``.
+    A first window comes with the words ``before`` it in the first document that has it, and a last
+    one with those ``after`` it.
     """
     columns = "doc_id bigint, version int, window array<bigint>, position array<int>"
     chosen = settle(map_texts(texts, partial(_choose, windows), columns))
     found = settle(colliding_entries(chosen, "window").withColumn("version", F.col("version").cast("int")))
     holders = found.groupBy("window").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last"))
     shared = splittable(holders.where(F.col("keeper") < F.col("last")).drop("last"))
-    repeats = settle(found.join(shared, "window"))
 
     in_text, position = Window.partitionBy(*ROW).orderBy("position"), F.col("position")
     gaps = {
@@ -83,24 +83,23 @@ def stretch_ends(texts: DataFrame, windows: Windows) -> DataFrame:
         "closes": F.lead(position).over(in_text) - position,
     }
     ends = settle(
-        repeats.where(F.col("doc_id") != F.col("keeper"))
+        found.join(shared, "window")
+        .where(F.col("doc_id") != F.col("keeper"))
         .withColumns({name: F.isnull(gap) | (gap > windows.width) for name, gap in gaps.items()})
         .where(F.col("opens") | F.col("closes"))
     )
 
-    wanted = (
-        first_per_key(repeats.where(F.col("doc_id") == F.col("keeper")), ["window"], [*ROW, "position"])
-        .join(ends.select("window").distinct(), "window")
-        .groupBy(ROW)
-        .agg(F.collect_list(F.struct("window", "position")).alias("wanted"))
+    originals = ends.select(F.col("keeper").alias("doc_id"), "window").distinct()
+    wanted = beside_texts(originals.groupBy("doc_id").agg(F.collect_list("window").alias("wanted")))
+    surroundings = (
+        map_texts(texts.join(wanted, "doc_id"), partial(_surroundings, windows), SURROUNDINGS)
+        .groupBy("window")
+        .agg(F.min(F.struct("before", "after")).alias("around"))
     )
-    surroundings = map_texts(
-        first_per_key(texts.join(beside_texts(wanted), ROW), ROW, ["text"]),
-        partial(_surroundings, windows),
-        "window bigint, before array<bigint>, after array<bigint>",
-    )
-    end = F.struct("position", "opens", "closes", "before", "after")
-    return ends.join(surroundings, "window").groupBy(ROW).agg(F.collect_list(end).alias("ends"))
+    before = F.when(F.col("opens"), F.col("around.before")).alias("before")
+    after = F.when(F.col("closes"), F.col("around.after")).alias("after")
+    per_text = ends.join(splittable(surroundings), "window").groupBy(ROW)
+    return per_text.agg(F.collect_list(F.struct("position", before, after)).alias("ends"))
 
 
 def pasted_spans(windows: Windows, texts: list[str], ends: list[list | None]) -> list[list[tuple[int, int]]]:
@@ -112,9 +111,9 @@ def pasted_spans(windows: Windows, texts: list[str], ends: list[list | None]) ->
         for end in own or ():
             first = words.bounds[number] + end["position"]
             before, after = _around(windows, words, first)
-            if end["opens"]:
+            if end["before"] is not None:
                 starts.append(words.starts[first - _agreeing(before, end["before"])])
-            if end["closes"]:
+            if end["after"] is not None:
                 stops.append(words.ends[first + windows.width - 1 + _agreeing(after, end["after"])])
         spans.append(list(zip(sorted(starts), sorted(stops), strict=True)))
     return spans
@@ -130,21 +129,20 @@ def _choose(windows: Windows, batch: pa.RecordBatch) -> tuple:
 
 def _surroundings(windows: Windows, batch: pa.RecordBatch) -> tuple:
     words = Words.of(decoded(batch["text"]))
-    rows = (
-        (window["window"], *_around(windows, words, origin + window["position"]))
-        for origin, wanted in zip(words.bounds[:-1], batch["wanted"].to_pylist(), strict=True)
-        for window in wanted
-    )
-    return tuple(zip(*rows, strict=True))
+    starts, hashes = windows.choose(words)
+    wanted = list(map(set, batch["wanted"].to_pylist()))
+    chosen = zip(starts.tolist(), words.text_of[starts].tolist(), hashes.view(np.int64).tolist(), strict=True)
+    found = [(window, *_around(windows, words, at)) for at, text, window in chosen if window in wanted[text]]
+    return tuple(zip(*found, strict=True)) or ([], [], [])
 
 
-def _around(windows: Windows, words: Words, first: int) -> tuple[list[int], list[int]]:
-    """The hashes of the words before and after a window in its text, nearest first."""
-    text, after, hashes = words.text_of[first], first + windows.width, words.hashes.view(np.int64)
-    start = max(first - windows.slack, words.bounds[text])
-    stop = min(after + windows.slack, words.bounds[text + 1])
-    return hashes[start:first][::-1].tolist(), hashes[after:stop].tolist()
+def _around(windows: Windows, words: Words, first: int) -> tuple[bytes, bytes]:
+    """Four bytes of hash for each of the words before and after a window in its text, nearest first."""
+    text, end = words.text_of[first], first + windows.width
+    before = words.hashes[max(first - windows.slack, words.bounds[text]) : first][::-1]
+    after = words.hashes[end : min(end + windows.slack, words.bounds[text + 1])]
+    return before.astype("<u4").tobytes(), after.astype("<u4").tobytes()
 
 
-def _agreeing(own: list[int], other: list[int]) -> int:
-    return sum(takewhile(bool, map(int.__eq__, own, other)))
+def _agreeing(own: bytes, other: bytes) -> int:
+    return len(commonprefix([own, other])) // 4

@@ -61,11 +61,17 @@ def text_version() -> Column:
     return F.hash("text")
 
 
+def keep_freed_memory() -> None:
+    """Once it has freed a large block, the C allocator stops returning smaller ones to the system.
+
+    Getting them back for every batch would double a task's time.
+    """
+    np.empty(30 * 1024 * 1024, np.uint8)
+
+
 def small_batches(texts: pa.Array, size: int = BYTES_AT_ONCE) -> Iterator[slice]:
     """Consecutive slices of about ``size`` bytes. A longer text is not cut."""
-    # Once it has freed a large block, the C allocator stops returning smaller ones to the system.
-    # Getting them back for every batch would double the time.
-    np.empty(30 * 1024 * 1024, np.uint8)
+    keep_freed_memory()
     sizes = np.maximum(pc.binary_length(texts).fill_null(0).to_numpy(), BYTES_PER_TEXT)
     _, starts = np.unique(bounds_of(sizes)[:-1] // size, return_index=True)
     return map(slice, starts.tolist(), [*starts[1:].tolist(), len(texts)])
