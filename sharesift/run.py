@@ -97,7 +97,7 @@ class Run:
     def adopt(self, name: str) -> None:
         """Start the store's table as a copy of the input table, if there is one, to append to."""
         if not self.store.exists(name) and self.inputs.has(name):
-            self.store.append(name, self.inputs.read_checked(name), "input-copy")
+            self.store.replace(name, self.inputs.read_checked(name), "input-copy", allow_empty=True)
 
     def save(self, name: str, rows: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table of results, which may be empty, and return it as read back."""

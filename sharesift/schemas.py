@@ -189,5 +189,5 @@ DECLARED[PAST_SCREENS] = StructType([StructField("row_id", LONG), *DECLARED[SCRE
 
 # Columns that number a table's rows in the order of appending.
 COUNTERS = {HISTORY: "seq"}
-# By what the store splits a table's files into folders.
+# By what the store splits the files of appended runs into folders.
 FOLDER_COLUMNS = {HISTORY: {"snapshot_month": "100 * year(snapshot_ts) + month(snapshot_ts)"}}

@@ -160,10 +160,9 @@ class Store:
     ) -> DataFrame:
         schema = conform(rows, DECLARED[table]).schema if table in DECLARED else rows.schema
         rows = keep_columns(rows, list(dict.fromkeys([*schema.names, *split_by])))
-        if not split_by and table in FOLDER_COLUMNS:
+        if action == APPENDED and table in FOLDER_COLUMNS:
             split_by = list(FOLDER_COLUMNS[table])
-            values = {name: F.expr(value) for name, value in FOLDER_COLUMNS[table].items()}
-            rows = rows.withColumns(values).hint("rebalance", *split_by)
+            rows = rows.withColumns({name: F.expr(value) for name, value in FOLDER_COLUMNS[table].items()})
         seen = Observation()
         if table in COUNTERS:
             last_count = F.greatest(F.max(COUNTERS[table]), F.lit(self.last_count(table)))
