@@ -22,8 +22,9 @@ UNDETERMINED = "und"
 LETTER = r"\p{L}"
 # An automaton has under two states per byte, and states are numbered in 16 bits.
 MAX_SAMPLE_BYTES = 32_000
-# Texts are parsed in lanes of this many bytes side by side. A lane's end also ends a phrase.
-LANE_BYTES = 256
+# Texts are parsed in lanes of this many bytes side by side. Phrases run on from lane to lane.
+LANE_BYTES = 512
+LEAD_BYTES = 128
 BYTES_AT_ONCE = 2 * 1024 * 1024
 PIECE_BYTES = 200
 # Digits, punctuation and control characters say little about a language, so they become spaces.
@@ -84,25 +85,47 @@ class SuffixAutomaton:
         return math.log2(self.sample_bytes) + 8
 
     def restarts(self, steps: np.ndarray) -> np.ndarray:
-        """How often each column of bytes leads back to the start."""
+        """How often each column of bytes leads back to the start, in one parse of column after column.
+
+        Parses from different places soon fall into step, so the last bytes of a column nearly always
+        tell the state in which the next begins. Where they did not, that one is parsed again.
+        """
+        _, guesses = self._side_by_side(np.zeros(steps.shape[1], np.uint16), steps[-LEAD_BYTES:])
+        starts = np.insert(guesses, 0, 0)[:-1]
+        counts, ends = self._side_by_side(starts, steps)
+        for lane in np.flatnonzero(starts[1:] != ends[:-1]) + 1:
+            while lane < len(starts) and starts[lane] != ends[lane - 1]:
+                starts[lane] = ends[lane - 1]
+                counts[lane], ends[lane] = self._alone(int(starts[lane]), steps[:, lane])
+                lane += 1
+        return counts
+
+    def _side_by_side(self, states: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         moves, width = self.moves.ravel(), np.intp(self.moves.shape[1])
-        states, counts = np.zeros((2, steps.shape[1]), np.uint16)
+        counts = np.zeros_like(states)
         for step in steps:
             states = moves.take(states * width + self.symbols.take(step))
             counts += states == 0
-        return counts
+        return counts, states
+
+    def _alone(self, state: int, lane: np.ndarray) -> tuple[int, int]:
+        count = 0
+        for symbol in self.symbols.take(lane).tolist():
+            state = self.moves.item(state, symbol)
+            count += state == 0
+        return count, state
 
 
 def count_phrases(automata: list[SuffixAutomaton], texts: list[bytes]) -> np.ndarray:
     """The number of phrases of each normalized text (columns) under each automaton (rows)."""
-    lanes = np.array([math.ceil(len(text) / LANE_BYTES) for text in texts], np.int64)
+    sizes = np.array(list(map(len, texts)), np.int64)
+    lanes = sizes // LANE_BYTES + 1
     filled = b"".join(text.ljust(n * LANE_BYTES, b"\0") for text, n in zip(texts, lanes, strict=True))
-    steps = np.zeros((LANE_BYTES + 1, lanes.sum()), np.uint8)
-    steps[:-1] = np.frombuffer(filled, np.uint8).reshape(-1, LANE_BYTES).T
-    # No sample holds the filler. Its first byte ends the lane's last phrase, and the others are idle.
-    idle = (steps == 0).sum(axis=0) - 1
+    steps = np.frombuffer(filled, np.uint8).reshape(-1, LANE_BYTES).T.copy()
+    # No sample holds the filler. Its first byte ends the text's last phrase, and the others are idle.
+    idle = lanes * LANE_BYTES - sizes - 1
     owners = np.repeat(np.arange(len(texts)), lanes)
-    return np.array([np.bincount(owners, each.restarts(steps) - idle, len(texts)) for each in automata])
+    return np.array([np.bincount(owners, each.restarts(steps), len(texts)) - idle for each in automata])
 
 
 @dataclass(frozen=True)

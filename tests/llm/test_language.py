@@ -25,23 +25,28 @@ def labelled(spark, rows):
 
 
 def greedy_phrases(sample, text):
-    count = 0
-    for lane in (text[i : i + LANE_BYTES] for i in range(0, len(text), LANE_BYTES)):
-        ended = lane + b"\0"
-        while ended:
-            ended = ended[next(n for n in range(1, len(ended) + 1) if ended[:n] not in sample) :]
-            count += 1
+    count, rest = 0, text + b"\0"
+    while rest:
+        rest = rest[next(n for n in range(1, len(rest) + 1) if rest[:n] not in sample) :]
+        count += 1
     return count
 
 
 @settings(deadline=None)
 @given(st.text("ab ", min_size=1), st.lists(st.text("abc ", min_size=1, max_size=30), max_size=4))
 def test_the_automaton_parses_as_a_search_of_the_sample_does(sample, texts):
-    texts = [(text * times).encode() for text in [sample, *texts] for times in (1, 32)]
+    texts = [(text * times).encode() for text in [sample, *texts] for times in (1, 32, 128)]
     (counts,) = count_phrases([SuffixAutomaton.of(sample.encode())], texts)
     assert counts.tolist() == [greedy_phrases(sample.encode(), text) for text in texts]
 
 
+@pytest.mark.parametrize("size", [LANE_BYTES - 1, LANE_BYTES, LANE_BYTES + 1, 5 * LANE_BYTES])
+def test_a_match_of_any_length_is_one_phrase(size):
+    sample = prose("sample", 2000, SYLLABLES["south"]).encode()
+    texts = [sample[7 : 7 + size], b"", sample[:size]]
+    assert count_phrases([SuffixAutomaton.of(sample)], texts).tolist() == [[1, 1, 1]]
+
+
 def test_whole_texts_are_judged_whatever_the_size_of_the_samples(spark):
     sizes = {"north": 600, "south": 3, "east": 30}
     lessons = [(prose(n, 40, SYLLABLES[lang]), lang) for lang, size in sizes.items() for n in range(size)]
