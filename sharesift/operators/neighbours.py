@@ -1,33 +1,39 @@
 """Exact nearest neighbours within groups, in a few dimensions.
 
-Each group is laid on a grid whose cells hold a few hundred points. A point first searches its own
-cell, which bounds how far away its neighbours can be, and then every cell within that distance.
+Each group is laid on a grid, and cells are split until none holds over a few hundred points, however
+the points huddle. A point first searches its own cell, which bounds how far away its neighbours can
+be, and then every cell within that distance.
 """
 
 from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sharesift.operators.frames import stack
 from sharesift.operators.joins import look_up
-from sharesift.operators.lineage import materialize, materialize_and_measure
+from sharesift.operators.lineage import materialize, materialize_and_count, materialize_and_measure
 from sharesift.operators.selection import top_per_key
 
 # Tasks carry this module with them, so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 POINTS_PER_CELL = 256
+# A cell with over this many times its share of points is halved along every axis.
+OVERFULL = 2
+# Keeps the numbers of cells within a bigint. Points that are closer still meet in blocks.
+MAX_HALVINGS = 30
 # A cell with more searchers and candidates than this is split into blocks.
 ROWS_PER_BLOCK = 4096
 PLACE = ["group", "point"]
+CELL = ["group", "side", "cell"]
 
 
 def nearest_neighbours(
@@ -51,21 +57,22 @@ def nearest_neighbours(
     candidates = top_per_key(members, PLACE, ["key"], wanted, "copy")
     cells_per_axis = F.greatest(F.round((F.count("*") / points_per_cell) ** (1 / len(axes))), F.lit(1))
     widths = candidates.groupBy("group").agg(((extent + 1) / cells_per_axis).alias("width"))
-    candidates = materialize(look_up(candidates, widths, ["group"]))
+    residents, splits = lay_out(look_up(candidates, widths, ["group"]), OVERFULL * points_per_cell)
 
-    searchers = candidates.where(F.col("copy") == 1).select(*PLACE, "width", F.lit(0.0).alias("radius"))
+    homes = residents.where(F.col("copy") == 1).select(*PLACE, "width", F.col("side").alias("home_side"))
+    searchers = homes.withColumn("radius", F.lit(0.0))
     farthest = F.get("found", wanted - 1).distance
-    saw_all = (F.col("width") > extent) | (F.col("radius") >= extent * math.sqrt(len(axes)))
+    saw_all = (F.col("home_side") > extent) | (F.col("radius") >= extent * math.sqrt(len(axes)))
     is_done = saw_all | (farthest <= F.col("radius")).eqNullSafe(True)
-    wider = F.coalesce(farthest, F.greatest(2 * F.col("radius"), "width"))
+    wider = F.coalesce(farthest, F.greatest(2 * F.col("radius"), "home_side"))
     finished = []
     while True:
-        results = _search(searchers, candidates, len(axes), wanted, rows_per_block)
+        results = _search(_visits(searchers, splits, len(axes)), residents, wanted, rows_per_block)
         results, measured = materialize_and_measure(results, open=F.count_if(~is_done))
         finished.append(results.where(is_done).select(*PLACE, "found"))
         if not measured["open"]:
             break
-        searchers = results.where(~is_done).select(*PLACE, "width", wider.alias("radius"))
+        searchers = results.where(~is_done).select(*homes.columns, wider.alias("radius"))
 
     others = F.slice(F.filter("found", lambda near: near.key != F.col("key")), 1, count)
     return (
@@ -76,52 +83,77 @@ def nearest_neighbours(
     )
 
 
-def _search(
-    searchers: DataFrame, candidates: DataFrame, dimensions: int, wanted: int, rows_per_block: int
-) -> DataFrame:
-    """Add ``found``: each searcher's nearest candidates in the cells that its radius reaches."""
-    own_cell = F.transform("point", lambda x: F.floor(x / F.col("width")))
-    residents = candidates.select(*PLACE, "key", own_cell.alias("cell"))
-    meeting = stack([_visits(searchers, dimensions), residents])
+def lay_out(candidates: DataFrame, most_points: int) -> tuple[DataFrame, list[DataFrame]]:
+    """Add each candidate's ``cell`` and its ``side``, and list the cells that were split, level by level."""
+    own_cell = F.transform("point", lambda x: F.floor(x / F.col("side")))
+    is_split = (F.count_if(F.col("copy") == 1) > most_points).alias("is_split")
+    residents, splits = candidates.withColumn("side", F.col("width")), []
+    while True:
+        residents = materialize(residents.withColumn("cell", own_cell))
+        full, count = materialize_and_count(residents.groupBy(CELL).agg(is_split).where("is_split"))
+        if not count or len(splits) == MAX_HALVINGS:
+            return residents, splits
+        splits.append(full)
+        residents = _halved(residents, full).drop("is_split")
+
+
+def _halved(rows: DataFrame, full: DataFrame) -> DataFrame:
+    side = F.when(F.col("is_split"), F.col("side") / 2).otherwise(F.col("side"))
+    return look_up(rows, full, CELL, "left").withColumn("side", side)
+
+
+def _search(visits: DataFrame, residents: DataFrame, wanted: int, rows_per_block: int) -> DataFrame:
+    """Each searcher with ``found``: its nearest residents of the cells that it visits."""
+    searcher = visits.drop("side", "cell").columns
+    meeting = stack([visits, residents.select(*CELL, "point", "key")])
     cells = (
-        meeting.groupBy("group", "cell")
+        meeting.groupBy(CELL)
         .agg(F.ceil(F.count("*") / rows_per_block).alias("parts"), F.count("key").alias("residents"))
         .where(F.col("residents") > 0)
     )
     own, other = F.pmod(F.xxhash64("point"), F.col("parts")), F.col("other")
     blocks = (
-        look_up(meeting, cells, ["group", "cell"])
+        look_up(meeting, cells, CELL)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .withColumn("block", F.when(F.isnull("key"), F.array(own, other)).otherwise(F.array(other, own)))
     )
-    schema = meeting.select(*searchers.columns, "key", F.lit(0.0).alias("distance")).schema
-    pairs = blocks.groupBy("group", "cell", "block").applyInArrow(
+    schema = meeting.select(*searcher, "key", F.lit(0.0).alias("distance")).schema
+    pairs = blocks.groupBy(*CELL, "block").applyInArrow(
         lambda block: _closest_in_block(block, schema.names, wanted), schema.toNullable()
     )
     return (
         top_per_key(pairs, PLACE, ["distance", "key"], wanted, "position")
-        .groupBy(*searchers.columns)
+        .groupBy(*searcher)
         .agg(F.sort_array(F.collect_list(F.struct("distance", "key"))).alias("found"))
     )
 
 
-def _visits(searchers: DataFrame, dimensions: int) -> DataFrame:
-    """One row per searcher and cell that lies within its radius."""
-    width = F.col("width")
+def _visits(searchers: DataFrame, splits: list[DataFrame], dimensions: int) -> DataFrame:
+    """One row per searcher and cell that lies within its radius. A split cell gives way to its parts."""
+    side, index = F.col("side"), F.col("index")
     # The margin keeps rounding from hiding a cell that lies exactly at the radius.
     reach = F.col("radius") * (1 + 1e-9)
-    visits = searchers.withColumns({"cell": F.array().cast("array<bigint>"), "gap": F.lit(0.0)})
-    for axis in range(dimensions):
-        x, index = F.col("point")[axis], F.col("index")
-        indices = F.sequence(F.floor(F.greatest(x - reach, F.lit(0)) / width), F.floor((x + reach) / width))
-        offset = F.greatest(index * width - x, x - (index + 1) * width, F.lit(0))
-        visits = (
-            visits.withColumn("index", F.explode(indices))
-            .withColumn("cell", F.array_append("cell", index))
-            .withColumn("gap", F.hypot("gap", F.when(index != F.floor(x / width), offset).otherwise(0)))
-            .where(F.col("gap") <= reach)
-        )
-    return visits.drop("index", "gap")
+    point, parent = ([F.col(name)[axis] for axis in range(dimensions)] for name in ("point", "parent"))
+
+    def reached(rows: DataFrame, indices_by_axis: Iterable[Column]) -> DataFrame:
+        rows = rows.withColumns({"cell": F.array().cast("array<bigint>"), "gap": F.lit(0.0)})
+        for x, indices in zip(point, indices_by_axis, strict=True):
+            offset = F.greatest(index * side - x, x - (index + 1) * side, F.lit(0))
+            rows = (
+                rows.withColumn("index", F.explode(indices))
+                .withColumn("cell", F.array_append("cell", index))
+                .withColumn("gap", F.hypot("gap", F.when(index != F.floor(x / side), offset).otherwise(0)))
+                .where(F.col("gap") <= reach)
+            )
+        return rows.drop("index", "gap", "parent", "is_split")
+
+    spans = ((F.greatest(x - reach, F.lit(0)), x + reach) for x in point)
+    around = (F.sequence(F.floor(low / side), F.floor(high / side)) for low, high in spans)
+    halves = [F.when(F.col("is_split"), F.array(2 * i, 2 * i + 1)).otherwise(F.array(i)) for i in parent]
+    visits = reached(searchers.withColumn("side", F.col("width")), around)
+    for full in splits:
+        visits = reached(_halved(visits, full).withColumnRenamed("cell", "parent"), halves)
+    return visits
 
 
 def _closest_in_block(block: pa.Table, names: list[str], wanted: int) -> pa.Table:

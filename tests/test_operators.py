@@ -16,7 +16,7 @@ from sharesift.operators.components import connected_components
 from sharesift.operators.correlation import rank_correlations
 from sharesift.operators.frames import small_frame
 from sharesift.operators.joins import BROADCAST_BYTES, join_groups, look_up
-from sharesift.operators.neighbours import nearest_neighbours
+from sharesift.operators.neighbours import lay_out, nearest_neighbours
 from sharesift.operators.regression import FOLDS, held_out_models
 from tests.compare import assert_rows
 
@@ -103,6 +103,17 @@ def test_neighbours_equal_those_of_a_full_search(spark, points_per_cell, rows_pe
     assert_rows(found, expected)
 
 
+def test_full_cells_are_split_and_sparse_ones_stay_wide(spark):
+    huddle = [[x / 2, y / 2] for x in range(20) for y in range(20)]
+    rows = [("a", point, 1, 50.0) for point in [*huddle, [99.0, 99.0]]]
+    table = small_frame(spark, "group string, point array<double>, copy int, width double", rows)
+    residents, _ = lay_out(table, most_points=60)
+    loads = residents.groupBy("side", "cell").count().collect()
+    assert sum(cell["count"] for cell in loads) == len(rows)
+    assert max(cell["count"] for cell in loads) <= 60
+    assert (50.0, [1, 1], 1) in loads
+
+
 def test_each_model_is_the_least_squares_fit_of_the_other_folds(spark):
     points = np.random.default_rng(5).normal(size=(200, 3))
     folds = np.arange(200) % FOLDS
