@@ -19,7 +19,7 @@ from sharesift.run import Run
 from sharesift.schemas import CAPTURES, LIST_FIGURES
 from sharesift.screens.first_stage import VALUATION_ITEMS
 from sharesift.settings import DEFAULTS, Settings
-from sharesift.streaming.sinks import KeyedTable, among_days, append_batch, batch_run, drain
+from sharesift.streaming.sinks import KeyedTable, among, append_batch, batch_run, drain
 
 FIGURE_ROWS = "arrived_figures"
 FIGURE_PAGES = "arrived_figure_pages"
@@ -109,7 +109,7 @@ def stream_fundamentals_snapshot(
 
     def partners(table: str, rows: DataFrame, window_end: Column) -> DataFrame:
         days = rows.select(F.explode(F.array("day", F.to_date(window_end))))
-        return store.read(table).where(among_days(days))
+        return store.read(table).where(among(days.toDF("day")))
 
     def take_batch(captures: DataFrame, batch_id: int) -> None:
         lists = read_figure_pages(good_captures(captures, site.figures_url, "index_code"), site)

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sharesift.functions.clock import month_start
 from sharesift.history.ratings import RATING_ORDER
-from sharesift.operators.lineage import materialize_and_count
+from sharesift.operators.lineage import materialize, materialize_and_count
 from sharesift.operators.selection import first_per_key
 from sharesift.operators.sequences import Sequences, previous
 from sharesift.run import Run
@@ -15,23 +16,39 @@ from sharesift.settings import DEFAULTS, Settings
 from sharesift.streaming.sinks import KeyedTable, drain
 
 CONSENSUS_STEPS = "consensus_steps"
+RATED_MONTHS = "rated_months"
 BEST_TO_WORST = list(RATING_COUNTS.values())
 
 
-def revised_steps(arrived: DataFrame, steps: KeyedTable) -> DataFrame:
-    """The arrived ratings, and the stored ones that now follow another consensus than before.
+def rated_months(arrived: DataFrame, calendar: KeyedTable) -> DataFrame:
+    """Per arrived ticker, in order: all ``months`` in which it has ratings, and those ``touched`` now."""
+    touched = arrived.groupBy("ticker").agg(F.collect_set("month").alias("touched"))
+    known = calendar.with_stored(touched.withColumn("months", F.col("touched")), arrived.select("ticker"))
 
-    Each comes with ``old_consensus`` and the ``notches`` from there, positive towards Buy.
+    def united(name: str) -> Column:
+        return F.sort_array(F.array_distinct(F.flatten(F.collect_list(name)))).alias(name)
+
+    return known.groupBy("ticker").agg(united("months"), united("touched"))
+
+
+def revised_steps(arrived: DataFrame, rated: DataFrame, steps: KeyedTable) -> DataFrame:
+    """The arrived ratings, and the stored ones that now follow one of them.
+
+    Each comes with ``old_consensus`` and the ``notches`` from there, positive towards Buy. A rating's
+    neighbours lie in its own month or in its ticker's nearest ``rated`` ones, so no others are read.
     """
-    fresh = arrived.withColumns({"is_new": F.lit(True), "old_consensus": F.lit(None).cast("string")})
-    stored_first = [F.asc_nulls_first("is_new")]
-    distinct = first_per_key(steps.with_stored(fresh, "ticker"), ["rating_id"], stored_first)
-    ratings, size = materialize_and_count(distinct)
+
+    def is_near(month: Column, i: Column) -> Column:
+        return F.arrays_overlap(F.array(F.get("months", i - 1), month, F.get("months", i + 1)), "touched")
+
+    near = rated.select("ticker", F.explode(F.filter("months", is_near)).alias("month"))
+    known = steps.with_stored(arrived.withColumn("is_new", F.lit(True)), near).fillna({"is_new": False})
+    ratings, size = materialize_and_count(first_per_key(known, ["rating_id"], ["is_new"]))
     timeline = Sequences.fit(ratings, "ticker", RATING_ORDER, size)
     before, now = F.col("before"), F.col("new_consensus")
     return (
-        timeline.scan(ratings, before=previous(now))
-        .where(F.col("is_new") | ~before.eqNullSafe(F.col("old_consensus")))
+        timeline.scan(ratings, before=previous(now), follows_new=previous(F.col("is_new")))
+        .where(F.col("is_new") | F.col("follows_new"))
         .select(
             "rating_id",
             "ticker",
@@ -39,6 +56,7 @@ def revised_steps(arrived: DataFrame, steps: KeyedTable) -> DataFrame:
             before.alias("old_consensus"),
             now,
             (_grade(before) - _grade(now)).alias("notches"),
+            "month",
         )
     )
 
@@ -46,18 +64,23 @@ def revised_steps(arrived: DataFrame, steps: KeyedTable) -> DataFrame:
 def stream_consensus_changes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep every change of consensus, corrected whenever a late rating falls between two others.
 
-    The stored table has all ratings with their step, so a withdrawn change is one of 0 notches.
+    The stored table has all ratings with their step, in a folder per month, so a withdrawn change is one
+    of 0 notches. A second table, with one row per ticker, tells a batch which months it needs.
     """
     run = Run(spark, data_dir, settings)
-    steps = KeyedTable(run.store, CONSENSUS_STEPS, ["rating_id"])
+    steps = KeyedTable(run.store, CONSENSUS_STEPS, ["month", "rating_id"], split_by=["month"])
+    calendar = KeyedTable(run.store, RATED_MONTHS, ["ticker"])
     graded = run.stream(RATINGS).where(F.col("consensus").isin(BEST_TO_WORST))
-    graded = graded.select("ticker", *RATING_ORDER, F.col("consensus").alias("new_consensus"))
+    month = month_start(F.col("fetched_at")).alias("month")
+    graded = graded.select("ticker", *RATING_ORDER, F.col("consensus").alias("new_consensus"), month)
 
     def take_batch(arrived: DataFrame, batch_id: int) -> None:
-        steps.upsert(revised_steps(arrived, steps), batch_id)
+        rated = materialize(rated_months(arrived, calendar))
+        steps.upsert(revised_steps(arrived, rated, steps), batch_id)
+        calendar.upsert(rated.drop("touched"), batch_id)
 
     drain(graded, run.store, steps.name, take_batch)
-    return steps.read().where(F.col("notches") != 0)
+    return steps.read().where(F.col("notches") != 0).drop("month")
 
 
 def _grade(consensus: Column) -> Column:

@@ -104,7 +104,8 @@ def stream_retry_sessions(spark: SparkSession, data_dir: str, settings: Settings
     sessions = KeyedTable(run.store, FETCH_SESSIONS, URL_DAY, split_by=["day"])
 
     def take_batch(captures: DataFrame, batch_id: int) -> None:
-        pieces = sessions.with_stored(materialize(bursts(captures)), *URL_DAY)
+        arrived = materialize(bursts(captures))
+        pieces = sessions.with_stored(arrived, arrived.select(*URL_DAY))
         sessions.upsert(merge_sessions(pieces), batch_id)
 
     drain(run.stream(CAPTURES), run.store, sessions.name, take_batch)

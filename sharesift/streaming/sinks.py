@@ -61,9 +61,10 @@ def append_batch(
         store.append(table, _gathered(rows, split_by), batch_run(batch_id), split_by=split_by)
 
 
-def among_days(days: DataFrame) -> Column:
-    """Whether ``day`` is one of those in the table. As literals, they limit the folders that a scan reads."""
-    return F.col("day").isin([day for (day,) in days.distinct().collect()])
+def among(values: DataFrame) -> Column:
+    """Whether the table's one column has one of its values. As literals, they limit the folders read."""
+    (name,) = values.columns
+    return F.col(name).isin([value for (value,) in values.distinct().collect()])
 
 
 @dataclass(frozen=True)
@@ -96,17 +97,17 @@ class KeyedTable:
             return self.store.read(self.name)
         return self._newest(self.store.read(self.name, with_version=True))
 
-    def with_stored(self, rows: DataFrame, *columns: str) -> DataFrame:
-        """The rows, stacked on the table's current rows that share their values in these columns.
+    def with_stored(self, rows: DataFrame, wanted: DataFrame) -> DataFrame:
+        """The rows, stacked on the table's current rows that agree with a row of ``wanted``.
 
-        All stored rows of a key must agree in them. If ``day`` is one, only those days are read.
+        All stored rows of a key must agree in those columns. Only the folders that they name are read.
         """
         if not self.store.exists(self.name):
             return rows
         stored = self.store.read(self.name, with_version=True)
-        if "day" in columns:
-            stored = stored.where(among_days(rows.select("day")))
-        touched = look_up(stored, rows.select(*columns).distinct(), columns, "left_semi")
+        for name in self.split_by:
+            stored = stored.where(among(wanted.select(name)))
+        touched = look_up(stored, wanted.distinct(), wanted.columns, "left_semi")
         return stack([self._newest(touched), rows])
 
     def _replace(self, rows: DataFrame, run_id: str) -> None:

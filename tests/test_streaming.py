@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from pathlib import Path
 from random import Random
 from unittest.mock import patch
@@ -91,6 +92,23 @@ def test_late_rows_meet_across_midnight_and_other_days_are_not_read(spark, tmp_p
     assert_matches_sql(result, connect(tmp_path), sql_for(name))
 
 
+def test_a_late_rating_finds_neighbours_months_away_and_other_months_are_not_read(spark, tmp_path):
+    job, settings = entry_points()["stream_consensus_changes"], Settings(store=str(tmp_path / "store"))
+    by_month = {1: "Sell", 2: "Hold", 9: "Buy", 10: "Hold", 12: "Sell", 5: "Buy"}
+    ratings = [
+        {"rating_id": month, "ticker": "A", "fetched_at": datetime(2024, month, 9), "consensus": consensus}
+        for month, consensus in by_month.items()
+    ]
+    add_file(tmp_path, RATINGS, ratings[:-1])
+    job(spark, str(tmp_path), settings)
+
+    add_file(tmp_path, RATINGS, ratings[-1:])
+    far = (path for n in (1, 10, 12) for path in tmp_path.glob(f"store/*/*/month=2024-{n:02}-01/*.parquet"))
+    with unreadable_during_batches(far, job):
+        result = job(spark, str(tmp_path), settings)
+    assert_rows(result.select("rating_id", "notches"), [(2, 2), (5, 2), (10, -2), (12, -2)])
+
+
 def unreadable_during_batches(paths, job):
     """Garble these files while the job's stream runs, so that it fails if it reads one."""
     contents = {path: path.read_bytes() for path in paths}
