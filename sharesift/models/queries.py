@@ -11,7 +11,7 @@ from sharesift.models import descriptions, structure, valuation
 from sharesift.models.themes import discover_themes, theme_reach
 from sharesift.operators.lineage import materialize
 from sharesift.operators.ranking import Ranking
-from sharesift.research.replay import monthly_scores
+from sharesift.research.queries import replayed_scores
 from sharesift.run import Run
 from sharesift.screens.first_stage import best_of, company_figures, with_rank_sum
 from sharesift.screens.variants import group_leaders
@@ -62,8 +62,7 @@ def imputed_roce_screen(spark: SparkSession, data_dir: str, settings: Settings =
 def forward_return_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Learn factor weights from earlier months and predict the returns of the last seven."""
     run = Run(spark, data_dir, settings)
-    scores = monthly_scores(run.history, run.statements, run.screen)
-    predictions = valuation.predict_returns(scores, forward_returns(run.history))
+    predictions = valuation.predict_returns(replayed_scores(run), forward_returns(run.history))
     run.report("return_model_quality", valuation.prediction_quality(predictions))
     return predictions.drop("rank_sum")
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sharesift.functions.finance import total
 from sharesift.history.prices import forward_returns
 from sharesift.operators.ranking import Ranking
 from sharesift.research import past_runs, performance, stability
@@ -14,47 +15,50 @@ from sharesift.schemas import PAST_SCREENS
 from sharesift.screens.first_stage import with_first_stage_rank, with_list_position
 from sharesift.settings import DEFAULTS, Settings
 
+MONTHLY_RANKINGS = "monthly_rankings"
+
 
 def monthly_screen_replay(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the whole ranking of every past month, from what was known at its end."""
     run = Run(spark, data_dir, settings)
-    rankings = with_list_position(with_first_stage_rank(_scores(run))).rows.drop("rank_sum")
-    return run.save("monthly_rankings", rankings.hint("rebalance", "month_start"), split_by=["month_start"])
+    scores = monthly_scores(run.history, run.statements, run.screen)
+    rankings = with_list_position(with_first_stage_rank(scores)).rows.drop("rank_sum")
+    return run.save(MONTHLY_RANKINGS, rankings.hint("rebalance", "month_start"), split_by=["month_start"])
 
 
 def screen_backtest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure what holding each month's shortlist would have earned against the market."""
     run = Run(spark, data_dir, settings)
-    return performance.backtest(_scores(run), forward_returns(run.history), run.screen.size)
+    return performance.backtest(replayed_scores(run), forward_returns(run.history), run.screen.size)
 
 
 def rank_decile_returns(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Test whether better-ranked tenths of the market earn more in the following month."""
     run = Run(spark, data_dir, settings)
-    return performance.decile_returns(_scores(run), forward_returns(run.history))
+    return performance.decile_returns(replayed_scores(run), forward_returns(run.history))
 
 
 def factor_rank_correlation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure per month how well cheapness, quality and their blend ordered the next returns."""
     run = Run(spark, data_dir, settings)
-    return performance.factor_correlations(_scores(run), forward_returns(run.history))
+    return performance.factor_correlations(replayed_scores(run), forward_returns(run.history))
 
 
 def shortlist_turnover(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Track which companies enter, stay on and leave the shortlist from month to month."""
     run = Run(spark, data_dir, settings)
-    return stability.turnover(_scores(run), run.screen.size)
+    return stability.turnover(replayed_scores(run), run.screen.size)
 
 
 def rank_transition_matrix(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show where each tenth of the market stands a year later."""
-    return stability.decile_transitions(_scores(Run(spark, data_dir, settings)))
+    return stability.decile_transitions(replayed_scores(Run(spark, data_dir, settings)))
 
 
 def buffered_shortlist(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep a monthly list with little turnover, by letting its companies slip before they go."""
     run = Run(spark, data_dir, settings)
-    return stability.buffered_holdings(_scores(run), run.screen.size)
+    return stability.buffered_holdings(replayed_scores(run), run.screen.size)
 
 
 def screen_run_recovery(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -73,5 +77,9 @@ def published_pick_returns(spark: SparkSession, data_dir: str, settings: Setting
     return past_runs.pick_returns(past_runs.recover_runs(run.table(PAST_SCREENS)), run.history)
 
 
-def _scores(run: Run) -> Ranking:
-    return monthly_scores(run.history, run.statements, run.screen)
+def replayed_scores(run: Run) -> Ranking:
+    """The monthly scores, read back if this run has stored the replay. Another run's could be stale."""
+    if not run.store.has_run(MONTHLY_RANKINGS, run.run_id):
+        return monthly_scores(run.history, run.statements, run.screen)
+    stored = run.store.read_run(MONTHLY_RANKINGS, run.run_id).drop("first_stage_rank", "list_pos")
+    return Ranking.of(stored.withColumn("rank_sum", total("value_rank", "quality_rank")), ["month_start"])

@@ -17,7 +17,7 @@ from sharesift.pages import companies
 from sharesift.pages.queries import all_company_figures
 from sharesift.plans import backfill, collect, imports, maintain, publish
 from sharesift.plans.refresh import STAGES, UnfinishedStages, full_refresh
-from sharesift.research.queries import monthly_screen_replay
+from sharesift.research.queries import monthly_screen_replay, shortlist_turnover
 from sharesift.schemas import CAPTURES, HISTORY, REJECTS, SCREEN_HISTORY, STATEMENTS, UNIVERSE
 from sharesift.settings import Screen, Settings, Site
 from sharesift.sources.store import EmptyReplacement, Store
@@ -359,3 +359,11 @@ def test_coverage_summaries_are_extended_by_new_and_late_rows(spark, data_dir, s
     assert_rows(coverage.drop("sector"), [(date(2024, 1, 1), 3, 2, 2), (date(2024, 2, 1), 1, 1, 2)])
     added = store.read_run(maintain.COVERAGE_SUMMARIES, "tuesday")
     assert_rows(added.select("row_count"), [(1,), (1,)])
+
+
+def test_research_reads_the_replay_of_its_own_run_only(spark, messy_dir, tmp_path):
+    settings = Settings(store=str(tmp_path / "store"), run_id="study")
+    monthly_screen_replay(spark, messy_dir, settings)
+    emptied = builders.write_inputs(tmp_path, **{HISTORY: [], STATEMENTS: []})
+    assert_rows(shortlist_turnover(spark, emptied, settings), shortlist_turnover(spark, messy_dir).collect())
+    assert shortlist_turnover(spark, emptied, replace(settings, run_id="later")).collect() == []
