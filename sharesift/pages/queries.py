@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sharesift.pages import captures, companies, corpus, index_lists, ratings, salvage
 from sharesift.run import Run
-from sharesift.schemas import RATING_LINES
+from sharesift.schemas import RATING_LINES, SET_ASIDE_PAGES
 from sharesift.settings import DEFAULTS, Settings
 
 
@@ -54,6 +54,12 @@ def rejected_page_salvage(spark: SparkSession, data_dir: str, settings: Settings
     return run.save("salvaged_figures", salvage.salvage_figures(run.universe, run.captures, run.site))
 
 
+def set_aside_page_salvage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Store for review the figures on the pages that earlier runs set aside, to fill gaps in history."""
+    run = Run(spark, data_dir, settings)
+    return run.save("salvaged_history", salvage.salvage_set_aside(run.table(SET_ASIDE_PAGES), run.site))
+
+
 def page_layout_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show day by day where each site's main table stood, to spot a changed layout."""
     run = Run(spark, data_dir, settings)

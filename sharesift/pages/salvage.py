@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from sharesift import schemas
 from sharesift.functions.arrays import literal_array
 from sharesift.functions.text import clean_cell
+from sharesift.functions.urls import fits_template, key_in
 from sharesift.operators.joins import look_up
 from sharesift.operators.lineage import materialize
 from sharesift.operators.selection import first_per_key, last_per_key
@@ -25,17 +26,29 @@ from sharesift.sources.html import with_tables
 # The tables that each collector stage reads, with their known labels.
 SECTIONS = {
     "details": {
-        "profile": schemas.PROFILE,
+        "profile": {"name": schemas.NAME_LABEL, **schemas.PROFILE},
         "key_figures": {**schemas.LEFT_BLOCK, **schemas.RIGHT_BLOCK},
     },
     "statements": {"statement": schemas.STATEMENT_LINES},
     "ratings": {"ratings": schemas.RATING_LINES},
 }
+# Other labels that the sites have used for these columns.
+RENAMED = {
+    "name": "Company",
+    "sector": "Industry",
+    "activity": "Business",
+    "roce_pct": "Return on capital (%)",
+    "reporting_date": "Period end",
+    "turnover": "Revenue",
+    "operating_profit": "Operating income",
+    "hold_count": "Neutral",
+}
 KNOWN_LABELS = [
     {"stage": stage, "section": section, "column_name": column, "label": label}
     for stage, sections in SECTIONS.items()
     for section, labels in sections.items()
-    for column, label in labels.items()
+    for column, usual in labels.items()
+    for label in filter(None, (usual, RENAMED.get(column)))
 ]
 MIN_LIKENESS = 0.8
 MIN_LABELS_PER_TABLE = 2
@@ -48,11 +61,40 @@ def salvage_figures(universe: DataFrame, captures: DataFrame, site: Site = DEFAU
     stood, and ``likeness`` how close that label is to the known one, up to 1. Statements and
     ratings give a figure for each ``period_pos``, with the header above it in ``period``.
     """
-    lines = materialize(_labelled_lines(_rejected_pages(universe, captures, site)))
+    return _figures_on(_rejected_pages(universe, captures, site), ["ticker", "stage", "reason"])
+
+
+def salvage_set_aside(pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+    """Like ``salvage_figures``, for the company and ratings pages that earlier runs set aside.
+
+    A page is known by ``reject_id`` and ``fetched_at``. One that was set aside twice counts once, under
+    its least id. Pages without html and pages of other kinds give nothing.
+    """
+    url, templates = F.col("url"), (site.company_url, site.ratings_url)
+    ticker = F.coalesce(*(F.when(fits_template(each, url), key_in(each, url)) for each in templates))
+    named = pages.withColumn("ticker", ticker).dropna(subset=["ticker", "html"])
+    parsed = with_tables(first_per_key(named, ["url", "fetched_at", "html"], ["reject_id"]))
+    is_company = fits_template(site.company_url, url)
+    stages = F.when(is_company, F.lit(["details", "statements"])).otherwise(F.lit(["ratings"]))
+    staged = parsed.withColumn("stage", F.explode(stages))
+    return _figures_on(staged, ["reject_id", "ticker", "fetched_at", "stage"])
+
+
+def likeness(found: Column, known: Column) -> Column:
+    """One less the share of letters and digits to edit, ignoring case and any unit in brackets."""
+    found, known = (
+        F.regexp_replace(F.lower(label), r"\([^)]*\)|[^\p{L}\p{N}]", "") for label in (found, known)
+    )
+    return 1 - F.levenshtein(found, known) / F.greatest(F.length(found), F.length(known))
+
+
+def _figures_on(pages: DataFrame, page: list[str]) -> DataFrame:
+    """The figures in the ``tables`` of each page. The columns ``page`` tell its rows apart."""
+    lines = materialize(_labelled_lines(pages, page))
     labels = materialize(lines.select("stage", "label").distinct())
     matched = look_up(lines, _closest_known(labels), labels.columns)
 
-    section = ["ticker", "stage", "section"]
+    section = [*page, "section"]
     closest_first = [F.desc("likeness"), "row_idx", "label_column"]
     matched = first_per_key(matched, [*section, "table_idx", "column_name"], closest_first)
     by_evidence = Window.partitionBy(*section).orderBy(F.desc("labels"), "table_idx")
@@ -65,9 +107,7 @@ def salvage_figures(universe: DataFrame, captures: DataFrame, site: Site = DEFAU
     return (
         chosen.select("*", F.posexplode("cells").alias("position", "cell"))
         .select(
-            "ticker",
-            "stage",
-            "reason",
+            *page,
             "column_name",
             F.when(has_periods, F.col("position")).alias("period_pos"),
             F.when(has_periods, F.get("header", F.col("position") + 1)).alias("period"),
@@ -80,14 +120,6 @@ def salvage_figures(universe: DataFrame, captures: DataFrame, site: Site = DEFAU
     )
 
 
-def likeness(found: Column, known: Column) -> Column:
-    """One less the share of letters and digits to edit, ignoring case and any unit in brackets."""
-    found, known = (
-        F.regexp_replace(F.lower(label), r"\([^)]*\)|[^\p{L}\p{N}]", "") for label in (found, known)
-    )
-    return 1 - F.levenshtein(found, known) / F.greatest(F.length(found), F.length(known))
-
-
 def _rejected_pages(universe: DataFrame, captures: DataFrame, site: Site) -> DataFrame:
     """All tables of a current page, once for each stage that rejects it."""
     rejects = stage_verdicts(universe, captures, site).dropna(subset="reason")
@@ -95,14 +127,13 @@ def _rejected_pages(universe: DataFrame, captures: DataFrame, site: Site) -> Dat
     return with_tables(last_per_key(theirs, ["url"], ARRIVAL)).join(rejects, "url")
 
 
-def _labelled_lines(pages: DataFrame) -> DataFrame:
+def _labelled_lines(pages: DataFrame, page: list[str]) -> DataFrame:
     """Every cell that could be a label, with the ``cells`` that would be its values.
 
     Details stand in pairs of columns. Elsewhere a label begins the row and owns all of it.
     """
     in_pairs, column = F.col("stage") == "details", F.col("label_column")
     width = F.when(in_pairs, 1).otherwise(F.size("cells"))
-    page = ["ticker", "stage", "reason"]
     return (
         pages.select(*page, F.posexplode("tables").alias("table_idx", "table"))
         .select(*page, "table_idx", tables.header(F.col("table")).alias("header"), F.inline("table"))

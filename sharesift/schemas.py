@@ -151,6 +151,7 @@ PAST_SCREENS = "past_screens"
 SAVED_REPORTS = "saved_reports"
 SAVED_PAGES = "saved_pages"
 REJECTS = "rejects"
+SET_ASIDE_PAGES = "rejected_pages"
 
 DECLARED = {
     INDEX_SOURCES: schema_of(source_id=LONG, index_code=TEXT, index_name=TEXT),
@@ -184,6 +185,7 @@ DECLARED = {
     SAVED_REPORTS: schema_of(file_id=LONG, folder=TEXT, content=TEXT),
     SAVED_PAGES: schema_of(url=TEXT, html=TEXT),
     REJECTS: schema_of(run_id=TEXT, stage=TEXT, page_key=TEXT, url=TEXT, reason=TEXT),
+    SET_ASIDE_PAGES: schema_of(reject_id=LONG, url=TEXT, fetched_at=STAMP, html=TEXT),
 }
 DECLARED[PAST_SCREENS] = StructType([StructField("row_id", LONG), *DECLARED[SCREEN_HISTORY]])
 

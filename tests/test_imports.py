@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sharesift.operators.frames import small_frame
-from sharesift.pages.salvage import salvage_figures
+from sharesift.pages.salvage import salvage_figures, salvage_set_aside
 from sharesift.plans.imports import import_old_reports, ingest_page_folder, unite_snapshot_batches
 from sharesift.quality.queries import old_report_audit
 from sharesift.schemas import (
@@ -21,6 +21,7 @@ from sharesift.schemas import (
     REPORT_FIELDS,
     SAVED_PAGES,
     SCREEN_HISTORY,
+    SET_ASIDE_PAGES,
     UNIVERSE,
 )
 from sharesift.settings import Settings
@@ -170,3 +171,18 @@ def test_salvage_finds_moved_tables_and_misspelt_labels(spark):
             ("FINE", 9, "buy_count", "Current", "4"),
         ],
     )
+
+
+def test_pages_set_aside_are_salvaged_once_each_also_under_renamed_labels(spark):
+    # The damaged pages are made up for this test.
+    renamed = FILLER + company_page(12).replace("ROCE (%)", "Return on capital (%):")
+    crawl = Crawl().add("company", "A", renamed).add("company", "A", renamed)
+    crawl.add("company", "A", FILLER + company_page(15), days=30).add("company", "B", None)
+    crawl.add("ratings", "A", ratings_page(0, 0, 6, 0, 0, consensus="Buy").replace("Hold", "NEUTRAL"))
+    crawl.add("members", "L", company_page(99))
+    pages = declared(spark, SET_ASIDE_PAGES, [{**row, "reject_id": row["capture_id"]} for row in crawl])
+    found = salvage_set_aside(pages).where("column_name IN ('roce_pct', 'hold_count') AND value != '0'")
+    assert_rows(
+        found.select("reject_id", "ticker", "column_name", "value"),
+        [(0, "A", "roce_pct", "12"), (2, "A", "roce_pct", "15"), (4, "A", "hold_count", "6")],
+    )
