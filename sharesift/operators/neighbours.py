@@ -1,8 +1,8 @@
 """Exact nearest neighbours within groups, in a few dimensions.
 
-Each group is laid on a grid, and cells are split until none holds over a few hundred points, however
-the points huddle. A point first searches its own cell, which bounds how far away its neighbours can
-be, and then every cell within that distance.
+Each group is laid on a grid whose cells hold a few hundred points, and where the points huddle, full
+cells are split. A point first searches its own cell, which bounds how far away its neighbours can be,
+and then every cell within that distance.
 """
 
 from __future__ import annotations
@@ -26,8 +26,6 @@ from sharesift.operators.selection import top_per_key
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 POINTS_PER_CELL = 256
-# A cell with over this many times its share of points is halved along every axis.
-OVERFULL = 2
 # Keeps the numbers of cells within a bigint. Points that are closer still meet in blocks.
 MAX_HALVINGS = 30
 # A cell with more searchers and candidates than this is split into blocks.
@@ -57,7 +55,9 @@ def nearest_neighbours(
     candidates = top_per_key(members, PLACE, ["key"], wanted, "copy")
     cells_per_axis = F.greatest(F.round((F.count("*") / points_per_cell) ** (1 / len(axes))), F.lit(1))
     widths = candidates.groupBy("group").agg(((extent + 1) / cells_per_axis).alias("width"))
-    residents, splits = lay_out(look_up(candidates, widths, ["group"]), OVERFULL * points_per_cell)
+    # A split halves every axis. From this load on, the parts are nearer to their share than the whole.
+    most_points = round(points_per_cell * math.sqrt(2 ** len(axes)))
+    residents, splits = lay_out(look_up(candidates, widths, ["group"]), most_points)
 
     homes = residents.where(F.col("copy") == 1).select(*PLACE, "width", F.col("side").alias("home_side"))
     searchers = homes.withColumn("radius", F.lit(0.0))
