@@ -15,14 +15,13 @@ from pyspark.sql.types import DataType
 from sharesift.llm.hashing import bounds_of
 from sharesift.operators.joins import BROADCAST_BYTES, DEFAULT_BROADCAST_BYTES
 from sharesift.operators.lineage import materialize_and_measure
-from sharesift.session import shuffle_partitions
+from sharesift.session import prefer_small_arrow_batches, shuffle_partitions
 
 # Working arrays are some fifty times the size of their text, and should stay near the processor.
 BYTES_AT_ONCE = 256 * 1024
 # What a text counts as at least, so that a batch of tiny texts stays small too.
 BYTES_PER_TEXT = 512
 ROWS_PER_READER = 10_000
-ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -103,7 +102,7 @@ def map_task(
         for columns in work(batches):
             yield pa.record_batch(list(columns), schema=arrow_schema)
 
-    _prefer_small_arrow_batches(rows.sparkSession)
+    prefer_small_arrow_batches(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 
@@ -122,7 +121,7 @@ def text_function(
         parts = [pa.array(work(decoded(texts[part])), arrow_type) for part in small_batches(texts, size)]
         return pa.concat_arrays(parts)
 
-    _prefer_small_arrow_batches(SparkSession.active())
+    prefer_small_arrow_batches(SparkSession.active())
     return F.arrow_udf(apply, returns)
 
 
@@ -137,9 +136,3 @@ def _settle(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
         spark.conf.set(SHUFFLE_CLEANUP, before)
     readers = max(measured["count"] // ROWS_PER_READER, spark.sparkContext.defaultParallelism)
     return rows.coalesce(readers), measured
-
-
-def _prefer_small_arrow_batches(spark: SparkSession) -> None:
-    """Unless the session has chosen a size: Spark's 64 MB cost each task several new buffers that large."""
-    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
-        spark.conf.set(ARROW_BATCH_BYTES, "2m")

@@ -7,6 +7,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -35,6 +36,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def prefer_small_arrow_batches(spark: SparkSession) -> None:
+    """Unless the session has chosen a size: Spark's 64 MB cost each task several new buffers that large."""
+    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(ARROW_BATCH_BYTES, "2m")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
