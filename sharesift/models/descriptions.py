@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sharesift.functions.text import words
 from sharesift.operators.joins import look_up
-from sharesift.operators.lineage import materialize
+from sharesift.operators.lineage import materialize, materialize_and_measure
 from sharesift.operators.regression import FOLDS, with_folds
 
 # A word has to be in this many training descriptions, which leaves out names.
@@ -16,6 +18,8 @@ MIN_DESCRIPTIONS_PER_WORD = 3
 SMOOTHING_SHARE = 0.1
 # Evidence is summed in fixed point, so that the order of summing cannot change a prediction.
 FIXED_POINT = 1_000_000
+# A task scores about this many pairs of company and sector at most.
+SCORES_PER_TASK = 250_000
 
 
 def classify_sectors(snapshots: DataFrame) -> DataFrame:
@@ -27,38 +31,40 @@ def classify_sectors(snapshots: DataFrame) -> DataFrame:
     distinct_words = F.array_distinct(words(F.col("activity")))
     texts = snapshots.dropna(subset="activity").withColumn("words", distinct_words)
     described = with_folds(texts.select("ticker", "sector", "words"), "ticker", "sector")
-    uses = described.select("ticker", "sector", "fold", F.explode("words").alias("word"))
+    uses = described.select("sector", "fold", F.explode("words").alias("word"))
     word_counts = materialize(
         _held_out_counts(uses, "word")
         .withColumn("word_total", F.sum("count").over(Window.partitionBy("fold", "word")))
         .where(F.col("word_total") >= MIN_DESCRIPTIONS_PER_WORD)
     )
     sector_words = word_counts.groupBy("fold", "guess").agg(F.sum("count").alias("sector_words"))
-    sectors = (
+    sectors, measured = materialize_and_measure(
         _held_out_counts(described)
         .withColumnRenamed("count", "companies")
         .join(sector_words, ["fold", "guess"], "left")
         .fillna({"sector_words": 0})
         .withColumn("all_words", F.sum("sector_words").over(Window.partitionBy("fold")))
+        .withColumn("guess_id", F.row_number().over(Window.partitionBy("fold").orderBy("guess"))),
+        guesses=F.max("guess_id"),
     )
-    share = F.col("count") / F.col("word_total")
-    weight = (FIXED_POINT * F.log1p(share / SMOOTHING_SHARE)).cast("bigint")
-    weights = word_counts.select("fold", "word", "guess", share.alias("share"), weight.alias("evidence"))
-    evidence = (
-        look_up(uses, weights, ["fold", "word"])
-        .groupBy("ticker", "guess")
-        .agg(F.sum("evidence").alias("evidence"), F.sum("share").alias("share"))
+    weight = (FIXED_POINT * F.log1p(F.col("count") / F.col("word_total") / SMOOTHING_SHARE)).cast("int")
+    weights = (
+        look_up(word_counts, sectors, ["fold", "guess"])
+        .groupBy("fold", "word")
+        .agg(_by_guess(weight).alias("weights"))
     )
+    scores = described.count() * (measured["guesses"] or 1)
+    tasks = max(math.ceil(scores / SCORES_PER_TASK), snapshots.sparkSession.sparkContext.defaultParallelism)
+    dealt = described.repartition(tasks, "ticker")
+    weighed = dealt.drop("words").join(_evidence(dealt, weights, tasks).hint("merge"), "ticker", "left")
+
     company = Window.partitionBy("ticker")
-    # The shares of one word add up to 1 over the sectors, so their total counts the known words.
-    known_words = F.round(F.sum("share").over(company))
+    evidence = F.coalesce(F.try_element_at("evidence", "guess_id"), F.lit(0))
     sector_share = F.col("sector_words") / F.greatest("all_words", F.lit(1))
-    dilution = known_words * F.log1p(sector_share / SMOOTHING_SHARE)
+    dilution = F.coalesce("known_words", F.lit(0)) * F.log1p(sector_share / SMOOTHING_SHARE)
     return (
-        look_up(described.drop("words"), sectors, ["fold"], "left")
-        .join(evidence, ["ticker", "guess"], "left")
-        .fillna(0, ["evidence", "share"])
-        .withColumn("score", F.ln("companies") + F.col("evidence") / FIXED_POINT - dilution)
+        look_up(weighed, sectors, ["fold"], "left")
+        .withColumn("score", F.ln("companies") + evidence / FIXED_POINT - dilution)
         .withColumn("odds", F.exp(F.col("score") - F.max("score").over(company)))
         .groupBy("ticker", "sector")
         .agg(
@@ -78,6 +84,28 @@ def accuracy_by_sector(predictions: DataFrame) -> DataFrame:
     )
 
 
+def _evidence(described: DataFrame, weights: DataFrame, tasks: int) -> DataFrame:
+    """Per ticker, its number of ``known_words`` and their summed ``evidence`` for each guess.
+
+    A company's words meet in one task before they are summed. Straight after a join by word, every task
+    would keep sums for nearly all companies. Spark skips that shuffle if the words have not moved.
+    """
+    uses = described.select("ticker", "fold", F.explode("words").alias("word"))
+    return (
+        look_up(uses, weights, ["fold", "word"])
+        .repartition(tasks, "ticker")
+        .select("ticker", F.posexplode("weights").alias("entry", "guess_id", "weight"))
+        .groupBy("ticker", "guess_id")
+        .agg(F.sum("weight").alias("evidence"), F.count_if(F.col("entry") == 0).alias("words"))
+        .groupBy("ticker")
+        .agg(_by_guess(F.col("evidence")).alias("evidence"), F.sum("words").alias("known_words"))
+    )
+
+
+def _by_guess(value: Column) -> Column:
+    return F.map_from_entries(F.collect_list(F.struct("guess_id", value)))
+
+
 def _held_out_counts(rows: DataFrame, *keys: str) -> DataFrame:
     """For each ``fold``, the rows of all other folds, counted by keys and sector (``guess``)."""
     outside = F.array(*(F.count_if(F.col("fold") != fold) for fold in range(FOLDS + 1)))

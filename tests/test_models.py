@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 
 import numpy as np
@@ -15,6 +16,7 @@ from sharesift.history.snapshots import latest_snapshots
 from sharesift.models import descriptions, queries, structure, valuation
 from sharesift.models.themes import discover_themes
 from sharesift.operators.frames import small_frame
+from sharesift.operators.joins import BROADCAST_BYTES
 from sharesift.plans.maintain import approx_ticker_coverage
 from sharesift.research.replay import monthly_scores
 from sharesift.run import Run
@@ -66,6 +68,26 @@ def test_two_labelled_companies_learn_from_each_other_even_if_their_hashes_agree
     assert_rows(descriptions.classify_sectors(table).select("predicted_sector"), [("shops",)] * 2)
 
 
+def test_a_large_vocabulary_is_scored_in_tasks_of_bounded_size(spark, configure, monkeypatch, capsys):
+    common = " ".join(first + second for first in "abcdefgh" for second in "abcdefgh")
+    trades = {"mining": "zinc ore", "shops": "toys", "banks": "loans"}
+    rows = [(f"{sector}{n}", sector, f"{common} {own}") for sector, own in trades.items() for n in range(20)]
+    table = small_frame(spark, DESCRIBED, rows)
+    expected = rows_of(descriptions.classify_sectors(table))
+    assert all(sector == guess for _, sector, guess, _ in expected)
+
+    configure(BROADCAST_BYTES, 5000)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    tasks = spark.sparkContext.defaultParallelism + 2
+    monkeypatch.setattr(descriptions, "SCORES_PER_TASK", len(rows) * len(trades) / tasks, raising=False)
+    found = descriptions.classify_sectors(table)
+    found.explain()
+    plan = capsys.readouterr().out
+    assert not re.search(r"Exchange hashpartitioning\(ticker.*\n.*partial_sum", plan)
+    assert found.rdd.getNumPartitions() >= tasks
+    assert_rows(found, expected)
+
+
 def test_themes_are_found_across_sectors_beside_strong_sector_words(spark):
     planted = ["solar panels wind", "robots sensors vision", "organic vegan", "rare hydrogen"]
     sectors = ["ore pits mines smelting copper", "loans deposits cards banks", "ships ports cargo cranes"]
