@@ -48,3 +48,9 @@ def test_statement_items_are_read_from_few_pages_at_a_time(spark, tmp_path):
     items = queries.all_statement_items(spark, long_pages(tmp_path, company_page()))
     profits = items.where("label = 'Operating Profit'").select("ticker", "value")
     assert_rows(profits, [(ticker, "10") for ticker in TICKERS])
+
+
+def test_figures_are_salvaged_from_few_pages_at_a_time(spark, tmp_path):
+    figures = queries.rejected_page_salvage(spark, long_pages(tmp_path, FILLER + company_page()))
+    profits = figures.where("column_name = 'operating_profit'").select("ticker", "table_idx", "value")
+    assert_rows(profits, [(ticker, 10, "10") for ticker in TICKERS])
