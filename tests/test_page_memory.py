@@ -54,3 +54,9 @@ def test_figures_are_salvaged_from_few_pages_at_a_time(spark, tmp_path):
     figures = queries.rejected_page_salvage(spark, long_pages(tmp_path, FILLER + company_page()))
     profits = figures.where("column_name = 'operating_profit'").select("ticker", "table_idx", "value")
     assert_rows(profits, [(ticker, 10, "10") for ticker in TICKERS])
+
+
+def test_statement_labels_are_read_from_few_pages_at_a_time(spark, tmp_path):
+    labels = queries.statement_label_union(spark, long_pages(tmp_path, company_page()))
+    found = labels.select("column_pos", "first_ticker", "companies")
+    assert_rows(found, [(position, "T00", len(TICKERS)) for position in range(4)])
